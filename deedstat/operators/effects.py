@@ -20,7 +20,7 @@ from deedstat.functions.text import quoted
 from deedstat.operators.lookups import attach
 from deedstat.operators.reshaping import stack
 from deedstat.sources.store import StoredTable
-from deedstat.staging import Measured, checkpoint, measure, run_together
+from deedstat.staging import Measured, checkpoint, measure, run_together, summarize
 
 MEAN_ROW = "mu"
 
@@ -49,7 +49,7 @@ def with_empty_cell(cells: DataFrame) -> DataFrame:
 def cell_means(cells: DataFrame, by: Sequence[str]) -> Measured:
     """``n_train`` and ``mu``, the row count and mean target, per group."""
     means = ("coalesce(sum(n), 0) AS n_train", "sum(n * mean) / sum(n) AS mu")
-    return measure(cells.groupBy(*by).agg(*map(F.expr, means)))
+    return summarize(cells, by, *map(F.expr, means))
 
 
 @dataclass(frozen=True)

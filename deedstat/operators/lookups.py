@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
-from deedstat.staging import Measured, measure
+from deedstat.staging import Measured, summarize
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -42,7 +42,7 @@ def attach_aggregates(rows: DataFrame, by: Sequence[str], *aggregates: Column) -
 
     Unlike a window, this never brings a group together in one task. It reads ``rows`` twice.
     """
-    return attach(rows, measure(rows.groupBy(*by).agg(*aggregates)), by)
+    return attach(rows, summarize(rows, by, *aggregates), by)
 
 
 def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:

@@ -40,6 +40,6 @@ def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few result rows as a DataFrame. Going through Arrow avoids starting Python workers."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
     named = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)

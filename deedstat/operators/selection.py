@@ -11,7 +11,7 @@ from deedstat.operators.effects import cell_rmse
 from deedstat.operators.lookups import attach
 from deedstat.operators.reshaping import as_levels, small_table, stack
 from deedstat.operators.tuning import ROUNDING_NOISE
-from deedstat.staging import checkpoint, measure
+from deedstat.staging import checkpoint, measure, spread, summarize
 
 
 class Step(NamedTuple):
@@ -51,8 +51,8 @@ def select_forward(
     Earlier effects stay as fitted, and the candidate listed first wins a tie. There are no steps
     if either table is empty.
     """
-    rows = checkpoint(_both_sides(training, validation, target, candidates))
-    mean = measure(rows.where("_trains").selectExpr("avg(_residual) AS _effect"))
+    rows = spread(checkpoint(_both_sides(training, validation, target, candidates)))
+    mean = summarize(rows.where("_trains"), [], F.expr("avg(_residual) AS _effect"))
     rows = _subtract_effect(attach(rows, mean, []))
     unused, steps = list(candidates), []
     while unused:

@@ -40,6 +40,17 @@ def store_chart_tables(sales: DataFrame, output_dir: str) -> dict[str, DataFrame
     return stored
 
 
+def training_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curves and bands that the training set's four trend charts show."""
+    points = trends.trend_points(training_sales(spark, data_dir))
+    return trend_with_band(points, "x", "price_millions", ["series"])
+
+
+def training_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single points that the training set's four box plots show."""
+    return distributions.price_outliers(distributions.box_points(training_sales(spark, data_dir)))
+
+
 def training_chart_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,11 @@
 """DuckDB SQL for the list of chart marks."""
 
-from deedstat.plans.distributions_sql import price_bins, price_boxes
+from deedstat.plans.distributions_sql import price_bins, price_boxes, price_outliers
 from deedstat.plans.holdout_sql import TRAINING
 from deedstat.plans.trends_sql import trend_points
 
+TRAINING_BOX_OUTLIERS = price_outliers(TRAINING)
+
 TRAINING_CHART_TABLES = f"""
 WITH training AS MATERIALIZED {TRAINING}
 SELECT 'hist_price' AS chart, NULL::TEXT AS label, lo + 0.25 AS x, n, NULL::DOUBLE AS y

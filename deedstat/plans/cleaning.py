@@ -70,6 +70,11 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, "property_sales"))
 
 
+def clean_sales_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``clean_sales`` with the price threshold applied to the uncast text."""
+    return clean(read_table(spark, data_dir, "property_sales"), compare="text")
+
+
 def clean_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales among those that the register keeps apart for validation."""
     return clean(read_table(spark, data_dir, "holdout_sales"))

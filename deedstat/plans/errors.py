@@ -15,7 +15,7 @@ from deedstat.plans.models import (
     price_cells,
     register_cells,
 )
-from deedstat.staging import checkpoint, measure
+from deedstat.staging import checkpoint, spread, summarize
 
 LARGEST_ERRORS = 100
 
@@ -42,7 +42,7 @@ def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = model.predict(clean_holdout(spark, data_dir)).selectExpr(
         "row_id", PRICE, "pred_filled AS pred", "sale_price - pred_filled AS error"
     )
-    total = measure(errors.selectExpr("sum(error * error) AS total"))
+    total = summarize(errors, [], F.expr("sum(error * error) AS total"))
     largest = top_rows(errors, LARGEST_ERRORS, F.abs("error").desc(), "row_id")
     share = "try_divide(sum(error * error) OVER (ORDER BY position), total) AS cumulative_share"
     return attach(largest, total, []).selectExpr("* EXCEPT (total)", share)
@@ -54,7 +54,8 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     The sales are scanned once, and the models of all months are fitted in the same jobs.
     """
     dated = clean_sales(spark, data_dir).where("sale_date IS NOT NULL")
-    cells = price_cells(dated.withColumn("month_start", month_start("sale_date")), "month_start")
+    monthly = dated.withColumn("month_start", month_start("sale_date"))
+    cells = spread(price_cells(monthly, "month_start"))
     with_calendar = attach_aggregates(cells, [], F.expr("collect_set(month_start) AS months"))
     later = F.expr("explode(filter(months, month -> month > month_start))")
     history = pool_cells(

@@ -1,6 +1,5 @@
 """Variations on the price model: other orders, more factors, other splits and trimmed training."""
 
-import math
 from functools import partial
 from itertools import permutations
 
@@ -25,7 +24,7 @@ from deedstat.plans.models import (
     price_cells,
     register_cells,
 )
-from deedstat.staging import run_together
+from deedstat.staging import run_together, spread
 
 UNUSED_FACTORS = ("residential", "year_built", "tax_class", "building_class", "year_month")
 SEEDS = (1, 2, 3, 4, 5)
@@ -37,19 +36,20 @@ def factor_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each order sees the cells with their levels rearranged, so all are fitted in the same jobs.
     """
+    orders = list(permutations(PENALIZED_ORDER))
     turns = [f"turn_{number}" for number in range(len(PENALIZED_ORDER))]
-    orders = ", ".join(
-        f"'{','.join(order)}', " + ", ".join(f"string({factor})" for factor in order)
-        for order in permutations(PENALIZED_ORDER)
-    )
-    per_order = f"stack({math.factorial(len(turns))}, {orders}) AS (factor_order, {', '.join(turns)})"
+    rearranged = ", ".join(f"{number}, {', '.join(order)}" for number, order in enumerate(orders))
+
+    def per_order(cells: DataFrame) -> DataFrame:
+        texts = cells.withColumns({name: F.col(name).cast("string") for name in PENALIZED_ORDER})
+        copies = f"stack({len(orders)}, {rearranged}) AS (order_no, {', '.join(turns)})"
+        return texts.selectExpr("n", "mean", "variance", copies)
+
     training, validation = register_cells(spark, data_dir)
-    training, validation = (
-        cells.selectExpr("n", "mean", "variance", per_order)
-        for cells in (training, with_empty_cell(validation))
-    )
-    scores = fit_grid(training, turns, [0, PENALTY], by=["factor_order"]).score(validation)
-    return scores.selectExpr("factor_order", "lam", "rmse_filled AS rmse")
+    models = fit_grid(per_order(spread(training)), turns, [0, PENALTY], by=["order_no"])
+    name = F.get(F.lit([",".join(order) for order in orders]), "order_no").alias("factor_order")
+    scores = models.score(per_order(with_empty_cell(validation)))
+    return scores.select(name, "lam", F.expr("rmse_filled AS rmse"))
 
 
 def extra_factor_gain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from deedstat.sources.register import read_table
 from deedstat.sources.store import store_tables
 
 
-def sort_out(lines: DataFrame, compare: Comparison = "number") -> dict[str, DataFrame]:
-    """Check the header of delivered lines, and divide them into ``sales`` and ``quarantine``."""
-    header = delivery.checked_header(lines)
+def sort_out(lines: DataFrame, header: str, compare: Comparison = "number") -> dict[str, DataFrame]:
+    """Divide delivered lines into clean ``sales`` and the ``quarantine`` of unreadable lines."""
     return {
         "sales": clean(delivery.records(lines, header), compare),
         "quarantine": delivery.unreadable_lines(lines.select("file_name", "line"), header),
@@ -25,10 +24,16 @@ def ingest_delivery(
 
     Nothing is written if a needed column is missing. A rerun replaces both tables.
     """
-    tables = sort_out(delivery.read_lines(spark, input_dir), compare)
+    lines = delivery.read_lines(spark, input_dir)
+    tables = sort_out(lines, delivery.checked_header(lines), compare)
     return store_tables(spark, output_dir, tables)["sales"]
 
 
+def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sixteen typed fields of each record in the archive of delivered lines, uncleaned."""
+    return delivery.records(read_table(spark, data_dir, "export_lines"))
+
+
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived CSV column's type, and how many of its values force it to stay text."""
     return infer_types(delivery.record_texts(read_table(spark, data_dir, "export_lines")))

@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedstat.functions.text import split_parts
 from deedstat.operators.effects import cell_means, pool_cells, to_cells
 from deedstat.operators.histograms import histogram_by_count
-from deedstat.operators.lookups import attach, null_safe_join
+from deedstat.operators.lookups import attach, attach_aggregates, null_safe_join
 from deedstat.operators.reshaping import as_levels
 from deedstat.operators.summaries import flag_enough
 from deedstat.plans.cleaning import PRICE, clean_sales, new_sales
+from deedstat.plans.holdout import training_sales
 from deedstat.plans.models import PLAIN_ORDER
 from deedstat.sources.register import read_table
+from deedstat.staging import run_together
 
 MIN_COUNT = 10
 BOROUGH_BINS = 10
@@ -40,6 +43,14 @@ def level_mean_bins(sales: DataFrame) -> DataFrame:
     return histogram_by_count(means, "mean", F.expr(f"CASE factor {cases} END"), ["factor"])
 
 
+def factor_bins(sales: DataFrame) -> DataFrame:
+    """The histograms of all four factors in one table."""
+    boroughs, others = run_together(
+        sales.sparkSession, lambda: borough_effect_bins(sales), lambda: level_mean_bins(sales)
+    )
+    return others.unionByName(boroughs.withColumn("factor", F.lit("borough")))
+
+
 def level_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per level, flagging factors with ten levels and levels with ten sales."""
     means = level_means(clean_sales(spark, data_dir), PLAIN_ORDER)
@@ -57,6 +68,19 @@ def level_mean_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_mean_bins(clean_sales(spark, data_dir))
 
 
+def training_factor_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the four factors, how much its levels differ in the training set."""
+    return factor_bins(training_sales(spark, data_dir))
+
+
+def building_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building categories by their leading code; each extra spelling is a level of its own."""
+    categories = to_cells(clean_sales(spark, data_dir), PRICE, ["building"])
+    (code,) = split_parts(F.trim("building"), " ", 1)
+    coded = categories.select(code.alias("code"), "building", "n", F.expr("mean AS mean_price"))
+    return attach_aggregates(coded, ["code"], F.expr("count(1) AS n_spellings"))
+
+
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of newly filed sales that the extract lacks; any one voids the model's score."""
     known = clean_sales(spark, data_dir).select(*PLAIN_ORDER).distinct()

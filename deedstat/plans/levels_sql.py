@@ -2,6 +2,7 @@
 
 from deedstat.plans.cleaning_sql import NEW_SALES, SALES
 from deedstat.plans.distributions_sql import histograms
+from deedstat.plans.holdout_sql import TRAINING
 
 
 def _by_level(sales: str) -> str:
@@ -42,6 +43,17 @@ BOROUGH_EFFECT_HISTOGRAM = borough_effect_bins(SALES)
 
 LEVEL_MEAN_HISTOGRAMS = level_mean_bins(SALES)
 
+TRAINING_FACTOR_HISTOGRAMS = f"""
+{level_mean_bins(TRAINING)} UNION ALL SELECT 'borough', * FROM ({borough_effect_bins(TRAINING)})
+"""
+
+BUILDING_SPELLINGS = f"""
+SELECT regexp_extract(building, '[^ ]+') AS code, building, count(*) AS n,
+       avg(sale_price) AS mean_price, count(*) OVER (PARTITION BY code) AS n_spellings
+FROM {SALES}
+GROUP BY building
+"""
+
 UNSEEN_LEVELS = f"""
 SELECT factor, level, count(*) AS n, min(filed_at) AS first_filed_at
 FROM {_by_level(NEW_SALES)} AS filed

@@ -27,6 +27,19 @@ def preview(sales: DataFrame) -> DataFrame:
     return top_rows(sales.select(*columns), PREVIEW_ROWS, *columns)
 
 
+def size_up(sales: DataFrame) -> DataFrame:
+    """One row: the number of sales, of source columns and of zip codes, and the mean price."""
+    zipcodes = sales.groupBy("zipcode").agg(
+        F.expr("count(1) AS n"), F.expr("sum(sale_price) AS total")
+    )
+    return zipcodes.selectExpr(
+        "coalesce(sum(n), 0) AS n_rows",
+        f"{len(SOURCE_COLUMNS)} AS n_columns",
+        "count(1) AS n_zipcodes",
+        "sum(total) / sum(n) AS mean_price",
+    )
+
+
 def first_ten_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten clean sales in the extract's order."""
     return preview(clean_sales(spark, data_dir))
@@ -69,6 +82,16 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return zipcodes.selectExpr(f"array({', '.join(totals)}) AS stages").selectExpr("inline(stages)")
 
 
+def training_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten sales of the training set."""
+    return preview(training_sales(spark, data_dir))
+
+
+def training_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set's rows, source columns, distinct zip codes and mean price."""
+    return size_up(training_sales(spark, data_dir))
+
+
 def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing count, range, exact quartiles and mean of each column of the training set."""
     return profile(training_sales(spark, data_dir), SOURCE_COLUMNS)

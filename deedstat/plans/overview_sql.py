@@ -50,6 +50,14 @@ DATASET_OVERVIEW = f"""
 {_stage("raw", 16, priced("property_sales"))} UNION ALL {_stage("clean", 12, SALES)}
 """
 
+TRAINING_PREVIEW = first_ten(TRAINING)
+
+TRAINING_SIZE = f"""
+SELECT count(*) AS n_rows, 10 AS n_columns, count(DISTINCT zipcode) AS n_zipcodes,
+       avg(sale_price) AS mean_price
+FROM {TRAINING}
+"""
+
 TRAINING_PROFILE = f"WITH training AS MATERIALIZED {TRAINING}" + " UNION ALL ".join(
     _described(column, kind) for column, kind in _KINDS.items()
 )

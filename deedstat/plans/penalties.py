@@ -12,7 +12,7 @@ from deedstat.plans.holdout import SEED, split
 from deedstat.plans.models import PENALIZED_ORDER, price_cells, register_cells
 from deedstat.sources.register import read_table
 from deedstat.sources.store import StoredTable
-from deedstat.staging import fresh_folder, run_together
+from deedstat.staging import fresh_folder, run_together, spread
 
 PENALTY_GRID = range(0, 50_001, 250)
 FINER_STEPS = (25, 1)
@@ -38,6 +38,12 @@ def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.selectExpr("lam", "rmse", "n_unseen AS n_missing")
 
 
+def split_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``penalty_sweep`` on the extract's own held-out tenth: the curve behind the leaderboard."""
+    curve = tuning_curve(*split_cells(clean_sales(spark, data_dir)))
+    return curve.selectExpr("lam", "rmse", "n_unseen AS n_missing")
+
+
 def best_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalty with the least held-out error, and its gain over predicting the mean."""
     best = least_error(tuning_curve(*register_cells(spark, data_dir)))
@@ -60,9 +66,9 @@ def cross_validated_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     draw = f"bigint(conv(left(md5(concat('{SEED}:', row_id)), 8), 16, 10))"
     sales = clean_sales(spark, data_dir).selectExpr("*", f"int({draw} % {FOLDS}) AS fold")
-    cells = price_cells(sales, "fold")
+    cells = spread(price_cells(sales, "fold"))
     others = F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))")
-    training = pool_cells(cells.withColumn("fold", others), ["fold", *PENALIZED_ORDER])
+    training = spread(pool_cells(cells.withColumn("fold", others), ["fold", *PENALIZED_ORDER]))
     models = fit_grid(training, PENALIZED_ORDER, PENALTY_GRID, by=["fold"])
     pooled = "sqrt(try_divide(sum(n * pow(rmse_filled, 2)), sum(n))) AS rmse"
     return models.score(with_empty_cell(cells)).groupBy("lam").agg(F.expr(pooled))

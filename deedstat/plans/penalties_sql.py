@@ -38,6 +38,8 @@ def _fold_curve(fold: int) -> str:
 
 PENALTY_SWEEP = f"SELECT lam, rmse, n_missing FROM {curve(SALES, HOLDOUT)}"
 
+SPLIT_PENALTY_SWEEP = f"SELECT lam, rmse, n_missing FROM {curve(TRAINING, VALIDATION)}"
+
 BEST_PENALTY = f"""
 SELECT lam, rmse, {gain("rmse", "baseline_rmse")} AS improvement_pct
 FROM {best(curve(SALES, HOLDOUT))}

@@ -107,9 +107,12 @@ def tree_price_model(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _evaluate(spark: SparkSession, data_dir: str, learner: Pipeline, output_dir: str) -> DataFrame:
-    RivalModel.train(clean_sales(spark, data_dir), learner).save(f"{output_dir}/model")
+    training, validation = clean_sales(spark, data_dir), clean_holdout(spark, data_dir)
+    if training.isEmpty():
+        return validation.selectExpr("row_id", PRICE, "double(NULL) AS pred")
+    RivalModel.train(training, learner).save(f"{output_dir}/model")
     saved = RivalModel.load(spark, f"{output_dir}/model")
-    return saved.predict(clean_holdout(spark, data_dir)).select("row_id", PRICE, "pred")
+    return saved.predict(validation).select("row_id", PRICE, "pred")
 
 
 def _codes() -> list[str]:

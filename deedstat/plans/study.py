@@ -9,16 +9,16 @@ from deedstat.operators.effects import fit_effects
 from deedstat.operators.lookups import attach, attach_aggregates
 from deedstat.operators.summaries import profile
 from deedstat.operators.tuning import least_error
-from deedstat.plans import levels
 from deedstat.plans.charts import store_chart_tables
 from deedstat.plans.cleaning import SOURCE_COLUMNS, Comparison, clean_sales
 from deedstat.plans.holdout import store_sides
 from deedstat.plans.ingest import ingest_delivery
+from deedstat.plans.levels import factor_bins
 from deedstat.plans.models import PLAIN_ORDER, price_cells
-from deedstat.plans.overview import preview
+from deedstat.plans.overview import preview, size_up
 from deedstat.plans.penalties import split_cells, tuning_curve
 from deedstat.sources.store import StoredTable, store_tables
-from deedstat.staging import checkpoint, measure, run_together
+from deedstat.staging import checkpoint, run_together, summarize
 
 # The label of each step in the result table.
 METHODS = (
@@ -48,18 +48,19 @@ def compare_models(training: DataFrame, validation: DataFrame) -> dict[str, Data
     return {"tuning_curve": curve, "results": scores.select("step", method, "lam", "rmse")}
 
 
-def with_gains(results: DataFrame) -> DataFrame:
-    """Add each model's ``improvement_pct`` over the mean, not over the model before it."""
-    baseline = F.expr("max(IF(step = 0, rmse, NULL)) AS baseline")
-    gain = improvement_pct("rmse", "baseline").alias("improvement_pct")
-    return attach_aggregates(results, [], baseline).select(*results.columns, gain)
-
-
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six price models compared on the held-out tenth of the extract."""
     return compare_models(*split_cells(clean_sales(spark, data_dir)))["results"]
 
 
+def model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard with each model's gain over the mean, not over the model before it."""
+    results = checkpoint(model_leaderboard(spark, data_dir))
+    baseline = F.expr("max(IF(step = 0, rmse, NULL)) AS baseline")
+    gain = improvement_pct("rmse", "baseline").alias("improvement_pct")
+    return attach_aggregates(results, [], baseline).select(*results.columns, gain)
+
+
 def run_study(
     spark: SparkSession, input_dir: str, output_dir: str, compare: Comparison = "number"
 ) -> DataFrame:
@@ -75,7 +76,7 @@ def run_study(
         lambda: _store_comparison(training, validation, output_dir),
         lambda: _store_description(training, output_dir),
         lambda: store_chart_tables(training, f"{output_dir}/charts"),
-        lambda: _store_factor_charts(training, f"{output_dir}/charts"),
+        lambda: StoredTable(spark, f"{output_dir}/charts/factors").replace(factor_bins(training)),
     )
     return results
 
@@ -96,19 +97,11 @@ def write_report(
 
 def figures(training: DataFrame, results: DataFrame) -> DataFrame:
     """One row: the training set's size, three formatted amounts, the best penalty and the gains."""
-    zipcodes = training.groupBy("zipcode").agg(
-        F.expr("count(1) AS n"), F.expr("sum(sale_price) AS total")
-    )
-    sizes = zipcodes.selectExpr(
-        "coalesce(sum(n), 0) AS n_rows",
-        f"{len(SOURCE_COLUMNS)} AS n_columns",
-        "count(1) AS n_zipcodes",
-        "sum(total) / sum(n) AS mean_price",
-    )
     steps = range(len(METHODS))
     errors = [f"max(IF(step = {step}, rmse, NULL)) AS rmse_{step}" for step in steps]
-    scores = results.selectExpr(f"max(IF(step = {TUNED_STEP}, lam, NULL)) AS best_lam", *errors)
-    return attach(sizes, measure(scores), []).select(
+    best_lam = f"max(IF(step = {TUNED_STEP}, lam, NULL)) AS best_lam"
+    scores = summarize(results, [], *map(F.expr, [best_lam, *errors]))
+    return attach(size_up(training), scores, []).select(
         "n_rows",
         "n_columns",
         "n_zipcodes",
@@ -128,11 +121,3 @@ def _store_comparison(training: DataFrame, validation: DataFrame, output_dir: st
 def _store_description(training: DataFrame, output_dir: str) -> None:
     tables = {"preview": preview(training), "profile": profile(training, SOURCE_COLUMNS)}
     store_tables(training.sparkSession, output_dir, tables)
-
-
-def _store_factor_charts(training: DataFrame, output_dir: str) -> None:
-    tables = {
-        "borough_effects": levels.borough_effect_bins(training),
-        "level_means": levels.level_mean_bins(training),
-    }
-    store_tables(training.sparkSession, output_dir, tables)

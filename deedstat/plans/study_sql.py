@@ -1,7 +1,7 @@
 """DuckDB SQL for the comparison of the six models."""
 
 from deedstat.plans.holdout_sql import TRAINING, VALIDATION
-from deedstat.plans.models_sql import step_scores
+from deedstat.plans.models_sql import gain, step_scores
 from deedstat.plans.penalties_sql import best, curve
 from deedstat.plans.study import METHODS
 
@@ -16,3 +16,8 @@ def leaderboard(training: str, validation: str) -> str:
 
 
 MODEL_LEADERBOARD = leaderboard(TRAINING, VALIDATION)
+
+MODEL_GAINS = f"""
+SELECT * EXCLUDE (baseline), {gain("rmse", "baseline")} AS improvement_pct
+FROM (SELECT *, first(rmse) OVER (ORDER BY step) AS baseline FROM ({MODEL_LEADERBOARD}))
+"""

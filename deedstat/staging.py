@@ -5,7 +5,7 @@ Everything is kept in the shared folder named by ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -44,12 +44,22 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    # A checkpoint forgets that a small result came out as one partition, and would shuffle it.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Give every core a part of a checkpointed table whose rows are about to be multiplied."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if 2 * stored.rdd.getNumPartitions() > cores:
+        return stored
+    return checkpoint(stored.repartition(cores))
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with its row count and its size in memory."""
+    """A table that has been computed, with its row count and its size in memory."""
 
     frame: DataFrame
     rows: int
@@ -80,6 +90,15 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(stored, found["rows"], found["size"])
 
 
+def summarize(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> Measured:
+    """``measure`` of an aggregation. Without keys it is one row, which needs no checkpoint."""
+    summary = rows.groupBy(*by).agg(*aggregates)
+    if by:
+        return measure(summary)
+    row = summary.toArrow()
+    return Measured(rows.sparkSession.createDataFrame(row, summary.schema), 1, row.nbytes)
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the size of a row of scalars, text and arrays of numbers."""
     terms = [f"{_ROW_OVERHEAD_BYTES + _WORD_BYTES * len(schema)}L"]

@@ -1,12 +1,14 @@
 """Loading CSV files into the clean sales table as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deedstat.plans.ingest import sort_out
-from deedstat.sources.delivery import stream_lines
-from deedstat.sources.store import StoredTable
-from deedstat.streaming.running import FILES_PER_BATCH, holds_batch, start
+from deedstat.sources.delivery import USUAL_HEADER, checked_header, stream_lines
+from deedstat.staging import run_together
+from deedstat.streaming.running import FILES_PER_BATCH, holds_batch, opened, start
 
 
 def start_csv_ingest(
@@ -20,12 +22,18 @@ def start_csv_ingest(
 
     Every file counts exactly once across restarts. One that lacks a needed column stops the job.
     """
+    lines = stream_lines(spark, input_dir, files_per_batch)
+    tables = {
+        name: opened(rows, f"{output_dir}/{name}")
+        for name, rows in sort_out(lines, USUAL_HEADER).items()
+    }
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        for name, rows in sort_out(lines).items():
-            table = StoredTable(spark, f"{output_dir}/{name}")
-            if not holds_batch(table, batch_id):
-                table.append(rows, batch_id=batch_id)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        appends = [
+            partial(tables[name].append, rows, batch_id=batch_id)
+            for name, rows in sort_out(batch, checked_header(batch)).items()
+            if not holds_batch(tables[name], batch_id)
+        ]
+        run_together(spark, *appends)
 
-    lines = stream_lines(spark, input_dir, files_per_batch)
     return start(lines.writeStream.foreachBatch(load), output_dir, every)

@@ -28,18 +28,25 @@ def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> Strea
     return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/_checkpoint")
 
 
+def opened(rows: DataFrame, path: str) -> StoredTable:
+    """The table for such rows at ``path``. A new one can be read, empty, before the first batch."""
+    table = StoredTable(rows.sparkSession, path)
+    if not table.exists():
+        table.commit([], rows.schema)
+    return table
+
+
 def keep_current(
     aggregate: DataFrame, output_dir: str, name: str, every: str | None
 ) -> StreamingQuery:
     """Replace the table ``name`` with the whole of a small streaming aggregate after each batch."""
-    table = StoredTable(aggregate.sparkSession, f"{output_dir}/{name}")
-    if not table.exists():
-        table.commit([], aggregate.schema)
+    table = opened(aggregate, f"{output_dir}/{name}")
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         table.replace(rows, batch_id=batch_id)
 
-    return start(aggregate.writeStream.outputMode("complete").foreachBatch(publish), output_dir, every)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, output_dir, every)
 
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
