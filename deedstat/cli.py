@@ -49,6 +49,12 @@ def show(spark: SparkSession, table_dir: str) -> None:
     _show(StoredTable(spark, table_dir).read())
 
 
+def unused(spark: SparkSession, table_dir: str) -> None:
+    """List the folders of a stored table that its latest version no longer needs."""
+    for folder in StoredTable(spark, table_dir).unused_folders():
+        print(folder)
+
+
 def ingest(
     spark: SparkSession, input_dir: str, output_dir: str, compare: Comparison = "number"
 ) -> None:
@@ -130,6 +136,7 @@ def stream_model(
 COMMANDS = (
     run,
     show,
+    unused,
     ingest,
     study,
     report,

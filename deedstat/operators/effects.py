@@ -11,16 +11,15 @@ map side, and however hot a level is, its rows never meet in one task.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
-from deedstat.operators.lookups import attach
+from deedstat.operators.lookups import attach, part_of
 from deedstat.operators.reshaping import stack
 from deedstat.sources.store import StoredTable
-from deedstat.staging import Measured, checkpoint, measure, run_together, summarize
+from deedstat.staging import Measured, checkpoint, measure, summarize
 
 MEAN_ROW = "mu"
 
@@ -142,19 +141,17 @@ class EffectsModel:
         """The model that was last saved at ``path``."""
         stored = StoredTable(spark, path)
         version = stored.version()
-        table, by = stored.read(version.folders), tuple(version.notes["by"])
+        table, by = measure(stored.read(version.folders)), tuple(version.notes["by"])
 
         def part(name: str, *columns: str) -> Measured:
-            return measure(table.where(F.col("factor") == name).select(*by, *map(F.expr, columns)))
-
-        level_types = dict(version.notes["factors"])
-        loads = [
-            partial(part, factor, f"CAST(level AS {kind}) AS {quoted(factor)}", "n", "effect")
-            for factor, kind in level_types.items()
-        ]
-        load_means = partial(part, MEAN_ROW, "n AS n_train", "effect AS mu")
-        means, *effects = run_together(spark, load_means, *loads)
-        return cls(version.notes["penalty"], by, means, dict(zip(level_types, effects)))
+            return part_of(table, F.col("factor") == name, *by, *map(F.expr, columns))
+
+        effects = {
+            factor: part(factor, f"CAST(level AS {kind}) AS {quoted(factor)}", "n", "effect")
+            for factor, kind in version.notes["factors"]
+        }
+        means = part(MEAN_ROW, "n AS n_train", "effect AS mu")
+        return cls(version.notes["penalty"], by, means, effects)
 
     def _steps(self) -> range:
         return range(len(self.effects) + 1)

@@ -5,36 +5,29 @@ rows. The encodings are a table that is joined, so a factor may have any number
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedstat.operators.effects import cell_means, to_cells
-from deedstat.operators.lookups import attach
-from deedstat.operators.reshaping import as_levels
-from deedstat.staging import Measured, measure, run_together
+from deedstat.operators.effects import cell_means
+from deedstat.operators.lookups import attach, part_of
+from deedstat.operators.reshaping import aggregate_levels
+from deedstat.staging import Measured, checkpoint, measure
 
 
-def fit_encodings(
-    rows: DataFrame, target: str, factors: Sequence[str], penalty: float
-) -> DataFrame:
+def fit_encodings(rows: DataFrame, target: str, factors: Sequence[str], penalty: float) -> Measured:
     """``factor``, ``level`` (text) and ``code`` for every level that occurs."""
-    cells = to_cells(rows, target, factors)
-    levels = as_levels(attach(cells, cell_means(cells, []), []), factors, ["n", "mean", "mu"])
-    code = F.expr(f"sum(n * (mean - mu)) / (sum(n) + {penalty!r}D) AS code")
-    return levels.groupBy("factor", "level").agg(code)
+    levels = aggregate_levels(rows, factors, F.expr("count(1) AS n"), F.avg(target).alias("mean"))
+    levels = checkpoint(levels)
+    code = f"n * (mean - mu) / (n + {penalty!r}D) AS code"
+    return measure(attach(levels, cell_means(levels, []), []).selectExpr("factor", "level", code))
 
 
-def encode(rows: DataFrame, encodings: DataFrame, factors: Sequence[str]) -> DataFrame:
+def encode(rows: DataFrame, encodings: Measured, factors: Sequence[str]) -> DataFrame:
     """Add ``<factor>_code`` for each factor. An unseen level is encoded as average, by 0."""
-
-    def codes_of(factor: str) -> Measured:
-        level = F.col("level").cast(rows.schema[factor].dataType).alias(factor)
-        own = encodings.where(F.col("factor") == factor)
-        return measure(own.select(level, F.col("code").alias(f"{factor}_code")))
-
-    tables = run_together(rows.sparkSession, *(partial(codes_of, factor) for factor in factors))
-    for factor, codes in zip(factors, tables):
-        rows = attach(rows, codes, [factor])
+    types = dict(rows.dtypes)
+    for factor in factors:
+        level = F.col("level").cast(types[factor]).alias(factor)
+        code = F.col("code").alias(f"{factor}_code")
+        rows = attach(rows, part_of(encodings, F.col("factor") == factor, level, code), [factor])
     return rows.fillna(0.0, [f"{factor}_code" for factor in factors])

@@ -83,7 +83,8 @@ def _with_pull(levels: DataFrame, links: DataFrame, source: Measured, column: st
     others = attach(links, source.project("key AS other", f"{column} AS value"), ["other"])
     pulls = others.selectExpr("key", "shared * value AS pull")
     kept = [F.expr(f"max({name}) AS {name}") for name in levels.columns if name != "key"]
-    return stack([levels, pulls]).groupBy("key").agg(*kept, F.expr("coalesce(sum(pull), 0) AS pull"))
+    pull = F.expr("coalesce(sum(pull), 0) AS pull")
+    return stack([levels, pulls]).groupBy("key").agg(*kept, pull)
 
 
 def _starting_point(levels: DataFrame, links: DataFrame) -> DataFrame:
@@ -154,7 +155,8 @@ def _conjugate_gradients(
         carry = energy / last_energy if last_energy else 0.0
         aimed = measure(state.withColumn("direction", F.expr(f"move + {carry!r}D * direction")))
         pulled = checkpoint(_with_pull(aimed.frame, links, aimed, "direction"))
-        length = energy / pulled.selectExpr("sum(direction * (weight * direction + pull))").first()[0]
+        (curvature,) = pulled.selectExpr("sum(direction * (weight * direction + pull))").first()
+        length = energy / curvature
         state = pulled.selectExpr(
             "* EXCEPT (effect, move, pull)",
             f"effect + {length!r}D * direction AS effect",

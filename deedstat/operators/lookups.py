@@ -1,12 +1,13 @@
 """Many-to-one joins in which null is a key like any other."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
-from deedstat.staging import Measured, summarize
+from deedstat.staging import Measured, measure, summarize
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -19,6 +20,12 @@ def broadcast_if_small(table: Measured) -> DataFrame:
     return F.broadcast(table.frame) if table.size_bytes <= BROADCAST_BYTES else table.frame
 
 
+def part_of(table: Measured, condition: Column, *columns: Column | str) -> Measured:
+    """Some rows and columns of a table, measured anew only if the whole is too big to broadcast."""
+    part = table.frame.where(condition).select(*columns)
+    return replace(table, frame=part) if table.size_bytes <= BROADCAST_BYTES else measure(part)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null matches null. The keys appear once, from the left side."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -1,9 +1,9 @@
 """Exact order statistics and quantiles of groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one buffer. Here the rows are first
-reduced to a *tally* of distinct values. A large tally is then cut into sorted slices, and each
-slice that holds no wanted rank is folded into a single row. That leaves the wanted ranks where
-they were, and so few rows per group that one task can sort them.
+reduced to a *tally* of distinct values. If a group still has many, the tally is cut into sorted
+slices, and each slice that holds no wanted rank is folded into a single row. That leaves the
+wanted ranks where they were, and so few rows per group that one task can sort them.
 """
 
 import math
@@ -16,8 +16,9 @@ from deedstat.operators.lookups import attach
 from deedstat.staging import Measured, checkpoint, measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-SORTABLE_ROWS = 2_000_000
-SLICE_ROWS = 250_000
+SORTABLE_ROWS = 400_000
+SLICE_ROWS = 25_000
+MAX_SLICES = 50_000
 
 
 def tally(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -> Measured:
@@ -33,8 +34,9 @@ def around_ranks(counts: Measured, by: Sequence[str], ranks: Sequence[str]) -> D
     The rows gain ``n`` and ``below``, the number of smaller values.
     """
     values = counts.frame.where("value IS NOT NULL")
-    if counts.rows > SORTABLE_ROWS:
-        values = _fold_other_slices(values, by, ranks, math.ceil(counts.rows / SLICE_ROWS))
+    if _has_large_group(counts, by):
+        slices = min(math.ceil(counts.rows / SLICE_ROWS), MAX_SLICES)
+        values = _fold_other_slices(values, by, ranks, slices)
     return _with_positions(values, by).where(_holds_any(ranks))
 
 
@@ -64,7 +66,7 @@ def sketch_quartiles(value: Column | str, rank_error: float = 0.001) -> Column:
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], order: str, slices: int) -> DataFrame:
-    """Add ``rank``, a row's place from 0 in its group, sorting in ``slices`` tasks of equal size."""
+    """Add ``rank``, a row's place from 0 in its group, sorting in ``slices`` even tasks."""
     sliced, keys = _in_slices(rows, [*by, order], slices), [*by, "slice"]
     sizes = sliced.groupBy(*keys).agg(F.expr("slice AS value"), F.expr("count(1) AS copies"))
     offsets = measure(_with_positions(sizes, by).select(*keys, "below"))
@@ -72,6 +74,13 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: str, slices: int) -> Da
     return attach(sliced, offsets, keys).select(*rows.columns, rank.alias("rank"))
 
 
+def _has_large_group(counts: Measured, by: Sequence[str]) -> bool:
+    if counts.rows <= SORTABLE_ROWS:
+        return False
+    large = counts.frame.groupBy(*by).count().where(f"count > {SORTABLE_ROWS}")
+    return not by or not large.isEmpty()
+
+
 def _in_slices(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
     # Range limits come from a sample, so the slices are stored before they are read twice.
     ranged = rows.repartitionByRange(slices, *order)

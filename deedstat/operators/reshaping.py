@@ -32,6 +32,14 @@ def as_levels(rows: DataFrame, factors: Sequence[str], keep: Sequence[str] = ())
     return rows.select(*keep, *texts).unpivot(list(keep), list(factors), "factor", "level")
 
 
+def aggregate_levels(rows: DataFrame, factors: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by each factor on its own, in one scan: ``factor``, ``level`` as text, aggregates."""
+    texts = ", ".join(f"string({quoted(factor)})" for factor in factors)
+    levels = rows.selectExpr("*", f"posexplode(array({texts})) AS (factor, level)")
+    totals = levels.groupBy("factor", "level").agg(*aggregates)
+    return totals.withColumn("factor", F.get(F.lit(list(factors)), "factor"))
+
+
 def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1 in a leading ``position``."""
     position = F.row_number().over(Window.orderBy(*order))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedstat.functions.text import quoted
 from deedstat.operators.effects import cell_rmse
 from deedstat.operators.lookups import attach
-from deedstat.operators.reshaping import as_levels, small_table, stack
+from deedstat.operators.reshaping import aggregate_levels, small_table, stack
 from deedstat.operators.tuning import ROUNDING_NOISE
 from deedstat.staging import checkpoint, measure, spread, summarize
 
@@ -48,8 +48,8 @@ def select_forward(
 ) -> list[Step]:
     """Start from the mean and keep adding the best factor while it gains more than ``min_gain``.
 
-    Earlier effects stay as fitted, and the candidate listed first wins a tie. There are no steps
-    if either table is empty.
+    A step costs one scan, whatever the number of candidates. Earlier effects stay as fitted, and
+    the candidate listed first wins a tie. There are no steps if either table is empty.
     """
     rows = spread(checkpoint(_both_sides(training, validation, target, candidates)))
     mean = summarize(rows.where("_trains"), [], F.expr("avg(_residual) AS _effect"))
@@ -98,8 +98,7 @@ def _trial_effects(rows: DataFrame, factors: Sequence[str], penalty: float) -> D
         f"avg({held_out}) AS mean",
         f"var_pop({held_out}) AS variance",
     )
-    levels = as_levels(rows, factors, keep=["_trains", "_residual"])
-    return levels.groupBy("factor", "level").agg(*map(F.expr, statistics))
+    return aggregate_levels(rows, factors, *map(F.expr, statistics))
 
 
 def _scores(trials: DataFrame) -> DataFrame:

@@ -100,8 +100,8 @@ def robust_smooth(
         # A null fit counts as a miss of -1, so the lowest miss shows whether there is one.
         misses = tally(fits, F.expr("coalesce(miss, -1)"), by)
         marks = exact_quantiles(misses, by, {"lowest": 0.0, "median": 0.5})
-        limits = marks.where("lowest >= 0 AND median > 0").select(*by, F.expr("6 * median AS limit"))
-        judged = attach(fits, measure(limits), by)
+        going_on = marks.where("lowest >= 0 AND median > 0")
+        judged = attach(fits, measure(going_on.select(*by, F.expr("6 * median AS limit"))), by)
         finished.append(judged.where("limit IS NULL"))
         bisquare = F.expr("IF(miss < limit, pow(1 - pow(miss / limit, 2), 2), 0) AS weight")
         points = measure(judged.where("limit IS NOT NULL").select(*by, "x", "y", bisquare))

@@ -112,7 +112,7 @@ def distinct_sketch(*columns: str) -> Column:
 
 
 def first_per_value(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
-    """Per distinct key: its row count ``n``, and the columns of its row with the least ``order``."""
+    """Per distinct key: its row count ``n``, and the columns of its first row by ``order``."""
     first = F.min(F.struct(order, *columns)).alias("first")
     return rows.groupBy(key).agg(F.expr("count(1) AS n"), first).select(key, "n", "first.*")
 

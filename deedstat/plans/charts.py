@@ -1,13 +1,14 @@
 """The numbers behind the exploration charts: three histograms, four trends and four box plots."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedstat.operators.reshaping import stack
 from deedstat.operators.splines import trend_with_band
 from deedstat.plans import distributions, trends
 from deedstat.plans.holdout import training_sales
 from deedstat.sources.store import StoredTable
-from deedstat.staging import fresh_folder, run_together
+from deedstat.staging import checkpoint, fresh_folder, run_together
 
 
 def store_chart_tables(sales: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -18,25 +19,22 @@ def store_chart_tables(sales: DataFrame, output_dir: str) -> dict[str, DataFrame
         stored[name] = StoredTable(spark, f"{output_dir}/{name}").replace(rows)
         return stored[name]
 
+    def store_histograms() -> None:
+        faceted = store("faceted_histograms", distributions.faceted_price_bins(sales))
+        bins = faceted.where("facet = 'borough'").groupBy("bin", "lo", "hi")
+        store("histogram", bins.agg(F.expr("sum(n) AS n")))
+
     def store_trends() -> None:
         points = store("trend_points", trends.trend_points(sales))
         store("trend_curves", trend_with_band(points, "x", "price_millions", ["series"]))
 
     def store_boxes() -> None:
         points = distributions.box_points(sales)
-        run_together(
-            spark,
-            lambda: store("box_stats", distributions.price_boxes(points)),
-            lambda: store("box_outliers", distributions.price_outliers(points)),
-        )
-
-    run_together(
-        spark,
-        store_boxes,
-        store_trends,
-        lambda: store("histogram", distributions.price_bins(sales)),
-        lambda: store("faceted_histograms", distributions.faceted_price_bins(sales)),
-    )
+        boxes = checkpoint(distributions.price_boxes(points))
+        store("box_stats", distributions.in_millions(boxes))
+        store("box_outliers", distributions.price_outliers(points, boxes))
+
+    run_together(spark, store_histograms, store_trends, store_boxes)
     return stored
 
 

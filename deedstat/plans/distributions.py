@@ -54,15 +54,19 @@ def box_points(sales: DataFrame) -> DataFrame:
 
 
 def price_boxes(points: DataFrame) -> DataFrame:
-    """Quartiles and whiskers of ``box_points``, judged in dollars and reported in millions."""
+    """Quartiles and whiskers of ``box_points``, in dollars."""
+    return box_stats(points, PRICE, _BOX)
+
+
+def in_millions(boxes: DataFrame) -> DataFrame:
+    """``price_boxes`` as charted. Scaling comes last, so it moves no price over a fence."""
     amounts = ("whisker_lo", "q1", "median", "q3", "whisker_hi")
-    in_millions = [f"{name} / {MILLION} AS {name}" for name in amounts]
-    return box_stats(points, PRICE, _BOX).selectExpr(*_BOX, "n", *in_millions)
+    return boxes.selectExpr(*_BOX, "n", *(f"{name} / {MILLION} AS {name}" for name in amounts))
 
 
-def price_outliers(points: DataFrame) -> DataFrame:
-    """The ``box_points`` beyond the fences of their box, and on which ``side``."""
-    outliers = mark_outliers(points, PRICE, _BOX).where("side IS NOT NULL")
+def price_outliers(points: DataFrame, boxes: DataFrame | None = None) -> DataFrame:
+    """The ``box_points`` beyond their fences, by ``side``. Pass ``price_boxes`` if at hand."""
+    outliers = mark_outliers(points, PRICE, _BOX, boxes).where("side IS NOT NULL")
     return outliers.selectExpr(*_BOX, "row_id", f"sale_price / {MILLION} AS price_millions", "side")
 
 
@@ -83,7 +87,7 @@ def first_sale_per_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of the distinct prices by month, borough, zip code and building class."""
-    return price_boxes(box_points(clean_sales(spark, data_dir)))
+    return in_millions(price_boxes(box_points(clean_sales(spark, data_dir))))
 
 
 def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def repeated_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_trimmed_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether training without each building category's price outliers predicts all sales better."""
+    """Whether training without each building category's outliers predicts all sales better."""
     marked = mark_outliers(clean_sales(spark, data_dir), PRICE, ["building"])
     cells, validation = price_cells(marked, "side"), clean_holdout(spark, data_dir)
 

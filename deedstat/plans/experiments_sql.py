@@ -19,7 +19,8 @@ def _in_order(order: tuple[str, ...]) -> str:
 
 def _with_fifth(candidate: str) -> str:
     return f"""
-        SELECT '{candidate}' AS candidate, count(DISTINCT [{candidate}]) FILTER (trains) AS n_levels,
+        SELECT '{candidate}' AS candidate,
+               count(DISTINCT [{candidate}]) FILTER (trains) AS n_levels,
                {rmse("filled_5")} AS rmse, {rmse("filled_4")} AS base_rmse
         FROM {fitted("sales", "holdout", [*PENALIZED, candidate])}"""
 
@@ -34,7 +35,8 @@ def _with_seed(seed: int) -> str:
 def _trained_on(variant: str, training: str) -> str:
     return f"""
         SELECT '{variant}' AS variant, count(*) FILTER (trains) AS n_train, min(mu) AS mu,
-               {rmse("filled_4")} AS rmse, avg(abs(sale_price - filled_4)) FILTER (NOT trains) AS mae
+               {rmse("filled_4")} AS rmse,
+               avg(abs(sale_price - filled_4)) FILTER (NOT trains) AS mae
         FROM {fitted(training, HOLDOUT)}"""
 
 

@@ -13,6 +13,7 @@ from deedstat.staging import fresh_folder
 
 VALIDATION_SHARE = 0.1
 SEED = 1
+SIDES = ("training", "validation")
 
 
 def split(sales: DataFrame) -> DataFrame:
@@ -27,10 +28,9 @@ def sides(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return training.drop("is_validation"), validation.drop("is_validation")
 
 
-def store_sides(sales: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def store_sides(sales: DataFrame, output_dir: str, **notes: str) -> tuple[DataFrame, DataFrame]:
     """Write the tables ``training`` and ``validation``, and return them as stored."""
-    tables = dict(zip(("training", "validation"), sides(sales)))
-    stored = store_tables(sales.sparkSession, output_dir, tables)
+    stored = store_tables(sales.sparkSession, output_dir, dict(zip(SIDES, sides(sales))), **notes)
     return stored["training"], stored["validation"]
 
 

@@ -43,7 +43,8 @@ FROM {RECORD_FIELDS}
 """
 
 INFER_CSV_COLUMN_TYPES = f"""
-WITH cells AS (SELECT unnest(range(1, 17)) AS position, unnest(fields) AS text FROM {RECORD_FIELDS}),
+WITH cells AS (
+    SELECT unnest(range(1, 17)) AS position, unnest(fields) AS text FROM {RECORD_FIELDS}),
 counts AS (
     SELECT places.position,
            count(cells.position) - count(text) AS n_missing,

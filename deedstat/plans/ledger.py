@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.operators.lookups import broadcast_if_small
-from deedstat.plans.cleaning import IS_CLEAN, PREDICTORS, SOURCE_COLUMNS, clean_sales, with_price
+from deedstat.plans.cleaning import IS_CLEAN, SOURCE_COLUMNS, clean_sales, with_price
 from deedstat.sources.register import read_table
 from deedstat.sources.store import StoredTable
 from deedstat.staging import Measured, fresh_folder, measure
@@ -44,11 +44,11 @@ class SalesLedger:
         return changes.rows
 
     def changes(self, filings: DataFrame) -> Measured:
-        """Per ``row_id`` that the filings would change: its ``old`` version, if any, and ``new``."""
+        """Per ``row_id`` that the filings change: its ``old`` version, if any, and ``new``."""
         touched = broadcast_if_small(measure(filings.select("row_id").distinct()))
         stored = self.table.read().join(touched, "row_id", "left_semi")
         price = f"IF({IS_CLEAN}, sale_price, NULL) AS sale_price"
-        filed = with_price(filings).selectExpr("row_id", "filed_at", "filing_id", *PREDICTORS, price)
+        filed = with_price(filings).selectExpr("* EXCEPT (sale_price)", price)
         return measure(
             stored.selectExpr("row_id", f"{_VERSION} AS old", "NULL AS new")
             .union(filed.selectExpr("row_id", "NULL", _VERSION))

@@ -9,7 +9,7 @@ from deedstat.functions.text import split_parts
 from deedstat.operators.effects import cell_means, pool_cells, to_cells
 from deedstat.operators.histograms import histogram_by_count
 from deedstat.operators.lookups import attach, attach_aggregates, null_safe_join
-from deedstat.operators.reshaping import as_levels
+from deedstat.operators.reshaping import aggregate_levels, as_levels
 from deedstat.operators.summaries import flag_enough
 from deedstat.plans.cleaning import PRICE, clean_sales, new_sales
 from deedstat.plans.holdout import training_sales
@@ -85,10 +85,8 @@ def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of newly filed sales that the extract lacks; any one voids the model's score."""
     known = clean_sales(spark, data_dir).select(*PLAIN_ORDER).distinct()
     filed = new_sales(read_table(spark, data_dir, "sale_feed"), "filed_at", *PLAIN_ORDER)
-    arrivals = (
-        as_levels(filed, PLAIN_ORDER, keep=["filed_at"])
-        .groupBy("factor", "level")
-        .agg(F.expr("count(1) AS n"), F.expr("min(filed_at) AS first_filed_at"))
+    arrivals = aggregate_levels(
+        filed, PLAIN_ORDER, F.expr("count(1) AS n"), F.expr("min(filed_at) AS first_filed_at")
     )
     known_levels = as_levels(known, PLAIN_ORDER).distinct()
     return null_safe_join(arrivals, known_levels, ["factor", "level"], "left_anti")

@@ -58,6 +58,7 @@ UNSEEN_LEVELS = f"""
 SELECT factor, level, count(*) AS n, min(filed_at) AS first_filed_at
 FROM {_by_level(NEW_SALES)} AS filed
 WHERE NOT EXISTS (SELECT 1 FROM {_by_level(SALES)} AS known
-                  WHERE known.factor = filed.factor AND known.level IS NOT DISTINCT FROM filed.level)
+                  WHERE known.factor = filed.factor
+                    AND known.level IS NOT DISTINCT FROM filed.level)
 GROUP BY ALL
 """

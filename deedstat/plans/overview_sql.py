@@ -20,7 +20,7 @@ def _stage(stage: str, n_columns: int, rows: str) -> str:
 
 
 def _described(column: str, kind: str) -> str:
-    value = {"number": f"{column}::DOUBLE", "date": f"epoch({column})", "text": "NULL::DOUBLE"}[kind]
+    value = {"number": column, "date": f"epoch({column})", "text": "NULL"}[kind] + "::DOUBLE"
     return f"""
         SELECT '{column}' AS column_name, '{kind}' AS type, count(*) AS n,
                count(*) - count({column}) AS n_missing, min({value}) AS min,

@@ -1,97 +1,90 @@
-"""MLlib models of the log price on all nine predictors, as rivals to the additive effects."""
+"""MLlib models of the log price on all nine predictors, as rivals to the additive effects.
+
+Categories and the month of sale enter as encoded levels, unit counts and age as numbers. The
+feature vector so stays ten wide, however many zip codes there are.
+"""
 
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedstat.operators.encodings import encode, fit_encodings
 from deedstat.plans.cleaning import PRICE, clean_holdout, clean_sales
 from deedstat.sources.store import StoredTable
-from deedstat.staging import checkpoint, fresh_folder
+from deedstat.staging import Measured, checkpoint, fresh_folder, measure, spread
+
+Learner = LinearRegression | RandomForestRegressor
+Regressor = LinearRegressionModel | RandomForestRegressionModel
 
-_ENCODED = ("borough", "building", "zipcode", "tax_class", "building_class")
+_REGRESSORS = {kind.__name__: kind for kind in (LinearRegressionModel, RandomForestRegressionModel)}
+_ENCODED = ("borough", "building", "zipcode", "tax_class", "building_class", "year_month")
 _ENCODING_PENALTY = 5
-# Numeric features are clamped, so that a mistyped value cannot produce an absurd price.
-_NUMBERS = {
-    "log_residential": "log1p(least(greatest(residential, 0), 2000))",
-    "log_commercial": "log1p(least(greatest(commercial, 0), 2000))",
-    "centuries_old": "IF(year_built BETWEEN 1801 AND 2100, (2000 - year_built) / 100, 0.5D)",
-    "year_unknown": "double((year_built BETWEEN 1801 AND 2100) IS NOT TRUE)",
-}
-_MONTH = "year(sale_date) * 12 + month(sale_date)"
+# Numbers are clamped, so that a mistyped value cannot produce an absurd price.
+_NUMBERS = (
+    "log1p(least(greatest(residential, 0), 2000))",
+    "log1p(least(greatest(commercial, 0), 2000))",
+    "IF(year_built BETWEEN 1801 AND 2100, year_built, 1800)",
+    "IF(year_built BETWEEN 1801 AND 2100, 1, 0)",
+)
 _LOG_PRICE_LIMIT = 700
 
 
-def linear_learner() -> Pipeline:
-    """Ridge regression on hashed categories and encoded levels, solved in one pass."""
-    categories = {
-        "residential_size": "int(log2(greatest(residential, 0) + 1L))",
-        "commercial_size": "int(log2(greatest(commercial, 0) + 1L))",
-        "sale_month": _MONTH,
-    }
-    hashed = ["borough", "building", "tax_class", *categories]
-    hasher = FeatureHasher(
-        numFeatures=512,
-        inputCols=[*hashed, *_NUMBERS, *_codes()],
-        categoricalCols=hashed,
-        outputCol="features",
-    )
-    ridge = LinearRegression(labelCol="log_price", regParam=0.01, solver="normal")
-    return Pipeline(stages=[_deriving({**_NUMBERS, **categories}), hasher, ridge])
-
-
-def forest_learner() -> Pipeline:
-    """A random forest on encoded levels. All trees grow together, in one pass per depth."""
-    numbers = {**_NUMBERS, "sale_month": f"coalesce({_MONTH}, 0)"}
-    assembler = VectorAssembler(inputCols=[*numbers, *_codes()], outputCol="features")
-    forest = RandomForestRegressor(
-        labelCol="log_price",
-        numTrees=12,
-        maxDepth=8,
-        minInstancesPerNode=5,
-        featureSubsetStrategy="0.5",
-        seed=1,
+def linear_learner() -> LinearRegression:
+    """Ridge regression, solved from sums that take one pass."""
+    return LinearRegression(regParam=0.001, solver="normal")
+
+
+def forest_learner() -> RandomForestRegressor:
+    """A random forest. Unlike boosted trees, its trees grow together in one pass per depth."""
+    return RandomForestRegressor(
+        numTrees=10, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=1
     )
-    return Pipeline(stages=[_deriving(numbers), assembler, forest])
 
 
 @dataclass(frozen=True)
 class RivalModel:
-    """Level encodings and the fitted MLlib stages that follow them."""
+    """Level encodings and the regressor that was fitted on them."""
 
-    encodings: DataFrame
-    stages: PipelineModel
+    encodings: Measured
+    regressor: Regressor
 
     @classmethod
-    def train(cls, sales: DataFrame, learner: Pipeline) -> "RivalModel":
+    def train(cls, sales: DataFrame, learner: Learner) -> "RivalModel":
         """Fit encodings and learner to clean sales."""
-        labelled = sales.selectExpr("*", "ln(sale_price) AS log_price")
-        encodings = checkpoint(fit_encodings(labelled, "log_price", _ENCODED, _ENCODING_PENALTY))
-        return cls(encodings, learner.fit(encode(labelled, encodings, _ENCODED)))
+        labelled = sales.selectExpr("*", "ln(sale_price) AS label")
+        encodings = fit_encodings(labelled, "label", _ENCODED, _ENCODING_PENALTY)
+        examples = spread(checkpoint(_with_numbers(labelled, encodings).select("label", "numbers")))
+        return cls(encodings, learner.fit(_with_vector(examples)))
 
-    def predict(self, properties: DataFrame) -> DataFrame:
+    def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``pred``: a positive, finite price in dollars, also for null or unseen levels."""
-        scored = self.stages.transform(encode(properties, self.encodings, _ENCODED))
+        scored = self.regressor.transform(_with_vector(_with_numbers(sales, self.encodings)))
         bounded = f"least(greatest(prediction, -{_LOG_PRICE_LIMIT}), {_LOG_PRICE_LIMIT})"
-        return scored.selectExpr(*properties.columns, f"exp({bounded}) AS pred")
+        return scored.select(*sales.columns, F.expr(f"exp({bounded}) AS pred"))
 
     def save(self, path: str) -> None:
-        """Store the stages, then publish the encodings as a table version that points to them."""
-        folder = f"stages/{uuid.uuid4().hex}"
-        self.stages.save(f"{path}/{folder}")
-        StoredTable(self.encodings.sparkSession, path).replace(self.encodings, stages=folder)
+        """Store the regressor, then publish the encodings as a table version that points to it."""
+        folder, kind = f"regressors/{uuid.uuid4().hex}", type(self.regressor).__name__
+        self.regressor.save(f"{path}/{folder}")
+        table = StoredTable(self.encodings.frame.sparkSession, path)
+        table.replace(self.encodings.frame, regressor=folder, kind=kind)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RivalModel":
         """The model that was last saved at ``path``."""
         table = StoredTable(spark, path)
         version = table.version()
-        stages = PipelineModel.load(f"{path}/{version.notes['stages']}")
-        return cls(table.read(version.folders), stages)
+        regressor = _REGRESSORS[version.notes["kind"]].load(f"{path}/{version.notes['regressor']}")
+        return cls(measure(table.read(version.folders)), regressor)
 
 
 def linear_price_model(
@@ -101,12 +94,14 @@ def linear_price_model(
     return _evaluate(spark, data_dir, linear_learner(), output_dir or fresh_folder(spark, "linear"))
 
 
-def tree_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_price_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a random forest, and price the held-out sales with the saved copy."""
     return _evaluate(spark, data_dir, forest_learner(), output_dir or fresh_folder(spark, "forest"))
 
 
-def _evaluate(spark: SparkSession, data_dir: str, learner: Pipeline, output_dir: str) -> DataFrame:
+def _evaluate(spark: SparkSession, data_dir: str, learner: Learner, output_dir: str) -> DataFrame:
     training, validation = clean_sales(spark, data_dir), clean_holdout(spark, data_dir)
     if training.isEmpty():
         return validation.selectExpr("row_id", PRICE, "double(NULL) AS pred")
@@ -115,10 +110,10 @@ def _evaluate(spark: SparkSession, data_dir: str, learner: Pipeline, output_dir:
     return saved.predict(validation).select("row_id", PRICE, "pred")
 
 
-def _codes() -> list[str]:
-    return [f"{factor}_code" for factor in _ENCODED]
+def _with_numbers(sales: DataFrame, encodings: Measured) -> DataFrame:
+    numbers = ", ".join([*(f"{factor}_code" for factor in _ENCODED), *_NUMBERS])
+    return encode(sales, encodings, _ENCODED).selectExpr("*", f"array({numbers}) AS numbers")
 
 
-def _deriving(features: dict[str, str]) -> SQLTransformer:
-    columns = ", ".join(f"{formula} AS {name}" for name, formula in features.items())
-    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+def _with_vector(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.col("numbers")))

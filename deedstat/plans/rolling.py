@@ -2,9 +2,11 @@
 
 The window ends with the month of the latest filing. An update writes only the added sales, and a
 month expires by no longer being listed in the table. Sales dated beyond the window's end are
-stored too, but stay unlisted until the window reaches them.
+stored too, but are not read until the window reaches them.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ class RollingSales:
         if not self.table.exists():
             dated = sales.where("sale_date IS NOT NULL")
             rows = dated.selectExpr("bigint(NULL) AS filing_id", "row_id", *SOURCE_COLUMNS)
-            self.table.commit(self._write_months(rows), rows.schema, window=None, early=[])
+            self.table.commit(self._write_months(rows), rows.schema, window=None)
 
     def update(self, filings: DataFrame) -> None:
         """Add the new sales among ``filings`` and move the window on. A repeat changes nothing."""
@@ -39,10 +41,9 @@ class RollingSales:
         reached = filings.selectExpr(_month_of(start), _month_of("max(filed_at)")).first()
         if reached[0] is None:
             return
-        first, last = window = max(list(reached), version.notes["window"] or [])
+        first, _ = window = max(list(reached), version.notes["window"] or [])
 
-        folders = [*version.folders, *version.notes["early"]]
-        stored = self.table.read(folders).select("filing_id").where("filing_id IS NOT NULL")
+        stored = self.table.read().select("filing_id").where("filing_id IS NOT NULL")
         added = (
             new_sales(filings, "row_id", *SOURCE_COLUMNS)
             .where(f"{_month_of('sale_date')} >= {first}")
@@ -50,14 +51,18 @@ class RollingSales:
         )
         written = self._write_months(added)
         if written or window != version.notes["window"]:
-            months = {folder: int(folder.rpartition("=")[2]) for folder in [*folders, *written]}
-            listed = [folder for folder, month in months.items() if first <= month <= last]
-            early = [folder for folder, month in months.items() if month > last]
-            self.table.commit(listed, added.schema, window=window, early=early)
+            kept = [folder for folder in version.folders if _folder_month(folder) >= first]
+            self.table.commit([*kept, *written], added.schema, window=window)
+
+    def sales(self) -> DataFrame:
+        """The sales in the window. ``filing_id`` is null for those that the table started with."""
+        version = self.table.version()
+        _, last = version.notes["window"] or (None, math.inf)
+        return self.table.read([name for name in version.folders if _folder_month(name) <= last])
 
     def monthly_summary(self) -> DataFrame:
         """Per stored month: its sales, how many came from filings, and their mean in millions."""
-        months = self.table.read().groupBy(month_label("sale_date").alias("year_month"))
+        months = self.sales().groupBy(month_label("sale_date").alias("year_month"))
         return months.agg(
             F.expr("count(1) AS n"),
             F.expr("count(filing_id) AS n_added"),
@@ -79,5 +84,9 @@ def rolling_twelve_months(
     return rolling.monthly_summary()
 
 
+def _folder_month(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _month_of(date: str) -> str:
     return f"year({date}) * 100 + month({date})"

@@ -11,12 +11,13 @@ from deedstat.operators.summaries import profile
 from deedstat.operators.tuning import least_error
 from deedstat.plans.charts import store_chart_tables
 from deedstat.plans.cleaning import SOURCE_COLUMNS, Comparison, clean_sales
-from deedstat.plans.holdout import store_sides
+from deedstat.plans.holdout import SIDES, store_sides
 from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.levels import factor_bins
 from deedstat.plans.models import PLAIN_ORDER, price_cells
 from deedstat.plans.overview import preview, size_up
 from deedstat.plans.penalties import split_cells, tuning_curve
+from deedstat.sources.delivery import fingerprint
 from deedstat.sources.store import StoredTable, store_tables
 from deedstat.staging import checkpoint, run_together, summarize
 
@@ -67,10 +68,10 @@ def run_study(
     """Run the study on a folder of CSV files, and return its result table.
 
     Each stage stores its tables under ``output_dir``, and the next reads them from there. After a
-    stop, run it again: every table is replaced as a whole, with the same rows.
+    stop, run it again. A finished split of the same files is kept, and every other table is
+    replaced as a whole.
     """
-    sales = ingest_delivery(spark, input_dir, output_dir, compare)
-    training, validation = store_sides(sales, output_dir)
+    training, validation = _ingest_and_split(spark, input_dir, output_dir, compare)
     results, *_ = run_together(
         spark,
         lambda: _store_comparison(training, validation, output_dir),
@@ -85,8 +86,7 @@ def write_report(
     spark: SparkSession, input_dir: str, output_dir: str, compare: Comparison = "number"
 ) -> DataFrame:
     """Run the study without its charts, and store and return the ``figures`` a report quotes."""
-    sales = ingest_delivery(spark, input_dir, output_dir, compare)
-    training, validation = store_sides(sales, output_dir)
+    training, validation = _ingest_and_split(spark, input_dir, output_dir, compare)
     results, _ = run_together(
         spark,
         lambda: _store_comparison(training, validation, output_dir),
@@ -113,6 +113,18 @@ def figures(training: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def _ingest_and_split(
+    spark: SparkSession, input_dir: str, output_dir: str, compare: Comparison
+) -> tuple[DataFrame, DataFrame]:
+    """The stored training and validation sets, made anew unless they stem from the same input."""
+    source = f"{fingerprint(spark, input_dir)} {compare}"
+    training, validation = (StoredTable(spark, f"{output_dir}/{name}") for name in SIDES)
+    if training.note("source") == validation.note("source") == source:
+        return training.read(), validation.read()
+    sales = ingest_delivery(spark, input_dir, output_dir, compare)
+    return store_sides(sales, output_dir, source=source)
+
+
 def _store_comparison(training: DataFrame, validation: DataFrame, output_dir: str) -> DataFrame:
     tables = compare_models(price_cells(training), price_cells(validation))
     return store_tables(training.sparkSession, output_dir, tables)["results"]

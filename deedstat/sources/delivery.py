@@ -75,6 +75,13 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return records(lines, checked_header(lines))
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A text that changes when a file is added, removed or rewritten. Only the listing is read."""
+    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
+    combined = "bit_xor(xxhash64(path, length, modificationTime))"
+    return files.selectExpr(f"concat_ws('-', count(1), hex({combined}))").first()[0]
+
+
 def checked_header(lines: DataFrame) -> str:
     """The header that the files of ``read_lines`` start with.
 
@@ -161,7 +168,8 @@ def _split(lines: DataFrame, header: str) -> DataFrame:
     columns = [absent.pop(name, f"_ignored_{place}") for place, name in enumerate(_names(header))]
     schema = ", ".join(f"{column} STRING" for column in [*columns, "_miscounted"])
     # The parser only honours a quote at the very start of a field, so padding before it goes.
-    line = F.expr(f"""IF(line LIKE '% "%', regexp_replace(line, r'{_QUOTED_FIELD}', '$1$2'), line)""")
+    unpadded = f"regexp_replace(line, r'{_QUOTED_FIELD}', '$1$2')"
+    line = F.expr(f"""IF(line LIKE '% "%', {unpadded}, line)""")
     # Behind a generator the line is parsed once, however many later filters use its fields.
     fields = F.inline(F.array(F.from_csv(line, schema, _CSV_OPTIONS)))
     return lines.select("*", fields, *(F.expr(f"string(NULL) AS {c}") for c in absent.values()))

@@ -53,6 +53,10 @@ class StoredTable:
         finally:
             stream.close()
 
+    def note(self, name: str) -> Any:
+        """A note of the latest version; ``None`` if there is no such note or no version."""
+        return self.version().notes.get(name) if self.exists() else None
+
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of the latest version, or only those in some of its folders."""
         version = self.version()
@@ -80,7 +84,7 @@ class StoredTable:
         """Like ``write_folder``, with one folder ending in ``<column>=<value>`` per value."""
         folder = _new_folder()
         rows.write.partitionBy(column).parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in self._names(f"{folder}/{column}=*")]
+        return self._matching(folder, f"{column}=*")
 
     def commit(self, folders: Sequence[str], schema: StructType, **notes: Any) -> None:
         """Publish a version that consists of exactly these folders."""
@@ -95,25 +99,34 @@ class StoredTable:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise OSError(f"Could not commit version {version.number} of {self.path}.")
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not list, for a retention job to remove."""
+        listed = set(self.version().folders)
+        partly_listed = {folder.rpartition("/")[0] for folder in listed}
+        folders = []
+        for folder in self._matching("data", "*"):
+            folders += self._matching(folder, "*=*") if folder in partly_listed else [folder]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in listed]
+
     def _latest_number(self) -> int:
         # Matches come sorted by name, and names are padded, so the last is the latest.
         found = self._files.globStatus(self._locate("_versions/*.json"))
         return int(found[len(found) - 1].getPath().getName().removesuffix(".json")) if found else 0
 
-    def _names(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._locate(pattern)) or []
-        return [status.getPath().getName() for status in found]
+    def _matching(self, folder: str, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._locate(f"{folder}/{pattern}")) or []
+        return [f"{folder}/{status.getPath().getName()}" for status in found]
 
     def _locate(self, relative: str) -> Any:
         return self._path_class(f"{self.path}/{relative}")
 
 
 def store_tables(
-    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], **notes: Any
 ) -> dict[str, DataFrame]:
     """Replace the table ``<folder>/<name>`` for each name, and return them as stored."""
     writes = [
-        partial(StoredTable(spark, f"{folder}/{name}").replace, rows)
+        partial(StoredTable(spark, f"{folder}/{name}").replace, rows, **notes)
         for name, rows in tables.items()
     ]
     return dict(zip(tables, run_together(spark, *writes)))

@@ -59,22 +59,22 @@ def spread(stored: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A table that has been computed, with its row count and its size in memory."""
+    """A table that has been computed, with bounds on its row count and its size in memory."""
 
     frame: DataFrame
     rows: int
     size_bytes: int
 
     def project(self, *expressions: str) -> "Measured":
-        """Pick or rename columns. The recorded size stays an upper bound."""
+        """Pick or rename columns, which keeps the bounds."""
         return replace(self, frame=self.frame.selectExpr(*expressions))
 
     @cached_property
     def constants(self) -> list[Column]:
         """The values of a table of at most one row as literal columns; nulls if it is empty."""
-        if self.rows > 1:
-            raise ValueError(f"Expected at most one row, found {self.rows}.")
-        values = self.frame.collect()[0] if self.rows else [None] * len(self.frame.columns)
+        values, *more = self.frame.take(2) or [[None] * len(self.frame.columns)]
+        if more:
+            raise ValueError("A table of several rows needs keys to be looked up by.")
         return [
             F.lit(value).cast(field.dataType).alias(field.name)
             for value, field in zip(values, self.frame.schema)

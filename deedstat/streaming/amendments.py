@@ -66,7 +66,7 @@ def _follow(
     output_dir: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Keep ``n`` and the ``total`` price per key, and call ``publish`` with them after each batch."""
+    """Keep ``n`` and the ``total`` price per key, and ``publish`` them after each batch."""
     spark = filings.sparkSession
     ledger = SalesLedger(spark, f"{output_dir}/ledger")
     totals = StoredTable(spark, f"{output_dir}/totals")

@@ -51,4 +51,5 @@ def keep_current(
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether a table has taken in this batch already; Spark repeats the last after a failure."""
-    return table.exists() and table.version().notes.get("batch_id", -1) >= batch_id
+    latest = table.note("batch_id")
+    return latest is not None and latest >= batch_id

@@ -1,7 +1,8 @@
-"""Every analysis that SQL can state is compared with its SQL, on ordinary and on odd tables."""
+"""Every analysis that SQL can state is compared with its SQL, on ordinary, odd and empty tables."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,35 +25,31 @@ def _statements():
 STATEMENTS = _statements()
 
 
-def check(spark, name, data_dir):
+def check(name, spark, data_dir):
     assert_matches_sql(ANALYSES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, small_register, name):
-    check(spark, name, small_register)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_register, odd_register, empty_register):
+    """Run the selected comparisons side by side, as each is too small to keep the cores busy."""
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    inputs = {
+        "ordinary": (spark, small_register),
+        "odd": (elsewhere, odd_register),
+        "empty": (spark, empty_register),
+    }
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(name, kind): pool.submit(check, name, *inputs[kind]) for name, kind in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["ordinary", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_in_another_time_zone(spark, configure, odd_register, name):
-    configure({"spark.sql.session.timeZone": "America/Chicago"})
-    check(spark, name, odd_register)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "dataset_overview",
-        "infer_csv_column_types",
-        "model_leaderboard",
-        "price_histogram",
-        "rolling_twelve_months",
-        "training_profile",
-        "weekly_price_smooth",
-    ],
-)
-def test_on_empty_tables(spark, empty_register, name):
-    check(spark, name, empty_register)
+def test_analysis_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", ["best_penalty", "cumulative_model_scores"])
@@ -61,4 +58,4 @@ def test_one_unseen_level_voids_the_score(spark, tmp_path, name):
         "property_sales": [samples.sale(1, "2000"), samples.sale(2, "6000", borough=2)],
         "holdout_sales": [samples.sale(3, "3000"), samples.sale(4, "5000", building="OTHER")],
     }
-    check(spark, name, samples.write_register(tmp_path, tables))
+    check(name, spark, samples.write_register(tmp_path, tables))

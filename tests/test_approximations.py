@@ -27,13 +27,15 @@ def test_the_profile_is_exact_but_for_its_quartiles(spark, data_dir):
     for row in rows:
         values = sales[row.column_name].dropna()
         assert (row.n, row.n_missing) == (len(values), len(sales) - len(values))
-        assert [row.min, row.mean, row.max] == pytest.approx(list(values.agg(["min", "mean", "max"])))
+        assert (row.min, row.max) == (values.min(), values.max())
+        assert row.mean == pytest.approx(values.mean(), rel=1e-12)
         assert_near_quartiles(values, (row.q1, row.median, row.q3))
 
 
 def test_whiskers_follow_exactly_from_the_sketched_quartiles(spark, data_dir):
     sales = sql_frame(f"SELECT * FROM {SALES} WHERE sale_price < 1e8", data_dir)
-    boxes = {row.zipcode: row for row in distributions.approx_zipcode_boxes(spark, data_dir).collect()}
+    rows = distributions.approx_zipcode_boxes(spark, data_dir).collect()
+    boxes = {row.zipcode: row for row in rows}
     assert set(boxes) == set(sales.zipcode)
     for zipcode, prices in sales.groupby("zipcode").sale_price:
         box = boxes[zipcode]

@@ -12,7 +12,7 @@ from tests.samples import csv_line, odd_tables, sale, write_csv
 
 def test_files_read_in_many_splits_give_the_same_records(spark, configure, odd_register, tmp_path):
     lines = [row["line"] for row in odd_tables()["export_lines"]]
-    write_csv(tmp_path / "a.csv", lines[:300], header="﻿" + USUAL_HEADER)
+    write_csv(tmp_path / "a.csv", lines[:300], header="\N{BYTE ORDER MARK}" + USUAL_HEADER)
     write_csv(tmp_path / "later" / "b.csv", [f"{line}\r" for line in lines[300:]], header=None)
     configure({"spark.sql.files.maxPartitionBytes": "20000"})
     assert_matches_sql(read_delivery(spark, tmp_path), ARCHIVED_RECORDS, odd_register)
@@ -24,7 +24,8 @@ def test_columns_are_found_by_name(spark, tmp_path):
         "COMMERCIAL UNITS,YEAR BUILT,TAX CLASS AT TIME OF SALE,BUILDING CLASS AT TIME OF SALE,"
         "SALE DATE"
     )
-    write_csv(tmp_path / "a.csv", ['2500, x,61001,8,2,12" PIPES ,NA,0,1900,1,na,2023-07-19'], header)
+    line = '2500, x,61001,8,2,12" PIPES ,NA,0,1900,1,na,2023-07-19'
+    write_csv(tmp_path / "a.csv", [line], header)
     (record,) = read_delivery(spark, tmp_path).collect()
     assert (record.row_id, record.zipcode, record.sale_price_text) == (8, 61001, "2500")
     assert (record.building, record.building_class) == ('12" PIPES', "na")

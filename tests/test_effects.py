@@ -35,7 +35,14 @@ def levels_as_text(relation, data_dir):
 
 @pytest.mark.parametrize(
     ("factors", "penalty", "rmse"),
-    [("", 0, 20), ("a", 0, 0), ("ab", 0, 20), ("ba", 0, 160 / 9), ("ab", 1, 11.25), ("ab", 3, 5 / 3)],
+    [
+        ("", 0, 20),
+        ("a", 0, 0),
+        ("ab", 0, 20),
+        ("ba", 0, 160 / 9),
+        ("ab", 1, 11.25),
+        ("ab", 3, 5 / 3),
+    ],
 )
 def test_errors_worked_out_by_hand(spark, factors, penalty, rmse):
     model = fit_effects(cells(spark, TRAINING), list(factors), penalty)

@@ -24,7 +24,7 @@ def test_whole_numbers_respect_their_range(spark):
 
 
 def test_only_real_dates_in_the_two_formats_are_read(spark):
-    real = {"2024-02-29": datetime(2024, 2, 29), "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30)}
+    real = {day: datetime.fromisoformat(day) for day in ("2024-02-29", "2023-03-12 02:30:00")}
     others = ["2023-02-29", "2023-7-1", "2023", "2023-01-01T00:00:00", "2023-01-01 24:00:00"]
     check(spark, "STRING", parsing.calendar_time("v"), real | dict.fromkeys(others))
 
@@ -48,7 +48,10 @@ def test_month_labels_are_unpadded(spark):
 
 def test_epoch_seconds_ignore_the_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/Chicago"})
-    cases = {datetime(2023, 3, 12, 2, 30): 1678588200, datetime(1969, 12, 31, 23, 59, 59, 500): -0.9995}
+    cases = {
+        datetime(2023, 3, 12, 2, 30): 1678588200,
+        datetime(1969, 12, 31, 23, 59, 59, 500): -0.9995,
+    }
     check(spark, "TIMESTAMP_NTZ", dates.epoch_seconds("v"), cases)
 
 
@@ -71,7 +74,8 @@ def test_a_missing_error_is_not_skipped(spark):
 
 def test_improvement_may_be_negative_or_undefined(spark):
     pairs = [(1.0, 3.0), (3.0, 2.0), (1.0, 0.0), (None, 1.0), (31.0, 32.0)]
-    gains = small_table(spark, pairs, "a DOUBLE, b DOUBLE").select(measures.improvement_pct("a", "b"))
+    errors = small_table(spark, pairs, "a DOUBLE, b DOUBLE")
+    gains = errors.select(measures.improvement_pct("a", "b"))
     assert [gain for (gain,) in gains.collect()] == [66.67, -50.0, None, None, 3.12]
 
 

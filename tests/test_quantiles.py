@@ -43,7 +43,8 @@ def test_quantiles_of_a_whole_table(spark, either_way):
 
 
 def test_ranks_continue_across_slices(spark):
-    rows = spark.range(600).selectExpr("nullif(id % 2, 0) AS g", "-id AS v", "299 - id DIV 2 AS due")
+    columns = ("nullif(id % 2, 0) AS g", "-id AS v", "299 - id DIV 2 AS due")
+    rows = spark.range(600).selectExpr(*columns)
     ranked = quantiles.with_rank(rows, ["g"], "v", slices=7).collect()
     assert len(ranked) == 600 and all(row.rank == row.due for row in ranked)
 

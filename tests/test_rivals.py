@@ -3,6 +3,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from deedstat.functions.dates import month_label
 from deedstat.plans import rivals
 from deedstat.plans.cleaning import PREDICTORS, clean_sales
 from deedstat.plans.cleaning_sql import HOLDOUT, SALES
@@ -33,6 +34,7 @@ def test_a_saved_model_gives_the_same_sane_prices_for_odd_rows(
         samples.sale(3, zipcode=70000, building="UNHEARD OF", year_built=-(2**31), **extreme),
     ]
     properties = spark.createDataFrame(samples.arrow_table("property_sales", properties))
+    properties = properties.withColumn("year_month", month_label("sale_date"))
     model = rivals.RivalModel.train(clean_sales(spark, odd_register), learner())
     model.save(str(tmp_path))
     prices, saved_prices = (

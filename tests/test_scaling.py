@@ -71,5 +71,5 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_scratch_output_goes_to_the_named_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/1234")
-    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert staging.fresh_folder(session, "split").startswith("hdfs:///shared/split-")

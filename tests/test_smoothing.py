@@ -179,7 +179,8 @@ def test_the_spline_band_holds_the_truth_95_times_in_100(spark, truth):
 @pytest.mark.parametrize("tables", ["register", "odd_register"])
 def test_the_floor_area_spline_equals_a_dense_solution(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    means = f"SELECT floor_area AS x, avg(sale_price) / 1e6 AS y FROM {SALES} WHERE x > 0 GROUP BY x"
+    means = f"""SELECT floor_area AS x, avg(sale_price) / 1e6 AS y
+                FROM {SALES} WHERE x > 0 GROUP BY x"""
     points = sql_frame(means, data_dir)
     fit, se = spline_by_dense_algebra(points.x.to_numpy(float), points.y.to_numpy())
     curve = trends.long_series_spline_trend(spark, data_dir).toPandas().sort_values("grid_no")

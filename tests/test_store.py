@@ -35,6 +35,15 @@ def test_other_files_in_the_folder_are_left_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_folders_that_left_the_table_are_reported(spark, tmp_path):
+    table, rows = StoredTable(spark, tmp_path), spark.range(4)
+    replaced = table.write_folder(rows)
+    even, odd = table.write_partitions(rows.selectExpr("id", "id % 2 AS odd"), "odd")
+    table.commit([odd, table.write_folder(spark.range(1))], rows.schema)
+    assert ids(table) == [0, 1, 3]
+    assert set(table.unused_folders()) == {f"{tmp_path}/{name}" for name in (replaced, even)}
+
+
 def test_the_latest_of_many_versions_is_read(spark, tmp_path):
     table, rows = StoredTable(spark, tmp_path), spark.range(1)
     for _ in range(11):

@@ -67,7 +67,8 @@ def test_csv_ingest(spark, odd_register, tmp_path, run_with_failure):
     sales = f"SELECT {cleaning_sql.COLUMNS}, year_month FROM {records}"
     assert_matches_sql(StoredTable(spark, tmp_path / "sales").read(), sales, odd_register)
     quarantine = StoredTable(spark, tmp_path / "quarantine").read().drop("file_name")
-    assert_matches_sql(quarantine, f"SELECT line, reason FROM ({UNREADABLE_CSV_LINES})", odd_register)
+    unreadable = f"SELECT line, reason FROM ({UNREADABLE_CSV_LINES})"
+    assert_matches_sql(quarantine, unreadable, odd_register)
 
 
 def test_weekly_prices(spark, odd_register, filings, tmp_path, run_with_failure):

@@ -39,6 +39,7 @@ def test_a_study_that_stopped_halfway_can_be_run_again(
     results = study.run_study(spark, delivery, str(tmp_path / "out"))
 
     assert_matches_sql(results, RESULTS, odd_register)
+    assert StoredTable(spark, tmp_path / "out" / "training").version().number == 1
     counts, flags = row_counts(spark, tmp_path / "out"), sql_frame(FLAGGED, odd_register)
     held_out = flags.is_validation.sum()
     sizes = {"sales": len(flags), "training": len(flags) - held_out, "validation": held_out}
@@ -48,7 +49,10 @@ def test_a_study_that_stopped_halfway_can_be_run_again(
     assert set(counts) == {"quarantine", "factors", *charts} and all(counts.values())
 
 
-def test_the_report_quotes_the_study(spark, odd_register, delivery, tmp_path):
+def test_the_report_quotes_the_study_of_the_current_files(spark, odd_register, delivery, tmp_path):
+    samples.write_csv(tmp_path / "in" / "extra.csv", [samples.csv_line(samples.sale(1))])
+    study.write_report(spark, delivery, str(tmp_path / "out"))
+    samples.write_csv(tmp_path / "in" / "extra.csv", [])
     (figures,) = study.write_report(spark, delivery, str(tmp_path / "out")).collect()
     training = sql_frame(TRAINING, odd_register)
     results = sql_frame(RESULTS, odd_register).set_index("step").sort_index()
