@@ -5,9 +5,11 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deedstat.catalog import analyses
+from deedstat.exceptions import InputError
 from deedstat.operators.effects import EffectsModel
 from deedstat.plans.cleaning import Comparison, clean_sales
 from deedstat.plans.ingest import ingest_delivery
@@ -15,7 +17,6 @@ from deedstat.plans.ledger import SalesLedger
 from deedstat.plans.models import price_properties
 from deedstat.plans.study import run_study, write_report
 from deedstat.session import build_session
-from deedstat.sources.delivery import DeliveryError
 from deedstat.sources.store import StoredTable
 from deedstat.streaming import amendments, monitors
 from deedstat.streaming.ingest import start_csv_ingest
@@ -164,7 +165,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"there is no analysis named {options['analysis']}; see the 'list' command")
     try:
         command(build_session(), **options)
-    except (DeliveryError, FileNotFoundError) as problem:
+    except (InputError, AnalysisException) as problem:
         print(f"deedstat: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedstat.exceptions import InputError
 from deedstat.functions.text import quoted
 from deedstat.operators.lookups import attach, part_of
 from deedstat.operators.reshaping import stack
@@ -141,6 +142,8 @@ class EffectsModel:
         """The model that was last saved at ``path``."""
         stored = StoredTable(spark, path)
         version = stored.version()
+        if "factors" not in version.notes:
+            raise InputError(f"The table at {path} is not a saved effects model.")
         table, by = measure(stored.read(version.folders)), tuple(version.notes["by"])
 
         def part(name: str, *columns: str) -> Measured:

@@ -3,7 +3,7 @@
 Spark's ``percentile`` holds all distinct values of a group in one buffer. Here the rows are first
 reduced to a *tally* of distinct values. If a group still has many, the tally is cut into sorted
 slices, and each slice that holds no wanted rank is folded into a single row. That leaves the
-wanted ranks where they were, and so few rows per group that one task can sort them.
+wanted ranks where they were, and so few rows per group that one task can hold them.
 """
 
 import math
@@ -33,11 +33,7 @@ def around_ranks(counts: Measured, by: Sequence[str], ranks: Sequence[str]) -> D
     A rank counts from 0 and is SQL over the ``by`` columns and ``n``, the group's number of values.
     The rows gain ``n`` and ``below``, the number of smaller values.
     """
-    values = counts.frame.where("value IS NOT NULL")
-    if _has_large_group(counts, by):
-        slices = min(math.ceil(counts.rows / SLICE_ROWS), MAX_SLICES)
-        values = _fold_other_slices(values, by, ranks, slices)
-    return _with_positions(values, by).where(_holds_any(ranks))
+    return _with_positions(_reduced(counts, by, ranks), by).where(_holds_any(ranks))
 
 
 def exact_quantiles(
@@ -48,15 +44,12 @@ def exact_quantiles(
     A quantile is interpolated linearly at position ``(n - 1) * share`` of the sorted values, which
     is definition 7 of Hyndman and Fan (1996).
     """
-    ranks, quantiles = [], []
-    for name, share in shares.items():
-        position = f"(n - 1) * {share!r}D"
-        ranks += [f"floor({position})", f"ceil({position})"]
-        lower, upper = (f"max(IF(below <= {rank}, double(value), NULL))" for rank in ranks[-2:])
-        fraction = f"max({position} - floor({position}))"
-        quantiles.append(F.expr(f"{lower} + {fraction} * ({upper} - {lower})").alias(name))
-    held = around_ranks(counts, by, ranks)
-    return held.groupBy(*by).agg(F.expr("coalesce(max(n), 0) AS n"), *quantiles)
+    literals = [f"{share!r}D" for share in shares.values()]
+    ranks = [f"{side}((n - 1) * {share})" for share in literals for side in ("floor", "ceil")]
+    marks = F.expr(f"percentile(value, array({', '.join(literals)}), copies) AS marks")
+    named = [F.expr(f"marks[{number}] AS {name}") for number, name in enumerate(shares)]
+    groups = _reduced(counts, by, ranks).groupBy(*by)
+    return groups.agg(F.expr("coalesce(sum(copies), 0) AS n"), marks).select(*by, "n", *named)
 
 
 def sketch_quartiles(value: Column | str, rank_error: float = 0.001) -> Column:
@@ -74,6 +67,21 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: str, slices: int) -> Da
     return attach(sliced, offsets, keys).select(*rows.columns, rank.alias("rank"))
 
 
+def _reduced(counts: Measured, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """The tally of non-null values, with few rows per group and the given ranks intact."""
+    values = counts.frame.where("value IS NOT NULL")
+    if not _has_large_group(counts, by):
+        return values
+    slices = min(math.ceil(counts.rows / SLICE_ROWS), MAX_SLICES)
+    sliced, keys = _in_slices(values, [*by, "value"], slices), [*by, "slice"]
+    folded = sliced.groupBy(*keys).agg(
+        F.expr("min(value) AS value"), F.expr("sum(copies) AS copies")
+    )
+    folded = checkpoint(_with_positions(folded, by).withColumn("wanted", _holds_any(ranks)))
+    kept = attach(sliced, measure(folded.select(*keys, "wanted")), keys).where("wanted")
+    return kept.select(values.columns).union(folded.where("NOT wanted").select(values.columns))
+
+
 def _has_large_group(counts: Measured, by: Sequence[str]) -> bool:
     if counts.rows <= SORTABLE_ROWS:
         return False
@@ -100,15 +108,3 @@ def _with_positions(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _holds_any(ranks: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"({rank}) BETWEEN below AND below + copies - 1" for rank in ranks))
-
-
-def _fold_other_slices(
-    values: DataFrame, by: Sequence[str], ranks: Sequence[str], slices: int
-) -> DataFrame:
-    sliced, keys = _in_slices(values, [*by, "value"], slices), [*by, "slice"]
-    folded = sliced.groupBy(*keys).agg(
-        F.expr("min(value) AS value"), F.expr("sum(copies) AS copies")
-    )
-    folded = checkpoint(_with_positions(folded, by).withColumn("wanted", _holds_any(ranks)))
-    kept = attach(sliced, measure(folded.select(*keys, "wanted")), keys).where("wanted")
-    return kept.select(values.columns).union(folded.where("NOT wanted").select(values.columns))

@@ -40,7 +40,7 @@ def strata(rows: DataFrame, target: str, share: float = 0.1) -> DataFrame:
         raise ValueError(f"The held-out share must lie between 0 and 1, not {share}.")
     counts = tally(rows, target)
     marks = exact_quantiles(counts, shares={"lowest": 0.0, **QUARTILES, "highest": 1.0}).first()
-    breaks = sorted({marks[name] for name in QUARTILES} - {marks.lowest})
+    breaks = sorted({marks[name] for name in QUARTILES if marks.n and marks[name] > marks.lowest})
     limits = F.lit([marks.lowest, *breaks, marks.highest]).cast("array<double>")
     part = Fraction(share).limit_denominator(1_000_000)
     return (

@@ -6,7 +6,7 @@ from deedstat.operators.summaries import infer_types
 from deedstat.plans.cleaning import Comparison, clean
 from deedstat.sources import delivery
 from deedstat.sources.register import read_table
-from deedstat.sources.store import store_tables
+from deedstat.sources.store import StoredTable, store_tables
 
 
 def sort_out(lines: DataFrame, header: str, compare: Comparison = "number") -> dict[str, DataFrame]:
@@ -24,6 +24,7 @@ def ingest_delivery(
 
     Nothing is written if a needed column is missing. A rerun replaces both tables.
     """
+    StoredTable(spark, f"{output_dir}/sales").require_outside(input_dir)
     lines = delivery.read_lines(spark, input_dir)
     tables = sort_out(lines, delivery.checked_header(lines), compare)
     return store_tables(spark, output_dir, tables)["sales"]

@@ -17,6 +17,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedstat.exceptions import InputError
 from deedstat.operators.encodings import encode, fit_encodings
 from deedstat.plans.cleaning import PRICE, clean_holdout, clean_sales
 from deedstat.sources.store import StoredTable
@@ -83,6 +84,8 @@ class RivalModel:
         """The model that was last saved at ``path``."""
         table = StoredTable(spark, path)
         version = table.version()
+        if "regressor" not in version.notes:
+            raise InputError(f"The table at {path} is not a saved regression or forest.")
         regressor = _REGRESSORS[version.notes["kind"]].load(f"{path}/{version.notes['regressor']}")
         return cls(measure(table.read(version.folders)), regressor)
 

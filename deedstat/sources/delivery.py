@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from deedstat.exceptions import InputError
 from deedstat.functions.parsing import calendar_time, whole_number
 from deedstat.functions.text import MISSING_TEXT
 
@@ -55,10 +56,6 @@ _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
 _QUOTED_FIELD = r'(^|,) *+("(?:[^"]++|"")*+"?)'
 
 
-class DeliveryError(ValueError):
-    """The files cannot be read as a delivery of sales."""
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line`` and the split's offset, for all files in and below ``folder``."""
     return _lines(spark.read, folder)
@@ -86,13 +83,13 @@ def checked_header(lines: DataFrame) -> str:
     """The header that the files of ``read_lines`` start with.
 
     Columns may come in any order, and unknown ones are ignored. A file without a header continues
-    the others. Raises ``DeliveryError`` if a needed column is missing or two headers differ.
+    the others. Raises ``InputError`` if a needed column is missing or two headers differ.
     """
     found = _opening_headers(lines).take(2)
     for header, file_name in found:
         _require_columns(_names(header), file_name)
     if len(found) > 1:
-        raise DeliveryError(f"The headers of {found[0].file_name} and {found[1].file_name} differ.")
+        raise InputError(f"The headers of {found[0].file_name} and {found[1].file_name} differ.")
     if found:
         return found[0].header
     if records(lines).isEmpty() and not lines.where("trim(line) <> ''").isEmpty():
@@ -155,7 +152,7 @@ def _opening_headers(lines: DataFrame) -> DataFrame:
 def _require_columns(names: Sequence[str], where: str) -> None:
     missing = [field.header for field in FIELDS if field.needed and field.header not in names]
     if missing:
-        raise DeliveryError(f"{where} lacks the needed column(s): {', '.join(missing)}.")
+        raise InputError(f"{where} lacks the needed column(s): {', '.join(missing)}.")
 
 
 def _names(header: str) -> list[str]:

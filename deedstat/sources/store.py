@@ -16,8 +16,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deedstat.exceptions import InputError
 from deedstat.staging import run_together
 
+# Spark would read a path with one of these characters as a pattern.
+_WILDCARDS = "*?[]{}"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,6 +37,8 @@ class StoredTable:
     """The table at ``path``, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if set(str(path)) & set(_WILDCARDS):
+            raise InputError(f"The path {path} must not contain any of {_WILDCARDS}.")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -42,11 +48,18 @@ class StoredTable:
         """Whether any version has been committed."""
         return self._latest_number() > 0
 
+    def require_outside(self, input_dir: str) -> None:
+        """Refuse a place from which the job's next run would read the table as input."""
+        inputs = self._path_class(str(input_dir))
+        inputs = inputs.getFileSystem(self._files.getConf()).makeQualified(inputs).toString()
+        if self._files.makeQualified(self._locate("data")).toString().startswith(f"{inputs}/"):
+            raise InputError(f"The table {self.path} must lie outside the input {input_dir}.")
+
     def version(self) -> Version:
         """The latest committed version."""
         number = self._latest_number()
         if number == 0:
-            raise FileNotFoundError(f"No table has been stored at {self.path}.")
+            raise InputError(f"No table has been stored at {self.path}.")
         stream = self._files.open(self._locate(_version_file(number)))
         try:
             return Version(**json.loads(bytes(stream.readAllBytes())))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedstat.plans.ingest import sort_out
 from deedstat.sources.delivery import USUAL_HEADER, checked_header, stream_lines
+from deedstat.sources.store import StoredTable
 from deedstat.staging import run_together
 from deedstat.streaming.running import FILES_PER_BATCH, holds_batch, opened, start
 
@@ -22,6 +23,7 @@ def start_csv_ingest(
 
     Every file counts exactly once across restarts. One that lacks a needed column stops the job.
     """
+    StoredTable(spark, f"{output_dir}/sales").require_outside(input_dir)
     lines = stream_lines(spark, input_dir, files_per_batch)
     tables = {
         name: opened(rows, f"{output_dir}/{name}")

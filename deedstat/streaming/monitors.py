@@ -12,7 +12,7 @@ from deedstat.functions.measures import rmse
 from deedstat.operators.effects import EffectsModel
 from deedstat.plans.cleaning import PRICE, keep_clean
 from deedstat.plans.trends import weekly_means
-from deedstat.streaming.running import keep_current, start
+from deedstat.streaming.running import drop_redeliveries, keep_current, start
 
 
 def start_weekly_prices(
@@ -55,4 +55,4 @@ def start_error_monitor(
 
 
 def _each_once(filings: DataFrame, *columns: str) -> DataFrame:
-    return keep_clean(filings).select("filing_id", PRICE, *columns).dropDuplicates(["filing_id"])
+    return drop_redeliveries(keep_clean(filings).select("filing_id", PRICE, *columns), "filing_id")

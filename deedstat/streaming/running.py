@@ -5,6 +5,10 @@ interval such as ``"1 minute"`` the job keeps running; with ``None`` it works of
 and stops. Started again on the same folder, it resumes where it was.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +26,20 @@ def stream_filings(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Let each value of ``key`` through once, however often and however late it comes again.
+
+    Spark's streaming de-duplication does not combine on the map side, so a flood of copies would
+    all travel to one task. Copies within an Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint beside its tables, so that the two stay together."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -2,9 +2,10 @@
 
 import pytest
 
+from deedstat.exceptions import InputError
 from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.ingest_sql import ARCHIVED_RECORDS
-from deedstat.sources.delivery import USUAL_HEADER, DeliveryError, read_delivery
+from deedstat.sources.delivery import USUAL_HEADER, read_delivery
 from deedstat.sources.store import StoredTable
 from tests.comparing import assert_matches_sql
 from tests.samples import csv_line, odd_tables, sale, write_csv
@@ -44,11 +45,17 @@ def test_columns_are_found_by_name(spark, tmp_path):
 def test_a_wrong_header_stops_the_job_before_it_writes(spark, tmp_path, headers, message):
     for number, header in enumerate(headers):
         write_csv(tmp_path / "in" / f"{number}.csv", ["1,2"], header)
-    with pytest.raises(DeliveryError, match=message):
+    with pytest.raises(InputError, match=message):
         ingest_delivery(spark, tmp_path / "in", tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
 
+def test_results_may_not_land_among_the_input_files(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [csv_line(sale(1))])
+    with pytest.raises(InputError, match="must lie outside"):
+        ingest_delivery(spark, tmp_path.as_uri(), tmp_path / "out")
+
+
 def test_a_rerun_replaces_sales_and_quarantine(spark, tmp_path):
     prices = {1: "2500000", 2: " -  ", 4: "500", 5: "1000", 6: "1001"}
     sales = [*(sale(*entry) for entry in prices.items()), sale(3, zipcode=0), sale(1, "2500000")]

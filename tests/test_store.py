@@ -1,5 +1,6 @@
 import pytest
 
+from deedstat.exceptions import InputError
 from deedstat.sources.store import StoredTable
 
 
@@ -10,7 +11,7 @@ def ids(table):
 def test_replacing_and_appending(spark, tmp_path):
     table = StoredTable(spark, tmp_path / "a table")
     assert not table.exists()
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(InputError, match="No table"):
         table.read()
     first = table.replace(spark.range(3))
     table.replace(spark.range(2))
@@ -20,6 +21,11 @@ def test_replacing_and_appending(spark, tmp_path):
     assert first.count() == 3
 
 
+def test_a_path_with_wildcards_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="must not contain"):
+        StoredTable(spark, tmp_path / "copy [1]")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(2))
