@@ -18,8 +18,12 @@ def analyses() -> dict[str, Analysis]:
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            reads_register = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            if reads_register and signature.return_annotation is DataFrame and name[0] != "_":
+            if function.__module__ == info.name and name[0] != "_" and _is_analysis(function):
                 found[name] = function
     return dict(sorted(found.items()))
+
+
+def _is_analysis(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    reads_register = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return reads_register and signature.return_annotation is DataFrame

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from deedstat.catalog import analyses
 from deedstat.exceptions import InputError
 from deedstat.operators.effects import EffectsModel
+from deedstat.operators.summaries import profile
 from deedstat.plans.cleaning import Comparison, clean_sales
 from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.ledger import SalesLedger
 from deedstat.plans.models import price_properties
 from deedstat.plans.study import run_study, write_report
 from deedstat.session import build_session
+from deedstat.sources.inferred import read_inferred
 from deedstat.sources.store import StoredTable
 from deedstat.streaming import amendments, monitors
 from deedstat.streaming.ingest import start_csv_ingest
@@ -56,6 +58,12 @@ def unused(spark: SparkSession, table_dir: str) -> None:
         print(folder)
 
 
+def describe(spark: SparkSession, input_dir: str) -> None:
+    """Infer the column types of any CSV files and profile their columns."""
+    table = read_inferred(spark, input_dir)
+    profile(table, table.columns).show(len(table.columns), truncate=False)
+
+
 def ingest(
     spark: SparkSession, input_dir: str, output_dir: str, compare: Comparison = "number"
 ) -> None:
@@ -138,6 +146,7 @@ COMMANDS = (
     run,
     show,
     unused,
+    describe,
     ingest,
     study,
     report,

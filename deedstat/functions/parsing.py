@@ -7,7 +7,7 @@ on each value they refuse, so a pattern decides first. Padding spaces are allowe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedstat.functions.text import quoted
+from deedstat.functions.text import MISSING_TEXT, quoted
 
 _PLAIN_DIGITS = r"^[0-9]{1,15}+\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -15,6 +15,12 @@ _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _DATE_AND_TIME = r"^ *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})? *+\z"
 
 
+def trimmed_text(column: str) -> Column:
+    """The text without padding spaces; null if it is empty or ``NA``."""
+    text = f"trim({quoted(column)})"
+    return F.expr(f"IF({text} IN ('', '{MISSING_TEXT}'), NULL, {text})")
+
+
 def finite_decimal(column: str) -> Column:
     """A double from ASCII digits with an optional sign, point and exponent."""
     text = quoted(column)

@@ -20,7 +20,7 @@ from deedstat.functions.text import quoted
 from deedstat.operators.lookups import attach, part_of
 from deedstat.operators.reshaping import stack
 from deedstat.sources.store import StoredTable
-from deedstat.staging import Measured, checkpoint, measure, summarize
+from deedstat.staging import Measured, measure, spread, summarize
 
 MEAN_ROW = "mu"
 
@@ -32,13 +32,13 @@ def to_cells(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
     """
     value = f"coalesce({quoted(target)}, raise_error('The target of a model must not be null'))"
     statistics = ("count(1) AS n", f"avg({value}) AS mean", f"var_pop({value}) AS variance")
-    return checkpoint(rows.groupBy(*keys).agg(*map(F.expr, statistics)))
+    return spread(rows.groupBy(*keys).agg(*map(F.expr, statistics)))
 
 
 def pool_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Checkpointed ``n`` and ``mean`` of cells merged by ``keys``; all that fitting needs."""
     pooled = ("sum(n) AS n", "sum(n * mean) / sum(n) AS mean")
-    return checkpoint(cells.groupBy(*keys).agg(*map(F.expr, pooled)))
+    return spread(cells.groupBy(*keys).agg(*map(F.expr, pooled)))
 
 
 def with_empty_cell(cells: DataFrame) -> DataFrame:

@@ -12,18 +12,19 @@ and the steps only confirm or polish it.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import permutations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
 from deedstat.operators.effects import cell_means
 from deedstat.operators.lookups import attach
-from deedstat.operators.reshaping import stack
+from deedstat.operators.reshaping import small_table, stack
 from deedstat.staging import Measured, checkpoint, measure, run_together
 
 DENSE_LEVELS = 1000
@@ -107,36 +108,38 @@ def _starting_point(levels: DataFrame, links: DataFrame) -> DataFrame:
 def _solve_narrow(narrow: DataFrame, wide: DataFrame, links: DataFrame) -> DataFrame:
     """``key`` and ``effect`` of the narrow levels, from the Schur complement of the wide ones."""
     keys, weights, totals = zip(*narrow.select("key", "weight", "total").collect())
-    place, size = {key: number for number, key in enumerate(keys)}, len(keys)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A partition's share of the system, whose last column is the right-hand side."""
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            for level in batch.itertuples():
-                linked = [place[other] for other in level.others]
-                if level.key in place:
-                    system[place[level.key], linked] += level.shared
-                else:
-                    carried = np.outer(level.shared, np.append(level.shared, level.total))
-                    system[np.ix_(linked, [*linked, size])] -= carried / level.weight
-        filled = np.flatnonzero(system)
-        yield pd.DataFrame({"entry": filled, "value": system.ravel()[filled]})
-
     entries = (
         links.where(F.col("other").isin(*keys))
         .groupBy("key")
-        .agg(F.expr("collect_list(other) AS others"), F.expr("collect_list(shared) AS shared"))
+        .agg(F.expr("collect_list(struct(other, shared)) AS links"))
         .join(wide.select("key", "weight", "total"), "key", "left")
-        .mapInPandas(add_up, "entry BIGINT, value DOUBLE")
+        .mapInArrow(partial(_system_entries, pa.array(keys)), "entry BIGINT, value DOUBLE")
         .groupBy("entry")
         .agg(F.expr("sum(value) AS value"))
         .toArrow()
     )
     system = np.column_stack([np.diag(weights), totals])
     system.flat[entries["entry"].to_numpy()] += entries["value"].to_numpy()
-    effects = np.linalg.solve(system[:, :size], system[:, size])
-    return narrow.sparkSession.createDataFrame(pa.table({"key": keys, "effect": effects}))
+    effects = np.linalg.solve(system[:, :-1], system[:, -1])
+    return small_table(narrow.sparkSession, zip(keys, effects), "key STRING, effect DOUBLE")
+
+
+def _system_entries(keys: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's share of the narrow levels' system, whose last column is the right-hand side.
+
+    A narrow level brings its own row. A wide one, which has a weight, takes away what it explains.
+    """
+    system = np.zeros((len(keys), len(keys) + 1))
+    for levels in batches:
+        others, counts = levels["links"].flatten().flatten()
+        shared = np.zeros((len(levels), len(keys)))
+        shared[levels["links"].value_parent_indices(), pc.index_in(others, keys)] = counts
+        weight, total = np.asarray(levels["weight"]), np.asarray(levels["total"])
+        wide = ~np.isnan(weight)
+        system[pc.index_in(levels["key"], keys).drop_null(), :-1] += shared[~wide]
+        system -= (shared[wide].T / weight[wide]) @ np.column_stack([shared, total])[wide]
+    filled = np.flatnonzero(system)
+    yield pa.record_batch({"entry": filled, "value": system.flat[filled]})
 
 
 def _conjugate_gradients(

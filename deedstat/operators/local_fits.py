@@ -3,7 +3,7 @@
 At a position ``at``, the bandwidth ``h`` is the distance to the ``k``-th nearest point, and a point
 at distance ``d < h`` weighs ``weight * (1 - (d/h)^3)^3``. A fit is a linear combination of the
 series' values. Besides the ``fit`` we keep what a confidence band needs: ``leverage``, the
-coefficient of a unit-weight point at ``at`` itself, and ``spread``, the sum of squared
+coefficient of a unit-weight point at ``at`` itself, and ``noise_gain``, the sum of squared
 coefficients. All three are null if fewer than three points have weight.
 
 A series of at most ``TILE_POINTS`` points is fitted within one task. A longer one is cut into
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from deedstat.operators.lookups import attach, null_safe_join
 from deedstat.operators.quantiles import with_rank
 from deedstat.operators.reshaping import compute_once
-from deedstat.staging import Measured, checkpoint, measure
+from deedstat.staging import Measured, checkpoint, measure, spread
 
 TILE_POINTS = 2000
-_RESULTS = ("fit", "leverage", "spread")
+_RESULTS = ("fit", "leverage", "noise_gain")
 _MOMENTS = ("used", *(f"{kind}{power}" for kind in "stq" for power in range(5)))
 
 
@@ -69,13 +69,11 @@ def _fit_whole_series(
     points: DataFrame, by: Sequence[str], span: float, grid: int | None, at_points: bool
 ) -> DataFrame:
     point = "named_struct('grid_no', int(NULL), 'x', x, 'y', y, 'weight', weight)"
-    targets = _grid_targets(grid, "points[0].x", "element_at(points, -1).x")
-    series = (
-        points.groupBy(*by)
-        .agg(F.expr(f"sort_array(collect_list({point})) AS points"))
-        .where("size(points) > 0")
-        .selectExpr("*", f"concat({targets}, IF({at_points}, points, array())) AS targets")
-    )
+    on_grid = _grid_targets(grid, "points[0].x", "element_at(points, -1).x")
+    series = points.groupBy(*by).agg(F.expr(f"sort_array(collect_list({point})) AS points"))
+    series = spread(series, fan_out=grid or 1) if by else series.where("size(points) > 0")
+    targets = f"concat({on_grid}, points)" if at_points else on_grid
+    series = series.selectExpr("*", f"{targets} AS targets")
     k = f"floor({span!r}D * size(points))"
     results = _per_row(_fit_series, "points.x", "points.y", "points.weight", "targets.x", k)
     return _per_target(series, by, results, _RESULTS)
@@ -129,7 +127,7 @@ def _solve_moments(moments: DataFrame) -> DataFrame:
             "*",
             "(c0 * t0 + c1 * t1 + c2 * t2) / det AS fit",
             "c0 / det AS leverage",
-            f"({squares}) / (det * det) AS spread",
+            f"({squares}) / (det * det) AS noise_gain",
         )
     )
 

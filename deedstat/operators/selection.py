@@ -51,7 +51,7 @@ def select_forward(
     A step costs one scan, whatever the number of candidates. Earlier effects stay as fitted, and
     the candidate listed first wins a tie. There are no steps if either table is empty.
     """
-    rows = spread(checkpoint(_both_sides(training, validation, target, candidates)))
+    rows = spread(_both_sides(training, validation, target, candidates))
     mean = summarize(rows.where("_trains"), [], F.expr("avg(_residual) AS _effect"))
     rows = _subtract_effect(attach(rows, mean, []))
     unused, steps = list(candidates), []

@@ -59,17 +59,15 @@ def smooth_with_band(
     null if any of those fits is, or if the curve passes through every point.
     """
     fits = checkpoint(local_fits(series_points(rows, x, y, by), by, span, grid, at_points=True))
+    degrees = "IF(count(fit) = count(1), sum(1 - 2 * leverage + noise_gain), NULL) AS degrees"
     noise = (
         fits.where("grid_no IS NULL")
         .groupBy(*by)
-        .agg(
-            F.expr("IF(count(fit) = count(1), sum(1 - 2 * leverage + spread), NULL) AS degrees"),
-            F.expr("sum(pow(y - fit, 2)) AS squares"),
-        )
+        .agg(F.expr(degrees), F.expr("sum(pow(y - fit, 2)) AS squares"))
         .where(f"degrees >= {_MIN_DEGREES}")
     )
     curves = attach(fits.where("grid_no IS NOT NULL"), measure(noise), by)
-    return with_band(curves.withColumn("se", F.expr("sqrt(squares / degrees * spread)")), by)
+    return with_band(curves.withColumn("se", F.expr("sqrt(squares / degrees * noise_gain)")), by)
 
 
 def with_band(curves: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -31,6 +31,8 @@ NEW_SALES = f"(SELECT * FROM {FILINGS} WHERE kind = 'new')"
 
 CLEAN_SALES = f"SELECT {COLUMNS}, year_month FROM {SALES}"
 
+CLEAN_HOLDOUT = f"SELECT {COLUMNS}, year_month FROM {HOLDOUT}"
+
 CLEAN_SALES_BY_TEXT = f"""
 SELECT {COLUMNS}, {YEAR_MONTH} AS year_month FROM {priced("property_sales")}
 WHERE trim(sale_price_text, ' ') > '1000' AND sale_price IS NOT NULL AND zipcode <> 0

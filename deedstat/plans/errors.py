@@ -15,7 +15,7 @@ from deedstat.plans.models import (
     price_cells,
     register_cells,
 )
-from deedstat.staging import checkpoint, spread, summarize
+from deedstat.staging import checkpoint, summarize
 
 LARGEST_ERRORS = 100
 
@@ -55,7 +55,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dated = clean_sales(spark, data_dir).where("sale_date IS NOT NULL")
     monthly = dated.withColumn("month_start", month_start("sale_date"))
-    cells = spread(price_cells(monthly, "month_start"))
+    cells = price_cells(monthly, "month_start")
     with_calendar = attach_aggregates(cells, [], F.expr("collect_set(month_start) AS months"))
     later = F.expr("explode(filter(months, month -> month > month_start))")
     history = pool_cells(

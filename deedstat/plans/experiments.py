@@ -43,10 +43,10 @@ def factor_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     def per_order(cells: DataFrame) -> DataFrame:
         texts = cells.withColumns({name: F.col(name).cast("string") for name in PENALIZED_ORDER})
         copies = f"stack({len(orders)}, {rearranged}) AS (order_no, {', '.join(turns)})"
-        return texts.selectExpr("n", "mean", "variance", copies)
+        return spread(texts, fan_out=len(orders)).selectExpr("n", "mean", "variance", copies)
 
     training, validation = register_cells(spark, data_dir)
-    models = fit_grid(per_order(spread(training)), turns, [0, PENALTY], by=["order_no"])
+    models = fit_grid(per_order(training), turns, [0, PENALTY], by=["order_no"])
     name = F.get(F.lit([",".join(order) for order in orders]), "order_no").alias("factor_order")
     scores = models.score(per_order(with_empty_cell(validation)))
     return scores.select(name, "lam", F.expr("rmse_filled AS rmse"))

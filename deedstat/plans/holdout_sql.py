@@ -1,6 +1,6 @@
 """DuckDB SQL for the stratified split, which here simply sorts each stratum."""
 
-from deedstat.plans.cleaning_sql import SALES
+from deedstat.plans.cleaning_sql import COLUMNS, SALES
 
 
 def stratified(sales: str) -> str:
@@ -25,6 +25,8 @@ def split(sales: str, seed: int = 1) -> str:
 TRAINING = f"(SELECT * FROM {split(SALES)} WHERE NOT is_validation)"
 VALIDATION = f"(SELECT * FROM {split(SALES)} WHERE is_validation)"
 
+TRAINING_SALES = f"SELECT {COLUMNS}, year_month FROM {TRAINING}"
+
 SPLIT_TRAIN_VALIDATION = f"SELECT row_id, sale_price, stratum, is_validation FROM {split(SALES)}"
 
 PRICE_STRATA = f"""

@@ -38,24 +38,15 @@ class SalesLedger:
 
     def merge(self, filings: DataFrame) -> int:
         """Merge a batch of filings and return how many sales changed: none the second time."""
-        changes = self.changes(filings)
+        # Any filing beats the extract, whose files this filter skips by their statistics.
+        changes = _changes(self.table.read().where("filing_id IS NOT NULL"), filings)
         if changes.rows:
             self.record(changes.frame)
         return changes.rows
 
     def changes(self, filings: DataFrame) -> Measured:
         """Per ``row_id`` that the filings change: its ``old`` version, if any, and ``new``."""
-        touched = broadcast_if_small(measure(filings.select("row_id").distinct()))
-        stored = self.table.read().join(touched, "row_id", "left_semi")
-        price = f"IF({IS_CLEAN}, sale_price, NULL) AS sale_price"
-        filed = with_price(filings).selectExpr("* EXCEPT (sale_price)", price)
-        return measure(
-            stored.selectExpr("row_id", f"{_VERSION} AS old", "NULL AS new")
-            .union(filed.selectExpr("row_id", "NULL", _VERSION))
-            .groupBy("row_id")
-            .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
-            .where("old IS NULL OR (new.filed_at, new.filing_id) > (old.filed_at, old.filing_id)")
-        )
+        return _changes(self.table.read(), filings)
 
     def record(self, changes: DataFrame, **notes: Any) -> None:
         """Commit the result of ``changes``. Once there are many, change folders become one."""
@@ -96,6 +87,20 @@ def merge_sale_filings(
     return ledger.sales()
 
 
+def _changes(versions: DataFrame, filings: DataFrame) -> Measured:
+    touched = broadcast_if_small(measure(filings.select("row_id").distinct()))
+    stored = versions.join(touched, "row_id", "left_semi")
+    price = f"IF({IS_CLEAN}, sale_price, NULL) AS sale_price"
+    filed = with_price(filings).selectExpr("* EXCEPT (sale_price)", price)
+    return measure(
+        stored.selectExpr("row_id", f"{_VERSION} AS old", "NULL AS new")
+        .union(filed.selectExpr("row_id", "NULL", _VERSION))
+        .groupBy("row_id")
+        .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
+        .where("old IS NULL OR (new.filed_at, new.filing_id) > (old.filed_at, old.filing_id)")
+    )
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     latest = versions.groupBy("row_id").agg(F.expr(f"max({_VERSION}) AS latest"))
     return latest.select("row_id", "latest.*")

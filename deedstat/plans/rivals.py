@@ -21,7 +21,7 @@ from deedstat.exceptions import InputError
 from deedstat.operators.encodings import encode, fit_encodings
 from deedstat.plans.cleaning import PRICE, clean_holdout, clean_sales
 from deedstat.sources.store import StoredTable
-from deedstat.staging import Measured, checkpoint, fresh_folder, measure, spread
+from deedstat.staging import Measured, fresh_folder, measure, spread
 
 Learner = LinearRegression | RandomForestRegressor
 Regressor = LinearRegressionModel | RandomForestRegressionModel
@@ -63,7 +63,7 @@ class RivalModel:
         """Fit encodings and learner to clean sales."""
         labelled = sales.selectExpr("*", "ln(sale_price) AS label")
         encodings = fit_encodings(labelled, "label", _ENCODED, _ENCODING_PENALTY)
-        examples = spread(checkpoint(_with_numbers(labelled, encodings).select("label", "numbers")))
+        examples = spread(_with_numbers(labelled, encodings).select("label", "numbers"))
         return cls(encodings, learner.fit(_with_vector(examples)))
 
     def predict(self, sales: DataFrame) -> DataFrame:

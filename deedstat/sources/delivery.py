@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from deedstat.exceptions import InputError
-from deedstat.functions.parsing import calendar_time, whole_number
-from deedstat.functions.text import MISSING_TEXT
+from deedstat.functions.parsing import calendar_time, trimmed_text, whole_number
 
 
 class Field(NamedTuple):
@@ -82,8 +81,9 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
 def checked_header(lines: DataFrame) -> str:
     """The header that the files of ``read_lines`` start with.
 
-    Columns may come in any order, and unknown ones are ignored. A file without a header continues
-    the others. Raises ``InputError`` if a needed column is missing or two headers differ.
+    Columns may come in any order, and unknown ones are ignored. An unnamed first column, as data
+    frame tools write their row numbers, is the ID. A file without a header continues the others.
+    Raises ``InputError`` if a needed column is missing or two headers differ.
     """
     found = _opening_headers(lines).take(2)
     for header, file_name in found:
@@ -105,7 +105,7 @@ def records(lines: DataFrame, header: str = USUAL_HEADER) -> DataFrame:
 
 def record_texts(lines: DataFrame, header: str = USUAL_HEADER) -> DataFrame:
     """``records`` with every field left as text, under its name in the header."""
-    texts = [_text(field).alias(field.header) for field in FIELDS]
+    texts = [trimmed_text(field.column).alias(field.header) for field in FIELDS]
     return _raw_records(lines, header).select(texts)
 
 
@@ -156,7 +156,8 @@ def _require_columns(names: Sequence[str], where: str) -> None:
 
 
 def _names(header: str) -> list[str]:
-    return [name.strip() for name in next(csv.reader([header], skipinitialspace=True))]
+    first, *rest = (name.strip() for name in next(csv.reader([header], skipinitialspace=True)))
+    return [first or "ID", *rest]
 
 
 def _split(lines: DataFrame, header: str) -> DataFrame:
@@ -180,13 +181,9 @@ def _is_record() -> Column:
     return F.expr("_miscounted IS NULL") & whole_number("row_id", "bigint").isNotNull()
 
 
-def _text(field: Field) -> Column:
-    return F.expr(f"IF(trim({field.column}) IN ('', '{MISSING_TEXT}'), NULL, trim({field.column}))")
-
-
 def _value(field: Field) -> Column:
     if field.data_type == "string":
-        return _text(field)
+        return trimmed_text(field.column)
     if field.data_type == "timestamp_ntz":
         return calendar_time(field.column)
     return whole_number(field.column, field.data_type)

@@ -21,6 +21,8 @@ from deedstat.functions.text import quoted
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
+_ROWS_WORTH_A_TASK = 5000
+_TASKS_WORTH_A_SHUFFLE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,14 +51,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Give every core a part of a checkpointed table whose rows are about to be multiplied."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    if 2 * stored.rdd.getNumPartitions() > cores:
-        return stored
-    return checkpoint(stored.repartition(cores))
-
-
 @dataclass(frozen=True)
 class Measured:
     """A table that has been computed, with bounds on its row count and its size in memory."""
@@ -90,6 +84,20 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(stored, found["rows"], found["size"])
 
 
+def spread(frame: DataFrame, fan_out: int = 1) -> DataFrame:
+    """Checkpoint a table that is small in bytes but costly to process, in enough parts to share.
+
+    Adaptive execution sizes partitions by bytes alone, and would leave it to a task or two.
+    ``fan_out`` is the number of rows that each of its rows is about to become.
+    """
+    stored = measure(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored.rows * fan_out // _ROWS_WORTH_A_TASK)
+    if tasks < max(_TASKS_WORTH_A_SHUFFLE, 2 * stored.frame.rdd.getNumPartitions()):
+        return stored.frame
+    return checkpoint(stored.frame.repartition(tasks))
+
+
 def summarize(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> Measured:
     """``measure`` of an aggregation. Without keys it is one row, which needs no checkpoint."""
     summary = rows.groupBy(*by).agg(*aggregates)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deedstat.operators.effects import fit_effects
 from deedstat.operators.histograms import bin_edges, bin_number
 from deedstat.operators.reshaping import small_table
-from deedstat.plans.cleaning import PRICE, clean
+from deedstat.plans.cleaning import PRICE, TOKEN_PRICE, clean
 from deedstat.plans.distributions import BIN_MILLIONS, CHART_LIMIT, MILLION
 from deedstat.plans.ledger import SalesLedger
 from deedstat.plans.models import PENALIZED_ORDER, PENALTY
@@ -23,6 +23,10 @@ from deedstat.sources.register import SCHEMAS
 from deedstat.sources.store import StoredTable
 from deedstat.streaming.running import holds_batch, start
 
+# Prices share a total only if they are within a factor of a million. Otherwise taking back an
+# absurd price would leave nothing of the ordinary ones that had been added to it.
+_MAGNITUDE = f"floor(log10(sale_price / {TOKEN_PRICE}) / 6) AS magnitude"
+
 
 def start_price_histogram(
     filings: DataFrame, output_dir: str, every: str | None = None
@@ -34,7 +38,8 @@ def start_price_histogram(
     charted_bin = F.when(price < CHART_LIMIT, bin_number(price / MILLION, BIN_MILLIONS))
 
     def publish(totals: DataFrame) -> None:
-        bins = totals.where("bin IS NOT NULL")
+        charted = totals.where("bin IS NOT NULL")
+        bins = charted.groupBy("borough", "bin").agg(F.expr("sum(n) AS n"))
         histogram.replace(bins.select("borough", *bin_edges(F.col("bin"), BIN_MILLIONS), "n"))
 
     no_sales = clean(small_table(spark, [], SCHEMAS["sale_feed"]))
@@ -73,7 +78,7 @@ def _follow(
 
     def counted(sales: DataFrame, sign: int) -> DataFrame:
         amounts = F.expr(f"{sign}L AS n"), F.expr(f"{sign} * sale_price AS total")
-        return sales.where("sale_price IS NOT NULL").select(*keys, *amounts)
+        return sales.where("sale_price IS NOT NULL").select(*keys, F.expr(_MAGNITUDE), *amounts)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(ledger.table, batch_id):

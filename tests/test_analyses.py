@@ -52,6 +52,23 @@ def test_analysis_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+def test_only_analyses_with_tests_of_their_own_lack_sql():
+    assert set(ANALYSES) - set(STATEMENTS) == {
+        "approx_distinct_counts",
+        "approx_profile",
+        "approx_stratified_split",
+        "approx_zipcode_boxes",
+        "converged_effects",
+        "forward_factor_selection",
+        "linear_price_model",
+        "long_series_spline_trend",
+        "robust_weekly_smooth",
+        "smooth_trend_bands",
+        "training_trend_curves",
+        "tree_price_model",
+    }
+
+
 @pytest.mark.parametrize("name", ["best_penalty", "cumulative_model_scores"])
 def test_one_unseen_level_voids_the_score(spark, tmp_path, name):
     tables = {

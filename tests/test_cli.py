@@ -23,6 +23,12 @@ def test_a_result_is_stored_and_shown_again(spark, odd_register, tmp_path, capsy
     assert capsys.readouterr().out.count("63001") == 2
 
 
+def test_any_csv_file_can_be_described(spark, tmp_path, capsys):
+    samples.write_csv(tmp_path / "a.csv", ["1,x", "3,NA"], header="sq. m,note")
+    assert main(["describe", "--input-dir", str(tmp_path)]) == 0
+    assert "|sq.m|number|2|0|1.0|1.5|2.0|2.0|2.5|3.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_bad_delivery_ends_with_a_message(spark, tmp_path, capsys):
     samples.write_csv(tmp_path / "in" / "a.csv", [], header="ID,BOROUGH")
     assert main(["study", "--input-dir", f"{tmp_path}/in", "--output-dir", f"{tmp_path}/out"]) == 1

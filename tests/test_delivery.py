@@ -1,11 +1,14 @@
 """Reading folders of CSV files. The sales and the damaged lines are made up for these tests."""
 
+from datetime import datetime
+
 import pytest
 
 from deedstat.exceptions import InputError
 from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.ingest_sql import ARCHIVED_RECORDS
 from deedstat.sources.delivery import USUAL_HEADER, read_delivery
+from deedstat.sources.inferred import read_inferred
 from deedstat.sources.store import StoredTable
 from tests.comparing import assert_matches_sql
 from tests.samples import csv_line, odd_tables, sale, write_csv
@@ -33,6 +36,26 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert record.residential is None and record.address is None
 
 
+def test_an_unnamed_first_column_is_the_id(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [csv_line(sale(8))], USUAL_HEADER.removeprefix("ID"))
+    assert read_delivery(spark, tmp_path / "a.csv").first().row_id == 8
+
+
+def test_other_csv_files_are_typed_by_all_their_values(spark, tmp_path):
+    lines = ['1, 2023-01-31 ,"a ""b"", c\\ ",7,', "NA,2023-02-01 10:00:00,,NaN,NA"]
+    write_csv(tmp_path / "a.csv", lines, header="no.,SOLD ON,note,price,unused")
+    table = read_inferred(spark, tmp_path)
+    assert dict(table.dtypes) == {
+        "no.": "double",
+        "SOLD ON": "timestamp_ntz",
+        **dict.fromkeys(["note", "price", "unused"], "string"),
+    }
+    assert table.collect() == [
+        (1.0, datetime(2023, 1, 31), 'a "b", c\\', "7", None),
+        (None, datetime(2023, 2, 1, 10), None, "NaN", None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("headers", "message"),
     [

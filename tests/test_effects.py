@@ -6,9 +6,10 @@ from deedstat.operators import joint_effects, lookups
 from deedstat.operators.effects import EffectsModel, fit_effects, to_cells
 from deedstat.operators.reshaping import small_table
 from deedstat.operators.tuning import fit_grid, least_error
+from deedstat.plans.cleaning import clean_sales
 from deedstat.plans.cleaning_sql import HOLDOUT, SALES
 from deedstat.plans.experiments import forward_factor_selection
-from deedstat.plans.models import PENALIZED_ORDER, converged_effects
+from deedstat.plans.models import PENALIZED_ORDER, converged_effects, price_cells
 from deedstat.plans.penalties import tuned_price_model
 from tests.comparing import assert_same_rows, sql_frame
 
@@ -56,6 +57,13 @@ def test_an_unseen_level_is_reported_and_not_skipped(spark):
     assert score.rmse_filled == pytest.approx(1100**0.5)
 
 
+def test_no_factor_raises_the_training_error(spark, odd_register):
+    training = price_cells(clean_sales(spark, odd_register))
+    scores = fit_effects(training, PENALIZED_ORDER).score_steps(training).orderBy("step")
+    errors = [score.rmse for score in scores.collect()]
+    assert len(errors) == 5 and errors == sorted(errors, reverse=True)
+
+
 def test_a_null_target_fails_the_job(spark):
     with pytest.raises(Exception, match="must not be null"):
         cells(spark, [("A", "x", None)])

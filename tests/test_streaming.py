@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedstat.plans import cleaning_sql, ledger_sql, models_sql, trends_sql
-from deedstat.plans.cleaning import clean_sales
+from deedstat.plans.cleaning import clean, clean_sales
 from deedstat.plans.ingest_sql import ARCHIVED_RECORDS, UNREADABLE_CSV_LINES
 from deedstat.plans.models import fit_price_model
 from deedstat.sources.store import StoredTable
@@ -118,3 +118,21 @@ def test_model_refresh(spark, odd_register, filings, tmp_path, run_with_failure)
     saved = StoredTable(spark, tmp_path / "model")
     assert saved.version().number >= 3
     assert_matches_sql(saved.read(), models_sql.model_table(ledger_sql.MERGED_SALES), odd_register)
+
+
+def test_an_absurd_price_leaves_no_trace_once_it_is_amended(spark, tmp_path):
+    entries = [samples.sale(1, "2000"), samples.sale(2, "1e30")]
+    sales = clean(spark.createDataFrame(samples.arrow_table("property_sales", entries)))
+    samples.write_table(tmp_path / "in" / "a.parquet", "sale_feed", [samples.filing(1, 2, "4000")])
+    filings = stream_filings(spark, tmp_path / "in")
+    amendments.start_model_refresh(filings, sales, tmp_path).awaitTermination()
+    assert ("mu", None, 2, 3000.0) in StoredTable(spark, tmp_path / "model").read().collect()
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    samples.write_table(tmp_path / "in" / "a.parquet", "sale_feed", [samples.filing(1, 1)] * 5000)
+    stream = monitors.start_weekly_prices(stream_filings(spark, tmp_path / "in"), tmp_path)
+    stream.awaitTermination()
+    states = {state.operatorName: state for state in stream.recentProgress[0].stateOperators}
+    dedupe = states["dedupe"]
+    assert (dedupe.numRowsTotal, dedupe.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
