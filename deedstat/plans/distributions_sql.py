@@ -41,12 +41,13 @@ def first_sales(sales: str) -> str:
 def fenced(rows: str, keys: str) -> str:
     """The rows with their group's quartiles and their ``side`` of the fences."""
     return f"""(
+        WITH members AS MATERIALIZED (SELECT *, struct_pack({keys}) AS box FROM {rows})
         SELECT *, CASE WHEN sale_price < q1 - 1.5 * (q3 - q1) THEN 'low'
                        WHEN sale_price > q3 + 1.5 * (q3 - q1) THEN 'high' END AS side
-        FROM (SELECT *, quantile_cont(sale_price, 0.25) OVER box AS q1,
-                     quantile_cont(sale_price, 0.5) OVER box AS median,
-                     quantile_cont(sale_price, 0.75) OVER box AS q3
-              FROM {rows} WINDOW box AS (PARTITION BY {keys})))"""
+        FROM members
+        JOIN (SELECT box, quantile_cont(sale_price, 0.25) AS q1,
+                     quantile_cont(sale_price, 0.5) AS median, quantile_cont(sale_price, 0.75) AS q3
+              FROM members GROUP BY box) USING (box))"""
 
 
 def _boxed_prices(sales: str) -> str:

@@ -6,12 +6,13 @@ from deedstat.plans.cleaning_sql import COLUMNS, SALES
 def stratified(sales: str) -> str:
     """The sales with the list of ``breaks`` and their ``stratum``."""
     return f"""(
+        WITH population AS MATERIALIZED (SELECT * FROM {sales})
         SELECT *, len([b FOR b IN breaks IF b < sale_price])::INT AS stratum
-        FROM (SELECT * EXCLUDE (marks),
-                     list_sort(list_distinct([q FOR q IN marks IF q > lowest])) AS breaks
-              FROM (SELECT *, quantile_cont(sale_price, [0.25, 0.5, 0.75]) OVER () AS marks,
-                           min(sale_price) OVER () AS lowest, max(sale_price) OVER () AS highest
-                    FROM {sales})))"""
+        FROM (SELECT *, marks[1] AS lowest, marks[5] AS highest,
+                     list_sort(list_distinct([q FOR q IN marks[2:4] IF q > marks[1]])) AS breaks
+              FROM (SELECT *, (SELECT quantile_cont(sale_price, [0, 0.25, 0.5, 0.75, 1])
+                               FROM population) AS marks
+                    FROM population)))"""
 
 
 def split(sales: str, seed: int = 1) -> str:
