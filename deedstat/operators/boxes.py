@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
 from deedstat.operators.lookups import attach
-from deedstat.operators.quantiles import QUARTILES, exact_quantiles, sketch_quartiles, tally
+from deedstat.operators.quantiles import QUARTILES, exact_quantiles, tally
+from deedstat.operators.sketches import for_sketching, sketch_quartiles
 from deedstat.staging import measure
 
 # The fences stand one and a half interquartile ranges outside the quartiles.
@@ -30,7 +31,7 @@ def approximate_box_stats(rows: DataFrame, value: str, by: Sequence[str]) -> Dat
     Whiskers and outlier counts are exact for the quartiles that are reported.
     """
     values = rows.select(*by, F.expr(f"double({quoted(value)}) AS value"), F.expr("1L AS copies"))
-    sketched = values.groupBy(*by).agg(sketch_quartiles("value").alias("marks"))
+    sketched = for_sketching(values).groupBy(*by).agg(sketch_quartiles("value").alias("marks"))
     named = [F.expr(f"marks[{number}] AS {name}") for number, name in enumerate(QUARTILES)]
     return _with_whiskers(values, sketched.select(*by, *named), by)
 

@@ -52,12 +52,6 @@ def exact_quantiles(
     return groups.agg(F.expr("coalesce(sum(copies), 0) AS n"), marks).select(*by, "n", *named)
 
 
-def sketch_quartiles(value: Column | str, rank_error: float = 0.001) -> Column:
-    """Aggregate to an array of three quartiles, each off by at most ``rank_error`` of the rows."""
-    accuracy = math.ceil(2 / rank_error)
-    return F.percentile_approx(value, list(QUARTILES.values()), accuracy)
-
-
 def with_rank(rows: DataFrame, by: Sequence[str], order: str, slices: int) -> DataFrame:
     """Add ``rank``, a row's place from 0 in its group, sorting in ``slices`` even tasks."""
     sliced, keys = _in_slices(rows, [*by, order], slices), [*by, "slice"]

@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
 from deedstat.operators.lookups import attach
-from deedstat.operators.quantiles import (
-    QUARTILES,
-    around_ranks,
-    exact_quantiles,
-    sketch_quartiles,
-    tally,
-)
+from deedstat.operators.quantiles import QUARTILES, around_ranks, exact_quantiles, tally
 from deedstat.operators.reshaping import compute_once
+from deedstat.operators.sketches import for_sketching, sketch_quartiles
 from deedstat.staging import checkpoint, measure
 
 _DRAW = ("seed", "stratum")
@@ -97,7 +92,7 @@ def approximate_split(
 
     This saves the scan for cutoffs. A stratum's held-out count is binomial instead of exact.
     """
-    quartiles = rows.agg(sketch_quartiles(target)).first()[0] or []
+    quartiles = for_sketching(rows).agg(sketch_quartiles(target)).first()[0] or []
     draw = f"shiftrightunsigned(xxhash64({int(seed)}, {quoted(id_column)}), 11)"
     return rows.select(
         "*",

@@ -1,4 +1,4 @@
-"""Describing a table: column profiles, distinct counts and one row per group."""
+"""Describing a table: column profiles, column types and one row per group."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -11,11 +11,10 @@ from deedstat.functions.dates import epoch_seconds
 from deedstat.functions.parsing import calendar_time, finite_decimal
 from deedstat.functions.text import quoted
 from deedstat.operators.lookups import attach_aggregates
-from deedstat.operators.quantiles import exact_quantiles, sketch_quartiles, tally
+from deedstat.operators.quantiles import exact_quantiles, tally
+from deedstat.operators.sketches import for_sketching, sketch_quartiles
 
 STATISTICS = ("min", "q1", "median", "mean", "q3", "max")
-# 2**14 registers give a standard error of about 0.8%.
-_SKETCH_BITS = 14
 
 
 def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,12 +51,12 @@ def approximate_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each task sends on one fixed-size summary per column, however many distinct values it saw.
     """
-    summaries = []
-    for name in columns:
-        kind, value = _as_number(rows, name)
-        if kind == "text":
-            raise ValueError(f"Column {name} holds neither numbers nor dates.")
-        summary = F.struct(
+    kinds, values = zip(*(_as_number(rows, name) for name in columns))
+    if "text" in kinds:
+        raise ValueError(f"Column {columns[kinds.index('text')]} holds neither numbers nor dates.")
+    numbers = [f"value_{number}" for number in range(len(columns))]
+    summaries = [
+        F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("n"),
             F.min(value).alias("min"),
@@ -65,9 +64,11 @@ def approximate_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(value).alias("max"),
             sketch_quartiles(value).alias("marks"),
         )
-        summaries.append(summary)
+        for name, value in zip(columns, numbers)
+    ]
     return (
-        rows.agg(F.expr("count(1) AS n_rows"), F.array(*summaries).alias("summaries"))
+        for_sketching(rows.select(*values).toDF(*numbers))
+        .agg(F.expr("count(1) AS n_rows"), F.array(*summaries).alias("summaries"))
         .selectExpr("n_rows", "inline(summaries)")
         .selectExpr("*", "marks[0] AS q1", "marks[1] AS median", "marks[2] AS q3")
         .selectExpr("column_name", "n", "n_rows - n AS n_missing", *STATISTICS)
@@ -104,13 +105,6 @@ def infer_types(texts: DataFrame) -> DataFrame:
     )
 
 
-def distinct_sketch(*columns: str) -> Column:
-    """Aggregate to a mergeable sketch of the distinct combinations, with null as a value."""
-    # A hash skips nulls, so without the flags (1, null) and (null, 1) would be one combination.
-    parts = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in columns)
-    return F.expr(f"hll_sketch_agg(xxhash64({parts}), {_SKETCH_BITS})")
-
-
 def first_per_value(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """Per distinct key: its row count ``n``, and the columns of its first row by ``order``."""
     first = F.min(F.struct(order, *columns)).alias("first")

@@ -8,6 +8,7 @@ A merge writes only the versions that change, as one more folder, so its writes
 and not with the table. Readers lay those folders over the first one; ``compact`` does so for good.
 """
 
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,9 +109,9 @@ def _latest(versions: DataFrame) -> DataFrame:
 
 def _periods(filings: DataFrame, count: int) -> list[DataFrame]:
     """All filings, cut into ``count`` equally long runs of filing days."""
-    day = "unix_date(to_date(filed_at))"
-    first, last = filings.selectExpr(f"min({day})", f"max({day})").first()
+    first, last = filings.selectExpr("to_date(min(filed_at))", "to_date(max(filed_at))").first()
     if first is None:
         return []
-    period = f"({day} - {first}L) * {count} DIV {last - first + 1}"
-    return [filings.where(f"{period} = {number}") for number in range(count)]
+    cuts = [first + (last - first) * number / count for number in range(1, count)]
+    before = ["false", *(f"filed_at < TIMESTAMP_NTZ '{cut}'" for cut in cuts), "true"]
+    return [filings.where(f"NOT {earlier} AND {own}") for earlier, own in pairwise(before)]

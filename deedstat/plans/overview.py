@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from deedstat.functions.dates import month_label, month_start
 from deedstat.operators.reshaping import top_rows
-from deedstat.operators.summaries import approximate_profile, distinct_sketch, profile
+from deedstat.operators.sketches import distinct_sketch, for_sketching
+from deedstat.operators.summaries import approximate_profile, profile
 from deedstat.plans.cleaning import (
     CLEAN_COLUMNS,
     IS_CLEAN,
@@ -115,7 +116,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_combinations": ["borough", "building", "zipcode", "commercial"],
     }
     sketches = [distinct_sketch(*columns).alias(name) for name, columns in counted.items()]
-    by_month = clean_sales(spark, data_dir).groupBy(month_start("sale_date").alias("month"))
+    sales = for_sketching(clean_sales(spark, data_dir))
+    by_month = sales.groupBy(month_start("sale_date").alias("month"))
     months = checkpoint(by_month.agg(F.expr("count(1) AS n"), *sketches))
     period = F.coalesce(month_label("month"), F.lit("undated")).alias("period")
     merged = [f"hll_union_agg({name})" for name in counted]

@@ -3,7 +3,9 @@
 Everything is kept in the shared folder named by ``spark.checkpoint.dir``.
 """
 
+import queue
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +21,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from deedstat.functions.text import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_EVENT_SECONDS = 3
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 _ROWS_WORTH_A_TASK = 5000
@@ -78,9 +81,9 @@ class Measured:
 def measure(frame: DataFrame) -> Measured:
     """Checkpoint ``frame`` and take its size in the same job."""
     seen = Observation()
-    size = F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS size")
-    stored = checkpoint(frame.observe(seen, F.expr("count(1) AS rows"), size))
-    found = seen.get
+    sizes = ("count(1) AS rows", f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS size")
+    stored = checkpoint(frame.observe(seen, *map(F.expr, sizes)))
+    found = _if_delivered(seen) or stored.selectExpr(*sizes).first()
     return Measured(stored, found["rows"], found["size"])
 
 
@@ -107,6 +110,23 @@ def summarize(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> Measur
     return Measured(rows.sparkSession.createDataFrame(row, summary.schema), 1, row.nbytes)
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit the Spark jobs of independent steps side by side; return their results in order."""
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def _if_delivered(seen: Observation) -> dict[str, Any] | None:
+    """Observed values come as a listener event, which a busy cluster may delay or drop."""
+    inbox = queue.SimpleQueue()
+    threading.Thread(target=lambda: inbox.put(seen.get), daemon=True).start()
+    try:
+        return inbox.get(timeout=_EVENT_SECONDS)
+    except queue.Empty:
+        return None
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the size of a row of scalars, text and arrays of numbers."""
     terms = [f"{_ROW_OVERHEAD_BYTES + _WORD_BYTES * len(schema)}L"]
@@ -116,10 +136,3 @@ def _row_bytes(schema: StructType) -> str:
         elif isinstance(field.dataType, ArrayType):
             terms.append(f"coalesce(array_size({quoted(field.name)}), 0) * {_WORD_BYTES}")
     return " + ".join(terms)
-
-
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit the Spark jobs of independent steps side by side; return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

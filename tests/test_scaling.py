@@ -3,9 +3,11 @@
 import contextlib
 import io
 import re
+import time
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from deedstat import staging
@@ -63,6 +65,13 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark, configu
     assert "skew=true" in plan_of(matched) and "Broadcast" not in plan_of(matched)
 
 
+def test_a_table_is_measured_even_if_the_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(60)))
+    started = time.monotonic()
+    assert staging.measure(spark.range(7)).rows == 7
+    assert time.monotonic() - started < 60
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
