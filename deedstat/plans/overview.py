@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.functions.dates import month_label, month_start
-from deedstat.operators.reshaping import top_rows
+from deedstat.operators.reshaping import small_table, stack, top_rows
 from deedstat.operators.sketches import distinct_sketch, for_sketching
 from deedstat.operators.summaries import approximate_profile, profile
 from deedstat.plans.cleaning import (
@@ -57,30 +57,28 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     A single entry without a price leaves its stage's lowest and mean price unknown.
     """
     entries = read_table(spark, data_dir, "property_sales")
-    stages = (("raw", len(entries.columns), "true"), ("clean", len(CLEAN_COLUMNS), IS_CLEAN))
-    per_zipcode, totals = [], []
-    for stage, n_columns, member in stages:
-        per_zipcode.append(
-            f"""named_struct(
-                'n', count_if({member}),
-                'unpriced', count_if({member} AND sale_price IS NULL),
-                'lowest', min(IF({member}, sale_price, NULL)),
-                'total', sum(IF({member}, sale_price, NULL))) AS {stage}"""
+    stage = f"explode(IF({IS_CLEAN}, array('raw', 'clean'), array('raw'))) AS stage"
+    zipcodes = (
+        with_price(entries)
+        .selectExpr(stage, "zipcode", PRICE)
+        .groupBy("stage", "zipcode")
+        .agg(
+            F.expr("count(1) AS n"),
+            F.expr("count_if(sale_price IS NULL) AS unpriced"),
+            F.expr("min(sale_price) AS lowest"),
+            F.expr("sum(sale_price) AS total"),
         )
-        all_priced = f"sum({stage}.unpriced) = 0"
-        totals.append(
-            f"""named_struct(
-                'stage', '{stage}',
-                'n_rows', coalesce(sum({stage}.n), 0),
-                'n_columns', {n_columns},
-                'n_zipcodes', count_if({stage}.n > 0),
-                'n_no_price', coalesce(sum({stage}.unpriced), 0),
-                'min_price', IF({all_priced}, min({stage}.lowest), NULL),
-                'mean_price', IF({all_priced}, try_divide(sum({stage}.total), sum({stage}.n)), NULL)
-            )"""
-        )
-    zipcodes = with_price(entries).groupBy("zipcode").agg(*map(F.expr, per_zipcode))
-    return zipcodes.selectExpr(f"array({', '.join(totals)}) AS stages").selectExpr("inline(stages)")
+    )
+    widths = [("raw", len(entries.columns)), ("clean", len(CLEAN_COLUMNS))]
+    stages = stack([zipcodes, small_table(spark, widths, "stage STRING, n_columns INT")])
+    return stages.groupBy("stage").agg(
+        F.expr("coalesce(sum(n), 0) AS n_rows"),
+        F.expr("max(n_columns) AS n_columns"),
+        F.expr("count(n) AS n_zipcodes"),
+        F.expr("coalesce(sum(unpriced), 0) AS n_no_price"),
+        F.expr("IF(sum(unpriced) = 0, min(lowest), NULL) AS min_price"),
+        F.expr("IF(sum(unpriced) = 0, sum(total) / sum(n), NULL) AS mean_price"),
+    )
 
 
 def training_preview(spark: SparkSession, data_dir: str) -> DataFrame:
