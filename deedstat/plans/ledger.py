@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedstat.exceptions import InputError
 from deedstat.operators.lookups import broadcast_if_small
 from deedstat.plans.cleaning import IS_CLEAN, SOURCE_COLUMNS, clean_sales, with_price
 from deedstat.sources.register import read_table
@@ -65,6 +66,8 @@ class SalesLedger:
 
     def compact(self) -> None:
         """Rewrite the ledger as one folder, after which reading it needs no join."""
+        if "filed_at" not in self.table.read().columns:
+            raise InputError(f"The table at {self.table.path} is not a ledger.")
         self.table.replace(self._current(), **self.table.version().notes)
 
     def _current(self) -> DataFrame:

@@ -14,9 +14,9 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Numbers become doubles and dates zoneless timestamps; a single stray value keeps a column text.
     That takes an extra scan, and the schema depends on the data, so it suits exploration only. A
-    line with too few or too many fields fails the read.
+    short line is filled up with nulls, and fields beyond the header's are ignored.
     """
-    raw = spark.read.csv(str(path), header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    raw = spark.read.csv(str(path), header=True, escape='"', enforceSchema=False)
     texts = raw.select([trimmed_text(name).alias(name) for name in raw.columns])
     kinds = infer_types(texts).where(F.col("inferred_type").isin(*_READERS)).collect()
     return texts.withColumns({k.header: _READERS[k.inferred_type](k.header) for k in kinds})

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from deedstat.exceptions import InputError
 from deedstat.plans import ledger as ledger_module
 from deedstat.plans.cleaning import clean
 from deedstat.plans.ledger import SalesLedger
@@ -52,6 +53,12 @@ def test_a_withdrawn_sale_stays_away_through_compaction(spark, monkeypatch, ledg
     assert prices(ledger) == [(2, 7000)]
 
 
+def test_only_a_ledger_can_be_compacted(spark, tmp_path):
+    RollingSales(spark, tmp_path).open_with(extract(spark, sale(1)))
+    with pytest.raises(InputError, match="not a ledger"):
+        SalesLedger(spark, tmp_path).compact()
+
+
 def test_a_stop_in_mid_merge_leaves_the_last_complete_table(spark, monkeypatch, ledger):
     def stop(*_):
         raise InterruptedError
