@@ -10,13 +10,13 @@ from deedstat.functions.text import quoted
 from deedstat.staging import Measured, measure, summarize
 
 BROADCAST_BYTES = 64 * 2**20
+# Any key that is not among this many most frequent ones holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+ROWS_PER_SALT = 100_000
 
 
 def broadcast_if_small(table: Measured) -> DataFrame:
-    """The table, marked for broadcast only if its measured size allows it.
-
-    A larger one is joined by shuffle, where adaptive execution splits hot keys over many tasks.
-    """
+    """The table, marked for broadcast only if its measured size allows it."""
     return F.broadcast(table.frame) if table.size_bytes <= BROADCAST_BYTES else table.frame
 
 
@@ -35,13 +35,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def attach(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key, to ``rows``; null if unmatched.
+    """Add the columns of ``table`` to ``rows``, once for each match; null if there is none.
 
-    Without keys the table is a single row, whose values become constants.
+    A small table is broadcast. A large one is joined by shuffle, with the hot keys of ``rows``
+    salted, which takes one more pass over those keys. Without keys the table is a single row,
+    whose values become constants.
     """
     if not keys:
         return rows.select("*", *table.constants)
-    return null_safe_join(rows, broadcast_if_small(table), keys, "left")
+    if table.size_bytes <= BROADCAST_BYTES or rows.isStreaming:
+        return null_safe_join(rows, broadcast_if_small(table), keys, "left")
+    return _salted_join(rows, table.frame, keys)
 
 
 def attach_aggregates(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -56,3 +60,20 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
     """Add a flag that tells whether a row's key is listed in ``members``, however often."""
     listed = members.select(key).distinct().withColumn(flag, F.lit(True))
     return rows.join(listed, key, "left").fillna(False, [flag])
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join that deals the rows of a hot key to many tasks, each with a copy of its match."""
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = measure(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    if not hot.rows:
+        return null_safe_join(rows, table, keys, "left")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = null_safe_join(side, F.broadcast(hot.frame), keys, "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(dealt, copied, [*keys, "_salt"], "left").drop("_salt")

@@ -3,8 +3,8 @@
 Everything is kept in the shared folder named by ``spark.checkpoint.dir``.
 """
 
+import os
 import queue
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Sequence
@@ -16,12 +16,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from deedstat.functions.text import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "DEEDSTAT_SCRATCH_DIR"
 _EVENT_SECONDS = 3
+_EVENT_WAITER = "observation-waiter"
+_MAX_EVENT_WAITERS = 16
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 _ROWS_WORTH_A_TASK = 5000
@@ -29,13 +32,18 @@ _TASKS_WORTH_A_SHUFFLE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unnamed."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unnamed. It then uses the folder in the environment variable
+    ``DEEDSTAT_SCRATCH_DIR``, or else one inside its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="deedstat-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(SCRATCH_VARIABLE, f"{warehouse}/_scratch")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -54,6 +62,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
+def write_out(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for a bulky table whose columns are read separately."""
+    folder = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A table that has been computed, with bounds on its row count and its size in memory."""
@@ -118,9 +133,14 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def _if_delivered(seen: Observation) -> dict[str, Any] | None:
-    """Observed values come as a listener event, which a busy cluster may delay or drop."""
+    """Observed values come as a listener event, which a busy cluster may delay or drop.
+
+    The wait for a dropped event cannot be cancelled, so only a few waits may be open at once.
+    """
+    if sum(thread.name == _EVENT_WAITER for thread in threading.enumerate()) >= _MAX_EVENT_WAITERS:
+        return None
     inbox = queue.SimpleQueue()
-    threading.Thread(target=lambda: inbox.put(seen.get), daemon=True).start()
+    threading.Thread(target=lambda: inbox.put(seen.get), name=_EVENT_WAITER, daemon=True).start()
     try:
         return inbox.get(timeout=_EVENT_SECONDS)
     except queue.Empty:
@@ -128,11 +148,20 @@ def _if_delivered(seen: Observation) -> dict[str, Any] | None:
 
 
 def _row_bytes(schema: StructType) -> str:
-    """SQL for the size of a row of scalars, text and arrays of numbers."""
-    terms = [f"{_ROW_OVERHEAD_BYTES + _WORD_BYTES * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"coalesce(array_size({quoted(field.name)}), 0) * {_WORD_BYTES}")
-    return " + ".join(terms)
+    """SQL for the size of a row of scalars, text, bytes, arrays and structs."""
+    fields = (_value_bytes(quoted(field.name), field.dataType) for field in schema)
+    return " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *fields])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_value_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+    elif not isinstance(kind, ArrayType):
+        return str(_WORD_BYTES)
+    elif (each := _value_bytes("_each", kind.elementType)).isdigit():
+        content = f"array_size({value}) * {each}L"
+    else:
+        content = f"aggregate({value}, 0L, (_sum, _each) -> _sum + {each})"
+    return f"{_WORD_BYTES} + coalesce({content}, 0)"
