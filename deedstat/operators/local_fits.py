@@ -2,12 +2,14 @@
 
 At a position ``at``, the bandwidth ``h`` is the distance to the ``k``-th nearest point, and a point
 at distance ``d < h`` weighs ``weight * (1 - (d/h)^3)^3``. A fit is a linear combination of the
-series' values. Besides the ``fit`` we keep what a confidence band needs: ``leverage``, the
-coefficient of a unit-weight point at ``at`` itself, and ``noise_gain``, the sum of squared
+series' values. Besides the ``fit`` we keep what a band around unit-weight points needs:
+``leverage``, the coefficient of a point at ``at`` itself, and ``noise_gain``, the sum of squared
 coefficients. All three are null if fewer than three points have weight.
 
-A series of at most ``TILE_POINTS`` points is fitted within one task. A longer one is cut into
-tiles of that size, whose weighted moments Spark adds up. Both ways are exact.
+One solver serves series of every length. A series is cut into sorted tiles of ``TILE_POINTS``. A
+position needs the very points of only a few: its own tile and those at the ends of its window. On
+any other stretch its weights are one polynomial, so twelve Gauss nodes give exactly the same sums as
+the stretch's points. Stretches are condensed in a tree, which makes the work ``n log n``.
 """
 
 import math
@@ -15,17 +17,20 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedstat.operators.lookups import attach, null_safe_join
+from deedstat.operators.lookups import attach
 from deedstat.operators.quantiles import with_rank
-from deedstat.operators.reshaping import compute_once
+from deedstat.operators.reshaping import compute_once, stack
 from deedstat.staging import Measured, checkpoint, measure, spread
 
 TILE_POINTS = 2000
+BRANCHES = 16
+# Twelve nodes are exact up to degree 23. A squared tricube times a squared parabola has degree 22.
+_NODES = 12
+_TARGETS_AT_ONCE = 32
 _RESULTS = ("fit", "leverage", "noise_gain")
-_MOMENTS = ("used", *(f"{kind}{power}" for kind in "stq" for power in range(5)))
 
 
 def grid_positions(size: int, lowest: str, highest: str) -> str:
@@ -46,161 +51,171 @@ def local_fits(
     """
     if not 0 < span <= 1:
         raise ValueError(f"The span must be a share of the points, not {span}.")
-    if points.rows > TILE_POINTS:
-        extent = ("count(1) AS m", "min(x) AS lowest", "max(x) AS highest")
-        sizes = points.frame.groupBy(*by).agg(*map(F.expr, extent))
-        long_series = measure(sizes.where(f"m > {TILE_POINTS}"))
-        if long_series.rows:
-            sized = attach(points.frame, long_series, by)
-            slices = math.ceil(points.rows / TILE_POINTS)
-            ranked = with_rank(sized.where("m IS NOT NULL"), by, "x", slices)
-            short_fits = _fit_whole_series(sized.where("m IS NULL"), by, span, grid, at_points)
-            return short_fits.unionByName(_fit_in_tiles(ranked, by, span, grid, at_points))
-    return _fit_whole_series(points.frame, by, span, grid, at_points)
-
-
-def _grid_targets(grid: int | None, lowest: str, highest: str) -> str:
-    positions = grid_positions(grid, lowest, highest) if grid else "array_repeat(0D, 0)"
-    target = "named_struct('grid_no', i, 'x', x, 'y', double(NULL), 'weight', double(NULL))"
-    return f"transform({positions}, (x, i) -> {target})"
-
-
-def _fit_whole_series(
-    points: DataFrame, by: Sequence[str], span: float, grid: int | None, at_points: bool
-) -> DataFrame:
-    point = "named_struct('grid_no', int(NULL), 'x', x, 'y', y, 'weight', weight)"
-    on_grid = _grid_targets(grid, "points[0].x", "element_at(points, -1).x")
-    series = points.groupBy(*by).agg(F.expr(f"sort_array(collect_list({point})) AS points"))
-    series = spread(series, fan_out=grid or 1) if by else series.where("size(points) > 0")
-    targets = f"concat({on_grid}, points)" if at_points else on_grid
-    series = series.selectExpr("*", f"{targets} AS targets")
-    k = f"floor({span!r}D * size(points))"
-    results = _per_row(_fit_series, "points.x", "points.y", "points.weight", "targets.x", k)
-    return _per_target(series, by, results, _RESULTS)
+    k = f"greatest(floor({span!r}D * count(1)), 1) AS k"
+    extent = [F.expr(term) for term in (k, "min(x) AS lowest", "max(x) AS highest")]
+    series, longest = points.frame.groupBy(*by), points.rows
+    if longest > TILE_POINTS:
+        (longest,) = series.count().agg(F.max("count")).first()
+    if longest > TILE_POINTS:
+        tasks = _stretches(points, measure(series.agg(*extent)), by, longest)
+    else:
+        tasks = _single_tiles(series.agg(F.expr(_collected("0L")), *extent), by, grid)
+
+    positions = grid_positions(grid, "lowest", "highest") if grid else "array_repeat(0D, 0)"
+    target = "named_struct('grid_no', {}, 'x', {}, 'y', double({}), 'weight', double({}))".format
+    targets = f"transform({positions}, (x, i) -> {target('i', 'x', 'NULL', 'NULL')})"
+    if at_points:
+        own = target("int(NULL)", "p.x", "p.y", "p.weight")
+        targets += f" || transform(filter(points, p -> p.rank >= 0), p -> {own})"
+    tasks = tasks.selectExpr("*", f"filter({targets}, t -> t.x >= start AND t.x < stop) AS targets")
+    columns = ("points.x", "points.y", "points.weight", "points.rank", "targets.x", "k")
+    solved = compute_once(tasks, "results", _per_row(_fit, _RESULTS, *columns))
+    fits = solved.select(*by, F.inline(F.arrays_zip("targets", "results")))
+    return fits.select(*by, "targets.*", "results.*")
 
 
-def _fit_in_tiles(
-    ranked: DataFrame, by: Sequence[str], span: float, grid: int | None, at_points: bool
-) -> DataFrame:
-    """The ``k`` nearest points are consecutive, so each point carries the far end of its run."""
-    ranked = checkpoint(ranked)
-    first_of_run = F.expr(f"rank - greatest(floor({span!r}D * m), 1) + 1 AS rank")
-    run_ends = ranked.select(*by, first_of_run, F.expr("x AS run_end"))
-    tiles = checkpoint(
-        null_safe_join(ranked, run_ends, [*by, "rank"], "left")
-        .groupBy(*by, F.expr(f"rank DIV {TILE_POINTS} AS tile"))
-        .agg(F.expr("collect_list(struct(x, y, weight, run_end)) AS points"))
+def _collected(rank: str) -> str:
+    return f"sort_array(collect_list(struct(x, y, weight, {rank} AS rank))) AS points"
+
+
+def _single_tiles(series: DataFrame, by: Sequence[str], grid: int | None) -> DataFrame:
+    """Where every series is one tile, nothing has to be ranked across tasks or condensed."""
+    series = spread(series, fan_out=grid or 1) if by else series.where("size(points) > 0")
+    ranked = F.transform("points", lambda point, rank: point.withField("rank", rank))
+    return series.withColumns({"points": ranked, "start": F.lit(-math.inf), "stop": F.lit(math.inf)})
+
+
+def _stretches(points: Measured, extents: Measured, by: Sequence[str], longest: int) -> DataFrame:
+    """A row per range of positions that need the same tiles, with all ``points`` that they need."""
+    ranked = with_rank(points.frame, by, "x", math.ceil(points.rows / (BRANCHES * TILE_POINTS)))
+    ranked = checkpoint(attach(ranked, extents, by))
+    levels = 1
+    while TILE_POINTS * BRANCHES**levels < longest:
+        levels += 1
+
+    far_edge = f"edge * {TILE_POINTS} + k - 1"
+    tiles = f"array(own, edge, ({far_edge}) DIV {TILE_POINTS}, ceil(({far_edge}) / {TILE_POINTS}))"
+    wanted = [f"array_distinct({tiles})"]
+    # Together, the siblings of these tiles and of their ancestors cover the rest of the series.
+    for level in range(levels):
+        path = f"transform({tiles}, t -> t DIV {BRANCHES**level})"
+        family = f"sequence(n - n % {BRANCHES}, n - n % {BRANCHES} + {BRANCHES - 1})"
+        wanted.append(f"array_except(flatten(transform({path}, n -> {family})), {path})")
+    ranges = attach(_position_ranges(ranked, by), extents, by)
+    requests = ranges.selectExpr("*", f"posexplode(array({', '.join(wanted)})) AS (level, node)")
+    requests = checkpoint(requests.withColumn("node", F.explode("node")))
+    gathered = attach(requests, _tree(ranked, by, levels), [*by, "level", "node"])
+    keys = [*by, "start", "stop", "k", "lowest", "highest"]
+    tasks = gathered.repartition(ranked.sparkSession.sparkContext.defaultParallelism * 4, *keys)
+    return tasks.groupBy(*keys).agg(F.expr("sort_array(flatten(collect_list(points))) AS points"))
+
+
+def _position_ranges(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From ``start`` to ``stop``, positions lie in tile ``own`` and windows begin in ``edge``.
+
+    A window is ``k`` consecutive points. It moves on when the position passes the middle between
+    its first point and the one after its last.
+    """
+    entered = ranked.where(f"rank % {TILE_POINTS} = 0").select(
+        *by, F.expr("x AS start"), F.expr(f"rank DIV {TILE_POINTS} AS own"), F.expr("0L AS edge")
     )
-    target = ["grid_no", "x", "y", "weight", "m", "batch"]
-
-    def against_tiles(targets: DataFrame, *extra: str) -> DataFrame:
-        batches = targets.groupBy(*by, "batch").agg(
-            F.collect_list(F.struct(*target, *extra)).alias("targets"),
-            F.expr(f"sequence(0, (max(m) - 1) DIV {TILE_POINTS}) AS tiles"),
-        )
-        visits = batches.selectExpr("* EXCEPT (batch, tiles)", "explode(tiles) AS tile")
-        return null_safe_join(visits, tiles, [*by, "tile"], "inner")
-
-    on_grid = F.expr(f"inline({_grid_targets(grid, 'lowest', 'highest')})")
-    targets = ranked.where("rank = 0").select(*by, on_grid, "m", F.expr("-1L AS batch"))
-    if at_points:
-        own = ranked.selectExpr("*", "int(NULL) AS grid_no", f"rank DIV {TILE_POINTS} AS batch")
-        targets = targets.union(own.select(*by, *target))
-
-    reach = _per_row(_bandwidths, "points.x", "points.run_end", "targets.x")
-    targets = _per_target(against_tiles(targets), by, reach, ["h"])
-    targets = targets.groupBy(*by, *target).agg(F.expr("min(h) AS h"))
-    sums = _per_row(_moments, "points.x", "points.y", "points.weight", "targets.x", "targets.h")
-    moments = _per_target(against_tiles(targets, "h"), by, sums, _MOMENTS)
-    moments = moments.groupBy(*by, *target).agg(*(F.sum(name).alias(name) for name in _MOMENTS))
-    return _solve_moments(moments).select(*by, "grid_no", "x", "y", "weight", *_RESULTS)
-
-
-def _solve_moments(moments: DataFrame) -> DataFrame:
-    """A point's coefficient is ``w * (c0 + c1*u + c2*u^2) / det``, by Cramer's rule."""
-    cofactors = ("s2 * s4 - s3 * s3 AS c0", "s2 * s3 - s1 * s4 AS c1", "s1 * s3 - s2 * s2 AS c2")
-    squares = " + ".join(f"c{i} * c{j} * q{i + j}" for i in range(3) for j in range(3))
-    return (
-        moments.selectExpr("*", *cofactors)
-        .selectExpr("*", "IF(used >= 3, nullif(c0 * s0 + c1 * s1 + c2 * s2, 0), NULL) AS det")
-        .selectExpr(
-            "*",
-            "(c0 * t0 + c1 * t1 + c2 * t2) / det AS fit",
-            "c0 / det AS leverage",
-            f"({squares}) / (det * det) AS noise_gain",
-        )
+    moved = (
+        ranked.selectExpr("*", "explode(array(rank + 1, rank + 1 - k)) AS first")
+        .where(f"first > 0 AND first % {TILE_POINTS} = 0")
+        .groupBy(*by, F.expr(f"first DIV {TILE_POINTS} AS edge"))
+        .agg(F.expr("IF(count(1) = 2, avg(x), NULL) AS start"))
+        .where("start IS NOT NULL")
     )
+    in_order = Window.partitionBy(*by).orderBy("start")
+    latest = {name: F.max(name).over(in_order) for name in ("own", "edge")}
+    stop = F.coalesce(F.lead("start").over(in_order), F.lit(math.inf))
+    return stack([entered, moved]).withColumns({**latest, "stop": stop}).where("start < stop")
+
 
+def _tree(ranked: DataFrame, by: Sequence[str], levels: int) -> Measured:
+    """The ``points`` of each ``node``: tiles at ``level`` 0, and ever wider condensed ones above."""
+    tile = F.expr(f"rank DIV {TILE_POINTS} AS node")
+    nodes = checkpoint(ranked.groupBy(*by, tile).agg(F.expr(_collected("rank"))))
+    tree = [nodes]
+    rule = _per_row(_condense, ("x", "y", "weight"), "points.x", "points.y", "points.weight")
+    unranked = F.transform("points", lambda point: point.withField("rank", F.expr("-1L")))
+    for _ in range(levels):
+        tree.append(checkpoint(nodes.withColumn("points", rule).withColumn("points", unranked)))
+        parents = tree[-1].groupBy(*by, F.expr(f"node DIV {BRANCHES} AS node"))
+        nodes = parents.agg(F.expr("sort_array(flatten(collect_list(points))) AS points"))
+    return measure(stack(part.withColumn("level", F.lit(level)) for level, part in enumerate(tree)))
 
-def _per_row(kernel: Callable[..., np.ndarray], *arguments: str) -> Column:
-    """Apply a NumPy function to each row's arrays. Null goes in as NaN, and NaN comes out null."""
+
+def _per_row(kernel: Callable[..., np.ndarray], fields: Sequence[str], *arguments: str) -> Column:
+    """Apply a NumPy function to each row's arrays. Its rows become the fields, and NaN null."""
 
     def as_numpy(cell: pa.Scalar) -> np.ndarray | int:
         is_list = isinstance(cell, pa.ListScalar)
         return cell.values.to_numpy(zero_copy_only=False) if is_list else cell.as_py()
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in fields)}>>")
     def apply(*columns: pa.Array) -> pa.Array:
-        results = [kernel(*map(as_numpy, row)).ravel() for row in zip(*columns)]
-        return pa.array(results, pa.list_(pa.float64()), from_pandas=True)
+        results = [kernel(*map(as_numpy, row)) for row in zip(*columns)]
+        values = [pa.array(field, from_pandas=True) for field in np.hstack(results)]
+        bounds = np.cumsum([0, *(result.shape[1] for result in results)], dtype=np.int32)
+        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(values, fields))
 
     return apply(*map(F.expr, arguments))
 
 
-def _per_target(
-    rows: DataFrame, by: Sequence[str], results: Column, names: Sequence[str]
-) -> DataFrame:
-    """One row per element of ``targets``, with its consecutive entries of ``results``."""
-    named = [F.expr(f"results[{len(names)} * i + {j}] AS {name}") for j, name in enumerate(names)]
-    exploded = compute_once(rows, "results", results).select(
-        *by, "results", F.expr("posexplode(targets) AS (i, target)")
-    )
-    return exploded.select(*by, "target.*", *named)
-
-
-def _bandwidths(run_start: np.ndarray, run_end: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The least distance from each position that covers a whole run of ``k`` points."""
-    return np.fmin.reduce(np.maximum(at[:, None] - run_start, run_end - at[:, None]), axis=1)
-
-
-def _weigh(
-    x: np.ndarray, weight: np.ndarray, at: np.ndarray, h: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets in bandwidths, and tricube weights, with one row per position."""
-    u = np.divide(x - at[:, None], h[:, None], out=np.ones((len(at), len(x))), where=h[:, None] > 0)
-    closeness = np.maximum(1 - np.abs(u * u * u), 0)
-    return u, weight * closeness * closeness * closeness
-
-
-def _moments(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray, at: np.ndarray, h: np.ndarray
+def _fit(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, rank: np.ndarray, at: np.ndarray, k: int
 ) -> np.ndarray:
-    """The count of weighted points, then sums of ``u^k`` times ``w``, ``w*y`` and ``w^2``."""
-    u, w = _weigh(x, weight, at, h)
-    powers = [np.ones_like(u), u, u * u, u * u * u, (u * u) ** 2]
-    sums = [np.einsum("ij,ij->i", term, power) for term in (w, w * y, w * w) for power in powers]
-    return np.column_stack([(w > 0).sum(axis=1), *sums])
+    """The results at each position. Condensed points have no rank, and never end a window."""
+    real = rank >= 0
+    _, firsts, lasts = np.intersect1d(rank[real] + k - 1, rank[real], return_indices=True)
+    firsts, lasts = x[real][firsts], x[real][lasts]
+    results = np.full((len(_RESULTS), len(at)), np.nan)
+    for some in np.array_split(np.arange(len(at)), 1 + len(at) // _TARGETS_AT_ONCE):
+        here = at[some, None]
+        h = np.maximum(here - firsts, lasts - here).min(axis=1, keepdims=True, initial=np.inf)
+        u = np.divide(np.abs(x - here), h, out=np.ones((len(some), len(x))), where=h > 0)
+        closeness = np.maximum(1 - u * u * u, 0)
+        tricube = closeness * closeness * closeness
+        solvable = np.count_nonzero(weight * tricube, axis=1) >= 3
+        tricube = tricube[solvable]
+        kernel, leverage = _quadratic_kernel(x, weight * tricube, here[solvable])
+        pull = tricube * kernel
+        results[:, some[solvable]] = pull @ (weight * y), leverage, (pull * pull) @ weight
+    return results
 
 
-def _fit_series(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray, at: np.ndarray, k: int
-) -> np.ndarray:
-    """Fit by orthogonal polynomials, which stay accurate in wide gaps between few points."""
-    results = np.full((len(at), len(_RESULTS)), np.nan)
-    k = max(k, 1)
-    u, w = _weigh(x, weight, at, _bandwidths(x[: len(x) - k + 1], x[k - 1 :], at))
-    solvable = (w > 0).sum(axis=1) >= 3
-    # The position itself joins as a last, weightless point, so the polynomials are known there.
-    u, w = (np.pad(matrix[solvable], ((0, 0), (0, 1))) for matrix in (u, w))
+def _quadratic_kernel(x: np.ndarray, w: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``sum_j p_j(at) * p_j(x)`` at the points and at ``at``, for the orthonormal p_0, p_1, p_2.
+
+    They are built around the weighted mean and not around ``at``, and orthogonalized twice, so no
+    digits are lost when ``at`` lies in a wide gap or the weights differ vastly.
+    """
+    centre = (w @ x / w.sum(axis=1))[:, None]
+    offsets, w = np.hstack([x - centre, at - centre]), np.pad(w, ((0, 0), (0, 1)))
     basis = []
     for degree in range(3):
-        polynomial = u * basis[-1] if degree else np.ones_like(u)
-        for lower in basis:
-            polynomial -= lower * (w * lower * polynomial).sum(axis=1, keepdims=True)
-        basis.append(polynomial / np.sqrt((w * polynomial**2).sum(axis=1, keepdims=True)))
+        polynomial = offsets * basis[-1] if degree else np.ones_like(w)
+        for lower in 2 * basis:
+            polynomial -= lower * np.einsum("ij,ij,ij->i", w, lower, polynomial)[:, None]
+        norms = np.sqrt(np.einsum("ij,ij,ij->i", w, polynomial, polynomial))
+        basis.append(polynomial / norms[:, None])
     kernel = sum(polynomial * polynomial[:, -1:] for polynomial in basis)
-    coefficients = (w * kernel)[:, :-1]
-    results[solvable] = np.column_stack(
-        [coefficients @ y, kernel[:, -1], (coefficients**2).sum(axis=1)]
-    )
-    return results
+    return kernel[:, :-1], kernel[:, -1]
+
+
+def _condense(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The Gauss rule of weighted points (Golub and Welsch, 1969), with ``y`` projected onto it."""
+    x, y, weight = points = np.stack([x, y, weight])[:, weight > 0]
+    if len(x) <= _NODES:
+        return points
+    centre, total = np.average(x, weights=weight), weight.sum()
+    basis = np.sqrt(weight / total)[None]
+    while len(basis) < _NODES:
+        vector = (x - centre) * basis[-1]
+        for _ in range(3):
+            vector -= basis @ vector @ basis
+        basis = np.vstack([basis, vector / np.linalg.norm(vector)])
+    nodes, vectors = np.linalg.eigh(basis * (x - centre) @ basis.T)
+    values = basis @ (basis[0] * y) @ vectors / vectors[0]
+    return np.stack([centre + nodes, values, total * vectors[0] ** 2])

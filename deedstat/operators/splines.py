@@ -1,4 +1,4 @@
-"""A penalized cubic spline with its band, for series that are too long for LOESS.
+"""A penalized cubic spline with its band, which picks its own smoothness.
 
 The work is linear in the points. Spark finds knots at exact quantiles of ``x`` and adds up twelve
 sums per stretch between knots. Those few rows determine the fit, so only they reach the task that
@@ -15,27 +15,14 @@ from pyspark.sql import functions as F
 from deedstat.operators.local_fits import grid_positions
 from deedstat.operators.lookups import attach, attach_aggregates
 from deedstat.operators.quantiles import exact_quantiles, tally
-from deedstat.operators.smoothing import GRID_SIZE, series_points, smooth_with_band, with_band
+from deedstat.operators.smoothing import GRID_SIZE, series_points, with_band
 from deedstat.staging import measure
 
-LONG_SERIES = 1000
 KNOTS = 10
 _CURVE = "array<struct<fit: double, se: double, degrees: double>>"
 _STIFFNESSES = np.exp(np.linspace(-30, 30, 1201))
 
 
-def trend_with_band(
-    rows: DataFrame, x: Column | str, y: Column | str, by: Sequence[str] = ()
-) -> DataFrame:
-    """A curve and band for each series: LOESS, or the spline from ``LONG_SERIES`` points on."""
-    points = series_points(rows, x, y, by)
-    if points.rows < LONG_SERIES:
-        return smooth_with_band(points.frame, "x", "y", by)
-    sized = attach_aggregates(points.frame, by, F.expr(f"count(1) >= {LONG_SERIES} AS is_long"))
-    short_curves = smooth_with_band(sized.where("NOT is_long"), "x", "y", by)
-    return short_curves.unionByName(spline_with_band(sized.where("is_long"), "x", "y", by))
-
-
 def spline_with_band(
     rows: DataFrame,
     x: Column | str,

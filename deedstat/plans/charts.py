@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.operators.reshaping import stack
-from deedstat.operators.splines import trend_with_band
+from deedstat.operators.smoothing import smooth_with_band
 from deedstat.plans import distributions, trends
 from deedstat.plans.holdout import training_sales
 from deedstat.sources.store import StoredTable
@@ -26,7 +26,7 @@ def store_chart_tables(sales: DataFrame, output_dir: str) -> dict[str, DataFrame
 
     def store_trends() -> None:
         points = store("trend_points", trends.trend_points(sales))
-        store("trend_curves", trend_with_band(points, "x", "price_millions", ["series"]))
+        store("trend_curves", smooth_with_band(points, "x", "price_millions", ["series"]))
 
     def store_boxes() -> None:
         points = distributions.box_points(sales)
@@ -41,7 +41,7 @@ def store_chart_tables(sales: DataFrame, output_dir: str) -> dict[str, DataFrame
 def training_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curves and bands that the training set's four trend charts show."""
     points = trends.trend_points(training_sales(spark, data_dir))
-    return trend_with_band(points, "x", "price_millions", ["series"])
+    return smooth_with_band(points, "x", "price_millions", ["series"])
 
 
 def training_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

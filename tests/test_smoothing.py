@@ -58,6 +58,7 @@ def odd_series():
     positions = {
         "even": np.arange(40.0) * 7 + 19000,
         "uneven": np.sort(draw.exponential(10, 61)),
+        "clumps": np.cumsum(draw.lognormal(0, 2, 180)),
         "gap": np.array([0.0, 1, 2, 3, 4, 5, 6, 900, 990]),
         None: np.arange(11.0),
         **{f"only {count}": np.arange(float(count)) ** 2 for count in (1, 2, 5, 6)},
@@ -68,7 +69,8 @@ def odd_series():
 @pytest.fixture(params=["one task per series", "in tiles"])
 def either_way(request, monkeypatch):
     if request.param == "in tiles":
-        monkeypatch.setattr(local_fits, "TILE_POINTS", 12)
+        monkeypatch.setattr(local_fits, "TILE_POINTS", 7)
+        monkeypatch.setattr(local_fits, "BRANCHES", 3)
 
 
 def test_a_parabola_is_reproduced(spark):
@@ -188,11 +190,24 @@ def test_the_floor_area_spline_equals_a_dense_solution(spark, request, tables):
     assert list(curve.se) == pytest.approx(se, rel=0.02)
 
 
-def test_long_series_get_the_spline_and_short_ones_loess(spark):
-    long, short = np.arange(1000.0), np.arange(50.0)
-    series = {"long": (long, np.sin(long / 99) + long % 2), "short": (short, np.sin(short))}
-    curves = splines.trend_with_band(table_of(spark, series), "x", "y", ["g"]).collect()
-    loess = [row[:5] for row in curves if row.g == "short"]
-    assert_same_rows(loess, curve_and_errors("short", *series["short"]))
-    fit, _ = spline_by_dense_algebra(*series["long"])
-    assert [row.fit for row in sorted(curves) if row.g == "long"] == pytest.approx(fit, abs=0.005)
+@pytest.mark.parametrize("lengths", [(999, 1000, 2000), (999, 2001, 4500)], ids=["whole", "tiled"])
+def test_the_method_does_not_change_with_the_length(spark, lengths):
+    draw = np.random.default_rng(6)
+    positions = {str(length): np.cumsum(draw.lognormal(0, 2, length)) for length in lengths}
+    series = {name: (x, np.sin(x / 300) + draw.normal(size=len(x))) for name, x in positions.items()}
+    found = smooth_with_band(table_of(spark, series), "x", "y", ["g"]).collect()
+    expected = [row for name, points in series.items() for row in curve_and_errors(name, *points)]
+    assert_same_rows([row[:5] for row in found], expected, 1e-9)
+
+
+@pytest.mark.parametrize("lengths", [(2000,), (2001, 11_000)], ids=["whole", "tiled"])
+def test_lines_and_parabolas_are_reproduced_across_a_wide_gap(spark, lengths):
+    truths = {"line": lambda x: 7 + 3 * x, "parabola": lambda x: 7 + 3 * x + x * x / 4}
+    series = {
+        f"{name} {length} {far}": (x := np.append(np.arange(length - 1.0), far), truth(x))
+        for name, truth in truths.items()
+        for length in lengths
+        for far in (1e5, 1e6, 1e7)
+    }
+    for row in smooth(table_of(spark, series), "x", "y", ["g"]).collect():
+        assert row.fit == pytest.approx(truths[row.g.split()[0]](row.x), rel=1e-8), row
