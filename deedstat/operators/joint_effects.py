@@ -5,48 +5,58 @@ With the mean held fixed, the effects have settled when every level satisfies::
     (n + penalty) * effect + sum(shared rows * effect of a level of another factor) = total
 
 where ``total`` is the level's sum of ``target - mu``. Refitting the factors in turn gets there very
-slowly when one nests in another, as zip codes do in boroughs. So the system is solved by conjugate
-gradients, each step of which is one join and one aggregation over the *links*, the pairs of levels
-that share rows. When all factors but one have few levels, a direct solution is the starting point
-and the steps only confirm or polish it.
+slowly when one nests in another, as zip codes do in boroughs. Here each step takes the moves that a
+refit would make as one search direction *per factor*, and then finds the best mix of all directions
+so far (multipreconditioned conjugate gradients; Bridson and Greif, 2006). Factors can thus trade a
+common shift at once, and a dozen steps usually suffice, however many rows and levels there are.
+
+A step is one join and one aggregation over the *links*, the pairs of levels that share rows. Only
+the inner products of the directions leave the cluster.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+import warnings
+from collections.abc import Sequence
 from itertools import permutations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
 from deedstat.operators.effects import cell_means
 from deedstat.operators.lookups import attach
-from deedstat.operators.reshaping import small_table, stack
 from deedstat.staging import Measured, checkpoint, measure, run_together
 
-DENSE_LEVELS = 1000
+# After so many steps the search starts afresh from where it is, which bounds a level's state.
+REMEMBERED_STEPS = 24
+# A search that explains less than this share of the earlier squares only stirs rounding noise.
+_STALLED = 1e-32
+_HISTORY = ("directions", "images")
 
 
 def fit_jointly(
-    cells: DataFrame,
-    factors: Sequence[str],
-    penalty: float,
-    tolerance: float = 0.05,
-    max_steps: int = 500,
+    cells: DataFrame, factors: Sequence[str], penalty: float, tolerance: float = 0.05
 ) -> DataFrame:
     """``factor``, ``level`` (text), ``n`` and ``effect`` of the ridge solution around the mean.
 
-    No effect would move by more than ``tolerance`` if it were refitted against the others.
+    No effect would move by more than ``tolerance`` if it were refitted against the others. If
+    rounding keeps the search from getting that close, it ends with a warning. A missing target
+    makes all effects null.
     """
     if len(factors) < 2 or penalty <= 0:
         raise ValueError("A joint fit needs at least two factors and a positive penalty.")
     levels, links = run_together(
         cells.sparkSession, lambda: _levels(cells, factors, penalty), lambda: _links(cells, factors)
     )
-    settled = _conjugate_gradients(_starting_point(levels, links), links, tolerance, max_steps)
+    explained = 0.0
+    while True:
+        settled, largest, gain = _search(levels, links, len(factors), tolerance)
+        if largest <= tolerance:
+            break
+        if not gain > _STALLED * explained:
+            warnings.warn(f"The effects stalled with moves of {largest:.3g}.", stacklevel=2)
+            break
+        levels, explained = measure(settled), explained + gain
     factor = F.lit(list(factors))[F.col("factor_no")]
     return settled.select(factor.alias("factor"), "level", "n", "effect")
 
@@ -59,111 +69,97 @@ def _keys(factors: Sequence[str]) -> list[str]:
     ]
 
 
-def _levels(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
+def _levels(cells: DataFrame, factors: Sequence[str], penalty: float) -> Measured:
     members = ", ".join(
         f"named_struct('key', {key}, 'factor_no', {number}, 'level', string({quoted(factor)}))"
         for number, (factor, key) in enumerate(zip(factors, _keys(factors)))
     )
-    sums = ("sum(n) AS n", f"sum(n) + {penalty!r}D AS weight", "sum(n * (mean - mu)) AS total")
+    sums = (
+        "sum(n) AS n",
+        f"sum(n) + {penalty!r}D AS weight",
+        "sum(n * (mean - mu)) AS total",
+        "0 * max(mu) AS effect",
+    )
     centred = attach(cells, cell_means(cells, []), [])
     levels = centred.selectExpr("n", "mean", "mu", f"inline(array({members}))")
-    return checkpoint(levels.groupBy("key", "factor_no", "level").agg(*map(F.expr, sums)))
+    return measure(levels.groupBy("key", "factor_no", "level").agg(*map(F.expr, sums)))
 
 
 def _links(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     pairs = ", ".join(
-        f"named_struct('key', {key}, 'other', {other})"
-        for key, other in permutations(_keys(factors), 2)
+        f"named_struct('key', {key}, 'other', {other}, 'source', {source})"
+        for (_, key), (source, other) in permutations(enumerate(_keys(factors)), 2)
+    )
+    links = cells.selectExpr("n", f"inline(array({pairs}))").groupBy("key", "other", "source")
+    return checkpoint(links.agg(F.expr("double(sum(n)) AS shared")))
+
+
+def _search(
+    levels: Measured, links: DataFrame, factors: int, tolerance: float
+) -> tuple[DataFrame, float, float]:
+    """Better effects with the totals they leave, the largest move, and the squares explained."""
+    state = levels.project("*", *(f"array_repeat(0D, 0) AS {name}" for name in _HISTORY))
+    gram = np.zeros((REMEMBERED_STEPS, factors, REMEMBERED_STEPS, factors))
+    wanted, mix = np.zeros((REMEMBERED_STEPS, factors)), np.zeros(0)
+    for step in range(REMEMBERED_STEPS):
+        # The first directions shift all levels of a factor alike.
+        move = f"(total - {_dot('images', mix)}) / weight" if step else "1D"
+        state = _with_direction(state.project("*", f"{move} AS move"), links, factors)
+        rows = _inner_products(state.frame, factors).collect()
+        largest = max((row.largest for row in rows), default=0.0)
+        if step and largest <= tolerance:
+            break
+        for row in rows:
+            gram[row.step, row.factor_no, step] = gram[step, :, row.step, row.factor_no] = row.gram
+            wanted[row.step, row.factor_no] = row.wanted
+        size = (step + 1) * factors
+        mix = _best_mix(gram.reshape(wanted.size, -1)[:size, :size], wanted.ravel()[:size])
+    shifts = ", ".join(_dot("directions", mix[number::factors]) for number in range(factors))
+    improved = state.frame.selectExpr(
+        f"* EXCEPT (total, effect, {', '.join(_HISTORY)})",
+        f"total - {_dot('images', mix)} AS total",
+        f"effect + array({shifts})[factor_no] AS effect",
+    )
+    return improved, largest, float(mix @ wanted.ravel()[: len(mix)])
+
+
+def _with_direction(state: Measured, links: DataFrame, factors: int) -> Measured:
+    """Append ``move`` to the directions, and the system's answer to each factor's part of it."""
+    others = attach(links, state.project("key AS other", "move"), ["other"])
+    pulls = ", ".join(f"sum(IF(source = {n}, shared * move, 0))" for n in range(factors))
+    pulled = state.frame.join(others.groupBy("key").agg(F.expr(f"array({pulls}) AS pulls")), "key")
+    images = "transform(pulls, (pull, source) -> pull + IF(source = factor_no, weight * move, 0))"
+    return measure(
+        pulled.selectExpr(
+            "* EXCEPT (move, pulls, directions, images)",
+            "array_append(directions, move) AS directions",
+            f"images || {images} AS images",
+        )
     )
-    links = cells.selectExpr("n", f"inline(array({pairs}))")
-    return checkpoint(links.groupBy("key", "other").agg(F.expr("double(sum(n)) AS shared")))
-
 
-def _with_pull(levels: DataFrame, links: DataFrame, source: Measured, column: str) -> DataFrame:
-    """Add ``pull``: the sum over a level's links of shared rows times the other level's value."""
-    others = attach(links, source.project("key AS other", f"{column} AS value"), ["other"])
-    pulls = others.selectExpr("key", "shared * value AS pull")
-    kept = [F.expr(f"max({name}) AS {name}") for name in levels.columns if name != "key"]
-    pull = F.expr("coalesce(sum(pull), 0) AS pull")
-    return stack([levels, pulls]).groupBy("key").agg(*kept, pull)
 
+def _inner_products(state: DataFrame, factors: int) -> DataFrame:
+    """Each direction's products with the latest images and with the totals."""
 
-def _starting_point(levels: DataFrame, links: DataFrame) -> DataFrame:
-    """The levels with an ``effect``: zero, or exact if only one factor has many levels.
+    def summed(value: str) -> Column:
+        return F.expr(f"coalesce(sum(direction * {value}), 0D)")
 
-    Levels of one factor share no rows, so those of the widest can be eliminated independently.
-    What remains is a dense system of at most ``DENSE_LEVELS`` unknowns.
-    """
-    sizes = dict(levels.groupBy("factor_no").count().collect())
-    widest = max(sizes, key=sizes.get, default=None)
-    if widest is None or sum(sizes.values()) - sizes[widest] > DENSE_LEVELS:
-        return levels.selectExpr("*", "0D AS effect")
-    wide, narrow = levels.where(f"factor_no = {widest}"), levels.where(f"factor_no <> {widest}")
-    solved = measure(_solve_narrow(narrow, wide, links))
-    wide = _with_pull(wide, links, solved, "effect").where("weight IS NOT NULL")
-    wide = wide.selectExpr("* EXCEPT (pull)", "(total - pull) / weight AS effect")
-    return wide.unionByName(attach(narrow, solved, ["key"]))
-
-
-def _solve_narrow(narrow: DataFrame, wide: DataFrame, links: DataFrame) -> DataFrame:
-    """``key`` and ``effect`` of the narrow levels, from the Schur complement of the wide ones."""
-    keys, weights, totals = zip(*narrow.select("key", "weight", "total").collect())
-    entries = (
-        links.where(F.col("other").isin(*keys))
-        .groupBy("key")
-        .agg(F.expr("collect_list(struct(other, shared)) AS links"))
-        .join(wide.select("key", "weight", "total"), "key", "left")
-        .mapInArrow(partial(_system_entries, pa.array(keys)), "entry BIGINT, value DOUBLE")
-        .groupBy("entry")
-        .agg(F.expr("sum(value) AS value"))
-        .toArrow()
+    directions = state.selectExpr("*", "posexplode(directions) AS (step, direction)")
+    return directions.groupBy("step", "factor_no").agg(
+        F.array(*(summed(f"element_at(images, {n})") for n in range(-factors, 0))).alias("gram"),
+        summed("total").alias("wanted"),
+        F.expr("coalesce(max(abs(element_at(directions, -1))), 0D) AS largest"),
     )
-    system = np.column_stack([np.diag(weights), totals])
-    system.flat[entries["entry"].to_numpy()] += entries["value"].to_numpy()
-    effects = np.linalg.solve(system[:, :-1], system[:, -1])
-    return small_table(narrow.sparkSession, zip(keys, effects), "key STRING, effect DOUBLE")
 
 
-def _system_entries(keys: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's share of the narrow levels' system, whose last column is the right-hand side.
+def _best_mix(gram: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Solve within the directions, some of which may be zero or repeat others."""
+    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
+    return np.linalg.lstsq(gram / np.outer(scale, scale), wanted / scale, rcond=1e-13)[0] / scale
 
-    A narrow level brings its own row. A wide one, which has a weight, takes away what it explains.
-    """
-    system = np.zeros((len(keys), len(keys) + 1))
-    for levels in batches:
-        others, counts = levels["links"].flatten().flatten()
-        shared = np.zeros((len(levels), len(keys)))
-        shared[levels["links"].value_parent_indices(), pc.index_in(others, keys)] = counts
-        weight, total = np.asarray(levels["weight"]), np.asarray(levels["total"])
-        wide = ~np.isnan(weight)
-        system[pc.index_in(levels["key"], keys).drop_null(), :-1] += shared[~wide]
-        system -= (shared[wide].T / weight[wide]) @ np.column_stack([shared, total])[wide]
-    filled = np.flatnonzero(system)
-    yield pa.record_batch({"entry": filled, "value": system.flat[filled]})
-
-
-def _conjugate_gradients(
-    start: DataFrame, links: DataFrame, tolerance: float, max_steps: int
-) -> DataFrame:
-    """Improve the effects until none has a ``move``, its change in a refit, above the tolerance."""
-    first = measure(start)
-    state = _with_pull(first.frame, links, first, "effect").selectExpr(
-        "* EXCEPT (pull)", "(total - pull) / weight - effect AS move", "0D AS direction"
-    )
-    state, last_energy = checkpoint(state), None
-    for _ in range(max_steps):
-        largest, energy = state.selectExpr("max(abs(move))", "sum(weight * move * move)").first()
-        if largest is None or largest <= tolerance:
-            return state
-        carry = energy / last_energy if last_energy else 0.0
-        aimed = measure(state.withColumn("direction", F.expr(f"move + {carry!r}D * direction")))
-        pulled = checkpoint(_with_pull(aimed.frame, links, aimed, "direction"))
-        (curvature,) = pulled.selectExpr("sum(direction * (weight * direction + pull))").first()
-        length = energy / curvature
-        state = pulled.selectExpr(
-            "* EXCEPT (effect, move, pull)",
-            f"effect + {length!r}D * direction AS effect",
-            f"move - {length!r}D * (direction + pull / weight) AS move",
-        )
-        last_energy = energy
-    raise RuntimeError(f"The effects did not settle within {max_steps} steps.")
+
+def _dot(array: str, weights: np.ndarray) -> str:
+    """SQL for the weighted sum of an array's first elements."""
+    numbers = ", ".join(f"{weight!r}D" for weight in weights.tolist())
+    products = f"zip_with({array}, array({numbers}), (a, b) -> a * coalesce(b, 0))"
+    return f"aggregate({products}, 0D, (a, b) -> a + b)"

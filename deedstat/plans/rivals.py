@@ -29,10 +29,10 @@ Regressor = LinearRegressionModel | RandomForestRegressionModel
 _REGRESSORS = {kind.__name__: kind for kind in (LinearRegressionModel, RandomForestRegressionModel)}
 _ENCODED = ("borough", "building", "zipcode", "tax_class", "building_class", "year_month")
 _ENCODING_PENALTY = 5
-# Numbers are clamped, so that a mistyped value cannot produce an absurd price.
+# Logarithms and a range of known years keep a mistyped value from producing an absurd price.
 _NUMBERS = (
-    "log1p(least(greatest(residential, 0), 2000))",
-    "log1p(least(greatest(commercial, 0), 2000))",
+    "log1p(greatest(residential, 0))",
+    "log1p(greatest(commercial, 0))",
     "IF(year_built BETWEEN 1801 AND 2100, year_built, 1800)",
     "IF(year_built BETWEEN 1801 AND 2100, 1, 0)",
 )

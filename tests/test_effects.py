@@ -108,9 +108,9 @@ def test_the_tuned_model_is_saved_with_its_penalty(spark, odd_register, tmp_path
     assert_same_rows(saved.table().collect(), table.drop("lam").collect())
 
 
-@pytest.mark.parametrize("dense_levels", [1000, 0], ids=["direct start", "iteration only"])
-def test_joint_effects_equal_a_dense_ridge_solution(spark, monkeypatch, dense_levels):
-    monkeypatch.setattr(joint_effects, "DENSE_LEVELS", dense_levels)
+@pytest.mark.parametrize("remembered", [24, 4], ids=["one search", "with restarts"])
+def test_joint_effects_equal_a_dense_ridge_solution(spark, monkeypatch, remembered):
+    monkeypatch.setattr(joint_effects, "REMEMBERED_STEPS", remembered)
     draw = np.random.default_rng(5)
     nested = draw.integers(0, 9, 300)
     rows = pd.DataFrame({"a": nested // 3, "b": nested, "c": draw.integers(0, 2, 300)})
@@ -125,6 +125,28 @@ def test_joint_effects_equal_a_dense_ridge_solution(spark, monkeypatch, dense_le
     assert effects == pytest.approx(expected, abs=1e-3)
 
 
+def test_two_factors_of_over_a_thousand_levels_settle(spark):
+    draw = np.random.default_rng(8)
+    rows = pd.DataFrame({"a": draw.integers(-700, 1400, 60_000).clip(0)})
+    rows["b"], rows["c"] = (rows.a + draw.integers(0, 3, len(rows))) % 1200, rows.a // 300
+    rows["y"] = 1e5 * (rows.c + np.sin(rows.a) + np.cos(rows.b) + draw.normal(size=len(rows)))
+    table = to_cells(spark.createDataFrame(rows), "y", list("abc"))
+    fitted = joint_effects.fit_jointly(table, list("abc"), 250).toPandas().astype({"level": int})
+    effects = {name: part.set_index("level").effect for name, part in fitted.groupby("factor")}
+    assert min(len(effects["a"]), len(effects["b"])) > 1000
+    residual = rows.y - rows.y.mean() - sum(rows[name].map(effects[name]) for name in effects)
+    for name, effect in effects.items():
+        levels = (residual + rows[name].map(effect)).groupby(rows[name])
+        assert (levels.sum() / (levels.size() + 250) - effect).abs().max() < 0.1
+
+
+def test_a_tolerance_below_rounding_ends_with_a_warning(spark, monkeypatch):
+    monkeypatch.setattr(joint_effects, "REMEMBERED_STEPS", 2)
+    with pytest.warns(UserWarning, match="stalled"):
+        fitted = joint_effects.fit_jointly(cells(spark, [("A", "x", 1)]), "ab", 2, tolerance=-1)
+    assert [row.effect for row in fitted.collect()] == [0, 0]
+
+
 @pytest.mark.parametrize("tables", ["register", "odd_register"])
 def test_converged_effects_would_not_move_in_a_refit(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
