@@ -8,7 +8,7 @@ from deedstat.operators.reshaping import stack
 from deedstat.operators.splitting import approximate_split, strata, stratified_split
 from deedstat.plans.cleaning import PRICE, clean_sales
 from deedstat.sources.register import read_table
-from deedstat.sources.store import store_tables
+from deedstat.sources.store import store_parts
 from deedstat.staging import fresh_folder
 
 VALIDATION_SHARE = 0.1
@@ -29,8 +29,10 @@ def sides(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_sides(sales: DataFrame, output_dir: str, **notes: str) -> tuple[DataFrame, DataFrame]:
-    """Write the tables ``training`` and ``validation``, and return them as stored."""
-    stored = store_tables(sales.sparkSession, output_dir, dict(zip(SIDES, sides(sales))), **notes)
+    """Write the tables ``training`` and ``validation`` in one pass, and return them as stored."""
+    side = "IF(is_validation, 'validation', 'training') AS part"
+    parted = split(sales).selectExpr("* EXCEPT (is_validation)", side)
+    stored = store_parts(parted, output_dir, dict.fromkeys(SIDES, parted.columns[:-1]), **notes)
     return stored["training"], stored["validation"]
 
 

@@ -8,6 +8,7 @@ deleted. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -21,6 +22,8 @@ from deedstat.staging import run_together
 
 # Spark would read a path with one of these characters as a pattern.
 _WILDCARDS = "*?[]{}"
+# So many appended folders of one tier are rewritten as one of the next, which keeps the list short.
+FOLDERS_PER_TIER = 32
 
 
 @dataclass(frozen=True)
@@ -84,15 +87,28 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table, creating it if need be."""
-        earlier = self.version().folders if self.exists() else []
-        self.commit([*earlier, self.write_folder(rows)], rows.schema, **notes)
+        folders, tier = self.version().folders if self.exists() else [], 0
+        while len(peers := [name for name in folders if _tier(name) == tier]) >= FOLDERS_PER_TIER:
+            rows, tier = self.read(peers).unionByName(rows), tier + 1
+            folders = [name for name in folders if name not in peers]
+        self.commit([*folders, self.write_folder(rows, tier)], rows.schema, **notes)
 
-    def write_folder(self, rows: DataFrame) -> str:
+    def write_folder(self, rows: DataFrame, tier: int = 0, **options: Any) -> str:
         """Write rows to a new folder, which no reader sees until it is committed."""
-        folder = _new_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
+        folder = _new_folder(tier)
+        rows.write.options(**options).parquet(f"{self.path}/{folder}")
         return folder
 
+    def adopt(self, written: str) -> list[str]:
+        """Move a folder that this job has just written into the table, if it has any rows."""
+        folder, source = _new_folder(), self._path_class(written)
+        if not self._files.exists(source):
+            return []
+        self._files.mkdirs(self._locate("data"))
+        if not self._files.rename(source, self._locate(folder)):
+            raise OSError(f"Could not move {written} into {self.path}.")
+        return [folder]
+
     def write_partitions(self, rows: DataFrame, column: str) -> list[str]:
         """Like ``write_folder``, with one folder ending in ``<column>=<value>`` per value."""
         folder = _new_folder()
@@ -122,9 +138,15 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in folders if folder not in listed]
 
     def _latest_number(self) -> int:
-        # Matches come sorted by name, and names are padded, so the last is the latest.
-        found = self._files.globStatus(self._locate("_versions/*.json"))
-        return int(found[len(found) - 1].getPath().getName().removesuffix(".json")) if found else 0
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+
+        def absent(number: int) -> bool:
+            return not self._files.exists(self._locate(_version_file(number)))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
 
     def _matching(self, folder: str, pattern: str) -> list[str]:
         found = self._files.globStatus(self._locate(f"{folder}/{pattern}")) or []
@@ -145,9 +167,26 @@ def store_tables(
     return dict(zip(tables, run_together(spark, *writes)))
 
 
+def store_parts(
+    rows: DataFrame, folder: str, columns: Mapping[str, Sequence[str]], **notes: Any
+) -> dict[str, DataFrame]:
+    """``store_tables`` in one pass over ``rows``, whose column ``part`` names each row's table."""
+    tables = {name: StoredTable(rows.sparkSession, f"{folder}/{name}") for name in columns}
+    incoming = f"{folder}/_incoming/{uuid.uuid4().hex}"
+    rows.write.partitionBy("part").parquet(incoming)
+    for name, table in tables.items():
+        written = table.adopt(f"{incoming}/part={name}")
+        table.commit(written, rows.select(*columns[name]).schema, **notes)
+    return {name: table.read() for name, table in tables.items()}
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _new_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
+def _new_folder(tier: int = 0) -> str:
+    return f"data/{uuid.uuid4().hex}{'-merged' * tier}"
+
+
+def _tier(folder: str) -> int:
+    return folder.count("-merged")

@@ -1,6 +1,7 @@
 import pytest
 
 from deedstat.exceptions import InputError
+from deedstat.sources import store
 from deedstat.sources.store import StoredTable
 
 
@@ -55,3 +56,17 @@ def test_the_latest_of_many_versions_is_read(spark, tmp_path):
     for _ in range(11):
         table.commit([], rows.schema)
     assert (table.version().number, table.read().columns, ids(table)) == (11, ["id"], [])
+
+
+def test_many_appends_leave_few_folders(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(store, "FOLDERS_PER_TIER", 2)
+    table = StoredTable(spark, tmp_path)
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert len(table.version().folders) == 2 and ids(table) == list(range(10))
+
+
+def test_parts_become_tables_even_if_empty(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id", "-id AS other", "IF(id = 0, 'a', 'b') AS part")
+    stored = store.store_parts(rows, str(tmp_path), {"a": ["id"], "b": ["other"], "c": ["id"]})
+    assert [sorted(part.collect()) for part in stored.values()] == [[(0,)], [(-2,), (-1,)], []]
