@@ -18,7 +18,7 @@ from deedstat.plans.ledger import SalesLedger
 from deedstat.plans.models import price_properties
 from deedstat.plans.study import run_study, write_report
 from deedstat.session import build_session
-from deedstat.sources.inferred import read_inferred
+from deedstat.sources.inferred import ragged_lines, read_inferred
 from deedstat.sources.store import StoredTable
 from deedstat.streaming import amendments, monitors
 from deedstat.streaming.ingest import start_csv_ingest
@@ -62,6 +62,8 @@ def describe(spark: SparkSession, input_dir: str) -> None:
     """Infer the column types of any CSV files and profile their columns."""
     table = read_inferred(spark, input_dir)
     profile(table, table.columns).show(len(table.columns), truncate=False)
+    if ragged := ragged_lines(spark, input_dir, len(table.columns)).count():
+        print(f"{ragged} line(s) had too few or too many fields, and were filled up or cut.")
 
 
 def ingest(

@@ -13,6 +13,21 @@ _PLAIN_DIGITS = r"^[0-9]{1,15}+\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _DATE_AND_TIME = r"^ *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})? *+\z"
+_QUOTED_RUN = r' *+"((?:[^"]++|"")*+)"?'
+
+
+def csv_fields(column: str) -> Column:
+    """The unquoted fields of a CSV line, however many it has.
+
+    A field is quoted only if it starts with a double quote, leading spaces aside. Inside its quotes
+    commas do not separate and a doubled quote is one; an unclosed quote runs to the line's end. Any
+    other quote, and every backslash, is an ordinary character.
+    """
+    line = quoted(column)
+    raw = f"regexp_extract_all(',' || {line}, r',((?:{_QUOTED_RUN})?+[^,]*+)', 1)"
+    inner = f"""replace(regexp_replace(field, r'^{_QUOTED_RUN}', '$1'), '""', '"')"""
+    unquoted = f"""field -> IF(startswith(ltrim(field), '"'), {inner}, field)"""
+    return F.expr(f"""IF(contains({line}, '"'), transform({raw}, {unquoted}), split({line}, ','))""")
 
 
 def trimmed_text(column: str) -> Column:

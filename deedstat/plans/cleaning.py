@@ -34,7 +34,7 @@ CLEAN_COLUMNS = ("row_id", *SOURCE_COLUMNS, "year_month")
 HAS_ZIPCODE = "zipcode <> 0"
 HAS_REAL_PRICE = f"sale_price > {TOKEN_PRICE}"
 IS_CLEAN = f"{HAS_REAL_PRICE} AND {HAS_ZIPCODE}"
-_TEXT_SORTS_ABOVE = f"trim(sale_price_text) > '{TOKEN_PRICE}'"
+TEXT_SORTS_ABOVE = f"trim(sale_price_text) > '{TOKEN_PRICE}'"
 
 Comparison = Literal["number", "text"]
 
@@ -44,14 +44,19 @@ def with_price(entries: DataFrame) -> DataFrame:
     return compute_once(entries, PRICE, finite_decimal("sale_price_text"))
 
 
+def is_clean(compare: Comparison = "number") -> str:
+    """SQL that tells whether an entry with its price is a clean sale; see ``keep_clean``."""
+    real_price = {"number": HAS_REAL_PRICE, "text": f"{TEXT_SORTS_ABOVE} AND {PRICE} IS NOT NULL"}
+    return f"{real_price[compare]} AND {HAS_ZIPCODE}"
+
+
 def keep_clean(entries: DataFrame, compare: Comparison = "number") -> DataFrame:
     """The clean sales among ``entries``, a table or stream, with all its columns and the price.
 
     With ``compare="text"`` the threshold is applied to the uncast text, as happens in tools that
     leave a column with placeholders untyped. Then ``500`` passes, since it sorts after ``1000``.
     """
-    real_price = {"number": HAS_REAL_PRICE, "text": f"{_TEXT_SORTS_ABOVE} AND {PRICE} IS NOT NULL"}
-    return with_price(entries).where(f"{real_price[compare]} AND {HAS_ZIPCODE}")
+    return with_price(entries).where(is_clean(compare))
 
 
 def clean(entries: DataFrame, compare: Comparison = "number") -> DataFrame:
@@ -102,7 +107,7 @@ def price_filter_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             "row_id",
             "sale_price_text",
             f"({HAS_REAL_PRICE}) IS TRUE AS kept_as_number",
-            f"({_TEXT_SORTS_ABOVE}) IS TRUE AS kept_as_text",
+            f"({TEXT_SORTS_ABOVE}) IS TRUE AS kept_as_text",
         )
         .where("kept_as_number OR kept_as_text")
     )

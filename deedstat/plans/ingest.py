@@ -1,45 +1,59 @@
 """Checking CSV deliveries and loading them into the clean sales table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deedstat.functions.dates import month_label
 from deedstat.operators.summaries import infer_types
-from deedstat.plans.cleaning import Comparison, clean
+from deedstat.plans.cleaning import CLEAN_COLUMNS, Comparison, is_clean, with_price
 from deedstat.sources import delivery
 from deedstat.sources.register import read_table
-from deedstat.sources.store import StoredTable, store_tables
+from deedstat.sources.store import StoredTable, store_parts
 
+PARTS = {"sales": CLEAN_COLUMNS, "quarantine": ("file_name", "line", "reason")}
 
-def sort_out(lines: DataFrame, header: str, compare: Comparison = "number") -> dict[str, DataFrame]:
-    """Divide delivered lines into clean ``sales`` and the ``quarantine`` of unreadable lines."""
-    return {
-        "sales": clean(delivery.records(lines, header), compare),
-        "quarantine": delivery.unreadable_lines(lines.select("file_name", "line"), header),
-    }
+
+def sort_out(parsed: DataFrame, compare: Comparison = "number") -> DataFrame:
+    """The clean sales and the unreadable ones among parsed lines, each with its ``part``."""
+    aside = [F.expr(f"IF(reason <> 'header', {c}, NULL) AS {c}") for c in PARTS["quarantine"]]
+    entries = with_price(parsed.select(*delivery.typed_fields(), *aside))
+    kept = entries.where(f"reason IS NOT NULL OR (row_id IS NOT NULL AND {is_clean(compare)})")
+    part = F.expr("IF(reason IS NULL, 'sales', 'quarantine') AS part")
+    labelled = kept.withColumn("year_month", month_label("sale_date"))
+    return labelled.select(*PARTS["sales"], *PARTS["quarantine"], part)
 
 
 def ingest_delivery(
-    spark: SparkSession, input_dir: str, output_dir: str, compare: Comparison = "number"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    compare: Comparison = "number",
+    header: str = delivery.USUAL_HEADER,
 ) -> DataFrame:
     """Load a folder of CSV files into the tables ``sales`` and ``quarantine``; return the sales.
 
+    The files are scanned once. ``header`` is the layout of those that have none of their own.
     Nothing is written if a needed column is missing. A rerun replaces both tables.
     """
     StoredTable(spark, f"{output_dir}/sales").require_outside(input_dir)
-    lines = delivery.read_lines(spark, input_dir)
-    tables = sort_out(lines, delivery.checked_header(lines), compare)
-    return store_tables(spark, output_dir, tables)["sales"]
+    parsed = delivery.parse_delivery(spark, input_dir, header)
+    return store_parts(sort_out(parsed, compare), output_dir, PARTS)["sales"]
 
 
 def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sixteen typed fields of each record in the archive of delivered lines, uncleaned."""
-    return delivery.records(read_table(spark, data_dir, "export_lines"))
+    return delivery.records(_archive(spark, data_dir))
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived CSV column's type, and how many of its values force it to stay text."""
-    return infer_types(delivery.record_texts(read_table(spark, data_dir, "export_lines")))
+    return infer_types(delivery.record_texts(_archive(spark, data_dir)))
 
 
 def unreadable_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived CSV line that is neither header nor record, with its place and the reason."""
-    return delivery.unreadable_lines(read_table(spark, data_dir, "export_lines"))
+    return delivery.unreadable_lines(_archive(spark, data_dir))
+
+
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.parse_lines(read_table(spark, data_dir, "export_lines"))

@@ -16,14 +16,15 @@ def moment(text: str) -> str:
                   try_cast({text} AS TIMESTAMP), NULL)"""
 
 
-SPLIT_LINES = """(
+SPLIT_LINES = r"""(
     SELECT *, [
         nullif(nullif(trim(
-            IF(piece LIKE '"%', replace(regexp_replace(piece[2:], '"$', ''), '""', '"'), piece),
+            IF(piece LIKE '"%',
+               replace(regexp_replace(piece, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), piece),
             ' '), ''), 'NA')
         FOR piece IN [
-            trim(padded, ' ')
-            FOR padded IN regexp_extract_all(',' || line, ',((?:[^",]|"[^"]*"?)*)', 1)]
+            ltrim(padded, ' ')
+            FOR padded IN regexp_extract_all(',' || line, ',((?: *"(?:[^"]|"")*"?)?[^,]*)', 1)]
     ] AS fields
     FROM export_lines)"""
 

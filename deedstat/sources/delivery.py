@@ -1,23 +1,32 @@
 """Sales delivered as CSV files, one record per line.
 
-Files are scanned as splittable text and parsed with ``from_csv`` against the declared ``FIELDS``.
-Unlike ``spark.read.csv``, that also accounts for blank lines, and serves folders, streams and
-archived tables of lines alike.
-
-A *record* is a line with as many fields as the header and an integer ID. Its fields are unquoted
-and trimmed of spaces. Empty fields, ``NA`` and values that do not fit their type are null.
+Files are scanned as splittable text, and each line is cut into fields and typed by the declared
+``FIELDS``. Unlike ``spark.read.csv``, that accounts for every line, be it blank or endless, and
+serves folders, streams and archived tables of lines alike.
+
+A file's layout depends on that file alone. It is given by its own header, in which columns may come
+in any order, or else by the declared one. A *record* is a line with as many fields as that header
+and an integer ID. Its fields are unquoted and trimmed of spaces. Empty fields, ``NA`` and values
+that do not fit their type are null.
 """
 
 import csv
+import io
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from deedstat.exceptions import InputError
-from deedstat.functions.parsing import calendar_time, trimmed_text, whole_number
+from deedstat.functions.parsing import calendar_time, csv_fields, trimmed_text, whole_number
+from deedstat.operators.lookups import attach
+from deedstat.operators.reshaping import compute_once
+from deedstat.staging import Measured, measure
 
 
 class Field(NamedTuple):
@@ -49,136 +58,174 @@ FIELDS = (
     Field("SALE PRICE", "sale_price_text", "string"),
 )
 USUAL_HEADER = ",".join(field.header for field in FIELDS)
+MAX_HEADER_CHARS = 65_536
 
-# Inner quotes are doubled, so a backslash is an ordinary character.
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
-_QUOTED_FIELD = r'(^|,) *+("(?:[^"]++|"")*+"?)'
+# Only Spark can unpack these. PyArrow knows .gz, .bz2 and .zst.
+_HADOOP_CODECS = (".deflate", ".lz4", ".snappy", ".gzip", ".zstd")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line`` and the split's offset, for all files in and below ``folder``."""
-    return _lines(spark.read, folder)
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name`` and ``line``, for all files in and below a folder, or for the listed files."""
+    lines = spark.read.text(_literally(paths), recursiveFileLookup=True)
+    return lines.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_lines`` as a stream of the files that land in ``folder``."""
-    return _lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The ``path`` of each file that lands in or below ``folder``, as a stream."""
+    reader = spark.readStream.schema(_listing(spark, folder).schema)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return reader.load(str(folder), "binaryFile", **options).select("path")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed records of a folder of CSV files, after checking their header."""
-    lines = read_lines(spark, folder)
-    return records(lines, checked_header(lines))
+def read_delivery(spark: SparkSession, folder: str, header: str = USUAL_HEADER) -> DataFrame:
+    """The typed records of a folder of CSV files, after checking their headers."""
+    return records(parse_delivery(spark, folder, header))
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A text that changes when a file is added, removed or rewritten. Only the listing is read."""
-    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
     combined = "bit_xor(xxhash64(path, length, modificationTime))"
-    return files.selectExpr(f"concat_ws('-', count(1), hex({combined}))").first()[0]
+    summary = _listing(spark, folder).selectExpr(f"concat_ws('-', count(1), hex({combined}))")
+    return summary.first()[0]
+
+
+def parse_delivery(spark: SparkSession, folder: str, header: str = USUAL_HEADER) -> DataFrame:
+    """``parse_files`` for a whole folder, which is refused if it has text but nothing of sales."""
+    headers, lines = _own_headers(spark, folder), read_lines(spark, folder)
+    parsed = _parse_by_file(lines, headers, header)
+    if not headers.rows and records(parsed).isEmpty() and lines.where("trim(line) <> ''").take(1):
+        _require_columns([], "The delivery")
+    return parsed
 
 
-def checked_header(lines: DataFrame) -> str:
-    """The header that the files of ``read_lines`` start with.
+def parse_files(spark: SparkSession, paths: list[str], header: str = USUAL_HEADER) -> DataFrame:
+    """``parse_lines`` for files, each by its own header or, if it has none, by ``header``.
 
-    Columns may come in any order, and unknown ones are ignored. An unnamed first column, as data
-    frame tools write their row numbers, is the ID. A file without a header continues the others.
-    Raises ``InputError`` if a needed column is missing or two headers differ.
+    A header is a first line that names a known column. Unknown columns are ignored, and an unnamed
+    first one, as data frame tools write their row numbers, is the ID. Raises ``InputError`` if a
+    header lacks a needed column.
     """
-    found = _opening_headers(lines).take(2)
-    for header, file_name in found:
-        _require_columns(_names(header), file_name)
-    if len(found) > 1:
-        raise InputError(f"The headers of {found[0].file_name} and {found[1].file_name} differ.")
-    if found:
-        return found[0].header
-    if records(lines).isEmpty() and not lines.where("trim(line) <> ''").isEmpty():
-        _require_columns([], "The delivery")
-    return USUAL_HEADER
+    return _parse_by_file(read_lines(spark, paths), _own_headers(spark, paths), header)
 
 
-def records(lines: DataFrame, header: str = USUAL_HEADER) -> DataFrame:
-    """One typed row of ``FIELDS`` per record among the ``line`` values."""
-    values = [_value(field).alias(field.column) for field in FIELDS]
-    return _raw_records(lines, header).select(values)
+def parse_lines(lines: DataFrame, header: str = USUAL_HEADER) -> DataFrame:
+    """Add a raw text column per field, and the ``reason`` if a ``line`` is no record."""
+    return _parse(lines, *_declared_layout(header))
 
 
-def record_texts(lines: DataFrame, header: str = USUAL_HEADER) -> DataFrame:
-    """``records`` with every field left as text, under its name in the header."""
-    texts = [trimmed_text(field.column).alias(field.header) for field in FIELDS]
-    return _raw_records(lines, header).select(texts)
+def records(parsed: DataFrame) -> DataFrame:
+    """One typed row of ``FIELDS`` per record among parsed lines."""
+    return parsed.where("reason IS NULL").select(typed_fields())
 
 
-def unreadable_lines(lines: DataFrame, header: str = USUAL_HEADER) -> DataFrame:
-    """The rows of ``lines`` that are neither header nor record, with the ``reason``."""
-    count = f"size(split(regexp_replace(line, r'{_QUOTED_FIELD}', '$1'), ','))"
-    reason = f"""CASE WHEN trim(line) = '' THEN 'blank'
-                      WHEN _miscounted IS NULL THEN 'bad_id'
-                      WHEN {count} < {len(_names(header))} THEN 'too_few_fields'
-                      ELSE 'too_many_fields' END AS reason"""
-    rest = _split(lines.where(F.col("line") != header), header).where(~_is_record())
-    return rest.select(*lines.columns, F.expr(reason))
+def typed_fields() -> list[Column]:
+    """The fields of a parsed line in their declared types."""
+    return [_value(field).alias(field.column) for field in FIELDS]
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.text(str(folder), recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_offset",
-        "value AS line",
-    )
+def record_texts(parsed: DataFrame) -> DataFrame:
+    """``records`` with every field left as text, under its name in the header."""
+    texts = [trimmed_text(field.column).alias(field.header) for field in FIELDS]
+    return parsed.where("reason IS NULL").select(texts)
 
 
-def _opening_headers(lines: DataFrame) -> DataFrame:
-    """Each distinct first line of a file that names a known column, with one of its files."""
-    known = "|".join(field.header for field in FIELDS)
-    names_column = f"""line NOT RLIKE '^[0-9]' AND line RLIKE '(^|,)[ "]*({known})[ "]*(,|$)'"""
-    return (
-        lines.where("split_offset = 0")
-        .selectExpr(
-            "file_name",
-            f"IF({names_column}, line, NULL) AS header",
-            "monotonically_increasing_id() AS place",
-        )
-        .groupBy("file_name", "header")
-        .agg(F.expr("min(place) AS place"))
-        .groupBy("file_name")
-        .agg(F.expr("min_by(header, place) AS header"))
-        .where("header IS NOT NULL")
-        .groupBy("header")
-        .agg(F.expr("min(file_name) AS file_name"))
-    )
+def unreadable_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are neither header nor record, with the ``reason``."""
+    return parsed.where("reason <> 'header'").drop(*(field.column for field in FIELDS))
 
 
-def _require_columns(names: Sequence[str], where: str) -> None:
-    missing = [field.header for field in FIELDS if field.needed and field.header not in names]
-    if missing:
-        raise InputError(f"{where} lacks the needed column(s): {', '.join(missing)}.")
+def _parse_by_file(lines: DataFrame, headers: Measured, declared: str) -> DataFrame:
+    unusual = headers.frame.where(F.col("header") != declared)
+    if unusual.isEmpty():
+        return parse_lines(lines, declared)
+    names = F.expr("transform(names, (name, i) -> IF(i = 0 AND trim(name) = '', 'ID', trim(name)))")
+    named = unusual.withColumn("names", csv_fields("header")).withColumn("names", names)
+    needed = F.lit([field.header for field in FIELDS if field.needed])
+    for file in named.where(F.size(F.array_except(needed, "names")) > 0).take(1):
+        _require_columns(file.names, file.file_name)
+    places = F.array(*(F.array_position("names", field.header) - 1 for field in FIELDS))
+    own = {"header": F.col("header"), "width": F.size("names"), "places": places.cast("ARRAY<INT>")}
+    laid_out = attach(lines, measure(named.withColumns(own).drop("names")), ["file_name"])
+    return _parse(laid_out, *map(F.coalesce, own, _declared_layout(declared))).drop(*own)
 
 
-def _names(header: str) -> list[str]:
+def _declared_layout(header: str) -> tuple[Column, Column, Column]:
+    """The header, its width and the place of each field in it, which is -1 if it has none."""
     first, *rest = (name.strip() for name in next(csv.reader([header], skipinitialspace=True)))
-    return [first or "ID", *rest]
+    names = [first or "ID", *rest]
+    _require_columns(names, "The declared header")
+    places = [names.index(field.header) if field.header in names else -1 for field in FIELDS]
+    return F.lit(header), F.lit(len(names)), F.expr(f"array{tuple(places)}")
+
+
+def _parse(lines: DataFrame, header: Column, width: Column, places: Column) -> DataFrame:
+    layout = {"_header": header, "_width": width, "_places": places}
+    cut = compute_once(lines, "_fields", csv_fields("line")).withColumns(layout)
+    texts = (f"get(_fields, _places[{n}]) AS {field.column}" for n, field in enumerate(FIELDS))
+    fault = F.expr(
+        """CASE WHEN line = _header THEN 'header' WHEN trim(line) = '' THEN 'blank'
+                WHEN size(_fields) < _width THEN 'too_few_fields'
+                WHEN size(_fields) > _width THEN 'too_many_fields' ELSE 'bad_id' END"""
+    )
+    is_record = F.expr("size(_fields) = _width") & whole_number("row_id", "bigint").isNotNull()
+    judged = cut.selectExpr("*", *texts).withColumn("reason", F.when(~is_record, fault))
+    return judged.drop("_fields", *layout)
+
 
+def _own_headers(spark: SparkSession, paths: str | list[str]) -> Measured:
+    """``file_name`` and ``header`` of the files that open with one.
 
-def _split(lines: DataFrame, header: str) -> DataFrame:
-    """Add a raw text column per field, and ``_miscounted`` if there are too few or too many."""
-    absent = {field.header: field.column for field in FIELDS}
-    columns = [absent.pop(name, f"_ignored_{place}") for place, name in enumerate(_names(header))]
-    schema = ", ".join(f"{column} STRING" for column in [*columns, "_miscounted"])
-    # The parser only honours a quote at the very start of a field, so padding before it goes.
-    unpadded = f"regexp_replace(line, r'{_QUOTED_FIELD}', '$1$2')"
-    line = F.expr(f"""IF(line LIKE '% "%', {unpadded}, line)""")
-    # Behind a generator the line is parsed once, however many later filters use its fields.
-    fields = F.inline(F.array(F.from_csv(line, schema, _CSV_OPTIONS)))
-    return lines.select("*", fields, *(F.expr(f"string(NULL) AS {c}") for c in absent.values()))
+    Tasks read just the first line of each file. Only if PyArrow cannot open them all, for their
+    file system or their compression, does Spark scan each file's first split instead.
+    """
 
+    @F.arrow_udf("string")
+    def opening(files: pa.Array) -> pa.Array:
+        return pa.array(map(_first_line, files.to_pylist()), pa.string())
 
-def _raw_records(lines: DataFrame, header: str) -> DataFrame:
-    return _split(lines.select("line"), header).where(_is_record())
+    known = "|".join(field.header for field in FIELDS)
+    is_header = f"""header NOT RLIKE '^[0-9]' AND length(header) < {MAX_HEADER_CHARS}
+        AND header RLIKE '(^|,)[ "]*({known})[ "]*(,|$)'"""
+    files = _listing(spark, paths).selectExpr("_metadata.file_path AS file_name")
+    opened = compute_once(files, "header", opening("file_name"))
+    headers = measure(opened.where(f"header IS NULL OR {is_header}"))
+    if headers.frame.where("header IS NULL").isEmpty():
+        return headers
+    lines = read_lines(spark, paths).where("_metadata.file_block_start = 0")
+    by_file = lines.withColumn("place", F.monotonically_increasing_id()).groupBy("file_name")
+    return measure(by_file.agg(F.expr("min_by(line, place) AS header")).where(is_header))
+
+
+def _first_line(uri: str) -> str | None:
+    if uri.endswith(_HADOOP_CODECS):
+        return None
+    try:
+        if uri.startswith("file:"):
+            files, path = fs.LocalFileSystem(), unquote(urlsplit(uri).path)
+        else:
+            files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        with files.open_input_stream(path) as stream:
+            text = io.TextIOWrapper(stream, "utf-8-sig", errors="replace")
+            return text.readline(MAX_HEADER_CHARS).removesuffix("\n")
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.load(_literally(paths), "binaryFile", recursiveFileLookup=True)
+
+
+def _literally(paths: str | list[str]) -> list[str]:
+    """Listed files may have names that Spark would take for patterns."""
+    if not isinstance(paths, list):
+        return [str(paths)]
+    return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
 
 
-def _is_record() -> Column:
-    return F.expr("_miscounted IS NULL") & whole_number("row_id", "bigint").isNotNull()
+def _require_columns(names: Sequence[str], where: str) -> None:
+    missing = [field.header for field in FIELDS if field.needed and field.header not in names]
+    if missing:
+        raise InputError(f"{where} lacks the needed column(s): {', '.join(missing)}.")
 
 
 def _value(field: Field) -> Column:

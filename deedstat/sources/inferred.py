@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedstat.functions.parsing import calendar_time, finite_decimal, trimmed_text
+from deedstat.functions.parsing import calendar_time, csv_fields, finite_decimal, trimmed_text
 from deedstat.operators.summaries import infer_types
 
 _READERS = {"number": finite_decimal, "date": calendar_time}
@@ -14,9 +14,16 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Numbers become doubles and dates zoneless timestamps; a single stray value keeps a column text.
     That takes an extra scan, and the schema depends on the data, so it suits exploration only. A
-    short line is filled up with nulls, and fields beyond the header's are ignored.
+    short line is filled up with nulls, and fields beyond the header's are ignored;
+    ``ragged_lines`` finds both.
     """
     raw = spark.read.csv(str(path), header=True, escape='"', enforceSchema=False)
     texts = raw.select([trimmed_text(name).alias(name) for name in raw.columns])
     kinds = infer_types(texts).where(F.col("inferred_type").isin(*_READERS)).collect()
     return texts.withColumns({k.header: _READERS[k.inferred_type](k.header) for k in kinds})
+
+
+def ragged_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Each ``line`` that is not blank and whose number of ``fields`` differs from ``width``."""
+    lines = spark.read.text(str(path)).toDF("line").where("trim(line) <> ''")
+    return lines.withColumn("fields", F.size(csv_fields("line"))).where(F.col("fields") != width)

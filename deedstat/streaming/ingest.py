@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deedstat.plans.ingest import sort_out
-from deedstat.sources.delivery import USUAL_HEADER, checked_header, stream_lines
+from deedstat.operators.reshaping import small_table
+from deedstat.plans.ingest import PARTS, sort_out
+from deedstat.sources.delivery import USUAL_HEADER, parse_files, parse_lines, stream_files
 from deedstat.sources.store import StoredTable
-from deedstat.staging import run_together
+from deedstat.staging import checkpoint, run_together
 from deedstat.streaming.running import FILES_PER_BATCH, holds_batch, opened, start
 
 
@@ -18,24 +19,27 @@ def start_csv_ingest(
     output_dir: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    header: str = USUAL_HEADER,
 ) -> StreamingQuery:
     """Append each file's clean sales to ``sales``, and its unreadable lines to ``quarantine``.
 
-    Every file counts exactly once across restarts. One that lacks a needed column stops the job.
+    Every file counts exactly once across restarts, and is read by its own header or else by
+    ``header``, whatever arrives with it. A file of nothing but junk is quarantined. One whose
+    header lacks a needed column stops the job until it is mended.
     """
     StoredTable(spark, f"{output_dir}/sales").require_outside(input_dir)
-    lines = stream_lines(spark, input_dir, files_per_batch)
-    tables = {
-        name: opened(rows, f"{output_dir}/{name}")
-        for name, rows in sort_out(lines, USUAL_HEADER).items()
-    }
+    files = stream_files(spark, input_dir, files_per_batch)
+    nothing = sort_out(parse_lines(small_table(spark, [], "file_name STRING, line STRING")))
+    tables = {name: opened(nothing.select(*PARTS[name]), f"{output_dir}/{name}") for name in PARTS}
+
+    def append(rows: DataFrame, name: str, batch_id: int) -> None:
+        if not holds_batch(tables[name], batch_id):
+            own = rows.where(rows["part"] == name).select(*PARTS[name])
+            tables[name].append(own, batch_id=batch_id)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        appends = [
-            partial(tables[name].append, rows, batch_id=batch_id)
-            for name, rows in sort_out(batch, checked_header(batch)).items()
-            if not holds_batch(tables[name], batch_id)
-        ]
-        run_together(spark, *appends)
-
-    return start(lines.writeStream.foreachBatch(load), output_dir, every)
+        if paths := [file.path for file in batch.collect()]:
+            rows = checkpoint(sort_out(parse_files(spark, paths, header)))
+            run_together(spark, *(partial(append, rows, name, batch_id) for name in PARTS))
+
+    return start(files.writeStream.foreachBatch(load), output_dir, every)

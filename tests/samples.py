@@ -137,6 +137,8 @@ def odd_tables():
         *[whole.replace("5", "9" * 20, 1), whole.replace(",A,", ',"A, unclosed,'), "," * 15],
         *[whole.replace(",A,", ', " A, B " ,'), whole.replace("2023-07-19", "2023-02-30")],
         *[whole.replace("1950", "19S0"), whole.replace("61001", " +61001 "), f'"{whole}"'],
+        *[whole.replace(",A,", ',12" PIPE,'), whole.replace(",A,", ',AB "C,D" E,')],
+        *["7" + "," * 99_999, "7" + ',"x"' * 99_999],
     ]
     lines = [USUAL_HEADER, *records, *records[:15], *damaged, USUAL_HEADER]
     unsold = [*odd_sales(draw, range(60)), sale(60, zipcode=70000, borough=9, commercial=77)]

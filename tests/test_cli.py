@@ -26,7 +26,9 @@ def test_a_result_is_stored_and_shown_again(spark, odd_register, tmp_path, capsy
 def test_any_csv_file_can_be_described(spark, tmp_path, capsys):
     samples.write_csv(tmp_path / "a.csv", ["1,x,surplus", "3"], header="sq. m,note")
     assert main(["describe", "--input-dir", str(tmp_path)]) == 0
-    assert "|sq.m|number|2|0|1.0|1.5|2.0|2.0|2.5|3.0|" in capsys.readouterr().out.replace(" ", "")
+    printed = capsys.readouterr().out
+    assert "|sq.m|number|2|0|1.0|1.5|2.0|2.0|2.5|3.0|" in printed.replace(" ", "")
+    assert "2 line(s) had too few or too many fields" in printed
 
 
 def test_a_bad_delivery_ends_with_a_message(spark, tmp_path, capsys):

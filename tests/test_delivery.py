@@ -1,5 +1,7 @@
 """Reading folders of CSV files. The sales and the damaged lines are made up for these tests."""
 
+import gzip
+import zlib
 from datetime import datetime
 
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from deedstat.exceptions import InputError
 from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.ingest_sql import ARCHIVED_RECORDS
-from deedstat.sources.delivery import USUAL_HEADER, read_delivery
+from deedstat.sources.delivery import USUAL_HEADER, parse_lines, read_delivery
 from deedstat.sources.inferred import read_inferred
 from deedstat.sources.store import StoredTable
 from tests.comparing import assert_matches_sql
@@ -36,6 +38,37 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert record.residential is None and record.address is None
 
 
+def test_each_line_gets_its_reason(spark):
+    def line(address):
+        return csv_line(sale(5, address="@")).replace("@", address)
+
+    cases = [
+        (line('12" PIPE'), None, '12" PIPE'),
+        (line('  "A, ""B"" \\"'), None, 'A, "B" \\'),
+        (line('"' + '""' * 50_000 + '"'), None, '"' * 50_000),
+        (line('AB "C,D" E'), "too_many_fields", 'AB "C'),
+        ('5,1,,,,,"A, unclosed,1,2', "too_few_fields", "A, unclosed,1,2"),
+        ("7" + ",x" * 99_999, "too_many_fields", "x"),
+        (line("A").replace("5", "5x", 1), "bad_id", "A"),
+        ("  ", "blank", None),
+        (USUAL_HEADER, "header", "ADDRESS"),
+    ]
+    lines = spark.createDataFrame([case[:1] for case in cases], "line STRING")
+    assert parse_lines(lines).select("line", "reason", "address").collect() == cases
+
+
+@pytest.mark.parametrize(("suffix", "pack"), [("gz", gzip.compress), ("deflate", zlib.compress)])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, suffix, pack):
+    swapped = USUAL_HEADER.replace("BLOCK,LOT", "LOT,BLOCK")
+    lines = [csv_line(sale(number, block=10, lot=20)) for number in range(3)]
+    write_csv(tmp_path / "a 100%.csv", lines[:1], swapped)
+    (tmp_path / f"b.csv.{suffix}").write_bytes(pack(f"{swapped}\r{lines[1]}".encode()))
+    write_csv(tmp_path / "c.csv", lines[2:], header=None)
+    found = read_delivery(spark, tmp_path).select("row_id", "block").collect()
+    assert sorted(found) == [(0, 20), (1, 20), (2, 10)]
+    assert {row.block for row in read_delivery(spark, tmp_path, swapped).collect()} == {20}
+
+
 def test_an_unnamed_first_column_is_the_id(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [csv_line(sale(8))], USUAL_HEADER.removeprefix("ID"))
     assert read_delivery(spark, tmp_path / "a.csv").first().row_id == 8
@@ -60,10 +93,9 @@ def test_other_csv_files_are_typed_by_all_their_values(spark, tmp_path):
     ("headers", "message"),
     [
         ([USUAL_HEADER, USUAL_HEADER.replace("ZIP CODE", "ZIP")], r"1\.csv lacks .*: ZIP CODE\."),
-        ([USUAL_HEADER, USUAL_HEADER.replace("BLOCK,LOT", "LOT,BLOCK")], "differ"),
         (["name,colour"], "lacks .*ID, BOROUGH"),
     ],
-    ids=["renamed column", "two layouts", "another kind of file"],
+    ids=["renamed column", "another kind of file"],
 )
 def test_a_wrong_header_stops_the_job_before_it_writes(spark, tmp_path, headers, message):
     for number, header in enumerate(headers):

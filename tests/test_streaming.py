@@ -1,18 +1,22 @@
 """Each stream takes the odd tables in several batches, fails on the way and is started again."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedstat.plans import cleaning_sql, ledger_sql, models_sql, trends_sql
 from deedstat.plans.cleaning import clean, clean_sales
+from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.ingest_sql import ARCHIVED_RECORDS, UNREADABLE_CSV_LINES
 from deedstat.plans.models import fit_price_model
+from deedstat.sources.delivery import USUAL_HEADER
 from deedstat.sources.store import StoredTable
 from deedstat.streaming import amendments, monitors
 from deedstat.streaming.ingest import start_csv_ingest
 from deedstat.streaming.running import stream_filings
 from tests import samples
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 SCORED = f"""
 SELECT *, pred_4 AS pred, sale_price - pred_4 AS error
@@ -71,6 +75,29 @@ def test_csv_ingest(spark, odd_register, tmp_path, run_with_failure):
     assert_matches_sql(quarantine, unreadable, odd_register)
 
 
+@pytest.mark.parametrize("direction", [1, -1], ids=["in order", "reversed"])
+@pytest.mark.parametrize("per_batch", [1, 2, 100])
+def test_csv_ingest_does_not_depend_on_batches(spark, tmp_path, per_batch, direction):
+    units = "RESIDENTIAL UNITS", "COMMERCIAL UNITS"
+    lines = [samples.csv_line(samples.sale(n, residential=7, commercial=2)) for n in range(3)]
+    files = [
+        ([lines[0]], USUAL_HEADER.replace(",".join(units), ",".join(units[::-1]))),
+        ([lines[1]], None),
+        (["--- page 2 ---"], None),
+        ([lines[2]], USUAL_HEADER),
+    ]
+    for number, file in enumerate(files[::direction]):
+        samples.write_csv(path := tmp_path / "in" / f"copy [{number}] 5%.csv", *file)
+        os.utime(path, (number + 1, number + 1))
+        if number >= 2:
+            ingest = start_csv_ingest(spark, tmp_path / "in", tmp_path / "a", None, per_batch)
+            ingest.awaitTermination()
+    sales = ingest_delivery(spark, tmp_path / "in", tmp_path / "b")
+    assert sorted(sales.select("row_id", "residential").collect()) == [(0, 2), (1, 7), (2, 7)]
+    for name in ("sales", "quarantine"):
+        assert_same_rows(*(StoredTable(spark, tmp_path / j / name).read().collect() for j in "ab"))
+
+
 def test_weekly_prices(spark, odd_register, filings, tmp_path, run_with_failure):
     run_with_failure(lambda: monitors.start_weekly_prices(filings, tmp_path), "weekly_prices")
     stored = StoredTable(spark, tmp_path / "weekly_prices").read()
