@@ -6,11 +6,15 @@ older filing that arrives later from bringing it back.
 
 A merge writes only the versions that change, as one more folder, so its writes grow with the batch
 and not with the table. Readers lay those folders over the first one; ``compact`` does so for good.
+
+Every folder is sorted by ``row_id`` and notes the range of each of its files. A batch looks up the
+versions it displaces in just those files, and Parquet's statistics skip most pages within them.
 """
 
 from itertools import pairwise
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,12 @@ from deedstat.sources.store import StoredTable
 from deedstat.staging import Measured, fresh_folder, measure
 
 MAX_CHANGE_FOLDERS = 32
+ROWS_PER_FILE = 2_000_000
+# A batch of more sales than this is not looked up id by id; it touches most files anyway.
+MAX_LOOKED_UP = 1_000_000
+_MAX_PUSHED_RANGES = 64
+_RANGES_FOLDER = "_index/ranges"
+_RANGES_SCHEMA = "file STRING, low BIGINT, high BIGINT"
 # Versions compare field by field, and the extract's null filing comes before any real one.
 _VERSION = f"struct(filed_at, filing_id, {', '.join(SOURCE_COLUMNS)})"
 
@@ -36,19 +46,31 @@ class SalesLedger:
         """Start the ledger from clean sales with unique ids, unless it exists already."""
         if not self.table.exists():
             unfiled = ("CAST(NULL AS TIMESTAMP_NTZ) AS filed_at", "bigint(NULL) AS filing_id")
-            self.table.replace(sales.selectExpr("row_id", *unfiled, *SOURCE_COLUMNS))
+            versions = sales.selectExpr("row_id", *unfiled, *SOURCE_COLUMNS)
+            self.table.commit([self._write_sorted(versions)], versions.schema)
 
     def merge(self, filings: DataFrame) -> int:
         """Merge a batch of filings and return how many sales changed: none the second time."""
-        # Any filing beats the extract, whose files this filter skips by their statistics.
-        changes = _changes(self.table.read().where("filing_id IS NOT NULL"), filings)
+        changes = self.changes(filings)
         if changes.rows:
             self.record(changes.frame)
         return changes.rows
 
     def changes(self, filings: DataFrame) -> Measured:
         """Per ``row_id`` that the filings change: its ``old`` version, if any, and ``new``."""
-        return _changes(self.table.read(), filings)
+        touched = measure(filings.select("row_id").distinct())
+        stored = self.versions_near(touched).join(broadcast_if_small(touched), "row_id", "semi")
+        return _changes(stored, filings)
+
+    def versions_near(self, touched: Measured) -> DataFrame:
+        """Stored versions that include all of the given ids, from as few files as possible."""
+        if touched.rows > MAX_LOOKED_UP:
+            return self.table.read()
+        ids = np.sort(touched.frame.toArrow()["row_id"].drop_null().to_numpy())
+        indexes = (f"{self.table.path}/{f}/{_RANGES_FOLDER}" for f in self.table.version().folders)
+        ranges = self.table.spark.read.schema(_RANGES_SCHEMA).parquet(*indexes).toArrow()
+        holds = np.searchsorted(ids, ranges["low"]) < np.searchsorted(ids, ranges["high"], "right")
+        return self.table.read(ranges["file"].filter(holds).to_pylist()).where(_covering(ids))
 
     def record(self, changes: DataFrame, **notes: Any) -> None:
         """Commit the result of ``changes``. Once there are many, change folders become one."""
@@ -56,7 +78,7 @@ class SalesLedger:
         versions = changes.select("row_id", "new.*")
         if len(later) >= MAX_CHANGE_FOLDERS:
             versions, later = _latest(self.table.read(later).unionByName(versions)), []
-        folders = [first, *later, self.table.write_folder(versions)]
+        folders = [first, *later, self._write_sorted(versions)]
         self.table.commit(folders, versions.schema, **notes)
 
     def sales(self) -> DataFrame:
@@ -68,7 +90,17 @@ class SalesLedger:
         """Rewrite the ledger as one folder, after which reading it needs no join."""
         if "filed_at" not in self.table.read().columns:
             raise InputError(f"The table at {self.table.path} is not a ledger.")
-        self.table.replace(self._current(), **self.table.version().notes)
+        current, notes = self._current(), self.table.version().notes
+        self.table.commit([self._write_sorted(current)], current.schema, **notes)
+
+    def _write_sorted(self, versions: DataFrame) -> str:
+        folder = self.table.write_folder(versions.sort("row_id"), maxRecordsPerFile=ROWS_PER_FILE)
+        path = f"{self.table.path}/{folder}"
+        written = self.table.spark.read.schema("row_id BIGINT").parquet(path)
+        files = written.groupBy(F.expr(f"'{folder}/' || _metadata.file_name AS file"))
+        ranges = files.agg(F.expr("min(row_id) AS low"), F.expr("max(row_id) AS high"))
+        ranges.write.parquet(f"{path}/{_RANGES_FOLDER}")
+        return folder
 
     def _current(self) -> DataFrame:
         first, *later = self.table.version().folders
@@ -91,9 +123,14 @@ def merge_sale_filings(
     return ledger.sales()
 
 
-def _changes(versions: DataFrame, filings: DataFrame) -> Measured:
-    touched = broadcast_if_small(measure(filings.select("row_id").distinct()))
-    stored = versions.join(touched, "row_id", "left_semi")
+def _covering(ids: np.ndarray) -> str:
+    """SQL for a few ranges that hold all the sorted ids and leave out the widest gaps."""
+    widest = np.argsort(np.diff(ids.astype(float)))[::-1][: _MAX_PUSHED_RANGES - 1]
+    runs = [run for run in np.split(ids, np.sort(widest) + 1) if len(run)]
+    return " OR ".join(["false", *(f"row_id >= {r[0]}L AND row_id <= {r[-1]}L" for r in runs)])
+
+
+def _changes(stored: DataFrame, filings: DataFrame) -> Measured:
     price = f"IF({IS_CLEAN}, sale_price, NULL) AS sale_price"
     filed = with_price(filings).selectExpr("* EXCEPT (sale_price)", price)
     return measure(

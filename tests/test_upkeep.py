@@ -1,6 +1,8 @@
 """Keeping the stored sales tables up to date."""
 
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -10,6 +12,7 @@ from deedstat.plans.cleaning import clean
 from deedstat.plans.ledger import SalesLedger
 from deedstat.plans.rolling import RollingSales
 from deedstat.sources.store import StoredTable
+from deedstat.staging import measure
 from tests.samples import arrow_table, filing, sale
 
 
@@ -53,6 +56,22 @@ def test_a_withdrawn_sale_stays_away_through_compaction(spark, monkeypatch, ledg
     assert prices(ledger) == [(2, 7000)]
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_ledger(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ledger_module, "ROWS_PER_FILE", 200)
+    ledger = SalesLedger(spark, tmp_path)
+    ledger.open_with(extract(spark, *(sale(n * 7919 % 20_000, "2000") for n in range(20_000))))
+    ledger.merge(feed(spark, filing(1, 500, "3000")))
+    batch = feed(spark, *(filing(2 + n, row_id) for n, row_id in enumerate([0, 500, 19_999, 2**62])))
+    near = ledger.versions_near(measure(batch.select("row_id")))
+    assert len(ledger.table.read().inputFiles()) > 100 and len(near.inputFiles()) == 4
+
+    # Files that the batch has no need of are damaged on purpose, so reading one would fail.
+    for file in set(ledger.table.read().inputFiles()) - set(near.inputFiles()):
+        Path(urlsplit(file).path).write_bytes(b"damaged")
+    displaced = ledger.changes(batch).frame.select("row_id", "old.sale_price").collect()
+    assert sorted(displaced) == [(0, 2000), (500, 3000), (19_999, 2000), (2**62, None)]
+
+
 def test_only_a_ledger_can_be_compacted(spark, tmp_path):
     RollingSales(spark, tmp_path).open_with(extract(spark, sale(1)))
     with pytest.raises(InputError, match="not a ledger"):
