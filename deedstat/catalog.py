@@ -16,6 +16,8 @@ def analyses() -> dict[str, Analysis]:
     """Every public function of ``deedstat.plans`` from ``(spark, data_dir)`` to a DataFrame."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if info.name.endswith("_sql"):
+            continue
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == info.name and name[0] != "_" and _is_analysis(function):

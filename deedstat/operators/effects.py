@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.exceptions import InputError
+from deedstat.functions.measures import unless_missing
 from deedstat.functions.text import quoted
 from deedstat.operators.lookups import attach, part_of
 from deedstat.operators.reshaping import stack
@@ -23,22 +24,27 @@ from deedstat.sources.store import StoredTable
 from deedstat.staging import Measured, measure, spread, summarize
 
 MEAN_ROW = "mu"
+_ALL_KNOWN = "every(mean IS NOT NULL OR n = 0)"
+CELL_MEAN = f"IF({_ALL_KNOWN}, sum(n * mean) / sum(n), NULL)"
 
 
-def to_cells(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
+def to_cells(
+    rows: DataFrame, target: str, keys: Sequence[str], skip_nulls: bool = False
+) -> DataFrame:
     """Checkpointed ``n``, ``mean`` and ``variance`` of the target per combination of ``keys``.
 
-    A null target fails the job, because skipping it would misstate both counts and errors.
+    A null target makes its cell's mean null, and with it every mean, effect and error that the cell
+    enters. With ``skip_nulls`` such rows are left out of all sums and counts instead.
     """
-    value = f"coalesce({quoted(target)}, raise_error('The target of a model must not be null'))"
-    statistics = ("count(1) AS n", f"avg({value}) AS mean", f"var_pop({value}) AS variance")
-    return spread(rows.groupBy(*keys).agg(*map(F.expr, statistics)))
+    value = F.col(quoted(target))
+    groups = (rows.where(value.isNotNull()) if skip_nulls else rows).groupBy(*keys)
+    mean, variance = unless_missing(F.avg, value).alias("mean"), F.var_pop(value).alias("variance")
+    return spread(groups.agg(F.expr("count(1) AS n"), mean, variance))
 
 
 def pool_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Checkpointed ``n`` and ``mean`` of cells merged by ``keys``; all that fitting needs."""
-    pooled = ("sum(n) AS n", "sum(n * mean) / sum(n) AS mean")
-    return spread(cells.groupBy(*keys).agg(*map(F.expr, pooled)))
+    return spread(cells.groupBy(*keys).agg(F.expr("sum(n) AS n"), F.expr(f"{CELL_MEAN} AS mean")))
 
 
 def with_empty_cell(cells: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def with_empty_cell(cells: DataFrame) -> DataFrame:
 
 def cell_means(cells: DataFrame, by: Sequence[str]) -> Measured:
     """``n_train`` and ``mu``, the row count and mean target, per group."""
-    means = ("coalesce(sum(n), 0) AS n_train", "sum(n * mean) / sum(n) AS mu")
+    means = ("coalesce(sum(n), 0) AS n_train", f"{CELL_MEAN} AS mu")
     return summarize(cells, by, *map(F.expr, means))
 
 
@@ -75,8 +81,8 @@ class EffectsModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``mu``, ``n_unseen``, ``pred`` and ``pred_filled`` to a table or stream.
 
-        ``n_unseen`` counts the row's levels that training lacked. Any such level makes ``pred``
-        null, and adds nothing to ``pred_filled``.
+        ``n_unseen`` counts the row's levels that have no effect, because training lacked them or
+        a target. Any such level makes ``pred`` null, and adds nothing to ``pred_filled``.
         """
         return self._with_terms(rows).selectExpr(
             *map(quoted, rows.columns),
@@ -191,7 +197,7 @@ def fit_effects(
 
 def cell_squared_error(prediction: str) -> str:
     """SQL aggregate: the summed squared error of the rows behind a group of cells."""
-    return f"sum(n * (variance + pow(mean - ({prediction}), 2)))"
+    return f"IF({_ALL_KNOWN}, sum(n * (variance + pow(mean - ({prediction}), 2))), NULL)"
 
 
 def cell_rmse(prediction: str) -> str:

@@ -14,6 +14,7 @@ from deedstat.staging import checkpoint
 
 # A value that rounding has moved just past an edge still counts as lying on it.
 _EDGE_SLACK = 1e-12
+_BINS_PER_ARRAY = 10_000
 
 
 def bin_number(value: Column, width: Column | float) -> Column:
@@ -75,6 +76,8 @@ def _count_in_bins(values: DataFrame, scales: Sequence[str], facets: Sequence[st
     frame = [*keys, "width", "first_k"]
     filled = counts.select(*frame, F.expr("greatest(k, first_k) AS k"), "n")
     empty = counts.select(*frame, "last_k").distinct()
-    empty = empty.select(*frame, F.expr("explode(sequence(first_k, last_k))"), F.expr("0L"))
+    runs = empty.selectExpr("*", f"explode(sequence(first_k, last_k, {_BINS_PER_ARRAY})) AS run")
+    each = F.expr(f"explode(sequence(run, least(run + {_BINS_PER_ARRAY - 1}, last_k)))")
+    empty = runs.select(*frame, each, F.expr("0L"))
     bins = filled.union(empty).groupBy(*frame, "k").agg(F.expr("sum(n) AS n"))
     return bins.select(*keys, F.expr("k - first_k AS bin"), *bin_edges(F.col("k"), width), "n")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.functions.dates import month_start
-from deedstat.operators.effects import cell_rmse, cell_squared_error, fit_effects, pool_cells
+from deedstat.operators.effects import cell_rmse, cell_squared_error, fit_effects
 from deedstat.operators.lookups import attach, attach_aggregates
+from deedstat.operators.quantiles import with_rank
 from deedstat.operators.reshaping import top_rows
 from deedstat.plans.cleaning import PRICE, clean_holdout, clean_sales
 from deedstat.plans.models import (
@@ -15,7 +16,7 @@ from deedstat.plans.models import (
     price_cells,
     register_cells,
 )
-from deedstat.staging import checkpoint, summarize
+from deedstat.staging import checkpoint, measure, spread, summarize
 
 LARGEST_ERRORS = 100
 
@@ -56,12 +57,26 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = clean_sales(spark, data_dir).where("sale_date IS NOT NULL")
     monthly = dated.withColumn("month_start", month_start("sale_date"))
     cells = price_cells(monthly, "month_start")
-    with_calendar = attach_aggregates(cells, [], F.expr("collect_set(month_start) AS months"))
-    later = F.expr("explode(filter(months, month -> month > month_start))")
-    history = pool_cells(
-        with_calendar.withColumn("month_start", later), ["month_start", *PENALIZED_ORDER]
-    )
-    scores = fit_effects(history, PENALIZED_ORDER, PENALTY, by=["month_start"]).score(cells)
+    scores = fit_effects(_histories(cells), PENALIZED_ORDER, PENALTY, ["month_start"]).score(cells)
     return scores.where("n_train > 0").selectExpr(
         "month_start", "n_train", "n AS n_test", "n_unseen", "rmse_filled AS rmse", "baseline_rmse"
     )
+
+
+def _histories(cells: DataFrame) -> DataFrame:
+    """For each month with sales, the cells of all earlier months together.
+
+    A cell's running totals hold until its next month with sales, so each row is made just once.
+    """
+    months = measure(with_rank(cells.select("month_start").distinct(), [], "month_start", slices=1))
+    in_time = f"OVER (PARTITION BY {', '.join(PENALIZED_ORDER)} ORDER BY rank)"
+    running = attach(cells, months, ["month_start"]).selectExpr(
+        *PENALIZED_ORDER,
+        "rank",
+        f"sum(n) {in_time} AS n",
+        f"sum(n * mean) {in_time} / sum(n) {in_time} AS mean",
+        f"lead(rank, 1, {months.rows - 1}) {in_time} AS until",
+    )
+    later = F.expr("explode(sequence(rank + 1, until))")
+    held = running.where("rank < until").withColumn("rank", later)
+    return spread(attach(held, months, ["rank"]).drop("rank", "until"))

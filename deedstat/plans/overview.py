@@ -20,6 +20,8 @@ from deedstat.sources.register import read_table
 from deedstat.staging import checkpoint
 
 PREVIEW_ROWS = 10
+# The jobs add these for their own use, so they do not count as columns of the data.
+_DERIVED_COLUMNS = ("row_id", "year_month", "stratum")
 
 
 def preview(sales: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def size_up(sales: DataFrame) -> DataFrame:
     )
     return zipcodes.selectExpr(
         "coalesce(sum(n), 0) AS n_rows",
-        f"{len(SOURCE_COLUMNS)} AS n_columns",
+        f"{len(sales.drop(*_DERIVED_COLUMNS).columns)} AS n_columns",
         "count(1) AS n_zipcodes",
         "sum(total) / sum(n) AS mean_price",
     )

@@ -5,8 +5,6 @@ month expires by no longer being listed in the table. Sales dated beyond the win
 stored too, but are not read until the window reaches them.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +53,14 @@ class RollingSales:
             self.table.commit([*kept, *written], added.schema, window=window)
 
     def sales(self) -> DataFrame:
-        """The sales in the window. ``filing_id`` is null for those that the table started with."""
+        """The sales in the window, of which there is none before the first filing.
+
+        ``filing_id`` is null for those that the table started with.
+        """
         version = self.table.version()
-        _, last = version.notes["window"] or (None, math.inf)
-        return self.table.read([name for name in version.folders if _folder_month(name) <= last])
+        window = version.notes["window"]
+        within = [name for name in version.folders if window and _folder_month(name) <= window[1]]
+        return self.table.read(within)
 
     def monthly_summary(self) -> DataFrame:
         """Per stored month: its sales, how many came from filings, and their mean in millions."""
@@ -71,7 +73,7 @@ class RollingSales:
 
     def _write_months(self, sales: DataFrame) -> list[str]:
         by_month = sales.selectExpr("*", f"{_month_of('sale_date')} AS month")
-        return self.table.write_partitions(by_month, "month")
+        return self.table.write_partitions(by_month.hint("rebalance", "month"), "month")
 
 
 def rolling_twelve_months(

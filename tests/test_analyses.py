@@ -3,12 +3,14 @@
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 import pytest
 
 from deedstat.catalog import analyses
+from deedstat.plans.overview import size_up
 from tests import samples
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 ANALYSES = analyses()
 
@@ -76,3 +78,19 @@ def test_one_unseen_level_voids_the_score(spark, tmp_path, name):
         "holdout_sales": [samples.sale(3, "3000"), samples.sale(4, "5000", building="OTHER")],
     }
     check(name, spark, samples.write_register(tmp_path, tables))
+
+
+def run(name, spark, folder, **tables):
+    return ANALYSES[name](spark, samples.write_register(folder, tables)).collect()
+
+
+def test_the_backtest_skips_the_months_between_stray_dates(spark, tmp_path):
+    prices = {1023: "2000", 2023: "4000", 9023: "9000"}
+    sales = [samples.sale(y, price, sale_date=datetime(y, 3, 9)) for y, price in prices.items()]
+    expected = [(date(2023, 3, 1), 1, 1, 0, 2000, 2000), (date(9023, 3, 1), 2, 1, 0, 6000, 6000)]
+    assert_same_rows(run("monthly_backtest", spark, tmp_path, property_sales=sales), expected)
+
+
+def test_the_size_counts_the_columns_that_there_are(spark):
+    sales = spark.range(3).selectExpr("id % 2 AS zipcode", "id * 10D AS sale_price")
+    assert size_up(sales).collect() == [(3, 2, 2, 10.0)]

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from deedstat.operators import joint_effects, lookups
-from deedstat.operators.effects import EffectsModel, fit_effects, to_cells
+from deedstat.operators.effects import EffectsModel, fit_effects, pool_cells, to_cells
 from deedstat.operators.reshaping import small_table
 from deedstat.operators.tuning import fit_grid, least_error
 from deedstat.plans.cleaning import clean_sales
@@ -64,9 +64,17 @@ def test_no_factor_raises_the_training_error(spark, odd_register):
     assert len(errors) == 5 and errors == sorted(errors, reverse=True)
 
 
-def test_a_null_target_fails_the_job(spark):
-    with pytest.raises(Exception, match="must not be null"):
-        cells(spark, [("A", "x", None)])
+def test_a_null_target_voids_what_it_enters_unless_it_is_skipped(spark):
+    rows = small_table(spark, [("A", "x", 10), ("A", "y", None), ("B", "x", 40)], COLUMNS)
+    strict, lenient = (to_cells(rows, "y", ["a", "b"], skip) for skip in (False, True))
+    assert_same_rows(pool_cells(strict, ["a"]).collect(), [("A", 2, None), ("B", 1, 40)])
+    voided = [("mu", None, 3, None), ("a", "A", 2, None), ("a", "B", 1, None)]
+    assert_same_rows(fit_effects(strict, ["a"]).table().collect(), voided)
+    model = fit_effects(lenient, ["a"])
+    fitted = [("mu", None, 2, 25), ("a", "A", 1, -15), ("a", "B", 1, 15)]
+    assert_same_rows(model.table().collect(), fitted)
+    assert [model.score(held_out).first().rmse for held_out in (strict, lenient)] == [None, 0]
+    assert fit_grid(lenient, ["a"], [0]).score(strict).first().rmse_filled is None
 
 
 @pytest.mark.parametrize("broadcast", [True, False])

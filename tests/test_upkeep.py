@@ -98,6 +98,9 @@ def test_the_window_moves_on_and_never_back(spark, tmp_path):
     dates = [datetime(2022, 9, 30), datetime(2022, 10, 1), datetime(2023, 7, 1), None]
     rolling = RollingSales(spark, tmp_path)
     rolling.open_with(extract(spark, *(sale(n, sale_date=day) for n, day in enumerate(dates))))
+    rolling.update(feed(spark))
+    assert months() == {}
+
     late, early = filing(1, 11), filing(2, 12, sale_date=datetime(2023, 10, 5))
     september = feed(spark, late, late, early, filing(3, 2, kind="amend"))
     rolling.update(september)
