@@ -17,7 +17,7 @@ from deedstat.operators.lookups import attach
 from deedstat.operators.quantiles import QUARTILES, around_ranks, exact_quantiles, tally
 from deedstat.operators.reshaping import compute_once
 from deedstat.operators.sketches import for_sketching, sketch_quartiles
-from deedstat.staging import checkpoint, measure
+from deedstat.staging import Measured, checkpoint, measure
 
 _DRAW = ("seed", "stratum")
 _MD5_DIGITS = 32
@@ -34,13 +34,12 @@ def strata(rows: DataFrame, target: str, share: float = 0.1) -> DataFrame:
     if not 0 < share < 1:
         raise ValueError(f"The held-out share must lie between 0 and 1, not {share}.")
     counts = tally(rows, target)
-    marks = exact_quantiles(counts, shares={"lowest": 0.0, **QUARTILES, "highest": 1.0}).first()
-    breaks = sorted({marks[name] for name in QUARTILES if marks.n and marks[name] > marks.lowest})
-    limits = F.lit([marks.lowest, *breaks, marks.highest]).cast("array<double>")
+    lowest, *breaks, highest = _limits(counts)
+    limits = F.lit([lowest, *breaks, highest]).cast("array<double>")
     part = Fraction(share).limit_denominator(1_000_000)
     return (
         counts.frame.where("value IS NOT NULL")
-        .groupBy(_breaks_below("value", breaks).alias("stratum"))
+        .groupBy(breaks_below("value", breaks).alias("stratum"))
         .agg(F.expr("sum(copies) AS n"), limits.alias("limits"))
         .selectExpr(
             "stratum",
@@ -96,15 +95,27 @@ def approximate_split(
     draw = f"shiftrightunsigned(xxhash64({int(seed)}, {quoted(id_column)}), 11)"
     return rows.select(
         "*",
-        _breaks_below(target, sorted(set(quartiles))).alias("stratum"),
+        breaks_below(target, sorted(set(quartiles))).alias("stratum"),
         F.expr(f"{draw} < {round(share * 2**53)} AS is_validation"),
     )
 
 
-def _breaks_below(column: str, breaks: Sequence[float]) -> Column:
+def quartile_breaks(rows: DataFrame, target: str) -> list[float]:
+    """The breaks between the ``strata``."""
+    return _limits(tally(rows, target))[1:-1]
+
+
+def breaks_below(column: str, breaks: Sequence[float]) -> Column:
+    """A value's stratum: the number of breaks strictly below it."""
     return F.expr(" + ".join(["0", *(f"int({quoted(column)} > {limit!r}D)" for limit in breaks)]))
 
 
+def _limits(counts: Measured) -> list[float | None]:
+    marks = exact_quantiles(counts, shares={"lowest": 0.0, **QUARTILES, "highest": 1.0}).first()
+    breaks = sorted({marks[name] for name in QUARTILES if marks.n and marks[name] > marks.lowest})
+    return [marks.lowest, *breaks, marks.highest]
+
+
 def _case(branches: Sequence[tuple[str, object]]) -> str:
     whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
     return f"CASE {whens} END" if branches else "NULL"

@@ -59,6 +59,11 @@ def keep_clean(entries: DataFrame, compare: Comparison = "number") -> DataFrame:
     return with_price(entries).where(is_clean(compare))
 
 
+def keep_uncast(entries: DataFrame) -> DataFrame:
+    """Like ``keep_clean`` by text, but a text that is no number stays, with a null price."""
+    return with_price(entries.where(f"{TEXT_SORTS_ABOVE} AND {HAS_ZIPCODE}"))
+
+
 def clean(entries: DataFrame, compare: Comparison = "number") -> DataFrame:
     """The clean sales among ``entries`` in the standard ``CLEAN_COLUMNS``."""
     year_month = month_label("sale_date").alias("year_month")

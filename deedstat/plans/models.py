@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.functions.measures import improvement_pct
-from deedstat.operators.effects import EffectsModel, cell_means, fit_effects, to_cells
+from deedstat.operators.effects import CELL_MEAN, EffectsModel, cell_means, fit_effects, to_cells
 from deedstat.operators.joint_effects import fit_jointly
 from deedstat.operators.lookups import attach
-from deedstat.plans.cleaning import PRICE, clean_holdout, clean_sales
+from deedstat.operators.reshaping import aggregate_levels
+from deedstat.plans.cleaning import PRICE, clean_holdout, clean_sales, keep_uncast
 from deedstat.plans.holdout import sides
 from deedstat.sources.register import read_table
 from deedstat.sources.store import StoredTable
-from deedstat.staging import fresh_folder, run_together
+from deedstat.staging import Measured, fresh_folder, measure, run_together
 
 # The plain models add factors in the first order; the penalized model fits them in the second.
 PLAIN_ORDER = ("borough", "commercial", "building", "zipcode")
@@ -71,6 +72,34 @@ def converged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_jointly(price_cells(clean_sales(spark, data_dir)), PENALIZED_ORDER, PENALTY)
 
 
+def effects_with_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level means and penalized effects when some prices are not numbers, in two readings.
+
+    A missing price voids ``mean_price`` of its levels and, through the overall mean, every
+    ``effect``. In ``mean_known`` and ``effect_known`` its row is left out instead.
+    """
+    entries, keys = keep_uncast(read_table(spark, data_dir, "property_sales")), ["factor", "level"]
+    cells = price_cells(entries.withColumn("priced", F.isnotnull(PRICE)), "priced")
+
+    def effects(fitted_on: DataFrame, name: str) -> Measured:
+        table = fit_effects(fitted_on, PENALIZED_ORDER, PENALTY).table()
+        return measure(table.select(*keys, F.col("effect").alias(name)))
+
+    strict, known = run_together(
+        spark, partial(effects, cells, "effect"), partial(effects, cells.where("priced"), "known")
+    )
+    means = (
+        "sum(n) AS n",
+        "sum(IF(priced, 0, n)) AS n_missing",
+        f"{CELL_MEAN} AS mean_price",
+        "sum(n * mean) / sum(IF(priced, n, NULL)) AS mean_known",
+    )
+    levels = aggregate_levels(cells, PENALIZED_ORDER, *map(F.expr, means))
+    return attach(attach(levels, strict, keys), known, keys).selectExpr(
+        *keys, "n", "n_missing", "mean_price", "effect", "mean_known", "known AS effect_known"
+    )
+
+
 def shrunk_zipcode_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zip code's premium over the mean price: raw, and shrunk where sales are few."""
     cells = to_cells(clean_sales(spark, data_dir), PRICE, ["zipcode"])

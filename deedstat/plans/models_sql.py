@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from deedstat.plans.cleaning_sql import HOLDOUT, SALES
+from deedstat.plans.cleaning_sql import HOLDOUT, SALES, priced
 from deedstat.plans.holdout_sql import TRAINING, VALIDATION
 
 PLAIN = ("borough", "commercial", "building", "zipcode")
@@ -109,3 +109,23 @@ SELECT property_id, unseen_4 AS n_unseen, pred_4 AS pred, filled_4 AS pred_fille
 FROM {fitted(SALES, "unsold_properties")}
 WHERE NOT trains
 """
+
+_LEVEL_MEANS = " UNION ALL ".join(
+    f"""SELECT '{factor}' AS factor, {factor}::TEXT AS level, count(*) AS n,
+               n - count(sale_price) AS n_missing, avg(sale_price) AS mean_known
+        FROM entries GROUP BY {factor}"""
+    for factor in PENALIZED
+)
+
+EFFECTS_WITH_MISSING_PRICES = f"""
+WITH entries AS MATERIALIZED (
+    SELECT * FROM {priced("property_sales")}
+    WHERE trim(sale_price_text, ' ') > '1000' AND zipcode <> 0)
+SELECT means.factor, means.level, means.n, n_missing,
+       IF(n_missing = 0, mean_known, NULL) AS mean_price,
+       IF(sum(n_missing) OVER () = 0, known.effect, NULL) AS effect,
+       mean_known, known.effect AS effect_known
+FROM ({_LEVEL_MEANS}) AS means
+LEFT JOIN ({model_table("(SELECT * FROM entries WHERE sale_price IS NOT NULL)")}) AS known
+ON means.factor = known.factor AND means.level IS NOT DISTINCT FROM known.level
+"""

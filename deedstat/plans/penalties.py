@@ -1,6 +1,6 @@
 """Tuning the penalty of the price model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.functions.measures import improvement_pct
@@ -32,6 +32,21 @@ def tuning_curve(training: DataFrame, validation: DataFrame) -> DataFrame:
     return fit_grid(training, PENALIZED_ORDER, PENALTY_GRID).score(validation)
 
 
+def save_best_model(training: DataFrame, curve: DataFrame, model_dir: str) -> Row | None:
+    """Fit the penalty that wins a tuning curve, save that model, and return the winning row.
+
+    If no penalty can be scored, an empty table takes the model's place, so that no earlier model is
+    mistaken for this one.
+    """
+    best, spark = least_error(curve).first(), training.sparkSession
+    if best is None:
+        columns = "factor STRING, level STRING, n BIGINT, effect DOUBLE"
+        StoredTable(spark, model_dir).replace(small_table(spark, [], columns))
+    else:
+        fit_effects(training, PENALIZED_ORDER, best.lam).save(model_dir)
+    return best
+
+
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error for each of the 201 penalties; null if any sale has an unseen level."""
     curve = tuning_curve(*register_cells(spark, data_dir))
@@ -90,16 +105,12 @@ def tuned_price_model(
     """Tune the penalty on the held-out tenth, save the winning ``model`` and return its table.
 
     If no penalty can be scored, because a held-out level is unseen or there are too few sales,
-    nothing is saved and there are no rows.
+    there is no model and there are no rows.
     """
     training, validation = split_cells(clean_sales(spark, data_dir))
-    best = least_error(tuning_curve(training, validation)).first()
-    if best is None:
-        columns = "factor STRING, level STRING, n BIGINT, effect DOUBLE, lam DOUBLE"
-        return small_table(spark, [], columns)
-    model_dir = f"{output_dir or fresh_folder(spark, 'tuned')}/model"
-    fit_effects(training, PENALIZED_ORDER, best.lam).save(model_dir)
-    return StoredTable(spark, model_dir).read().withColumn("lam", F.lit(best.lam))
+    model = StoredTable(spark, f"{output_dir or fresh_folder(spark, 'tuned')}/model")
+    save_best_model(training, tuning_curve(training, validation), model.path)
+    return model.read().withColumn("lam", F.lit(model.note("penalty")).cast("double"))
 
 
 def tuned_model_on_later_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """The whole price study: from delivered CSV files to six models compared, and the report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deedstat.functions.measures import improvement_pct
 from deedstat.functions.text import format_amount
-from deedstat.operators.effects import fit_effects
+from deedstat.operators.effects import EffectsModel, fit_effects
 from deedstat.operators.lookups import attach, attach_aggregates
 from deedstat.operators.summaries import profile
 from deedstat.operators.tuning import least_error
 from deedstat.plans.charts import store_chart_tables
-from deedstat.plans.cleaning import SOURCE_COLUMNS, Comparison, clean_sales
+from deedstat.plans.cleaning import SOURCE_COLUMNS, Comparison, clean_sales, clean_sales_by_text
 from deedstat.plans.holdout import SIDES, store_sides
 from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.levels import factor_bins
 from deedstat.plans.models import PLAIN_ORDER, price_cells
 from deedstat.plans.overview import preview, size_up
-from deedstat.plans.penalties import split_cells, tuning_curve
+from deedstat.plans.penalties import save_best_model, split_cells, tuning_curve
 from deedstat.sources.delivery import fingerprint
 from deedstat.sources.store import StoredTable, store_tables
 from deedstat.staging import checkpoint, run_together, summarize
@@ -31,6 +34,8 @@ METHODS = (
     "Regularized BOROUGH & COMMERCIAL & BUILDING CLASS & ZIPCODE Effects Model",
 )
 TUNED_STEP = len(METHODS) - 1
+_PRICE_COLUMNS = """property_id BIGINT, n_unseen INT, pred DOUBLE, pred_filled DOUBLE, lam DOUBLE,
+    validation_rmse DOUBLE"""
 
 
 def compare_models(training: DataFrame, validation: DataFrame) -> dict[str, DataFrame]:
@@ -62,6 +67,20 @@ def model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_aggregates(results, [], baseline).select(*results.columns, gain)
 
 
+def text_threshold_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard when the price threshold meets the uncast text, beside the usual errors.
+
+    Token prices such as 500 then stay, so the sales are split, fitted and tuned afresh.
+    """
+    by_text, by_number = run_together(
+        spark,
+        lambda: compare_models(*split_cells(clean_sales_by_text(spark, data_dir)))["results"],
+        lambda: model_leaderboard(spark, data_dir).selectExpr("step", "rmse AS numeric_rmse"),
+    )
+    ratio = "try_divide(rmse, numeric_rmse) AS rmse_ratio"
+    return by_text.join(by_number, "step").selectExpr("*", ratio)
+
+
 def run_study(
     spark: SparkSession, input_dir: str, output_dir: str, compare: Comparison = "number"
 ) -> DataFrame:
@@ -69,7 +88,7 @@ def run_study(
 
     Each stage stores its tables under ``output_dir``, and the next reads them from there. After a
     stop, run it again. A finished split of the same files is kept, and every other table is
-    replaced as a whole.
+    replaced as a whole. The tuned ``model`` is saved for later jobs to price properties with.
     """
     training, validation = _ingest_and_split(spark, input_dir, output_dir, compare)
     results, *_ = run_together(
@@ -95,6 +114,26 @@ def write_report(
     return StoredTable(spark, f"{output_dir}/figures").replace(figures(training, results))
 
 
+def price_from_delivery(
+    properties: DataFrame, input_dir: str, output_dir: str, compare: Comparison = "number"
+) -> DataFrame:
+    """Tune and save a ``model`` of a folder of CSV files, and store the ``prices`` that it gives.
+
+    Every price comes with the penalty ``lam`` and its ``validation_rmse``. If no penalty can be
+    scored there is no model, and all but ``property_id`` is null. It restarts like ``run_study``.
+    """
+    spark, model_dir = properties.sparkSession, f"{output_dir}/model"
+    sides = _ingest_and_split(spark, input_dir, output_dir, compare)
+    training, validation = run_together(spark, *(partial(price_cells, side) for side in sides))
+    if best := save_best_model(training, tuning_curve(training, validation), model_dir):
+        tuning = {"lam": F.lit(best.lam), "validation_rmse": F.lit(best.rmse)}
+        priced = EffectsModel.load(spark, model_dir).predict(properties).withColumns(tuning)
+    else:
+        priced = properties.select("property_id")
+    prices = priced.to(StructType.fromDDL(_PRICE_COLUMNS))
+    return StoredTable(spark, f"{output_dir}/prices").replace(prices)
+
+
 def figures(training: DataFrame, results: DataFrame) -> DataFrame:
     """One row: the training set's size, three formatted amounts, the best penalty and the gains."""
     steps = range(len(METHODS))
@@ -126,7 +165,9 @@ def _ingest_and_split(
 
 
 def _store_comparison(training: DataFrame, validation: DataFrame, output_dir: str) -> DataFrame:
-    tables = compare_models(price_cells(training), price_cells(validation))
+    cells = price_cells(training)
+    tables = compare_models(cells, price_cells(validation))
+    save_best_model(cells, tables["tuning_curve"], f"{output_dir}/model")
     return store_tables(training.sparkSession, output_dir, tables)["results"]
 
 

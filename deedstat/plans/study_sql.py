@@ -1,7 +1,8 @@
 """DuckDB SQL for the comparison of the six models."""
 
-from deedstat.plans.holdout_sql import TRAINING, VALIDATION
-from deedstat.plans.models_sql import gain, step_scores
+from deedstat.plans.cleaning_sql import CLEAN_SALES_BY_TEXT
+from deedstat.plans.holdout_sql import TRAINING, VALIDATION, split
+from deedstat.plans.models_sql import PENALIZED, fitted, gain, step_scores
 from deedstat.plans.penalties_sql import best, curve
 from deedstat.plans.study import METHODS
 
@@ -15,9 +16,29 @@ def leaderboard(training: str, validation: str) -> str:
               SELECT 5, min(lam), min(rmse) FROM {best(curve(training, validation))})"""
 
 
+def tuned_prices(training: str, validation: str) -> str:
+    """The unsold properties priced by the model that is tuned on two relations of clean sales."""
+    priced = fitted(training, "unsold_properties", PENALIZED, "(SELECT [lam] FROM winner)")
+    return f"""
+        SELECT property_id, unseen_4 AS n_unseen, pred_4 AS pred, filled_4 AS pred_filled, lam,
+               rmse AS validation_rmse
+        FROM unsold_properties LEFT JOIN (
+            WITH winner AS MATERIALIZED {best(curve(training, validation))}
+            SELECT * FROM {priced} JOIN winner USING (lam)) USING (property_id)"""
+
+
 MODEL_LEADERBOARD = leaderboard(TRAINING, VALIDATION)
 
 MODEL_GAINS = f"""
 SELECT * EXCLUDE (baseline), {gain("rmse", "baseline")} AS improvement_pct
 FROM (SELECT *, first(rmse) OVER (ORDER BY step) AS baseline FROM ({MODEL_LEADERBOARD}))
 """
+
+TEXT_THRESHOLD_LEADERBOARD = f"""
+WITH flagged AS MATERIALIZED {split(f"({CLEAN_SALES_BY_TEXT})")},
+training AS (SELECT * FROM flagged WHERE NOT is_validation),
+validation AS (SELECT * FROM flagged WHERE is_validation)
+SELECT *, rmse / nullif(numeric_rmse, 0) AS rmse_ratio
+FROM ({leaderboard("training", "validation")})
+JOIN (SELECT step, rmse AS numeric_rmse FROM ({MODEL_LEADERBOARD})) USING (step)
+"""

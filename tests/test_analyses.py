@@ -94,3 +94,28 @@ def test_the_backtest_skips_the_months_between_stray_dates(spark, tmp_path):
 def test_the_size_counts_the_columns_that_there_are(spark):
     sales = spark.range(3).selectExpr("id % 2 AS zipcode", "id * 10D AS sale_price")
     assert size_up(sales).collect() == [(3, 2, 2, 10.0)]
+
+
+def test_ranges_use_a_segment_from_39_errors_on(spark, tmp_path):
+    held_out = [samples.sale(n, str(5000 + n), borough=1 if n < 39 else 2) for n in range(77)]
+    held_out += [samples.sale(77 + n, "9000", borough=None) for n in range(2)]
+    unsold = [samples.sale(0, property_id=n, borough=n) for n in (1, 2)]
+    tables = {"property_sales": [samples.sale(0, "3000")], "unsold_properties": unsold}
+    ranges = run("calibrated_price_ranges", spark, tmp_path, holdout_sales=held_out, **tables)
+    assert_same_rows(ranges, [(1, 3000, 5000, 5038, 39, False), (2, 3000, 5001, 9000, 79, True)])
+
+
+def test_equal_mixes_have_no_drift_and_disjoint_ones_all(spark, tmp_path):
+    sales = [samples.sale(1), samples.sale(2, borough=2)]
+    feed = [samples.filing(1, 3, zipcode=7)] * 2
+    drift = run("sales_mix_drift", spark, tmp_path, property_sales=sales, sale_feed=feed)
+    moved = {row.feature: row[2:] for row in drift if row.distance}
+    assert len(drift) == 5 and moved == {"borough": (1, 0.5), "zipcode": (1, 1.0)}
+
+
+def test_a_price_of_500_changes_only_the_scores_by_text(spark, tmp_path):
+    sales = [samples.sale(n, "4000" if n < 30 else "500") for n in range(40)]
+    scores = run("text_threshold_leaderboard", spark, tmp_path, property_sales=sales)
+    # Three sales at 4000 and one at 500 are held out, and the others have the mean 3125.
+    error = ((3 * 875**2 + 2625**2) / 4) ** 0.5
+    assert_same_rows([row[3:] for row in scores], [(error, 0, None)] * 6)

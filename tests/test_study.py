@@ -1,17 +1,21 @@
 import pytest
 
+from deedstat.cli import main
 from deedstat.plans import study
 from deedstat.plans.cleaning_sql import cleaned
 from deedstat.plans.holdout_sql import split
 from deedstat.plans.ingest_sql import ARCHIVED_RECORDS
-from deedstat.plans.study_sql import leaderboard
+from deedstat.plans.study_sql import leaderboard, tuned_prices
+from deedstat.sources.register import read_table
 from deedstat.sources.store import StoredTable
 from tests import samples
 from tests.comparing import assert_matches_sql, sql_frame
 
 FLAGGED = split(cleaned(f"({ARCHIVED_RECORDS})"))
 TRAINING = f"(SELECT * FROM {FLAGGED} WHERE NOT is_validation)"
-RESULTS = leaderboard(TRAINING, f"(SELECT * FROM {FLAGGED} WHERE is_validation)")
+VALIDATION = f"(SELECT * FROM {FLAGGED} WHERE is_validation)"
+RESULTS = leaderboard(TRAINING, VALIDATION)
+PRICES = tuned_prices(TRAINING, VALIDATION)
 
 
 @pytest.fixture
@@ -27,7 +31,12 @@ def row_counts(spark, folder):
     return {table.name: StoredTable(spark, table).read().count() for table in tables}
 
 
-def test_a_study_that_stopped_halfway_can_be_run_again(
+def price(register, folder):
+    options = ["--model-dir", f"{folder}/out/model", "--output-dir", f"{folder}/prices"]
+    return main(["price", "--input-dir", f"{register}/unsold_properties.parquet", *options])
+
+
+def test_a_study_that_stopped_halfway_can_be_run_again_and_priced_with(
     spark, monkeypatch, odd_register, delivery, tmp_path
 ):
     def stop(*_):
@@ -46,7 +55,22 @@ def test_a_study_that_stopped_halfway_can_be_run_again(
     sizes |= {"preview": 10, "profile": 10, "tuning_curve": 201, "results": 6, "trend_curves": 320}
     assert {name: counts.pop(name) for name in sizes} == sizes
     charts = {"histogram", "faceted_histograms", "trend_points", "box_stats", "box_outliers"}
-    assert set(counts) == {"quarantine", "factors", *charts} and all(counts.values())
+    assert set(counts) == {"quarantine", "factors", "model", *charts} and all(counts.values())
+
+    assert price(odd_register, tmp_path) == 0
+    expected = f"SELECT * EXCLUDE (lam, validation_rmse) FROM ({PRICES})"
+    assert_matches_sql(StoredTable(spark, tmp_path / "prices").read(), expected, odd_register)
+
+
+def test_prices_from_a_delivery_and_no_stale_model(spark, odd_register, delivery, tmp_path):
+    unsold, output_dir = read_table(spark, odd_register, "unsold_properties"), f"{tmp_path}/out"
+    prices = study.price_from_delivery(unsold, delivery, output_dir)
+    assert_matches_sql(prices, PRICES, odd_register)
+
+    samples.write_csv(tmp_path / "one" / "a.csv", [samples.csv_line(samples.sale(1))])
+    unpriced = study.price_from_delivery(unsold, f"{tmp_path}/one", output_dir).collect()
+    assert [row[1:] for row in unpriced] == [(None,) * 5] * unsold.count()
+    assert price(odd_register, tmp_path) == 1
 
 
 def test_the_report_quotes_the_study_of_the_current_files(spark, odd_register, delivery, tmp_path):
