@@ -1,5 +1,7 @@
 """The corpus operators applied to the corpus tables, with the settings used in production."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from deedstat.llm.frames import text_of
 from deedstat.llm.language_model import fit_ngram_model
 from deedstat.llm.near_duplicates import duplicate_classes
 from deedstat.llm.packing import pack_documents
-from deedstat.llm.sharding import assign_shards, even_tree, locate
+from deedstat.llm.sharding import assign_shards, even_tree, expanded, locate
 from deedstat.llm.threshold_search import quantise, top_k_inner_products
 from deedstat.llm.tokenizing import tokenizer_file
 from deedstat.llm.toxicity import ToxicityModel, fit_toxicity, with_labels
@@ -39,15 +41,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place on eight shards, and its shard once a ninth opens a third region."""
+    """Each document's place on eight shards, and its shard once a ninth joins the last rack."""
     sized = read_corpus(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text_of("text")).cast("long") + 1).alias("size"),
         F.crc32(text_of("text")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    grown = locate(sized, even_tree(SHARDS + 1)).selectExpr(*sized.columns, "shard AS grown_shard")
-    placed = assign_shards(grown, even_tree(SHARDS))
+    tree = even_tree(SHARDS)
+    grown = locate(sized, expanded(tree, replace(tree[-1], number=SHARDS)))
+    placed = assign_shards(grown.selectExpr(*sized.columns, "shard AS grown_shard"), tree)
     return placed.select(*sized.columns, "shard", "slot", "grown_shard", "region", "rack")
 
 

@@ -3,15 +3,17 @@
 At each level every child draws an exponential waiting time from a hash of the row's key and its own
 name, divided by its weight, and the earliest wins (the straw draws of Weil et al. 2006). A child
 thus gets its share of the weight, and no draw depends on any other child. When weights change, a
-row can only leave a subtree that lost weight or enter one that gained. In particular, a shard that
-is added as a region of its own takes rows into itself and moves no other.
+row can only leave a subtree that lost weight or enter one that gained.
+
+Shards that are added later form subtrees of their own, even within old racks (the sub-clusters of
+Honicky and Miller 2004). An expansion thus takes rows only into itself and moves no other.
 """
 
 import json
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,7 @@ class Shard:
     region: str
     rack: str
     weight: float = 1.0
+    expansion: int = 0
 
 
 def even_tree(count: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> list[Shard]:
@@ -42,6 +45,12 @@ def even_tree(count: int, shards_per_rack: int = 2, racks_per_region: int = 2) -
     ]
 
 
+def expanded(tree: Sequence[Shard], *added: Shard) -> list[Shard]:
+    """The tree with more shards, which take their share evenly from all earlier ones."""
+    expansion = 1 + max((shard.expansion for shard in tree), default=-1)
+    return [*tree, *(replace(shard, expansion=expansion) for shard in added)]
+
+
 def locate(rows: DataFrame, tree: Sequence[Shard], key_col: str = "doc_id") -> DataFrame:
     """Add ``region``, ``rack`` and ``shard`` without a shuffle; columns so named are replaced.
 
@@ -102,7 +111,8 @@ def _levels(tree: Sequence[Shard]) -> list[list[list[dict]]]:
         weights = defaultdict(list)
         for shard in tree:
             if shard.weight:
-                weights[(shard.region, shard.rack, str(shard.number))[:depth]].append(shard.weight)
+                path = (shard.expansion, shard.region, shard.rack, str(shard.number))
+                weights[path[: 1 + depth]].append(shard.weight)
         families = [[] for _ in parents]
         for node, (path, parts) in enumerate(weights.items()):
             seed = xxhash.xxh64_intdigest(json.dumps(path).encode()) >> 1

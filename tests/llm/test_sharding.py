@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from deedstat.llm import queries
-from deedstat.llm.sharding import Shard, assign_shards, even_tree, locate, write_shards
+from deedstat.llm.sharding import Shard, assign_shards, even_tree, expanded, locate, write_shards
 from tests.llm.corpus import documents, odd_rows, plan_of
 
 ROWS = 40_000
@@ -29,11 +29,16 @@ def test_shards_get_their_share_of_the_weight(spark):
     tree = [replace(shard, weight=shard.number) for shard in even_tree(7)]
     counts = Counter(shards_of(spark, tree))
     assert 0 not in counts
-    assert [counts[n] / ROWS for n in range(7)] == pytest.approx([n / 21 for n in range(7)], abs=0.008)
+    assert max(abs(counts[n] / ROWS - n / 21) for n in range(7)) < 0.008
 
 
-def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
-    assert moves(spark, even_tree(8), even_tree(9)) == {(shard, 8) for shard in range(8)}
+@pytest.mark.parametrize("count", [1, 5, 8])
+def test_an_added_shard_takes_rows_only_into_itself_wherever_it_lies(spark, count):
+    tree = even_tree(count)
+    for added in even_tree(count + 2)[count:]:
+        grown = expanded(tree, added)
+        assert moves(spark, tree, grown) == {(shard.number, added.number) for shard in tree}
+        tree = grown
 
 
 def test_movement_is_confined_to_subtrees_whose_weights_change(spark):
@@ -78,7 +83,8 @@ def test_written_files_hold_consecutive_slots(spark, tmp_path):
 
 def test_the_corpus_obeys_the_key_law(spark, register):
     rows = queries.document_shards(spark, register).collect()
-    texts = dict(queries.read_corpus(spark, register, "documents").select("doc_id", "text").collect())
+    docs = queries.read_corpus(spark, register, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     assert {row.doc_id: (row.size - 1, row.text_crc32) for row in rows} == {
         key: (len(text.encode()), zlib.crc32(text.encode())) for key, text in texts.items()
     }
