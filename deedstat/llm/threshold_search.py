@@ -12,20 +12,19 @@ is seen. The result is exact either way.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from deedstat.llm.arrays import flat
 from deedstat.llm.frames import column, numbered
-from deedstat.staging import Measured
 
-BLOCK_BYTES = 4 * 2**20
-QUERIES_AT_ONCE = 256
+BLOCK_BYTES = 16 * 2**20
+QUERIES_AT_ONCE = 64
 
 
 def quantise(vector: Column, scale: int) -> Column:
@@ -62,13 +61,11 @@ def top_k_inner_products(
     distinct = _vectors(queries, id_col, vector_col).groupBy("id").agg(F.min("vector"))
     asked = numbered(distinct.toDF("id", "vector"), "row")
     offered = numbered(_vectors(candidates, id_col, vector_col), "row")
-    tile = ["query_block", "candidate_block"]
-    tiles = _block_count(asked) * _block_count(offered)
-    tasks = min(4 * tiles, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    query_tiles, candidate_tiles = (
-        _dealt(own, other, names).repartition(tasks, *tile).groupBy(*tile)
-        for own, other, names in [(asked, offered, tile), (offered, asked, tile[::-1])]
-    )
+    query_blocks, candidate_blocks = (1 + t.size_bytes // BLOCK_BYTES for t in (asked, offered))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    counts = {"queries": query_blocks, "candidates": max(candidate_blocks, cores // query_blocks)}
+    query_tiles = _tiles(asked.frame, "queries", "candidates", counts)
+    candidate_tiles = _tiles(offered.frame, "candidates", "queries", counts)
 
     def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         return _search_tile(some_queries, some_candidates.sort_by("id"), k, skip_own)
@@ -122,15 +119,16 @@ def _vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
-def _block_count(vectors: Measured) -> int:
-    return 1 + vectors.size_bytes // BLOCK_BYTES
-
-
-def _dealt(own: Measured, other: Measured, names: Sequence[str]) -> DataFrame:
+def _tiles(vectors: DataFrame, own: str, other: str, counts: Mapping[str, int]) -> GroupedData:
     """Each row in one block of its own table, once for every block of the other."""
-    block = F.pmod(F.xxhash64("row"), _block_count(own)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(_block_count(other) - 1)))
-    return own.frame.select("id", "vector", block.alias(names[0]), others.alias(names[1]))
+    blocks = {
+        own: F.pmod(F.xxhash64("row"), counts[own]).cast("int"),
+        other: F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))),
+    }
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Tiles are small but costly, so adaptive execution must not merge their partitions.
+    tasks = min(4 * math.prod(counts.values()), partitions)
+    return vectors.withColumns(blocks).drop("row").repartition(tasks, *counts).groupBy(*counts)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool) -> pa.Table:
@@ -150,7 +148,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool
 
 
 def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Matrices of equal width: of floats while merits are exact in them, else of Python integers."""
+    """Matrices of equal width: of floats if merits are exact in them, else of Python integers."""
     sizes = [pc.list_value_length(vectors).to_numpy() for vectors in columns]
     width = int(max(lengths.max(initial=1) for lengths in sizes))
     matrices = [np.zeros((len(lengths), width), np.int64) for lengths in sizes]

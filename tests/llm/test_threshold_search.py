@@ -41,8 +41,8 @@ def test_odd_vectors_and_ties_match_brute_force_across_blocks(spark, monkeypatch
     monkeypatch.setattr(threshold_search, "BLOCK_BYTES", 6000)
     rows = list(enumerate(np.random.default_rng(1).integers(-2, 3, (150, 3)).tolist()))
     rows += [(key, [2, 2, -2]) for key in range(200, 280)]
-    rows += [(300, None), (301, [1, None, 1]), (None, [9, 9, 9]), (302, []), (303, [1]), (-4, [0] * 5)]
-    rows += [(304, [5, 1, 1]), (304, [5, 1, 1]), (304, [1, 5, 1])]
+    rows += [(300, None), (301, [1, None, 1]), (None, [9, 9, 9]), (302, []), (303, [1])]
+    rows += [(304, [5, 1, 1]), (304, [5, 1, 1]), (304, [1, 5, 1]), (-4, [0] * 5)]
     rows += [(305, [2**30 + 1, 1, 0]), (306, [2**30 + 1, 2, 0])]
     vectors = table(spark, rows)
     found = top_k_inner_products(vectors, vectors, k, skip_own=skip_own).collect()
