@@ -1,9 +1,9 @@
 r"""Formatting conversations as training windows that fit a token budget, in Spark SQL alone.
 
-A window is ``<s>`` followed by turns of the form ``<|role|>\ntext</s>\n``. Prefix sums of the turns'
-tokens decide where a window is full. Each later window starts with the conversation's system turn
-and some recent history. Those repeated turns lie outside the loss mask, so that every assistant
-turn is learned exactly once.
+A window is ``<s>`` followed by turns of the form ``<|role|>\ntext</s>\n``. Prefix sums of the
+turns' tokens decide where a window is full. Each later window starts with the conversation's system
+turn and some recent history. Those repeated turns lie outside the loss mask, so that every
+assistant turn is learned exactly once.
 
 A control string inside a role or text gets a backslash after its first character, as in ``<\/s>``,
 and one that already has backslashes there gets one more. That is reversible, and other text stays

@@ -56,7 +56,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, similarity 0.8 or more."""
-    return duplicate_classes(read_corpus(spark, data_dir, "documents"))
+    return duplicate_classes(read_corpus(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -81,7 +81,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, without the ids themselves."""
+    """Where each piece of each document lies in the packed sequences, and its ids' checksum."""
     return pack_corpus(read_corpus(spark, data_dir, "documents")).drop("ids")
 
 

@@ -1,8 +1,11 @@
 """DuckDB SQL that restates the corpus queries whose result is fixed, by the plainest method."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
 
-# All columns of the language model's scores but the smoothed one.
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+# All columns of the language model's scores but the smoothed one. DuckDB has no CRC-32, so it needs
+# the table folds, with doc_id and held_out.
 BASELINE_SCORES = rf"""
 WITH tokens AS (
     SELECT doc_id, held_out,
@@ -29,7 +32,8 @@ WITH vectors AS (
     FROM vectors AS asking JOIN vectors AS found ON asking.vec_id <> found.vec_id
     WHERE asking.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores QUALIFY rank <= 20
 """

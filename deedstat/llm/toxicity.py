@@ -3,10 +3,10 @@
 Besides a weight for each term, the machine learns one for each pair of terms. It can thus find an
 insult harmless and a group's name harmless, and yet the two together toxic.
 
-Terms are the words of a whole text, with A to Z lower-cased, and their stems, so that one inflection
-of a word teaches the others. Spark counts them over all labelled texts and selects those that tell
-most about the label, plus the most frequent ones, which may matter only in pairs. The machine is
-fitted on a bounded sample, broadcast, and applied without a shuffle.
+Terms are the words of a whole text, with A to Z lower-cased, and their stems, so that one form of a
+word teaches the others. Spark counts them over all labelled texts and selects those that tell most
+about the label, plus the most frequent ones, which may matter only in pairs. The machine is fitted
+on a bounded sample, broadcast, and applied without a shuffle.
 """
 
 from collections.abc import Iterator

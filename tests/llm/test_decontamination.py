@@ -55,7 +55,8 @@ def brute_force(rows, items):
                 if owners := windows.get(tuple(found[start : start + size])):
                     hit |= set(range(start, start + size))
                     sources |= owners - {None}
-        yield doc_id, len(found), len(hit), bool(hit), tuple(sorted(map(str, sources))), *sorted(hit)
+        names = tuple(sorted(map(str, sources)))
+        yield doc_id, len(found), len(hit), bool(hit), names, *sorted(hit)
 
 
 def test_winnowing_keeps_a_third_of_the_runs():

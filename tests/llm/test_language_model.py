@@ -45,7 +45,7 @@ def brute_force(training, scored, order):
             for size in range(2, min(order, end) + 1):
                 if history := rough(tokens[end - size : end - 1]):
                     weight = smoothing.trust * history / (history + smoothing.prior)
-                    chance = weight * rough(tokens[end - size : end]) / history + (1 - weight) * chance
+                    chance += weight * (rough(tokens[end - size : end]) / history - chance)
             score += math.log10(chance)
         base = sum(math.log10((count + 1) / total) for count in exact)
         yield doc_id, len(exact), sum(map(bool, exact)), sum(words), base, score

@@ -18,7 +18,8 @@ GPL = "This work is licensed under the GNU General Public License, version {}."
 
 def files(spark, rows):
     extra = [f"'extra' AS {name}" for name in [*CLASHING, "license", "directory", "origin"]]
-    return spark.createDataFrame(rows, "doc_id LONG, path STRING, text STRING").selectExpr("*", *extra)
+    table = spark.createDataFrame(rows, "doc_id LONG, path STRING, text STRING")
+    return table.selectExpr("*", *extra)
 
 
 def words(text):
@@ -31,7 +32,7 @@ def test_headers_win_and_others_inherit_from_the_nearest_directory(spark):
         ("a/x/y/z/deep.c", prose(1, 50), "MIT", "a/LICENSE", 3, "inherited"),
         ("a/own.c", f"/*\n{APACHE_HEADER}\n */\ncode", "Apache-2.0", "a/own.c", 2, "header"),
         ("a/lib/COPYING", GPL.format(2), "GPL-2.0", "a/lib/COPYING", 1, "license_file"),
-        ("a/lib/LICENSE.md", "house rules", "NOASSERTION", "a/lib/LICENSE.md", None, "license_file"),
+        ("a/lib/LICENSE.md", "be kind", "NOASSERTION", "a/lib/LICENSE.md", None, "license_file"),
         ("/a/./lib//sub/f.c", None, "GPL-2.0", "a/lib/COPYING", 1, "inherited"),
         ("a/library/f.c", "", "MIT", "a/LICENSE", 3, "inherited"),
         ("a/own/licence", None, "NOASSERTION", "a/own/licence", None, "license_file"),

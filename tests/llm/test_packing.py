@@ -75,7 +75,7 @@ def test_patterns_use_up_the_histogram_however_large_its_counts(histogram, facto
 
 def test_windows_are_filled_where_first_fit_would_leave_gaps(spark):
     lengths = [5, 4, 3, 3, 3, 2] * 200 + [None, 0, 11]
-    items = spark.createDataFrame([(n % 5, size) for n, size in enumerate(lengths)], "k INT, length INT")
+    items = spark.createDataFrame(zip(itertools.cycle(range(5)), lengths), "k INT, length INT")
     rows = pack(items.selectExpr("*", "'old' AS offset", "1 AS rank"), 10, ["k"]).collect()
     assert {row.length for row in rows if row.sequence_id is None} == {None, 0, 11}
     fills = assert_gapless([row for row in rows if row.sequence_id is not None], 10)

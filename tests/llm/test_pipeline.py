@@ -18,7 +18,8 @@ def write_tables(spark, folder, rows, labels):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     labels = [(n, int(n % 5 == 0)) for n in range(200)]
     rows = [(n, prose(n, 60, 300) + " snarfle" * toxic) for n, toxic in labels]
-    rows += [(300, f"{prose(300, 60, 300)} snarfle"), (301, rows[1][1]), (302, f"{rows[2][1]} more")]
+    rows += [(300, f"{prose(300, 60, 300)} snarfle")]
+    rows += [(301, rows[1][1]), (302, f"{rows[2][1]} more")]
     rows += [(303, f"{prose(303, 60, 300)} {QUESTION}"), (304, prose(5, 60, 300)), *odd_rows()]
     write_tables(spark, tmp_path, rows, labels)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()

@@ -21,7 +21,8 @@ def accuracy(model, labelled):
 
 
 def insults(count):
-    return [(f"{prose(n, 30, 300)} {'Snarfle!' * (n % 5 == 0)}", int(n % 5 == 0)) for n in range(count)]
+    labels = [int(n % 5 == 0) for n in range(count)]
+    return [(prose(n, 30, 300) + " Snarfle!" * toxic, toxic) for n, toxic in enumerate(labels)]
 
 
 def test_the_margin_is_the_sum_over_all_pairs():
@@ -34,15 +35,15 @@ def test_the_margin_is_the_sum_over_all_pairs():
 
 def test_pairs_are_learned_that_no_linear_model_can_express(spark):
     """Each word is toxic about one subject and harmless about the other."""
-    phrases = [("rotten martians", 1), ("rotten apples", 0), ("green martians", 0), ("green apples", 1)]
-    rows = [(f"{prose(n, 20, 200)} {phrases[n % 4][0]}", phrases[n % 4][1]) for n in range(1600)]
+    phrases = ["rotten martians", "green apples", "rotten apples", "green martians"]
+    rows = [(f"{prose(n, 20, 200)} {phrases[n % 4]}", int(n % 4 < 2)) for n in range(1600)]
     training, held_out = examples(spark, rows[:1200]), examples(spark, rows[1200:])
     assert accuracy(fit_toxicity(training), held_out) > 0.98
     assert accuracy(fit_toxicity(training, training=Training(factors=0)), held_out) < 0.7
 
 
 def test_odd_rows_are_scored_by_their_whole_text(spark):
-    noise = [(None, 0), ("", 0), ("snarfle", None), ("snarfle", 7), *[("a mislabelled copy", 1)] * 200]
+    noise = [(None, 0), ("", 0), ("snarfle", None), ("snarfle", 7), *[("wrongly labelled", 1)] * 200]
     model = fit_toxicity(examples(spark, insults(600) + noise), max_sample_rows=400)
     rows = [*odd_rows(), (1, f"{prose('calm', 50_000, 300)} SNARFLES")]
     docs = documents(spark, rows)
@@ -59,7 +60,7 @@ def test_the_fit_does_not_depend_on_the_partitioning(spark):
     assert (one.machine.weights == other.machine.weights).all()
 
 
-@pytest.mark.parametrize("rows", [[], [("calm words", 0)], [(None, 0), ("", 0), ("a", 0), ("b", 1)]])
+@pytest.mark.parametrize("rows", [[], [("calm", 0)], [(None, 0), ("", 0), ("a", 0), ("b", 1)]])
 def test_without_evidence_nothing_is_toxic(spark, rows):
     assert fit_toxicity(examples(spark, rows)).drop_toxic(documents(spark, [(1, "a")])).count() == 1
 

@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, odd_rows
 
 
 def pieces(spark, rows):
-    encoded = [(*row[:2], None if row[2] is None else np.array(row[2], "<u4").tobytes()) for row in rows]
+    encoded = [(*at, None if ids is None else np.array(ids, "<u4").tobytes()) for *at, ids in rows]
     frame = spark.createDataFrame(encoded, "sequence_id LONG, offset LONG, ids BINARY")
     return frame.selectExpr("*", "'extra' AS slot", "'extra' AS shard", "'extra' AS packed")
 
@@ -48,8 +48,8 @@ def test_packed_documents_can_be_read_back_from_any_slot(spark, tmp_path):
 
 
 def test_odd_pieces(spark, tmp_path):
-    rows = [(0, 0, [1, 2]), (0, 0, [1, 2]), (0, 1, [70_000, 4]), (3, 2, [5]), (3, 0, []), (4, 0, None)]
-    rows += [(None, 0, [6]), (0, None, [6]), (-1, 0, [6])]
+    rows = [(0, 0, [1, 2]), (0, 0, [1, 2]), (0, 1, [70_000, 4]), (3, 2, [5]), (3, 0, [])]
+    rows += [(4, 0, None), (None, 0, [6]), (0, None, [6]), (-1, 0, [6])]
     index = write_training_shards(pieces(spark, rows), str(tmp_path), "key", 4, 1, "<u4", pad_id=9)
     records = [ids.tolist() for ids in read_sequences(str(tmp_path))]
     assert {row.sequence_id: (records[row.slot], row.n_tokens) for row in index.collect()} == {
