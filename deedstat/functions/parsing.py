@@ -27,7 +27,8 @@ def csv_fields(column: str) -> Column:
     raw = f"regexp_extract_all(',' || {line}, r',((?:{_QUOTED_RUN})?+[^,]*+)', 1)"
     inner = f"""replace(regexp_replace(field, r'^{_QUOTED_RUN}', '$1'), '""', '"')"""
     unquoted = f"""field -> IF(startswith(ltrim(field), '"'), {inner}, field)"""
-    return F.expr(f"""IF(contains({line}, '"'), transform({raw}, {unquoted}), split({line}, ','))""")
+    has_quote = f"""contains({line}, '"')"""
+    return F.expr(f"IF({has_quote}, transform({raw}, {unquoted}), split({line}, ','))")
 
 
 def trimmed_text(column: str) -> Column:

@@ -8,8 +8,8 @@ coefficients. All three are null if fewer than three points have weight.
 
 One solver serves series of every length. A series is cut into sorted tiles of ``TILE_POINTS``. A
 position needs the very points of only a few: its own tile and those at the ends of its window. On
-any other stretch its weights are one polynomial, so twelve Gauss nodes give exactly the same sums as
-the stretch's points. Stretches are condensed in a tree, which makes the work ``n log n``.
+any other stretch its weights are one polynomial, so twelve Gauss nodes give exactly the same sums
+as the stretch's points. Stretches are condensed in a tree, which makes the work ``n log n``.
 """
 
 import math
@@ -82,7 +82,8 @@ def _single_tiles(series: DataFrame, by: Sequence[str], grid: int | None) -> Dat
     """Where every series is one tile, nothing has to be ranked across tasks or condensed."""
     series = spread(series, fan_out=grid or 1) if by else series.where("size(points) > 0")
     ranked = F.transform("points", lambda point, rank: point.withField("rank", rank))
-    return series.withColumns({"points": ranked, "start": F.lit(-math.inf), "stop": F.lit(math.inf)})
+    everywhere = {"start": F.lit(-math.inf), "stop": F.lit(math.inf)}
+    return series.withColumns({"points": ranked, **everywhere})
 
 
 def _stretches(points: Measured, extents: Measured, by: Sequence[str], longest: int) -> DataFrame:
@@ -133,7 +134,7 @@ def _position_ranges(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _tree(ranked: DataFrame, by: Sequence[str], levels: int) -> Measured:
-    """The ``points`` of each ``node``: tiles at ``level`` 0, and ever wider condensed ones above."""
+    """The ``points`` of each ``node``: tiles at ``level`` 0, and condensed ones above."""
     tile = F.expr(f"rank DIV {TILE_POINTS} AS node")
     nodes = checkpoint(ranked.groupBy(*by, tile).agg(F.expr(_collected("rank"))))
     tree = [nodes]

@@ -194,7 +194,7 @@ def test_the_floor_area_spline_equals_a_dense_solution(spark, request, tables):
 def test_the_method_does_not_change_with_the_length(spark, lengths):
     draw = np.random.default_rng(6)
     positions = {str(length): np.cumsum(draw.lognormal(0, 2, length)) for length in lengths}
-    series = {name: (x, np.sin(x / 300) + draw.normal(size=len(x))) for name, x in positions.items()}
+    series = {key: (x, np.sin(x / 300) + draw.normal(size=len(x))) for key, x in positions.items()}
     found = smooth_with_band(table_of(spark, series), "x", "y", ["g"]).collect()
     expected = [row for name, points in series.items() for row in curve_and_errors(name, *points)]
     assert_same_rows([row[:5] for row in found], expected, 1e-9)

@@ -61,7 +61,7 @@ def test_a_small_batch_reads_a_small_part_of_a_large_ledger(spark, monkeypatch,
     ledger = SalesLedger(spark, tmp_path)
     ledger.open_with(extract(spark, *(sale(n * 7919 % 20_000, "2000") for n in range(20_000))))
     ledger.merge(feed(spark, filing(1, 500, "3000")))
-    batch = feed(spark, *(filing(2 + n, row_id) for n, row_id in enumerate([0, 500, 19_999, 2**62])))
+    batch = feed(spark, *(filing(2 + row_id, row_id) for row_id in (0, 500, 19_999, 2**62)))
     near = ledger.versions_near(measure(batch.select("row_id")))
     assert len(ledger.table.read().inputFiles()) > 100 and len(near.inputFiles()) == 4
 
