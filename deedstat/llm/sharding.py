@@ -106,7 +106,7 @@ def _levels(tree: Sequence[Shard]) -> list[list[list[dict]]]:
         raise ValueError("Shard numbers must be distinct.")
     if not all(0 <= shard.weight < math.inf for shard in tree) or not any(s.weight for s in tree):
         raise ValueError("Shard weights must be finite and not negative, and one must be positive.")
-    levels, parents = [], {(): 0}
+    levels, parents = [], {(shard.expansion,): 0 for shard in tree}
     for depth in range(1, len(LEVELS) + 1):
         weights = defaultdict(list)
         for shard in tree:
