@@ -18,8 +18,8 @@ class Training:
     least_steps: int = 600
     batch_rows: int = 128
     factor_rate: float = 0.05
-    weight_penalty: float = 0.01
-    factor_penalty: float = 0.04
+    weight_penalty: float = 0.003
+    factor_penalty: float = 0.1
     seed: int = 0
 
 
@@ -64,7 +64,7 @@ def fit_machine(
     noise = np.float32(np.sqrt(np.maximum(holders / count, 0.01) / count))[:, None]
     penalties = noise * per_weight(training.weight_penalty / evidence, training.factor_penalty)
     rates = per_weight(evidence, training.factor_rate)
-    weights[:, 1:] = draws.normal(0, 0.01, weights[:, 1:].shape)
+    weights[:, 1:] = draws.normal(0, 0.03, weights[:, 1:].shape)
     norms, bias_norm = np.full_like(weights, 1e-3), 1e-3
     pull = weights * norms / rates
 

@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedstat.llm.arrays import find_sorted, flat, lists, mix, run_starts, text_slices
+from deedstat.llm.arrays import bounds_of, find_sorted, flat, lists, mix, run_starts, text_slices
 from deedstat.llm.factorization import FactorizationMachine, Training, fit_machine
 from deedstat.llm.frames import boxed, column, matching, share, text_of, unboxed
 from deedstat.llm.words import ALPHANUMERIC, Words, split_words
 from deedstat.staging import measure, write_out
 
 STEM_BYTES = (5, 7)
+PASSAGE_WORDS = 2000
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, in place of any column of that name.
 
-        Only the text decides, so copies and repeated rows get equal scores whatever their other
-        columns hold. A null or empty text gets the score of no terms. No rows give no rows.
+        A long text is as toxic as the worst of its passages of at most ``PASSAGE_WORDS``, so that
+        its many harmless terms neither hide an insult nor add up to one. Only the text decides, so
+        copies and repeated rows get equal scores whatever their other columns hold. A null or empty
+        text gets the score of no terms. No rows give no rows.
         """
         shared = share(docs.sparkSession, self)
 
@@ -56,8 +59,11 @@ class ToxicityModel:
     def of_texts(self, texts: pa.Array) -> np.ndarray:
         """The scores of a batch of texts."""
         words = split_words(texts, ALPHANUMERIC)
-        rows, features = _distinct_pairs(words, find_sorted(self.terms, _term_hashes(words)))
-        return self.machine.probabilities(rows, features, len(texts))
+        counts = np.maximum(-(-words.sizes // PASSAGE_WORDS), 1)
+        bounds, owners = bounds_of(counts), words.owners
+        passages = bounds[owners] + words.positions * counts[owners] // words.sizes[owners]
+        held = _distinct_pairs(words, passages, find_sorted(self.terms, _term_hashes(words)))
+        return np.maximum.reduceat(self.machine.probabilities(*held, bounds[-1]), bounds[:-1])
 
 
 def with_labels(
@@ -94,9 +100,7 @@ def fit_toxicity(
 
     selected = _select_terms(examples, count, positives, telling_terms, frequent_terms)
     terms, holders, toxic = (selected[name].to_numpy() for name in ("term", "holders", "toxic"))
-    share = (positives + 1) / (count + 2)
-    odds = (toxic / share + 2) / ((holders - toxic) / (1 - share) + 2)
-    evidence = 0.1 + np.abs(np.log(odds)) / 3
+    evidence = _evidence(holders, toxic, (positives + 1) / (count + 2))
     bits, labels = _sample(examples, count, terms, max_sample_rows)
     return ToxicityModel(terms, fit_machine(bits, labels, evidence, training))
 
@@ -118,6 +122,13 @@ def _select_terms(
     return strongest.union(commonest).distinct().toArrow().sort_by("term")
 
 
+def _evidence(holders: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How much each term says alone: its smoothed log odds, discounted if they could be chance."""
+    odds = (toxic / share + 2) / ((holders - toxic) / (1 - share) + 2)
+    surprise = (toxic - holders * share) ** 2 / (holders * share * (1 - share))
+    return 0.02 + np.abs(np.log(odds)) / 3 * surprise / (surprise + 20)
+
+
 def _sample(
     examples: DataFrame, count: int, terms: np.ndarray, max_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +156,7 @@ def _sample(
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = split_words(batch["text"], ALPHANUMERIC)
-        rows, terms = _distinct_pairs(words, _term_hashes(words))
+        rows, terms = _distinct_pairs(words, words.owners, _term_hashes(words))
         terms = lists(terms.astype(np.int32), np.searchsorted(rows, range(len(batch) + 1)))
         yield pa.record_batch({"label": batch["label"], "terms": terms})
 
@@ -158,9 +169,9 @@ def _term_hashes(words: Words) -> np.ndarray:
     return (np.stack([words.vocabulary_hashes, *stems]) >> 33).view(np.int64)
 
 
-def _distinct_pairs(words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text with each of the values that its words have, in order; -1 stands for no value."""
-    rows, codes, _ = words.tally(words.owners)
+def _distinct_pairs(words: Words, groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each group with each of the values that its words have, in order; -1 stands for no value."""
+    rows, codes, _ = words.tally(groups)
     held = values[:, codes]
     pairs = np.sort((rows << 32 | held)[held >= 0])
     pairs = pairs[run_starts(pairs)]
