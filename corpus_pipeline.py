@@ -5,11 +5,14 @@ quote the benchmark. What is left is tokenized and packed. Each stage's result i
 to the shared folder and read again, so that a lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedstat.llm.decontamination import drop_contaminated
 from deedstat.llm.near_duplicates import drop_near_duplicates
 from deedstat.llm.queries import corpus_toxicity_model, pack_corpus, read_corpus
+from deedstat.session import build_session
 from deedstat.staging import write_out
 
 
@@ -51,3 +54,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
