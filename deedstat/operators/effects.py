@@ -42,9 +42,14 @@ def to_cells(
     return spread(groups.agg(F.expr("count(1) AS n"), mean, variance))
 
 
+def merge_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n`` and ``mean`` of cells merged by ``keys``; all that fitting needs."""
+    return cells.groupBy(*keys).agg(F.expr("sum(n) AS n"), F.expr(f"{CELL_MEAN} AS mean"))
+
+
 def pool_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Checkpointed ``n`` and ``mean`` of cells merged by ``keys``; all that fitting needs."""
-    return spread(cells.groupBy(*keys).agg(F.expr("sum(n) AS n"), F.expr(f"{CELL_MEAN} AS mean")))
+    """``merge_cells``, checkpointed."""
+    return spread(merge_cells(cells, keys))
 
 
 def with_empty_cell(cells: DataFrame) -> DataFrame:
@@ -172,7 +177,8 @@ class EffectsModel:
         rows = attach(rows, self.means, self.by)
         for term, (factor, levels) in zip(self._terms(), self.effects.items()):
             keys = [*self.by, factor]
-            rows = attach(rows, levels.project(*map(quoted, keys), f"effect AS {term}"), keys)
+            effects = levels.project(*map(quoted, keys), f"effect AS {term}")
+            rows = attach(rows, effects, keys, expected=levels.frame)
         return rows
 
     def _prediction(self, step: int | None = None, filled: bool = False) -> str:

@@ -34,18 +34,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
-def attach(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+def attach(
+    rows: DataFrame, table: Measured, keys: Sequence[str], expected: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of ``table`` to ``rows``, once for each match; null if there is none.
 
     A small table is broadcast. A large one is joined by shuffle, with the hot keys of ``rows``
-    salted, which takes one more pass over those keys. Without keys the table is a single row,
+    salted, which takes one more pass over those keys. A stream cannot be counted in advance, so it
+    goes by the count ``n`` of each key in ``expected``. Without keys the table is a single row,
     whose values become constants.
     """
     if not keys:
         return rows.select("*", *table.constants)
-    if table.size_bytes <= BROADCAST_BYTES or rows.isStreaming:
+    if table.size_bytes <= BROADCAST_BYTES or (rows.isStreaming and expected is None):
         return null_safe_join(rows, broadcast_if_small(table), keys, "left")
-    return _salted_join(rows, table.frame, keys)
+    counts = expected if rows.isStreaming else rows.groupBy(*keys).agg(F.expr("count(1) AS n"))
+    return _salted_join(rows, table.frame, keys, counts)
 
 
 def attach_aggregates(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -62,10 +66,12 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
     return rows.join(listed, key, "left").fillna(False, [flag])
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame
+) -> DataFrame:
     """Left join that deals the rows of a hot key to many tasks, each with a copy of its match."""
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = measure(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    needs = counts.select(*keys, F.ceil(F.col("n") / ROWS_PER_SALT).alias("_salts"))
+    hot = measure(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     if not hot.rows:
         return null_safe_join(rows, table, keys, "left")
 

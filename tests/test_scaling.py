@@ -65,6 +65,26 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark, configu
     assert "skew=true" in plan_of(matched) and "Broadcast" not in plan_of(matched)
 
 
+def test_a_hot_key_is_salted_without_adaptive_execution(spark, configure, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 1000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    table = staging.measure(spark.range(3000).selectExpr("nullif(id, 0) AS k", "id AS label"))
+    rows = spark.range(0, 60_000, 1, 24).selectExpr("id", "IF(id % 2 = 0, NULL, id % 3000) AS k")
+    matched = lookups.attach(rows, table, ["k"]).where("label <=> coalesce(k, 0)")
+    sizes = [row["count"] for row in matched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 15_000
+
+    stream = spark.readStream.format("rate").load().selectExpr("value AS k")
+    expected = spark.range(1).selectExpr("7L AS k", "5000 AS n")
+    assert lookups.attach(stream, table, ["k"], expected).columns == ["k", "label"]
+
+
+def test_bytes_and_nested_values_count_towards_a_size(spark):
+    nested = "array(named_struct('parts', array(binary(repeat('x', 1000)), NULL))) AS nested"
+    assert 3000 < staging.measure(spark.range(3).selectExpr(nested)).size_bytes < 3500
+
+
 def test_a_table_is_measured_even_if_the_observation_is_lost(spark, monkeypatch):
     monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(60)))
     started = time.monotonic()
@@ -78,6 +98,13 @@ def test_a_cluster_must_name_a_shared_folder():
         staging.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_falls_back_on_its_warehouse(monkeypatch):
+    monkeypatch.delenv(staging.SCRATCH_VARIABLE, raising=False)
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=id)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/house"})
+    assert staging.shared_folder(session) == "file:/house/_scratch"
+
+
 def test_scratch_output_goes_to_the_named_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/1234")
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
