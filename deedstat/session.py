@@ -7,10 +7,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A lookup that is too large to broadcast relies on these to split its hot keys.
+    # Lookups salt their hottest keys themselves; these even out what remains.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task can then write a few partitions of a table at once, without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Long-running streams checkpoint in every batch; let Spark reclaim what is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No filing is ever too late, so the set of seen filings has to be able to outgrow the heap.

@@ -60,6 +60,7 @@ FIELDS = (
 USUAL_HEADER = ",".join(field.header for field in FIELDS)
 MAX_HEADER_CHARS = 65_536
 
+_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Only Spark can unpack these. PyArrow knows .gz, .bz2 and .zst.
 _HADOOP_CODECS = (".deflate", ".lz4", ".snappy", ".gzip", ".zstd")
 
@@ -72,7 +73,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The ``path`` of each file that lands in or below ``folder``, as a stream."""
-    reader = spark.readStream.schema(_listing(spark, folder).schema)
+    reader = spark.readStream.schema(_LISTING_SCHEMA)
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return reader.load(str(folder), "binaryFile", **options).select("path")
 
