@@ -1,22 +1,21 @@
 """Choosing the penalty of the additive model.
 
-A whole grid of penalties costs the same few jobs as one. The grid is cut into blocks, each cell
-is repeated once per block, and a block's penalties are the slots of an array. Joining and hashing,
-which cost far more than the arithmetic, are so paid per block and not per penalty.
+A whole grid of penalties costs the same few jobs as one. A level's effects under all penalties are
+one array, so a cell is looked up once per factor. It is repeated per penalty only on its way into
+the aggregation, which combines on the map side.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
-from deedstat.operators.effects import cell_means, cell_rmse, with_empty_cell
+from deedstat.operators.effects import cell_means, cell_rmse, merge_cells, with_empty_cell
 from deedstat.operators.lookups import attach
 from deedstat.staging import Measured, measure
 
-BLOCK_SLOTS = 16
 ROUNDING_NOISE = 1e-14
 
 
@@ -24,7 +23,7 @@ ROUNDING_NOISE = 1e-14
 class ModelGrid:
     """The additive model fitted for every penalty of a grid, per group of the ``by`` columns.
 
-    ``effects`` maps each factor to a table with an array of effects per block and level.
+    ``effects`` maps each factor to a table with an array of effects per level.
     """
 
     penalties: Sequence[float]
@@ -34,58 +33,50 @@ class ModelGrid:
 
     def with_factor(self, cells: DataFrame, factor: str) -> "ModelGrid":
         """These models plus one more factor, fitted on what they leave of the training cells."""
-        left_over = self._per_slot(lambda prediction: f"sum(n * (mean - ({prediction})))")
-        shrunk = f"zip_with(sums, {self._block_penalties()}, (total, lam) -> total / (n + lam))"
+        pooled = merge_cells(cells, [*self.by, *self.effects, factor])
+        shrunk = f"sum(n * (mean - _prediction)) / (sum(n) + {self._penalty()})"
+        effects = "sort_array(collect_list(struct(_slot, effect))).effect"
         fitted = (
-            self._with_terms(cells)
-            .groupBy(*self.by, "_block", factor)
-            .agg(F.expr("sum(n) AS n"), F.expr(f"{left_over} AS sums"))
-            .selectExpr("* EXCEPT (n, sums)", f"{shrunk} AS _effects_{len(self.effects)}")
+            self._per_penalty(pooled)
+            .groupBy(*self.by, factor, "_slot")
+            .agg(F.expr(f"{shrunk} AS effect"))
+            .groupBy(*self.by, factor)
+            .agg(F.expr(f"{effects} AS _effects_{len(self.effects)}"))
         )
         return replace(self, effects={**self.effects, factor: measure(fitted)})
 
     def score(self, cells: DataFrame) -> DataFrame:
         """The tuning curve: ``EffectsModel.score`` with one row per group and penalty ``lam``."""
-        unseen = " OR ".join(["false", *(f"{term} IS NULL" for term in self._terms())])
         totals = (
             "sum(n) AS n",
-            f"sum(IF({unseen}, n, 0)) AS n_unseen",
+            "sum(IF(_unseen, n, 0)) AS n_unseen",
             f"{cell_rmse('mu')} AS baseline_rmse",
-            f"{self._per_slot(cell_rmse)} AS errors",
+            f"{self._penalty()} AS lam",
+            f"{cell_rmse('_prediction')} AS rmse_filled",
         )
         return (
-            self._with_terms(cells if self.by else with_empty_cell(cells))
-            .groupBy(*self.by, "n_train", "mu", "_block")
+            self._per_penalty(cells if self.by else with_empty_cell(cells))
+            .groupBy(*self.by, "n_train", "mu", "_slot")
             .agg(*map(F.expr, totals))
-            .selectExpr("*", f"posexplode({self._block_penalties()}) AS (slot, lam)")
-            .selectExpr(
-                "* EXCEPT (_block, errors, slot)",
-                "errors[slot] AS rmse_filled",
-                "IF(n_unseen = 0, errors[slot], NULL) AS rmse",
-            )
+            .selectExpr("* EXCEPT (_slot)", "IF(n_unseen = 0, rmse_filled, NULL) AS rmse")
         )
 
-    def _terms(self) -> list[str]:
-        return [f"_effects_{number}" for number in range(len(self.effects))]
-
-    def _with_terms(self, cells: DataFrame) -> DataFrame:
-        blocks = f"sequence(0, {(len(self.penalties) - 1) // BLOCK_SLOTS})"
-        cells = attach(cells, self.means, self.by).selectExpr("*", f"explode({blocks}) AS _block")
+    def _per_penalty(self, cells: DataFrame) -> DataFrame:
+        """Each cell once per ``_slot`` of the grid. An unseen level adds nothing."""
+        cells = attach(cells, self.means, self.by)
         for factor, levels in self.effects.items():
-            cells = attach(cells, levels, [*self.by, "_block", factor])
-        return cells
-
-    def _block_penalties(self) -> str:
-        values = [f"{float(penalty)!r}D" for penalty in self.penalties]
-        starts = range(0, len(values), BLOCK_SLOTS)
-        return f"{_array(_array(values[start : start + BLOCK_SLOTS]) for start in starts)}[_block]"
-
-    def _per_slot(self, aggregate: Callable[[str], str]) -> str:
-        """SQL for an array of ``aggregate(prediction)`` per slot; an unseen level adds nothing."""
-        return _array(
-            aggregate(" + ".join(["mu", *(f"coalesce({t}[{slot}], 0)" for t in self._terms())]))
-            for slot in range(min(BLOCK_SLOTS, len(self.penalties)))
-        )
+            cells = attach(cells, levels, [*self.by, factor])
+        terms = [f"_effects_{number}" for number in range(len(self.effects))]
+        unseen = " OR ".join(["false", *(f"{term} IS NULL" for term in terms)])
+        prediction = " + ".join(["mu", *(f"coalesce({term}[_slot], 0)" for term in terms)])
+        slots = f"explode(sequence(0, {len(self.penalties) - 1})) AS _slot"
+        repeated = cells.selectExpr("*", f"{unseen} AS _unseen", slots)
+        return repeated.selectExpr("*", f"{prediction} AS _prediction")
+
+    def _penalty(self) -> str:
+        """The grid goes into the plan as one text, which is far quicker to analyze than a list."""
+        grid = ",".join(repr(float(penalty)) for penalty in self.penalties)
+        return f"CAST(split('{grid}', ',') AS ARRAY<DOUBLE>)[_slot]"
 
 
 def fit_grid(
@@ -142,7 +133,3 @@ def refine_penalty(
         low, high = max(centre - reach, grid[0]), min(centre + reach, grid[-1])
         winners.append(winner(range(low, high + 1, step)))
     return winners
-
-
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
