@@ -190,12 +190,19 @@ class EffectsModel:
 
 
 def fit_effects(
-    cells: DataFrame, factors: Sequence[str], penalty: float = 0.0, by: Sequence[str] = ()
+    cells: DataFrame,
+    factors: Sequence[str],
+    penalty: float = 0.0,
+    by: Sequence[str] = (),
+    means: Measured | None = None,
 ) -> EffectsModel:
-    """Fit the factors in order. With ``by``, every group gets its own model in the same jobs."""
+    """Fit the factors in order. With ``by``, every group gets its own model in the same jobs.
+
+    Several fits of the same cells can share their ``cell_means``.
+    """
     if penalty < 0:
         raise ValueError(f"The penalty must not be negative, but is {penalty}.")
-    model = EffectsModel(float(penalty), tuple(by), cell_means(cells, by), {})
+    model = EffectsModel(float(penalty), tuple(by), means or cell_means(cells, by), {})
     for factor in factors:
         model = model.with_factor(cells, factor)
     return model

@@ -1,11 +1,11 @@
 """Choosing the penalty of the additive model.
 
 A whole grid of penalties costs the same few jobs as one. A level's effects under all penalties are
-one array, so a cell is looked up once per factor. It is repeated per penalty only on its way into
-the aggregation, which combines on the map side.
+one array, so a cell is looked up once per factor. On its way into the aggregation it is repeated
+once per block of penalties, which keeps both the rows and the generated code small.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
@@ -16,6 +16,7 @@ from deedstat.operators.effects import cell_means, cell_rmse, merge_cells, with_
 from deedstat.operators.lookups import attach
 from deedstat.staging import Measured, measure
 
+BLOCK_SLOTS = 8
 ROUNDING_NOISE = 1e-14
 
 
@@ -34,58 +35,77 @@ class ModelGrid:
     def with_factor(self, cells: DataFrame, factor: str) -> "ModelGrid":
         """These models plus one more factor, fitted on what they leave of the training cells."""
         pooled = merge_cells(cells, [*self.by, *self.effects, factor])
-        shrunk = f"sum(n * (mean - _prediction)) / (sum(n) + {self._penalty()})"
-        effects = "sort_array(collect_list(struct(_slot, effect))).effect"
+        sums = self._per_slot(lambda prediction: f"sum(n * (mean - ({prediction})))")
+        in_order = "flatten(sort_array(collect_list(struct(_block, sums))).sums) AS sums"
+        shrunk = f"transform(sums, (total, slot) -> total / (n + get({self._grid()}, slot)))"
         fitted = (
-            self._per_penalty(pooled)
-            .groupBy(*self.by, factor, "_slot")
-            .agg(F.expr(f"{shrunk} AS effect"))
-            .groupBy(*self.by, factor)
-            .agg(F.expr(f"{effects} AS _effects_{len(self.effects)}"))
+            self._per_block(pooled)
+            .groupBy(*self.by, factor, "_block")
+            .agg(F.expr("sum(n) AS n"), F.expr(f"{sums} AS sums"))
+            .groupBy(*self.by, factor, "n")
+            .agg(F.expr(in_order))
+            .selectExpr("* EXCEPT (n, sums)", f"{shrunk} AS _effects_{len(self.effects)}")
         )
         return replace(self, effects={**self.effects, factor: measure(fitted)})
 
     def score(self, cells: DataFrame) -> DataFrame:
         """The tuning curve: ``EffectsModel.score`` with one row per group and penalty ``lam``."""
+        unseen = " OR ".join(["false", *(f"{term} IS NULL" for term in self._terms())])
         totals = (
             "sum(n) AS n",
-            "sum(IF(_unseen, n, 0)) AS n_unseen",
+            f"sum(IF({unseen}, n, 0)) AS n_unseen",
             f"{cell_rmse('mu')} AS baseline_rmse",
-            f"{self._penalty()} AS lam",
-            f"{cell_rmse('_prediction')} AS rmse_filled",
+            f"{self._per_slot(cell_rmse)} AS errors",
         )
+        penalties = f"slice({self._grid()}, _block + 1, {BLOCK_SLOTS})"
         return (
-            self._per_penalty(cells if self.by else with_empty_cell(cells))
-            .groupBy(*self.by, "n_train", "mu", "_slot")
+            self._per_block(cells if self.by else with_empty_cell(cells))
+            .groupBy(*self.by, "n_train", "mu", "_block")
             .agg(*map(F.expr, totals))
-            .selectExpr("* EXCEPT (_slot)", "IF(n_unseen = 0, rmse_filled, NULL) AS rmse")
+            .selectExpr("*", f"posexplode({penalties}) AS (slot, lam)")
+            .selectExpr(
+                "* EXCEPT (_block, errors, slot)",
+                "errors[slot] AS rmse_filled",
+                "IF(n_unseen = 0, errors[slot], NULL) AS rmse",
+            )
         )
 
-    def _per_penalty(self, cells: DataFrame) -> DataFrame:
-        """Each cell once per ``_slot`` of the grid. An unseen level adds nothing."""
+    def _terms(self) -> list[str]:
+        return [f"_effects_{number}" for number in range(len(self.effects))]
+
+    def _per_block(self, cells: DataFrame) -> DataFrame:
+        """Each cell with its effects, once per ``_block``, which is the block's first slot."""
         cells = attach(cells, self.means, self.by)
         for factor, levels in self.effects.items():
             cells = attach(cells, levels, [*self.by, factor])
-        terms = [f"_effects_{number}" for number in range(len(self.effects))]
-        unseen = " OR ".join(["false", *(f"{term} IS NULL" for term in terms)])
-        prediction = " + ".join(["mu", *(f"coalesce({term}[_slot], 0)" for term in terms)])
-        slots = f"explode(sequence(0, {len(self.penalties) - 1})) AS _slot"
-        repeated = cells.selectExpr("*", f"{unseen} AS _unseen", slots)
-        return repeated.selectExpr("*", f"{prediction} AS _prediction")
-
-    def _penalty(self) -> str:
+        blocks = f"sequence(0, {len(self.penalties) - 1}, {BLOCK_SLOTS})"
+        return cells.selectExpr("*", f"explode({blocks}) AS _block")
+
+    def _per_slot(self, aggregate: Callable[[str], str]) -> str:
+        """SQL for an array of ``aggregate(prediction)`` per slot; an unseen level adds nothing."""
+        predictions = (
+            " + ".join(["mu", *(f"coalesce({t}[_block + {slot}], 0D)" for t in self._terms())])
+            for slot in range(min(BLOCK_SLOTS, len(self.penalties)))
+        )
+        return f"array({', '.join(map(aggregate, predictions))})"
+
+    def _grid(self) -> str:
         """The grid goes into the plan as one text, which is far quicker to analyze than a list."""
         grid = ",".join(repr(float(penalty)) for penalty in self.penalties)
-        return f"CAST(split('{grid}', ',') AS ARRAY<DOUBLE>)[_slot]"
+        return f"CAST(split('{grid}', ',') AS ARRAY<DOUBLE>)"
 
 
 def fit_grid(
-    cells: DataFrame, factors: Sequence[str], penalties: Sequence[float], by: Sequence[str] = ()
+    cells: DataFrame,
+    factors: Sequence[str],
+    penalties: Sequence[float],
+    by: Sequence[str] = (),
+    means: Measured | None = None,
 ) -> ModelGrid:
     """``fit_effects`` for all ``penalties`` at once."""
     if len(penalties) == 0 or min(penalties) < 0:
         raise ValueError("Give at least one penalty, and no negative ones.")
-    models = ModelGrid(penalties, tuple(by), cell_means(cells, by), {})
+    models = ModelGrid(penalties, tuple(by), means or cell_means(cells, by), {})
     for factor in factors:
         models = models.with_factor(cells, factor)
     return models

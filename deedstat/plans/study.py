@@ -8,18 +8,18 @@ from pyspark.sql.types import StructType
 
 from deedstat.functions.measures import improvement_pct
 from deedstat.functions.text import format_amount
-from deedstat.operators.effects import EffectsModel, fit_effects
+from deedstat.operators.effects import EffectsModel, cell_means, fit_effects
 from deedstat.operators.lookups import attach, attach_aggregates
 from deedstat.operators.summaries import profile
-from deedstat.operators.tuning import least_error
+from deedstat.operators.tuning import fit_grid, least_error
 from deedstat.plans.charts import store_chart_tables
 from deedstat.plans.cleaning import SOURCE_COLUMNS, Comparison, clean_sales, clean_sales_by_text
 from deedstat.plans.holdout import SIDES, store_sides
 from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.levels import factor_bins
-from deedstat.plans.models import PLAIN_ORDER, price_cells
+from deedstat.plans.models import PENALIZED_ORDER, PLAIN_ORDER, price_cells
 from deedstat.plans.overview import preview, size_up
-from deedstat.plans.penalties import save_best_model, split_cells, tuning_curve
+from deedstat.plans.penalties import PENALTY_GRID, save_best_model, split_cells, tuning_curve
 from deedstat.sources.delivery import fingerprint
 from deedstat.sources.store import StoredTable, store_tables
 from deedstat.staging import checkpoint, run_together, summarize
@@ -43,11 +43,17 @@ def compare_models(training: DataFrame, validation: DataFrame) -> dict[str, Data
 
     The last model's penalty is chosen on the sales that also score it, so its error is optimistic.
     """
-    plain, curve = run_together(
-        training.sparkSession,
-        lambda: fit_effects(training, PLAIN_ORDER).score_steps(validation),
-        lambda: checkpoint(tuning_curve(training, validation).select("lam", "rmse", "n_unseen")),
-    )
+    means = cell_means(training, [])
+
+    def score_plain() -> DataFrame:
+        model = fit_effects(training, PLAIN_ORDER, means=means)
+        return checkpoint(model.score_steps(validation).select("step", "rmse"))
+
+    def score_grid() -> DataFrame:
+        models = fit_grid(training, PENALIZED_ORDER, PENALTY_GRID, means=means)
+        return checkpoint(models.score(validation).select("lam", "rmse", "n_unseen"))
+
+    plain, curve = run_together(training.sparkSession, score_plain, score_grid)
     tuned = least_error(curve).selectExpr(f"{TUNED_STEP}", "max(lam)", "max(rmse)")
     scores = plain.selectExpr("step", "0D AS lam", "rmse").union(tuned)
     method = F.get(F.lit(list(METHODS)), "step").alias("method")

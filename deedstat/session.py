@@ -20,6 +20,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A model takes hundreds of generated classes, which later fits and batches can use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several milliseconds for every column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
