@@ -14,6 +14,7 @@ import csv
 import io
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from deedstat.exceptions import InputError
 from deedstat.functions.parsing import calendar_time, csv_fields, trimmed_text, whole_number
 from deedstat.operators.lookups import attach
-from deedstat.operators.reshaping import compute_once
+from deedstat.operators.reshaping import compute_once, small_table
 from deedstat.staging import Measured, measure
 
 
@@ -59,6 +60,8 @@ FIELDS = (
 )
 USUAL_HEADER = ",".join(field.header for field in FIELDS)
 MAX_HEADER_CHARS = 65_536
+# So few first lines are read sooner by some threads than tasks could be started for them.
+FEW_FILES = 256
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Only Spark can unpack these. PyArrow knows .gz, .bz2 and .zst.
@@ -176,19 +179,13 @@ def _parse(lines: DataFrame, header: Column, width: Column, places: Column) -> D
 def _own_headers(spark: SparkSession, paths: str | list[str]) -> Measured:
     """``file_name`` and ``header`` of the files that open with one.
 
-    Tasks read just the first line of each file. Only if PyArrow cannot open them all, for their
-    file system or their compression, does Spark scan each file's first split instead.
+    Just the first line of each file is read. Only if PyArrow cannot open them all, for their file
+    system or their compression, does Spark scan each file's first split instead.
     """
-
-    @F.arrow_udf("string")
-    def opening(files: pa.Array) -> pa.Array:
-        return pa.array(map(_first_line, files.to_pylist()), pa.string())
-
     known = "|".join(field.header for field in FIELDS)
     is_header = f"""header NOT RLIKE '^[0-9]' AND length(header) < {MAX_HEADER_CHARS}
         AND header RLIKE '(^|,)[ "]*({known})[ "]*(,|$)'"""
-    files = _listing(spark, paths).selectExpr("_metadata.file_path AS file_name")
-    opened = compute_once(files, "header", opening("file_name"))
+    opened = _first_lines(_listing(spark, paths).selectExpr("_metadata.file_path AS file_name"))
     headers = measure(opened.where(f"header IS NULL OR {is_header}"))
     if headers.frame.where("header IS NULL").isEmpty():
         return headers
@@ -197,6 +194,18 @@ def _own_headers(spark: SparkSession, paths: str | list[str]) -> Measured:
     return measure(by_file.agg(F.expr("min_by(line, place) AS header")).where(is_header))
 
 
+def _first_lines(files: DataFrame) -> DataFrame:
+    def read(names: pa.Array) -> pa.Array:
+        with ThreadPoolExecutor(16) as pool:
+            return pa.array(pool.map(_first_line, names.to_pylist()), pa.string())
+
+    names = files.limit(FEW_FILES + 1).toArrow()["file_name"]
+    if len(names) > FEW_FILES:
+        return compute_once(files, "header", F.arrow_udf(read, "string")("file_name"))
+    rows = zip(names.to_pylist(), read(names).to_pylist())
+    return small_table(files.sparkSession, rows, "file_name STRING, header STRING").coalesce(1)
+
+
 def _first_line(uri: str) -> str | None:
     if uri.endswith(_HADOOP_CODECS):
         return None

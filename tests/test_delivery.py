@@ -57,8 +57,10 @@ def test_each_line_gets_its_reason(spark):
     assert parse_lines(lines).select("line", "reason", "address").collect() == cases
 
 
+@pytest.mark.parametrize("few", [256, 2], ids=["by threads", "by tasks"])
 @pytest.mark.parametrize(("suffix", "pack"), [("gz", gzip.compress), ("deflate", zlib.compress)])
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, suffix, pack):
+def test_each_file_is_read_by_its_own_header(spark, monkeypatch, tmp_path, suffix, pack, few):
+    monkeypatch.setattr("deedstat.sources.delivery.FEW_FILES", few)
     swapped = USUAL_HEADER.replace("BLOCK,LOT", "LOT,BLOCK")
     lines = [csv_line(sale(number, block=10, lot=20)) for number in range(3)]
     write_csv(tmp_path / "a 100%.csv", lines[:1], swapped)
