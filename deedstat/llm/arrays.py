@@ -81,14 +81,14 @@ def by_shard(shards: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBa
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], max_rows: int = SLICE_ROWS
+    batches: Iterable[pa.RecordBatch], max_rows: int = SLICE_ROWS, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the column ``text`` holds ``SLICE_BYTES`` at most, or one longer text."""
+    """Cut batches so that the column ``text`` holds ``max_bytes`` at most, or one longer text."""
     for batch in batches:
         bounds = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
         start = 0
         while start < len(batch):
-            fitting = np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right") - 1 - start
+            fitting = np.searchsorted(bounds, bounds[start] + max_bytes, "right") - 1 - start
             rows = int(np.clip(fitting, 1, max_rows))
             yield batch.slice(start, rows)
             start += rows

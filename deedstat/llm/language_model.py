@@ -34,12 +34,13 @@ from deedstat.llm.arrays import (
 from deedstat.llm.frames import column, numbered, share, text_of, type_of
 from deedstat.llm.log_bloom import LogBloom
 from deedstat.llm.words import NON_SPACE, run_hashes, split_words
+from deedstat.operators.reshaping import stack
 from deedstat.staging import Measured, measure
 
 BROADCAST_BYTES = 192 * 2**20
 # The training text that falls to one shard for each order of n-grams.
-SHARD_TEXT_BYTES = 16 * 2**20
-SLICES_PER_COUNT = 4
+SHARD_TEXT_BYTES = 6 * 2**20
+SLICES_PER_COUNT = 2
 
 _END = GOLDEN
 _SCORES = "n_tokens LONG, n_known LONG, train_tokens LONG, base_score DOUBLE, score DOUBLE"
@@ -98,7 +99,7 @@ class NgramModel:
         shared = share(texts.sparkSession, store)
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, max_bytes=SLICE_BYTES // 2):
                 grams = _Ngrams.of(batch["text"], scorer.order)
                 keys, places = np.unique(grams.keys, return_inverse=True)
                 levels, counts = shared.value.look_up(keys)
@@ -110,22 +111,11 @@ class NgramModel:
         stored, shard_count = numbered(texts, "row"), self.shard_count
         block = F.pmod(F.xxhash64("row"), 1 + stored.size_bytes // SLICE_BYTES).alias("block")
         blocks = stored.frame.select("id", "text", block).groupBy("block")
-        # When more is scored than was learned, several copies of a shard share its questions.
-        copies = max(1, round(stored.size_bytes / max(self.train_bytes, SHARD_TEXT_BYTES)))
-        copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
-        shards = self.shards.frame.withColumn("copy", copy).groupBy("shard", "copy")
 
         def ask(rows: pa.Table) -> pa.Table:
             asked = by_shard(shard_count, _distinct(_Ngrams.of(rows["text"], scorer.order).keys))
             return pa.table(asked).append_column("block", pa.repeat(rows["block"][0], len(asked)))
 
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            store = _Store.of(shard.to_pylist(), shard_count, scorer.bloom)
-            levels, counts = store.look_up(flat(asked["keys"]).view(np.uint64))
-            bounds = bounds_of(asked["keys"].combine_chunks().value_lengths().to_numpy())
-            found = {"levels": lists(levels, bounds), "counts": lists(counts, bounds)}
-            return pa.table({"block": asked["block"], "shard": asked["shard"], **found})
-
         def finish(rows: pa.Table, answered: pa.Table) -> pa.Table:
             grams, answered = _Ngrams.of(rows["text"], scorer.order), answered.sort_by("shard")
             places = np.unique(grams.keys, return_inverse=True)[1]
@@ -133,12 +123,35 @@ class NgramModel:
             return pa.table(scorer.scores(rows["id"].combine_chunks(), grams, levels, counts))
 
         questions = blocks.applyInArrow(ask, "shard LONG, keys ARRAY<LONG>, block LONG")
-        dealt = questions.withColumn("copy", F.col("block") % copies).groupBy("shard", "copy")
-        answers = dealt.cogroup(shards).applyInArrow(
-            answer, "block LONG, shard LONG, levels ARRAY<SHORT>, counts ARRAY<LONG>"
-        )
+        # When more is scored than was learned, several copies of a shard share its questions.
+        copies = max(1, round(stored.size_bytes / max(self.train_bytes, SHARD_TEXT_BYTES)))
+        answers = self._answer(questions, copies)
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
+    def _answer(self, questions: DataFrame, copies: int) -> DataFrame:
+        """Stream the questions past their shards, of which a task holds only the current ones."""
+        shard_count, bloom = self.shard_count, self.bloom
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current = []
+            for batch in batches:
+                current = current[-1:] + batch.filter(batch["block"].is_null()).to_pylist()
+                asked = batch.filter(batch["block"].is_valid())
+                store = _Store.of(current, shard_count, bloom)
+                keys = flat(asked["keys"]).view(np.uint64)
+                found = map(store.look_up, np.array_split(keys, 1 + keys.nbytes // SLICE_BYTES))
+                bounds = bounds_of(asked["keys"].value_lengths().to_numpy())
+                levels, counts = (lists(np.concatenate(part), bounds) for part in zip(*found))
+                where = {"block": asked["block"], "shard": asked["shard"]}
+                yield pa.record_batch({**where, "levels": levels, "counts": counts})
+
+        copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        shards = self.shards.frame.withColumn("copy", copy)
+        both = stack([shards, questions.withColumn("copy", F.col("block") % copies)])
+        queued = both.repartition("shard", "copy").sortWithinPartitions("shard", "block")
+        schema = "block LONG, shard LONG, levels ARRAY<SHORT>, counts ARRAY<LONG>"
+        return queued.mapInArrow(answer, schema)
+
 
 def fit_ngram_model(
     docs: DataFrame, text_col: str = "text", order: int = 2, bloom: LogBloom = LogBloom()
@@ -161,27 +174,28 @@ def fit_ngram_model(
             keys, counts = np.unique(keys, return_counts=True)
             yield by_shard(shard_count, keys, counts=counts.astype(np.int32))
 
-    def build(parts: pa.Table) -> pa.Table:
-        keys = flat(parts["keys"]).view(np.uint64)
-        by_key = np.argsort(keys)
-        starts = run_starts(keys := keys[by_key])
-        keys = keys[starts]
-        counts = np.add.reduceat(flat(parts["counts"])[by_key], starts, dtype=np.int64)
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            keys = np.append(keys, flat(batch["keys"]).view(np.uint64))
+            by_key = np.argsort(keys)
+            starts = run_starts(keys[by_key])
+            counts = np.add.reduceat(np.append(counts, flat(batch["counts"]))[by_key], starts)
+            keys = keys[by_key[starts]]
         words = _is_word(keys)
         shard = {
-            "shard": parts["shard"][0].as_py(),
+            "shard": batch["shard"][0].as_py(),
             "filter": bloom.build(keys, counts).tobytes(),
             "words": keys[words].tobytes(),
             "counts": counts[words].tobytes(),
             "tokens": int(counts[words].sum()),
             "vocabulary": int(words.sum()),
         }
-        return pa.Table.from_pylist([shard])
+        yield pa.RecordBatch.from_pylist([shard])
 
     partial = texts.mapInArrow(count, "shard LONG, keys ARRAY<LONG>, counts ARRAY<INT>")
     schema = "shard LONG, filter BINARY, words BINARY, counts BINARY, tokens LONG, vocabulary LONG"
-    by_range = partial.repartition(shard_count, "shard").groupBy("shard")
-    shards = measure(by_range.applyInArrow(build, schema))
+    shards = measure(partial.groupBy("shard").applyInArrow(build, schema))
     tokens, vocabulary = shards.frame.agg(F.sum("tokens"), F.sum("vocabulary")).first()
     return NgramModel(shards, shard_count, order, bloom, train_bytes, tokens or 0, vocabulary or 0)
 
@@ -229,6 +243,7 @@ class _Store:
             content += shard["filter"]
         words = np.frombuffer(b"".join([words.pop(n) for n in sorted(words)]), np.uint64)
         counts = np.frombuffer(b"".join([counts.pop(n) for n in sorted(counts)]), np.int64)
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
         return cls(bloom, np.frombuffer(content, np.uint8), starts, sizes, words, counts)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
