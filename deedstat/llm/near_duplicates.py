@@ -30,6 +30,9 @@ from deedstat.staging import Measured, checkpoint, measure
 # A tile holds two blocks of text. A short text counts as longer, which also bounds their number.
 BLOCK_BYTES = 2**20
 LEAST_TEXT_BYTES = 2**10
+# A pivot costs little to copy, so it meets its members in more and smaller tiles.
+PIVOT_TILES_PER_BLOCK = 8
+COPIES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,7 @@ def _nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The members of all buckets of several nodes, each with the bucket's shortest as ``pivot``."""
-    load = F.greatest("bytes", F.lit(LEAST_TEXT_BYTES)).alias("load")
+    load = F.expr(f"least(greatest(bytes, {LEAST_TEXT_BYTES}), {BLOCK_BYTES}) AS load")
     length = (F.col("bytes") + F.hash("digest") / 2**32).alias("length")
     members = nodes.select("node", "digest", load, length, F.explode("bands").alias("band"))
     summary = map(F.expr, ["min_by(node, length) AS pivot", "count(*) AS size"])
@@ -145,7 +148,8 @@ def _unsettled(members: DataFrame) -> Measured:
 def _pivot_seats(members: DataFrame) -> DataFrame:
     """Each pivot on one side, facing the other members of all its buckets."""
     sides = ["xxhash64(pivot, node = pivot) AS side", "xxhash64(pivot, node <> pivot) AS facing"]
-    return members.selectExpr("node", "node AS label", "load", *sides).distinct()
+    load = f"IF(node = pivot, 1, {PIVOT_TILES_PER_BLOCK}) * load AS load"
+    return members.selectExpr("node", "node AS label", load, *sides).distinct()
 
 
 def _bucket_seats(members: DataFrame) -> DataFrame:
@@ -177,14 +181,22 @@ def _meet(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     own = measure(seats.groupBy(*meeting).agg(F.ceil(F.sum("load") / BLOCK_BYTES).alias("blocks")))
     opposite = own.project("facing AS side", "side AS facing", "blocks AS blocks_faced")
     seated = attach(attach(seats, own, meeting), opposite, meeting).join(texts, "node")
-    dealt = seated.withColumn("faced", F.explode(F.sequence(F.lit(0), F.col("blocks_faced") - 1)))
     block = F.xxhash64(*meeting, F.pmod(F.xxhash64("digest"), F.col("blocks")))
     faced = F.xxhash64(*meeting[::-1], "faced")
     tile = F.xxhash64(F.least(block, faced), F.greatest(block, faced)).alias("tile")
-    tiles = dealt.select(tile, "label", "text").groupBy("tile")
+    tiles = _once_per_faced_block(seated).select(tile, "label", "text").groupBy("tile")
     return tiles.applyInArrow(link, "node LONG, label LONG")
 
 
+def _once_per_faced_block(seated: DataFrame) -> DataFrame:
+    """Where a text faces very many blocks, several tasks share the copying."""
+    runs = seated.selectExpr("*", f"explode(sequence(0, blocks_faced - 1, {COPIES_PER_TASK})) run")
+    many = F.col("blocks_faced") > COPIES_PER_TASK
+    dealt = runs.where(~many).union(runs.where(many).repartition("node", "run"))
+    last = f"least(run + {COPIES_PER_TASK}, blocks_faced) - 1"
+    return dealt.selectExpr("*", f"explode(sequence(run, {last})) AS faced")
+
+
 def _hopeful(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that could still be linked to another class.
 
@@ -203,11 +215,15 @@ def _hopeful(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
             holder = {"nodes": nodes[at], "weights": shingles.weights[at]}
             yield by_shard(shards, shingles.hashes[at], labels=sole, **holder)
 
-    def private_weights(reports: pa.Table) -> pa.Table:
-        at, sole = _sole_labels(flat(reports["keys"]), flat(reports["labels"]))
-        nodes, holders = np.unique(flat(reports["nodes"])[at[sole >= 0]], return_inverse=True)
-        weights = np.bincount(holders, flat(reports["weights"])[at[sole >= 0]])
-        return pa.table({"node": nodes, "weight": weights.astype(float)})
+    def private_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = dict.fromkeys(["keys", "labels", "nodes", "weights"], np.zeros(0, np.int64))
+        for batch in batches:
+            held = {name: np.append(values, flat(batch[name])) for name, values in held.items()}
+            at, sole = _sole_labels(held["keys"], held["labels"])
+            held = {name: values[at] for name, values in held.items()} | {"labels": sole}
+        nodes, holders = np.unique(held["nodes"][sole >= 0], return_inverse=True)
+        weights = np.bincount(holders, held["weights"][sole >= 0])
+        yield pa.record_batch({"node": nodes, "weight": weights.astype(float)})
 
     arrays = "keys ARRAY<LONG>, labels ARRAY<LONG>, nodes ARRAY<LONG>, weights ARRAY<DOUBLE>"
     reports = open_texts.frame.mapInArrow(report, f"shard LONG, {arrays}")

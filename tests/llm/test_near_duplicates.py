@@ -78,6 +78,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 @pytest.mark.parametrize("block_bytes", [near_duplicates.BLOCK_BYTES, 6000])
 def test_classes_match_all_pairs_however_buckets_are_tiled(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(near_duplicates, "COPIES_PER_TASK", 4)
     rows = hard_rows()
     found = duplicate_classes(documents(spark, rows)).collect()
     assert Counter(map(tuple, found)) == Counter(brute_force(rows))
@@ -100,4 +101,4 @@ def test_an_empty_table_has_no_classes(spark):
 def test_the_corpus_classes_match_all_pairs(spark, small_register):
     docs = queries.read_corpus(spark, small_register, "documents").select("doc_id", "text")
     found = queries.near_duplicate_classes(spark, small_register).collect()
-    assert sorted(found) == sorted(brute_force(docs.collect()))
+    assert sorted(found) == sorted(row[:2] for row in brute_force(docs.collect()))
