@@ -26,6 +26,7 @@ from deedstat.staging import measure, write_out
 
 STEM_BYTES = (5, 7)
 PASSAGE_WORDS = 2000
+TERMS_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,9 @@ def _select_terms(
         .groupBy("term")
         .agg(F.count("*").cast("double").alias("holders"), F.sum("label").alias("toxic"))
     )
-    stored = measure(counted).frame
+    # Every task sends in its own best terms, so there should be no more tasks than are needed.
+    measured = measure(counted)
+    stored = measured.frame.coalesce(1 + measured.rows // TERMS_PER_TASK)
     excess = F.col("toxic") * float(count) - F.col("holders") * positives
     strength = F.try_divide(excess * excess, F.col("holders") * (count - F.col("holders")))
     strongest = stored.orderBy(strength.desc(), "term").limit(telling)

@@ -1,6 +1,7 @@
 """The labelled texts here, and the words that stand for insults and groups, are made up."""
 
 import itertools
+import os
 from collections import Counter
 
 import numpy as np
@@ -71,8 +72,8 @@ def test_labels_are_joined_once_per_document(spark):
     assert labelled.select("text", "toxic").collect() == [("a", 1)]
 
 
-def test_held_out_accuracy_on_the_corpus(spark, register):
-    larger = register.replace("sf0.01", "sf0.1")
+def test_held_out_accuracy_on_the_corpus(spark):
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = queries.read_corpus(spark, larger, "labels")
     held_out = queries.toxicity_scores(spark, larger).where("held_out").join(labels, "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in held_out.collect())
