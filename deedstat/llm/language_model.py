@@ -11,12 +11,12 @@ ways probe the same bits and give the same scores.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.llm.arrays import (
@@ -35,6 +35,7 @@ from deedstat.llm.frames import column, numbered, share, text_of, type_of
 from deedstat.llm.log_bloom import LogBloom
 from deedstat.llm.words import NON_SPACE, run_hashes, split_words
 from deedstat.operators.reshaping import stack
+from deedstat.sources.store import StoredTable
 from deedstat.staging import Measured, measure
 
 BROADCAST_BYTES = 192 * 2**20
@@ -94,6 +95,20 @@ class NgramModel:
         apply = self._score_by_broadcast if small else self._score_by_shuffle
         return apply(texts, scorer, schema).withColumnRenamed("id", id_col)
 
+    def save(self, path: str) -> None:
+        """Store the shards and the settings as one new version of a table."""
+        settings = {**vars(self), "bloom": asdict(self.bloom)}
+        shards = settings.pop("shards").frame
+        StoredTable(shards.sparkSession, path).replace(shards, **settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramModel":
+        """The model that was last saved at ``path``."""
+        stored = StoredTable(spark, path)
+        version = stored.version()
+        settings = {**version.notes, "bloom": LogBloom(**version.notes["bloom"])}
+        return cls(measure(stored.read(version.folders)), **settings)
+
     def _score_by_broadcast(self, texts: DataFrame, scorer: "_Scorer", schema: str) -> DataFrame:
         store = _Store.of(self.shards.frame.toLocalIterator(), self.shard_count, self.bloom)
         shared = share(texts.sparkSession, store)

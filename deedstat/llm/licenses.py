@@ -157,7 +157,9 @@ class _Templates:
     matrix: np.ndarray
 
     @classmethod
-    def of(cls, templates: Mapping[str, Sequence[str]], rarity: DataFrame, count: int):
+    def of(
+        cls, templates: Mapping[str, Sequence[str]], rarity: DataFrame, count: int
+    ) -> "_Templates":
         names = pa.array([name for name, texts in templates.items() for _ in texts], pa.string())
         texts = pa.array([text for texts in templates.values() for text in texts], pa.string())
         words = split_words(texts, ALPHANUMERIC)

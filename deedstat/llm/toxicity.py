@@ -15,13 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.llm.arrays import bounds_of, find_sorted, flat, lists, mix, run_starts, text_slices
 from deedstat.llm.factorization import FactorizationMachine, Training, fit_machine
 from deedstat.llm.frames import boxed, column, matching, share, text_of, unboxed
 from deedstat.llm.words import ALPHANUMERIC, Words, split_words
+from deedstat.sources.store import StoredTable
 from deedstat.staging import measure, write_out
 
 STEM_BYTES = (5, 7)
@@ -57,6 +58,21 @@ class ToxicityModel:
         """The rows, with all their columns, whose score is below ``limit``."""
         return unboxed(self.score(boxed(docs, text_of(text_col))).where(F.col("score") < limit))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store a row per term, with the bias, as one new version of a table."""
+        weights = {f"weight_{n}": values for n, values in enumerate(self.machine.weights.T)}
+        rows = spark.createDataFrame(pa.table({"term": self.terms, **weights}))
+        StoredTable(spark, path).replace(rows.coalesce(1), bias=self.machine.bias)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that was last saved at ``path``."""
+        stored = StoredTable(spark, path)
+        version = stored.version()
+        table = stored.read(version.folders).toArrow().sort_by("term")
+        terms, *weights = (values.to_numpy() for values in table.columns)
+        return cls(terms, FactorizationMachine(version.notes["bias"], np.column_stack(weights)))
+
     def of_texts(self, texts: pa.Array) -> np.ndarray:
         """The scores of a batch of texts."""
         words = split_words(texts, ALPHANUMERIC)

@@ -9,7 +9,7 @@ import pytest
 
 from deedstat.llm import language_model, queries, queries_sql
 from deedstat.llm.arrays import mix
-from deedstat.llm.language_model import Smoothing, fit_ngram_model
+from deedstat.llm.language_model import NgramModel, Smoothing, fit_ngram_model
 from deedstat.llm.log_bloom import LogBloom
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_matches_corpus_sql, documents, odd_rows, plan_of, prose
@@ -95,6 +95,12 @@ def test_the_model_notices_word_order(spark):
     assert orderly.score > orderly.base_score / 3 and jumbled.score < jumbled.base_score
 
 
+def test_a_saved_model_scores_the_same(spark, tmp_path):
+    model, docs = fit_ngram_model(documents(spark, ROWS[:60])), documents(spark, UNSEEN)
+    model.save(tmp_path)
+    assert_same_rows(*(m.score(docs).collect() for m in (NgramModel.load(spark, tmp_path), model)))
+
+
 def test_empty_tables(spark):
     model = fit_ngram_model(documents(spark, []))
     assert model.score(documents(spark, [(1, "two words")])).collect() == [(1, 3, 0, 0, 0.0, 0.0)]

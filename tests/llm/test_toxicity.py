@@ -9,7 +9,7 @@ import pytest
 
 from deedstat.llm import queries
 from deedstat.llm.factorization import FactorizationMachine, Training
-from deedstat.llm.toxicity import fit_toxicity, with_labels
+from deedstat.llm.toxicity import ToxicityModel, fit_toxicity, with_labels
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -56,9 +56,12 @@ def test_odd_rows_are_scored_by_their_whole_text(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
-def test_the_fit_does_not_depend_on_the_partitioning(spark):
+def test_the_fit_does_not_depend_on_the_partitioning_and_can_be_saved(spark, tmp_path):
     one, other = (fit_toxicity(examples(spark, insults(100)).repartition(n)) for n in (1, 4))
-    assert (one.machine.weights == other.machine.weights).all()
+    other.save(spark, tmp_path)
+    saved = ToxicityModel.load(spark, tmp_path)
+    assert (one.terms == saved.terms).all() and one.machine.bias == saved.machine.bias
+    assert (one.machine.weights == saved.machine.weights).all()
 
 
 @pytest.mark.parametrize("rows", [[], [("calm", 0)], [(None, 0), ("", 0), ("a", 0), ("b", 1)]])
