@@ -44,7 +44,8 @@ def test_pairs_are_learned_that_no_linear_model_can_express(spark):
 
 
 def test_odd_rows_are_scored_by_their_whole_text(spark):
-    noise = [(None, 0), ("", 0), ("snarfle", None), ("snarfle", 7), *[("wrongly labelled", 1)] * 200]
+    noise = [(None, 0), ("", 0), ("snarfle", None), ("snarfle", 7)]
+    noise += [("wrongly labelled", 1)] * 200
     model = fit_toxicity(examples(spark, insults(600) + noise), max_sample_rows=400)
     rows = [*odd_rows(), (1, f"{prose('calm', 50_000, 300)} SNARFLES")]
     docs = documents(spark, rows)
