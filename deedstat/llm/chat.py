@@ -10,7 +10,7 @@ and one that already has backslashes there gets one more. That is reversible, an
 as it is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from deedstat.llm.frames import text_of, with_rank
@@ -24,6 +24,7 @@ SECTION_TURNS = 256
 
 # The first character of <s>, </s>, <|, |>, [INST] or [/INST], with any backslashes after it.
 _CONTROL = r"(<(?=\\*+(?:/?s>|\|))|\|(?=\\*+>)|\[(?=\\*+/?INST\]))"
+_SECTION = ("conv_id", "section", "n_sections")
 _TOKEN = r"[\p{L}\p{N}]{1,4}|[^\s\p{L}\p{N}]"
 
 
@@ -51,7 +52,8 @@ def format_conversations(
     window repeats at most ``history_turns`` turns of at most ``history_tokens`` together, and only
     as many as leave room for its first new turn. Returns a row per window:
 
-    - ``conv_id``, and ``first_turn``: the position of its first new turn, from 0;
+    - ``conv_id``, and which ``section`` of its ``n_sections`` the window belongs to;
+    - ``first_turn``: the position of its first new turn, from 0;
     - ``n_repeated`` and ``n_new``: its turns; ``n_tokens``: their tokens;
     - ``over_budget``: a turn is never cut, so one that does not fit beside the system turn gets a
       window of its own with this flag;
@@ -106,33 +108,36 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     each conversation to fit in one string.
     """
 
-    def whole(field: str) -> Column:
-        return F.array_join(F.col("windows")[field], "")
+    def joined(field: str) -> Column:
+        return F.array_join(F.col("parts")[field], "")
+
+    def gathered(groups: GroupedData, order: str, *more: Column) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct(order, *texts))).alias("parts")
+        return groups.agg(parts, *(F.sum(name).alias(name) for name in counts), *more)
 
     lines = F.transform("new_turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    window = F.struct("first_turn", F.array_join(lines, "").alias("turns"), "loss_text")
-    conversations = (
-        parse_windows(windows)
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(window)).alias("windows"),
-            F.sum(F.size("new_turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sum("n_repeated").alias("repeated_turns"),
-            F.max("n_tokens").alias("max_window_tokens"),
-        )
+    texts = {"turns": F.array_join(lines, ""), "loss": F.col("loss_text")}
+    counts = {
+        "n_turns": F.size("new_turns"),
+        "loss_chars": F.length("loss_text"),
+        "formatted_chars": F.length("text"),
+        "n_windows": F.lit(1),
+        "repeated_turns": F.col("n_repeated"),
+    }
+    # A section's windows lie together already. If it is the whole conversation, only its digests
+    # travel on.
+    parsed, alone = parse_windows(windows).withColumns(texts | counts), F.col("n_sections") == 1
+    sections = gathered(parsed.groupBy(*_SECTION), "first_turn").select(
+        "*",
+        *(F.when(~alone, joined(name)).alias(name) for name in texts),
+        F.when(alone, F.struct(*(F.sha2(joined(n), 256).alias(n) for n in texts))).alias("done"),
     )
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(whole("turns"), 256).alias("turns_sha256"),
-        F.length(whole("loss_text")).cast("long").alias("loss_chars"),
-        F.sha2(whole("loss_text"), 256).alias("loss_sha256"),
-        "formatted_chars",
-        F.size("windows").cast("long").alias("n_windows"),
-        "repeated_turns",
-        "max_window_tokens",
+    whole = gathered(sections.groupBy("conv_id"), "section", F.max("done").alias("done"))
+    turns, loss = (
+        F.coalesce(f"done.{name}", F.sha2(joined(name), 256)).alias(f"{name}_sha256")
+        for name in texts
     )
+    return whole.select("conv_id", "n_turns", turns, "loss_chars", loss, *list(counts)[2:])
 
 
 def _sections(rows: DataFrame, history_turns: int) -> DataFrame:
@@ -147,11 +152,11 @@ def _sections(rows: DataFrame, history_turns: int) -> DataFrame:
     ranked = with_rank(marked.where("last IS NOT NULL"), ["conv_id"], bucket, ["turn"])
     reach = f"IF(rank = 0, last, least((rank + {history_turns}) DIV {SECTION_TURNS}, last))"
     sections = f"explode(sequence(rank DIV {SECTION_TURNS}, {reach})) AS section"
-    single = marked.where("last IS NULL").selectExpr("conv_id", "turn", "0L AS section")
-    dealt = single.union(ranked.selectExpr("conv_id", "turn", sections))
+    single = marked.where("last IS NULL").selectExpr("conv_id", "turn", "0L", "1L")
+    dealt = ranked.selectExpr("conv_id", "turn", sections, "last + 1 AS n_sections").union(single)
     turns = F.sort_array(F.collect_list("turn")).alias("turns")
     lead = F.expr(f"IF(section = 0, 0, {1 + history_turns})")
-    return dealt.groupBy("conv_id", "section").agg(turns).withColumn("lead", lead)
+    return dealt.groupBy(*_SECTION).agg(turns).withColumn("lead", lead)
 
 
 def _spans(sections: DataFrame, budget: int, history_turns: int, history_tokens: int) -> DataFrame:
@@ -196,7 +201,7 @@ def _spans(sections: DataFrame, budget: int, history_turns: int, history_tokens:
     )
     opened = F.aggregate(F.sequence(lead, F.size(turns) - 1), none, place)
     planned = summed.withColumn("opened", opened)
-    return planned.select("conv_id", F.inline(F.transform("opened", window)))
+    return planned.select(*_SECTION, F.inline(F.transform("opened", window)))
 
 
 def _render(spans: DataFrame, budget: int) -> DataFrame:

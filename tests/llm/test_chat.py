@@ -51,7 +51,8 @@ def greedy_windows(turns, budget, history_turns, history_tokens):
         text = "<s>" + "".join("<|{}|>\n{}</s>\n".format(*turns[turn][2:]) for turn in shown)
         targets = [turns[turn][3] for turn in new if turns[turn][2] == "assistant"]
         sizes = len(system + history), len(new), cost(shown), cost(shown) > budget
-        yield turns[0][0], start, *sizes, text, targets
+        section = start // chat.SECTION_TURNS, 1 + (len(turns) - 1) // chat.SECTION_TURNS
+        yield turns[0][0], *section, start, *sizes, text, targets
         start = new[-1] + 1
 
 
