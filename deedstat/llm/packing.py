@@ -4,8 +4,12 @@ Only the histogram of lengths is planned, and it has at most one row per token o
 step opens a window with the longest piece left, and a subset-sum search over the remaining lengths
 fills it as fully as possible (Gupta and Ho 1999; Fleszar and Hindi 2002). That pattern is repeated
 while its lengths last. A piece then finds its place from its rank among pieces of equal length.
+
+Some corpora lack the short pieces that fill gaps. If the plan leaves more padding than allowed, its
+loosest windows are closed up, and a piece that then crosses the end of a window is cut there.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedstat.llm.frames import boxed, column, row_hash, unboxed, with_drawn_rank
-from deedstat.llm.tokenizing import token_pieces
+from deedstat.llm.tokenizing import ID_TYPE, token_pieces
 from deedstat.operators.lookups import attach, broadcast_if_small
 from deedstat.staging import measure, write_out
 
-_RUN_COLUMNS = ["run_length", "first_rank", "end_rank", "per_window", "first_window", "filled"]
+_RUN_COLUMNS = ["run_length", "first_rank", "end_rank", "per_window", "first_token", "stride"]
 
 
 @dataclass(frozen=True)
@@ -29,6 +33,11 @@ class Pattern:
     counts: Mapping[int, int]
     repeats: int
 
+    @property
+    def fill(self) -> int:
+        """The tokens of each window."""
+        return sum(length * count for length, count in self.counts.items())
+
 
 def pack_documents(
     docs: DataFrame,
@@ -37,12 +46,14 @@ def pack_documents(
     capacity: int = 2048,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """Tokenize documents and pack them into sequences of at most ``capacity`` tokens.
 
-    A document is cut only after each full ``capacity``. Returns a row per piece: the id, ``start``,
-    ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``ids``
-    (little-endian unsigned 32-bit). Other columns are ignored.
+    A document is cut after each full ``capacity``, and at most once more where that is needed to
+    keep the padding below the share ``max_padding`` of all tokens, plus one sequence. Returns a row
+    per piece: the id, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``,
+    ``offset`` and ``ids`` (little-endian unsigned 32-bit). Other columns are ignored.
 
     A null or empty text is the end id alone. Rows with a null or repeated id are packed like any
     other, and an empty table gives no rows. The result does not depend on the partitioning.
@@ -51,8 +62,13 @@ def pack_documents(
     labels = {"ids_crc32": F.crc32("ids"), "piece": F.monotonically_increasing_id()}
     pieces = write_out(cut.withColumns(labels), "token-pieces")
     identity = F.xxhash64(column(id_col), "start", "ids_crc32").alias("identity")
-    places = pack(pieces.select("piece", "length", identity), capacity, ["identity"])
-    placed = attach(pieces, measure(places.select("piece", "sequence_id", "offset")), ["piece"])
+    items = pieces.select("piece", "length", identity)
+    laid_out = _lay_out(items, capacity, ["identity"], "length", max_padding)
+    overhang = F.expr(f"offset + length - {capacity} AS overhang")
+    places = measure(laid_out.select("piece", "sequence_id", "offset", overhang))
+    placed = attach(pieces, places, ["piece"])
+    if not places.frame.where("overhang > 0").isEmpty():
+        placed = _cut_overhangs(placed)
     return placed.select(
         column(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
@@ -67,6 +83,13 @@ def pack(
     below 1 or above ``capacity`` fits nowhere and gets nulls. Columns named like the two new ones
     are replaced. ``items`` is read three times, so it should be a stored table.
     """
+    return _lay_out(items, capacity, keys, length_col, math.inf)
+
+
+def _lay_out(
+    items: DataFrame, capacity: int, keys: Sequence[str], length_col: str, max_padding: float
+) -> DataFrame:
+    """``pack``, except that an item of a closed-up window may run on into the next sequence."""
     length = column(length_col).cast("long")
     rows = boxed(
         items,
@@ -75,14 +98,17 @@ def pack(
         row_hash(items).alias("tiebreak"),
     )
     histogram = dict(rows.where("length IS NOT NULL").groupBy("length").count().collect())
-    runs = [dict(zip(_RUN_COLUMNS, run)) for run in _runs(plan_patterns(histogram, capacity))]
+    spaced = _spaced(list(plan_patterns(histogram, capacity)), capacity, max_padding)
+    runs = [dict(zip(_RUN_COLUMNS, run)) for run in _runs(spaced)]
     table = pa.Table.from_pylist(runs, pa.schema(dict.fromkeys(_RUN_COLUMNS, pa.int64())))
     plan = broadcast_if_small(measure(items.sparkSession.createDataFrame(table)))
     in_run = F.expr("length = run_length AND rank >= first_rank AND rank < end_rank")
     placed = with_drawn_rank(rows, ["length"], "draw", "tiebreak").join(plan, in_run, "left")
+    nth = "(rank - first_rank)"
+    position = f"(first_token + {nth} DIV per_window * stride + {nth} % per_window * length)"
     places = {
-        "sequence_id": F.expr("first_window + (rank - first_rank) DIV per_window"),
-        "offset": F.expr("filled + (rank - first_rank) % per_window * length"),
+        "sequence_id": F.expr(f"{position} DIV {capacity}"),
+        "offset": F.expr(f"{position} % {capacity}"),
     }
     return unboxed(placed.withColumns(places), *places)
 
@@ -131,13 +157,45 @@ def _bundles(available: Mapping[int, int], room: int) -> Iterator[tuple[int, int
             usable, size = usable - size, 2 * size
 
 
-def _runs(patterns: Iterator[Pattern]) -> Iterator[tuple[int, ...]]:
-    """For each length in each pattern, the ranks that it takes and the place where they begin."""
-    taken, window = Counter(), 0
-    for pattern in patterns:
-        filled = 0
+def _spaced(
+    patterns: Sequence[Pattern], capacity: int, max_padding: float
+) -> list[tuple[Pattern, int]]:
+    """Each pattern with the distance between its windows. Those that are closed up come last."""
+    allowed = max_padding * max(sum(pattern.fill * pattern.repeats for pattern in patterns), 1)
+    padding = sum((capacity - pattern.fill) * pattern.repeats for pattern in patterns)
+    kept, closed = list(patterns), []
+    if padding >= allowed + capacity:
+        kept.sort(key=lambda pattern: -pattern.fill)
+        while kept and padding > allowed:
+            loosest = kept.pop()
+            padding -= (capacity - loosest.fill) * loosest.repeats
+            closed.append((loosest, loosest.fill))
+    return [(pattern, capacity) for pattern in kept] + closed
+
+
+def _runs(spaced: Sequence[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
+    """For each length in each pattern, the ranks that it takes and the token where they begin."""
+    taken, opening = Counter(), 0
+    for pattern, stride in spaced:
+        token = opening
         for length, count in sorted(pattern.counts.items(), reverse=True):
             end = taken[length] + count * pattern.repeats
-            yield length, taken[length], end, count, window, filled
-            taken[length], filled = end, filled + length * count
-        window += pattern.repeats
+            yield length, taken[length], end, count, token, stride
+            taken[length], token = end, token + length * count
+        opening += pattern.repeats * stride
+
+
+def _cut_overhangs(placed: DataFrame) -> DataFrame:
+    """Move the ``overhang`` of a piece to the start of the next sequence, as a piece of its own."""
+    parts = placed.withColumn("part", F.expr("explode(sequence(0, INT(overhang > 0)))"))
+    staying = "(length - greatest(overhang, 0))"
+    skipped, length = f"part * {staying}", f"IF(part = 0, {staying}, overhang)"
+    width = ID_TYPE.itemsize
+    changed = {
+        "start": F.expr(f"start + {skipped}"),
+        "length": F.expr(length),
+        "sequence_id": F.expr("sequence_id + part"),
+        "offset": F.expr("IF(part = 0, offset, 0)"),
+        "ids": F.expr(f"substring(ids, INT(1 + {width} * {skipped}), INT({width} * {length}))"),
+    }
+    return parts.withColumns(changed).withColumn("ids_crc32", F.crc32("ids"))

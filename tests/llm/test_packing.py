@@ -98,6 +98,24 @@ def test_odd_documents_come_back_whole_whatever_the_partitioning(spark):
     assert Counter(again) == Counter(pieces)
 
 
+def test_a_corpus_without_short_documents_is_cut_rather_than_padded(spark):
+    rows = [(n, " ".join(random.Random(n).choices("abcdefgh", k=34 + n % 9))) for n in range(300)]
+    rows += [(300, "z " * 63), (301, "y x " * 84)]
+    path = tokenizer_file("word_bpe_49k.json")
+    pieces = sorted(pack_documents(documents(spark, rows), path, 1, 64).collect())
+    fills, tokenizer = assert_gapless(pieces, 64), Tokenizer.from_file(path)
+    assert 64 * len(fills) < 1.01 * sum(fills) + 64
+    for doc_id, text in rows:
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        own = [row for row in pieces if row.doc_id == doc_id]
+        assert b"".join(row.ids for row in own) == ids.tobytes()
+        assert len(own) <= len(ids) // 64 + 2 * bool(len(ids) % 64)
+        for row in own:
+            assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length])
+    uncut = pack_documents(documents(spark, rows), path, 1, 64, max_padding=1).collect()
+    assert len(uncut) == len(assert_gapless(uncut, 64)) == 304
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert queries.pack_corpus(documents(spark, [])).collect() == []
 
