@@ -80,6 +80,19 @@ def by_shard(shards: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBa
     return pa.record_batch({"shard": shard[starts], **columns})
 
 
+def compressed(batch: pa.RecordBatch) -> bytes:
+    """A batch as one value, which is far smaller to store and to shuffle than its rows."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def decompressed(value: pa.BinaryScalar) -> pa.RecordBatch:
+    """Undo ``compressed``."""
+    return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_rows: int = SLICE_ROWS, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,12 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words between white space, with A to Z lower-cased, and one end token per text, which
-is also the history of the first word. Every n-gram of the training texts is counted exactly and
-none is pruned. The filter is built in shards of bounded size, one per range of n-gram hashes.
+is also the history of the first word. Every n-gram of the training texts is counted and none is
+pruned. The filter is built in shards of bounded size, one per range of n-gram hashes.
+
+Words are told apart by 63 bits. Within its shard, a longer n-gram is known by a *tag* of 31 bits,
+which halves what is shuffled. Since shards do not grow with the corpus, fewer than two in a thousand
+tags are shared at any size. Like the filter's own false probes, that can only raise a count.
 
 A model that is measured to be small enough is broadcast, and scoring then shuffles nothing. Beyond
 that, each block of texts sends its distinct n-grams to the shards and gets their levels back. Both
@@ -16,6 +20,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +28,8 @@ from deedstat.llm.arrays import (
     GOLDEN,
     SLICE_BYTES,
     bounds_of,
-    by_shard,
+    compressed,
+    decompressed,
     find_sorted,
     flat,
     lists,
@@ -44,6 +50,8 @@ SHARD_TEXT_BYTES = 6 * 2**20
 SLICES_PER_COUNT = 2
 
 _END = GOLDEN
+_DEALT = "shard LONG, tags ARRAY<INT>, keys ARRAY<LONG>"
+_ANSWERS = "tag_levels ARRAY<SHORT>, levels ARRAY<SHORT>, counts ARRAY<LONG>"
 _SCORES = "n_tokens LONG, n_known LONG, train_tokens LONG, base_score DOUBLE, score DOUBLE"
 
 
@@ -123,25 +131,36 @@ class NgramModel:
         return texts.mapInArrow(score_batches, schema)
 
     def _score_by_shuffle(self, texts: DataFrame, scorer: "_Scorer", schema: str) -> DataFrame:
-        stored, shard_count = numbered(texts, "row"), self.shard_count
-        block = F.pmod(F.xxhash64("row"), 1 + stored.size_bytes // SLICE_BYTES).alias("block")
-        blocks = stored.frame.select("id", "text", block).groupBy("block")
-
-        def ask(rows: pa.Table) -> pa.Table:
-            asked = by_shard(shard_count, _distinct(_Ngrams.of(rows["text"], scorer.order).keys))
-            return pa.table(asked).append_column("block", pa.repeat(rows["block"][0], len(asked)))
+        """Texts are stored and shuffled once each, in compressed blocks."""
+        shard_count = self.shard_count
 
-        def finish(rows: pa.Table, answered: pa.Table) -> pa.Table:
-            grams, answered = _Ngrams.of(rows["text"], scorer.order), answered.sort_by("shard")
-            places = np.unique(grams.keys, return_inverse=True)[1]
-            levels, counts = flat(answered["levels"])[places], flat(answered["counts"])[places[0]]
-            return pa.table(scorer.scores(rows["id"].combine_chunks(), grams, levels, counts))
+        def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+                yield pa.record_batch({"rows": [compressed(batch)], "bytes": [batch.nbytes]})
 
-        questions = blocks.applyInArrow(ask, "shard LONG, keys ARRAY<LONG>, block LONG")
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, rows in zip(batch["block"], batch["rows"]):
+                    keys = _distinct(_Ngrams.of(decompressed(rows)["text"], scorer.order).keys)
+                    asked = _dealt(shard_count, keys, ~_is_word(keys))
+                    yield asked.append_column("block", pa.repeat(block, len(asked)))
+
+        def finish(block: pa.Table, answered: pa.Table) -> pa.Table:
+            rows, answered = decompressed(block["rows"][0]), answered.sort_by("shard")
+            grams = _Ngrams.of(rows["text"], scorer.order)
+            keys, places = np.unique(grams.keys, return_inverse=True)
+            words, (levels, counts) = _is_word(keys), np.zeros((2, len(keys)), np.int64)
+            levels[words], counts[words] = flat(answered["levels"]), flat(answered["counts"])
+            levels[~words] = flat(answered["tag_levels"])
+            return pa.table(scorer.scores(rows["id"], grams, levels[places], counts[places[0]]))
+
+        blocks = numbered(texts.mapInArrow(bundle, "rows BINARY, bytes LONG"), "block").frame
+        questions = blocks.mapInArrow(ask, f"{_DEALT}, block LONG")
         # When more is scored than was learned, several copies of a shard share its questions.
-        copies = max(1, round(stored.size_bytes / max(self.train_bytes, SHARD_TEXT_BYTES)))
-        answers = self._answer(questions, copies)
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+        text_bytes = blocks.agg(F.sum("bytes")).first()[0] or 0
+        copies = max(1, round(text_bytes / max(self.train_bytes, SHARD_TEXT_BYTES)))
+        answers = self._answer(questions, copies).groupBy("block")
+        return blocks.groupBy("block").cogroup(answers).applyInArrow(finish, schema)
 
     def _answer(self, questions: DataFrame, copies: int) -> DataFrame:
         """Stream the questions past their shards, of which a task holds only the current ones."""
@@ -153,19 +172,15 @@ class NgramModel:
                 current = current[-1:] + batch.filter(batch["block"].is_null()).to_pylist()
                 asked = batch.filter(batch["block"].is_valid())
                 store = _Store.of(current, shard_count, bloom)
-                keys = flat(asked["keys"]).view(np.uint64)
-                found = map(store.look_up, np.array_split(keys, 1 + keys.nbytes // SLICE_BYTES))
-                bounds = bounds_of(asked["keys"].value_lengths().to_numpy())
-                levels, counts = (lists(np.concatenate(part), bounds) for part in zip(*found))
-                where = {"block": asked["block"], "shard": asked["shard"]}
-                yield pa.record_batch({**where, "levels": levels, "counts": counts})
+                step = 1 + len(asked) * SLICE_BYTES // (1 + asked.nbytes)
+                for start in range(0, len(asked), step):
+                    yield store.answer(asked.slice(start, step))
 
         copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
         shards = self.shards.frame.withColumn("copy", copy)
         both = stack([shards, questions.withColumn("copy", F.col("block") % copies)])
         queued = both.repartition("shard", "copy").sortWithinPartitions("shard", "block")
-        schema = "block LONG, shard LONG, levels ARRAY<SHORT>, counts ARRAY<LONG>"
-        return queued.mapInArrow(answer, schema)
+        return queued.mapInArrow(answer, f"block LONG, shard LONG, {_ANSWERS}")
 
 
 def fit_ngram_model(
@@ -174,7 +189,7 @@ def fit_ngram_model(
     """Count all n-grams of up to ``order`` tokens in all texts, and store them in the filter.
 
     Repeated rows count each time, and a null text counts as an empty one. A model of no rows knows
-    only the unknown token, and gives every text the score 0. N-grams are told apart by 63 bits.
+    only the unknown token, and gives every text the score 0.
     """
     if order < 1:
         raise ValueError("The order must be 1 or more.")
@@ -187,16 +202,18 @@ def fit_ngram_model(
             grams = (_Ngrams.of(batch["text"], order) for batch in group)
             keys = np.concatenate([gram.keys[gram.complete] for gram in grams])
             keys, counts = np.unique(keys, return_counts=True)
-            yield by_shard(shard_count, keys, counts=counts.astype(np.int32))
+            once = (counts == 1) & ~_is_word(keys)
+            yield _dealt(shard_count, keys, once, counts=counts.astype(np.int32))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            keys = np.append(keys, flat(batch["keys"]).view(np.uint64))
+            tags, counted = flat(batch["tags"]).view(np.uint32), flat(batch["keys"]).view(np.uint64)
+            keys = np.concatenate([keys, tags, _within_shard(counted)])
+            counts = np.concatenate([counts, np.ones(len(tags), np.int64), flat(batch["counts"])])
             by_key = np.argsort(keys)
             starts = run_starts(keys[by_key])
-            counts = np.add.reduceat(np.append(counts, flat(batch["counts"]))[by_key], starts)
-            keys = keys[by_key[starts]]
+            keys, counts = keys[by_key[starts]], np.add.reduceat(counts[by_key], starts)
         words = _is_word(keys)
         shard = {
             "shard": batch["shard"][0].as_py(),
@@ -208,7 +225,7 @@ def fit_ngram_model(
         }
         yield pa.RecordBatch.from_pylist([shard])
 
-    partial = texts.mapInArrow(count, "shard LONG, keys ARRAY<LONG>, counts ARRAY<INT>")
+    partial = texts.mapInArrow(count, f"{_DEALT}, counts ARRAY<INT>")
     schema = "shard LONG, filter BINARY, words BINARY, counts BINARY, tokens LONG, vocabulary LONG"
     shards = measure(partial.groupBy("shard").applyInArrow(build, schema))
     tokens, vocabulary = shards.frame.agg(F.sum("tokens"), F.sum("vocabulary")).first()
@@ -263,13 +280,31 @@ class _Store:
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's level in the filter, and its exact count if it is a single token."""
-        shard = scale_down(keys, len(self.starts))
-        levels = self.bloom.probe(keys, self.content, self.starts[shard], self.sizes[shard])
+        levels = self._probe(_within_shard(keys), scale_down(keys, len(self.starts)))
         counts, words = np.zeros(len(keys), np.int64), np.flatnonzero(_is_word(keys))
         found = find_sorted(self.words, keys[words])
         counts[words[found >= 0]] = self.counts[found[found >= 0]]
         return levels, counts
 
+    def answer(self, asked: pa.RecordBatch) -> pa.RecordBatch:
+        """For each row of questions, the levels of its tags and ``look_up`` of its keys."""
+        shards = asked["shard"].take(pc.list_parent_indices(asked["tags"])).to_numpy()
+        tag_levels = self._probe(flat(asked["tags"]).view(np.uint32).astype(np.uint64), shards)
+        levels, counts = self.look_up(flat(asked["keys"]).view(np.uint64))
+        tag_bounds, bounds = (bounds_of(asked[name].value_lengths()) for name in ("tags", "keys"))
+        return pa.record_batch(
+            {
+                "block": asked["block"],
+                "shard": asked["shard"],
+                "tag_levels": lists(tag_levels, tag_bounds),
+                "levels": lists(levels, bounds),
+                "counts": lists(counts, bounds),
+            }
+        )
+
+    def _probe(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        return self.bloom.probe(keys, self.content, self.starts[shards], self.sizes[shards])
+
 
 @dataclass(frozen=True)
 class _Scorer:
@@ -312,6 +347,26 @@ def _is_word(keys: np.ndarray) -> np.ndarray:
     return (keys & 1).astype(bool)
 
 
+def _within_shard(keys: np.ndarray) -> np.ndarray:
+    """What a shard knows each key by: a word by all of it, a longer n-gram by its lower half."""
+    return np.where(_is_word(keys), keys, keys.astype(np.uint32))
+
+
+def _dealt(
+    shard_count: int, keys: np.ndarray, brief: np.ndarray, **values: np.ndarray
+) -> pa.RecordBatch:
+    """Sorted keys as a row per shard: the ``brief`` ones as tags, the others with their values."""
+    shards = scale_down(keys, shard_count)
+    bounds = np.append(run_starts(shards), len(keys))
+    tag_bounds = bounds_of(brief)[bounds]
+    tags = lists(keys[brief].astype(np.int32), tag_bounds)
+    whole = {
+        name: lists(entries[~brief], bounds - tag_bounds)
+        for name, entries in {"keys": keys, **values}.items()
+    }
+    return pa.record_batch({"shard": shards[bounds[:-1]], "tags": tags, **whole})
+
+
 def _distinct(keys: np.ndarray) -> np.ndarray:
     ordered = np.sort(keys, axis=None)
     return ordered[run_starts(ordered)]
