@@ -16,6 +16,7 @@ ways probe the same bits and give the same scores.
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -280,10 +281,14 @@ class _Store:
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's level in the filter, and its exact count if it is a single token."""
-        levels = self._probe(_within_shard(keys), scale_down(keys, len(self.starts)))
-        counts, words = np.zeros(len(keys), np.int64), np.flatnonzero(_is_word(keys))
+        words = np.flatnonzero(_is_word(keys))
         found = find_sorted(self.words, keys[words])
-        counts[words[found >= 0]] = self.counts[found[found >= 0]]
+        known, found = words[found >= 0], found[found >= 0]
+        levels, counts = np.zeros(len(keys), np.int16), np.zeros(len(keys), np.int64)
+        levels[known], counts[known] = self._word_levels[found], self.counts[found]
+        new = np.flatnonzero(levels == 0)
+        levels[new] = self._probe(_within_shard(keys[new]), scale_down(keys[new], len(self.starts)))
+        self._word_levels[found] = levels[known]
         return levels, counts
 
     def answer(self, asked: pa.RecordBatch) -> pa.RecordBatch:
@@ -302,6 +307,11 @@ class _Store:
             }
         )
 
+    @cached_property
+    def _word_levels(self) -> np.ndarray:
+        """What probing has found for each word so far, or 0. A frequent word takes many probes."""
+        return np.zeros(len(self.words), np.int16)
+
     def _probe(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         return self.bloom.probe(keys, self.content, self.starts[shards], self.sizes[shards])
 

@@ -3,15 +3,25 @@
 A count ``c`` is quantised to the level ``1 + floor(log(c) / log(base))`` and stored as the events
 ``(key, 1) .. (key, level)``. Reading probes one level after another until an event is absent. A
 level is therefore never too low, and too high by ``d`` only if ``d`` probes in a row are false.
+
+All bits of an event lie in one block the size of a cache line (Putze, Sanders and Singler 2007). A
+filter is far larger than the processor's caches, so a probe then waits for memory only once.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from deedstat.llm.arrays import GOLDEN, mix, scale_down
 
+_BLOCK_BYTES = 64
+# A 64-bit draw holds seven places within a block.
+_PLACE_BITS, _PLACES_PER_DRAW = 9, 7
+# The blocks of so many keys stay in the cache while their bits are read.
+_KEYS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class LogBloom:
@@ -33,33 +43,40 @@ class LogBloom:
     def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The bytes of a filter that is sized for exactly these distinct keys."""
         levels = self.quantise(counts)
-        bits = np.zeros(64 * (1 + int(levels.sum()) * self.bits_per_event // 64), bool)
+        size = _BLOCK_BYTES * (1 + int(levels.sum()) * self.bits_per_event // (8 * _BLOCK_BYTES))
+        bits = np.zeros(8 * size, bool)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for draw in self._draws(keys, level):
-                bits[scale_down(draw, len(bits))] = True
+            for byte, bit in self._places(keys, level, 0, size):
+                bits[8 * byte + bit] = True
         return np.packbits(bits, bitorder="little")
 
     def probe(
         self, keys: np.ndarray, content: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> np.ndarray:
         """The level of each key in its own filter: ``sizes`` bytes of ``content`` at ``starts``."""
+
+        def reaching(level: int, some: np.ndarray) -> np.ndarray:
+            present = np.uint8(1)
+            for byte, bit in self._places(keys[some], level, starts[some], sizes[some]):
+                present = present & (content.take(byte) >> bit)
+            return some.compress(present.view(bool))
+
         levels, alive = np.zeros(len(keys), np.int16), np.flatnonzero(sizes)
         for level in range(1, int(self.quantise(np.array(2.0**63))) + 1):
             if not len(alive):
                 break
-            first_bits, bit_counts, present = 8 * starts[alive], 8 * sizes[alive], np.uint8(1)
-            for draw in self._draws(keys[alive], level):
-                bit = first_bits + scale_down(draw, bit_counts.view(np.uint64))
-                present = present & (content[bit >> 3] >> (bit.astype(np.uint8) & 7))
-            alive = alive[present.view(bool)]
+            parts = np.array_split(alive, 1 + len(alive) // _KEYS_AT_ONCE)
+            alive = np.concatenate([reaching(level, some) for some in parts])
             levels[alive] = level
         return levels
 
-    def _draws(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        """The hashes of the events ``(key, level)``, by double hashing."""
+    def _places(
+        self, keys: np.ndarray, level: int, starts: ArrayLike, sizes: ArrayLike
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each hash of the events ``(key, level)``, its byte and the bit within that."""
         draw = mix(keys + np.uint64(level * int(GOLDEN) % 2**64))
-        step = mix(draw)
-        for _ in range(self.hashes):
-            yield draw
-            draw = draw + step
+        blocks = starts + _BLOCK_BYTES * scale_down(draw, sizes // _BLOCK_BYTES)
+        for number in range(self.hashes):
+            draw = draw >> _PLACE_BITS if number % _PLACES_PER_DRAW else mix(draw + keys)
+            yield blocks + (draw.view(np.int64) >> 3 & _BLOCK_BYTES - 1), draw.astype(np.uint8) & 7
