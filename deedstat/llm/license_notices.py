@@ -1,12 +1,33 @@
 """Standard wordings of common licences, by SPDX identifier.
 
-Each licence has its usual one-line notices and the opening paragraph of its header or text.
+Each licence has its usual one-line notices, its whole header and its whole text, with and without
+any appendix. The granting paragraph is also a wording of its own, because a header above code is
+compared paragraph by paragraph.
+
+``license_texts`` lacks AGPL-3.0 and the CC-BY licences, whose texts are known by their titles.
 """
 
+from importlib.resources import files
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 UNRECOGNIZED = "NOASSERTION"
 
 
+def _text(name: str) -> str:
+    return (files(__package__) / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def _with_and_without_appendix(name: str) -> list[str]:
+    terms, end, appendix = _text(name).partition("END OF TERMS AND CONDITIONS")
+    return [terms + end + appendix, terms + end]
+
+
+def _bsd(name: str) -> list[str]:
+    """The whole text, and its conditions, which often form one paragraph."""
+    text = _text(name)
+    return [text, text.partition("THIS SOFTWARE IS PROVIDED")[0]]
+
+
 def _one_liners(*names: str) -> list[str]:
     phrases = ["Licensed under", "Released under the", "This work is licensed under the"]
     return [f"{phrase} {name}." for name in names for phrase in phrases]
@@ -18,40 +39,73 @@ def _gnu(name: str, version: str) -> list[str]:
         f"of the {name} as published by the Free Software Foundation, either version {version} of "
         "the License, or (at your option) any later version."
     )
-    return [*_one_liners(f"{name}, version {version}"), grant]
+    header = (
+        f"{grant} This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+        f"PARTICULAR PURPOSE. See the {name} for more details. You should have received a copy of "
+        f"the {name} along with this program"
+    )
+    endings = [
+        ". If not, see <https://www.gnu.org/licenses/>.",
+        "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, "
+        "Boston, MA 02110-1301 USA.",
+    ]
+    return [*_one_liners(f"{name}, version {version}"), grant, *(header + end for end in endings)]
 
 
 def _creative_commons(code: str, name: str) -> list[str]:
-    return _one_liners(f"CC {code} 4.0", f"Creative Commons {name} 4.0 International License")
+    title = f"Creative Commons {name} 4.0 International"
+    return [*_one_liners(f"CC {code} 4.0", f"{title} License"), f"{title} Public License"]
 
 
+_APACHE_GRANT = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+    "except in compliance with the License. You may obtain a copy of the License at"
+)
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met:"
 )
 
 _WORDINGS = {
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
+    "AGPL-3.0": [
+        *_gnu("GNU Affero General Public License", "3"),
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    ],
     "Apache-2.0": [
         *_one_liners("Apache License, Version 2.0"),
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at",
+        _APACHE_GRANT,
+        f"{_APACHE_GRANT} http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+        "law or agreed to in writing, software distributed under the License is distributed on an "
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+        "See the License for the specific language governing permissions and limitations under the "
+        "License.",
+        *_with_and_without_appendix("Apache-2.0"),
     ],
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": _one_liners("CC0 1.0 Universal"),
-    "GPL-2.0": _gnu("GNU General Public License", "2"),
-    "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "CC0-1.0": [*_one_liners("CC0 1.0 Universal"), _text("CC0-1.0")],
+    "GPL-2.0": [*_gnu("GNU General Public License", "2"), *_with_and_without_appendix("GPL-2.0")],
+    "GPL-3.0": [*_gnu("GNU General Public License", "3"), *_with_and_without_appendix("GPL-3.0")],
     "ISC": [
         *_one_liners("ISC License"),
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
+        _text("ISC"),
+    ],
+    "LGPL-2.1": [
+        *_gnu("GNU Lesser General Public License", "2.1"),
+        *_with_and_without_appendix("LGPL-2.1"),
+    ],
+    "LGPL-3.0": [*_gnu("GNU Lesser General Public License", "3"), _text("LGPL-3.0")],
+    "LicenseRef-BSD": [
+        *_one_liners("BSD License"),
+        _BSD_CONDITIONS,
+        *_bsd("BSD-2-Clause"),
+        *_bsd("BSD-3-Clause"),
     ],
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
-    "LicenseRef-BSD": [*_one_liners("BSD License"), _BSD_CONDITIONS],
     "MIT": [
         *_one_liners("MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -59,13 +113,21 @@ _WORDINGS = {
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
         "persons to whom the Software is furnished to do so, subject to the following conditions:",
+        _text("MIT"),
     ],
     "MPL-2.0": [
         *_one_liners("Mozilla Public License, Version 2.0"),
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
-        "copy of the MPL was not distributed with this file, You can obtain one at",
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "http://mozilla.org/MPL/2.0/.",
+        _text("MPL-2.0"),
+    ],
+    # This text ends with the disclaimer of ISC, for which it would otherwise be taken.
+    "Python-2.0": [_text("Python-2.0")],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        _text("Unlicense"),
     ],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 NOTICES = {

@@ -191,12 +191,16 @@ class _Templates:
             edges = np.append(np.flatnonzero(opens), len(opens))
             passage, codes, tf = words.tally(np.cumsum(opens) - 1)
             weights = (1 + np.log(tf)) * least_idf[codes]
-            known = np.flatnonzero(places[codes] >= 0)
+            needed = (threshold - 1e-6) * np.sqrt(np.bincount(passage, weights**2))
+            # No product with a unit vector exceeds the length of the passage's known part.
+            is_known = places[codes] >= 0
+            possible = np.sqrt(np.bincount(passage, weights**2 * is_known)) > needed
+            known = np.flatnonzero(is_known & possible[passage])
             holders, columns, shares = passage[known], places[codes[known]], weights[known]
             best = np.zeros(len(edges) - 1)
             for template in self.matrix:
                 best = np.maximum(best, np.bincount(holders, shares * template[columns], len(best)))
-            kept = best > (threshold - 1e-6) * np.sqrt(np.bincount(passage, weights**2))
+            kept = best > needed
             bounds, firsts = bounds_of(np.bincount(passage)[kept]), edges[:-1][kept]
             yield pa.record_batch(
                 {

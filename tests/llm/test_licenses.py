@@ -1,10 +1,14 @@
-"""The repositories, files and copyright lines here are made up for the tests."""
+"""The repositories, files and copyright lines here are made up for the tests.
+
+Only the texts in ``license_files`` are real: verbatim copies from requests and from Debian.
+"""
 
 import math
 import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 from deedstat.llm.license_notices import NOTICES, RESERVED
 from deedstat.llm.licenses import scan_licenses
@@ -53,6 +57,23 @@ def test_headers_win_and_others_inherit_from_the_nearest_directory(spark):
     assert_same_rows(found.drop("similarity").collect(), expected)
 
 
+def test_verbatim_licence_files_are_recognized_and_inherited(spark):
+    folder = Path(__file__).parent / "license_files"
+    apache = (folder / "apache_without_appendix.txt").read_text()
+    bsd = (folder / "bsd_regents.txt").read_text()
+    cases = [
+        ("a/LICENSE", apache, "Apache-2.0", "license_file"),
+        ("a/src/f.c", "code", "Apache-2.0", "inherited"),
+        ("b/COPYING", bsd, "LicenseRef-BSD", "license_file"),
+        ("b/src/f.c", "code", "LicenseRef-BSD", "inherited"),
+        ("c/f.py", f"{textwrap.indent(bsd, '# ')}\n{prose(0, 900)}", "LicenseRef-BSD", "header"),
+        *((f"d/{n}", prose(n, 30), None, "none") for n in range(200)),
+    ]
+    found = scan_licenses(files(spark, [(n, *case[:2]) for n, case in enumerate(cases)]))
+    expected = [(case[0], *case[2:]) for case in cases]
+    assert_same_rows(found.select("path", "license", "origin").collect(), expected)
+
+
 def test_cosines_match_dense_vectors_and_the_screen_loses_none(spark):
     draws = random.Random(0)
     templates = {name: [prose(name, 12, vocabulary=60)] for name in "ABC"}
