@@ -5,10 +5,12 @@ insult harmless and a group's name harmless, and yet the two together toxic.
 
 Terms are the words of a whole text, with A to Z lower-cased, and their stems, so that one form of a
 word teaches the others. Spark counts them over all labelled texts and selects those that tell most
-about the label, plus the most frequent ones, which may matter only in pairs. The machine is fitted
-on a bounded sample, broadcast, and applied without a shuffle.
+about the label, plus the most frequent ones, which may matter only in pairs. Each of these is a
+feature. All other terms are hashed into buckets, which have weights and factors like any feature.
+The machine is fitted on a bounded sample, broadcast, and applied without a shuffle.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,15 +30,22 @@ from deedstat.staging import measure, write_out
 STEM_BYTES = (5, 7)
 PASSAGE_WORDS = 2000
 TERMS_PER_TASK = 5_000_000
+# In a saved model, buckets are numbered from here on, above the hash of any term.
+_FIRST_BUCKET = 2**31
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the selected terms, and the machine that weighs them."""
+    """The sorted hashes of the selected terms, and a machine over them and then the buckets."""
 
     terms: np.ndarray
     machine: FactorizationMachine
 
+    @property
+    def buckets(self) -> int:
+        """The number of features that the terms which were not selected share."""
+        return len(self.machine.weights) - len(self.terms)
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, in place of any column of that name.
 
@@ -59,9 +68,10 @@ class ToxicityModel:
         return unboxed(self.score(boxed(docs, text_of(text_col))).where(F.col("score") < limit))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store a row per term, with the bias, as one new version of a table."""
+        """Store a row per term and bucket, with the bias, as one new version of a table."""
         weights = {f"weight_{n}": values for n, values in enumerate(self.machine.weights.T)}
-        rows = spark.createDataFrame(pa.table({"term": self.terms, **weights}))
+        keys = np.append(self.terms, _FIRST_BUCKET + np.arange(self.buckets))
+        rows = spark.createDataFrame(pa.table({"term": keys, **weights}))
         StoredTable(spark, path).replace(rows.coalesce(1), bias=self.machine.bias)
 
     @classmethod
@@ -70,7 +80,8 @@ class ToxicityModel:
         stored = StoredTable(spark, path)
         version = stored.version()
         table = stored.read(version.folders).toArrow().sort_by("term")
-        terms, *weights = (values.to_numpy() for values in table.columns)
+        keys, *weights = (values.to_numpy() for values in table.columns)
+        terms = keys[keys < _FIRST_BUCKET]
         return cls(terms, FactorizationMachine(version.notes["bias"], np.column_stack(weights)))
 
     def of_texts(self, texts: pa.Array) -> np.ndarray:
@@ -79,7 +90,8 @@ class ToxicityModel:
         counts = np.maximum(-(-words.sizes // PASSAGE_WORDS), 1)
         bounds, owners = bounds_of(counts), words.owners
         passages = bounds[owners] + words.positions * counts[owners] // words.sizes[owners]
-        held = _distinct_pairs(words, passages, find_sorted(self.terms, _term_hashes(words)))
+        features = _features(self.terms, self.buckets, _term_hashes(words))
+        held = _distinct_pairs(words, passages, features)
         return np.maximum.reduceat(self.machine.probabilities(*held, bounds[-1]), bounds[:-1])
 
 
@@ -101,14 +113,17 @@ def fit_toxicity(
     frequent_terms: int = 1024,
     max_sample_rows: int = 50_000,
     training: Training = Training(),
+    buckets: int = 2**14,
 ) -> ToxicityModel:
     """Learn from texts whose label is 0 or 1; rows with any other label, or null, are ignored.
 
     Terms are selected from all rows. The machine is fitted on at most ``max_sample_rows`` of them,
-    chosen by a hash of their terms, which take a bit per selected term in memory. Texts with the
+    chosen by a hash of their terms, which take a bit per feature in memory. Texts with the
     same terms and label count once, so a large group of copies cannot take over the fit. Without
     both labels the model is a constant, which is below one half unless all rows are toxic.
     """
+    if buckets < 1:
+        raise ValueError("The terms that are not selected need at least one bucket.")
     label = column(label_col).try_cast("int").alias("label")
     texts = labelled.select(label, text_of(text_col)).where("label IN (0, 1)")
     described = texts.mapInArrow(_describe, "label INT, terms ARRAY<INT>")
@@ -118,7 +133,8 @@ def fit_toxicity(
     selected = _select_terms(examples, count, positives, telling_terms, frequent_terms)
     terms, holders, toxic = (selected[name].to_numpy() for name in ("term", "holders", "toxic"))
     evidence = _evidence(holders, toxic, (positives + 1) / (count + 2))
-    bits, labels = _sample(examples, count, terms, max_sample_rows)
+    bits, labels = _sample(examples, count, terms, buckets, max_sample_rows)
+    evidence = np.append(evidence, _sampled_evidence(bits, labels)[len(terms) :][:buckets])
     return ToxicityModel(terms, fit_machine(bits, labels, evidence, training))
 
 
@@ -148,28 +164,44 @@ def _evidence(holders: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarra
     return 0.02 + np.abs(np.log(odds)) / 3 * surprise / (surprise + 20)
 
 
+def _sampled_evidence(bits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The evidence of each bit, going by the sample alone."""
+    holders = np.zeros((2, 8 * bits.shape[1]), np.int32)
+    for row, label in zip(bits, labels):
+        holders[label] += np.unpackbits(row)
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    return _evidence(np.maximum(holders.sum(axis=0), 1), holders[1], share)
+
+
+def _features(terms: np.ndarray, buckets: int, hashes: np.ndarray) -> np.ndarray:
+    """The feature of each hash: its place among the selected terms, or its bucket after them."""
+    places = find_sorted(terms, hashes)
+    # A model that was saved without buckets knows only its terms.
+    return np.where(places >= 0, places, len(terms) + hashes % buckets) if buckets else places
+
+
 def _sample(
-    examples: DataFrame, count: int, terms: np.ndarray, max_rows: int
+    examples: DataFrame, count: int, terms: np.ndarray, buckets: int, max_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The labels of the rows with the least hashes, and a bit for each term that they hold."""
-    width = 1 + len(terms) // 8
+    """The labels of the rows with the least hashes, and a bit for each feature that they hold."""
+    width = 1 + (len(terms) + buckets) // 8
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = find_sorted(terms, flat(batch["terms"]))
-            rows = pc.list_parent_indices(batch["terms"]).to_numpy()[features >= 0]
-            features = features[features >= 0]
+            features = _features(terms, buckets, flat(batch["terms"]))
+            rows = pc.list_parent_indices(batch["terms"]).to_numpy()
             bits = np.zeros((len(batch), width), np.uint8)
-            np.add.at(bits, (rows, features // 8), np.uint8(128 >> features % 8))
-            yield batch.drop_columns("terms").append_column("bits", pa.array(map(bytes, bits)))
+            np.bitwise_or.at(bits, (rows, features // 8), np.uint8(128 >> features % 8))
+            deflated = pa.array((zlib.compress(row, 1) for row in bits), pa.binary())
+            yield batch.drop_columns("terms").append_column("bits", deflated)
 
     # Thinning first keeps the tasks from each sending in a full sample of their own.
     cutoff = (1.2 * max_rows / max(count, 1) - 0.5) * 2**64
     thinned = examples.where(F.col("draw") <= cutoff)
     packed = thinned.mapInArrow(pack, "label INT, draw LONG, bits BINARY")
     sample = packed.orderBy("draw", "label").limit(max_rows).toArrow()
-    bits = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8)
-    return bits.reshape(-1, width), sample["label"].to_numpy()
+    rows = (np.frombuffer(zlib.decompress(row.as_py()), np.uint8) for row in sample["bits"])
+    return np.fromiter(rows, (np.uint8, (width,)), len(sample)), sample["label"].to_numpy()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

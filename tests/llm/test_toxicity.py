@@ -43,6 +43,16 @@ def test_pairs_are_learned_that_no_linear_model_can_express(spark):
     assert accuracy(fit_toxicity(training, training=Training(factors=0)), held_out) < 0.7
 
 
+def test_pairs_are_learned_among_more_terms_than_are_selected(spark):
+    """Filler texts hold all the commonest terms and, by chance, all the most telling ones."""
+    phrases = ["rotten martians", "green apples", "rotten apples", "green martians"]
+    rows = [(f"{prose(n, 20, 200)} {phrases[n % 4]}", int(n % 4 < 2)) for n in range(1600)]
+    common = " ".join(f"c{n}" for n in range(600))
+    filler = [(f"{common} {prose(-n, 20)}", n % 2) for n in range(700)]
+    model = fit_toxicity(examples(spark, rows[:1200] + filler))
+    assert accuracy(model, examples(spark, rows[1200:])) > 0.98
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark):
     noise = [(None, 0), ("", 0), ("snarfle", None), ("snarfle", 7)]
     noise += [("wrongly labelled", 1)] * 200
