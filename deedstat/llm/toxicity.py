@@ -50,9 +50,11 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, in place of any column of that name.
 
         A long text is as toxic as the worst of its passages of at most ``PASSAGE_WORDS``, so that
-        its many harmless terms neither hide an insult nor add up to one. Only the text decides, so
-        copies and repeated rows get equal scores whatever their other columns hold. A null or empty
-        text gets the score of no terms. No rows give no rows.
+        its many harmless terms neither hide an insult nor add up to one. Passages overlap by half,
+        so any two words up to half a passage apart are weighed as a pair.
+
+        Only the text decides, so copies and repeated rows get equal scores whatever their other
+        columns hold. A null or empty text gets the score of no terms. No rows give no rows.
         """
         shared = share(docs.sparkSession, self)
 
@@ -87,11 +89,15 @@ class ToxicityModel:
     def of_texts(self, texts: pa.Array) -> np.ndarray:
         """The scores of a batch of texts."""
         words = split_words(texts, ALPHANUMERIC)
-        counts = np.maximum(-(-words.sizes // PASSAGE_WORDS), 1)
-        bounds, owners = bounds_of(counts), words.owners
-        passages = bounds[owners] + words.positions * counts[owners] // words.sizes[owners]
+        halves = 2 * np.maximum(-(-words.sizes // PASSAGE_WORDS), 1)
+        bounds, owners = bounds_of(halves - 1), words.owners
+        half = words.positions * halves[owners] // words.sizes[owners]
+        # Each half but the first ends a passage, and each but the last begins the next one.
+        ends, begins, passage = half > 0, half < halves[owners] - 1, bounds[owners] + half
+        passages = np.append(passage[ends] - 1, passage[begins])
+        codes = np.append(words.codes[ends], words.codes[begins])
         features = _features(self.terms, self.buckets, _term_hashes(words))
-        held = _distinct_pairs(words, passages, features)
+        held = _distinct_pairs(passages, codes, features)
         return np.maximum.reduceat(self.machine.probabilities(*held, bounds[-1]), bounds[:-1])
 
 
@@ -207,7 +213,7 @@ def _sample(
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = split_words(batch["text"], ALPHANUMERIC)
-        rows, terms = _distinct_pairs(words, words.owners, _term_hashes(words))
+        rows, terms = _distinct_pairs(words.owners, words.codes, _term_hashes(words))
         terms = lists(terms.astype(np.int32), np.searchsorted(rows, range(len(batch) + 1)))
         yield pa.record_batch({"label": batch["label"], "terms": terms})
 
@@ -220,10 +226,13 @@ def _term_hashes(words: Words) -> np.ndarray:
     return (np.stack([words.vocabulary_hashes, *stems]) >> 33).view(np.int64)
 
 
-def _distinct_pairs(words: Words, groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+def _distinct_pairs(
+    groups: np.ndarray, codes: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Each group with each of the values that its words have, in order; -1 stands for no value."""
-    rows, codes, _ = words.tally(groups)
-    held = values[:, codes]
+    words = np.sort(groups << 32 | codes)
+    words = words[run_starts(words)]
+    rows, held = words >> 32, values[:, words & 0xFFFFFFFF]
     pairs = np.sort((rows << 32 | held)[held >= 0])
     pairs = pairs[run_starts(pairs)]
     return pairs >> 32, pairs & 0xFFFFFFFF

@@ -53,6 +53,17 @@ def test_pairs_are_learned_among_more_terms_than_are_selected(spark):
     assert accuracy(model, examples(spark, rows[1200:])) > 0.98
 
 
+def test_a_toxic_pair_is_found_wherever_it_stands_in_a_long_text(spark):
+    phrases = ["rotten martians", "rotten", "martians", ""]
+    rows = [(f"{prose(n, 20, 200)} {phrases[n % 4]}", int(n % 4 == 0)) for n in range(1200)]
+    long_texts = [
+        ("w1 " * before + phrase + " w1" * (size - before - 2), int(phrase == phrases[0]))
+        for size, before in [(4000, 0), (4000, 999), (4000, 1999), (4000, 3998), (6000, 3999)]
+        for phrase in phrases
+    ]
+    assert accuracy(fit_toxicity(examples(spark, rows)), examples(spark, long_texts)) == 1
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark):
     noise = [(None, 0), ("", 0), ("snarfle", None), ("snarfle", 7)]
     noise += [("wrongly labelled", 1)] * 200
