@@ -7,14 +7,14 @@ older filing that arrives later from bringing it back.
 A merge writes only the versions that change, as one more folder, so its writes grow with the batch
 and not with the table. Readers lay those folders over the first one; ``compact`` does so for good.
 
-Every folder is sorted by ``row_id`` and notes the range of each of its files. A batch looks up the
-versions it displaces in just those files, and Parquet's statistics skip most pages within them.
+Every folder is partitioned by ranges of ``row_id`` and sorted by it. A batch finds the versions it
+displaces with a semi join, for which Spark reads only the ranges that the batch touches.
 """
 
+from functools import reduce
 from itertools import pairwise
 from typing import Any
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +26,10 @@ from deedstat.sources.store import StoredTable
 from deedstat.staging import Measured, fresh_folder, measure
 
 MAX_CHANGE_FOLDERS = 32
-ROWS_PER_FILE = 2_000_000
-# A batch of more sales than this is not looked up id by id; it touches most files anyway.
-MAX_LOOKED_UP = 1_000_000
-_MAX_PUSHED_RANGES = 64
-_RANGES_FOLDER = "_index/ranges"
-_RANGES_SCHEMA = "file STRING, low BIGINT, high BIGINT"
+IDS_PER_RANGE = 2_000_000
+# Range numbers wrap around here, so that widely scattered ids do not get a partition each.
+_RANGES = 4096
+_RANGE = "id_range"
 # Versions compare field by field, and the extract's null filing comes before any real one.
 _VERSION = f"struct(filed_at, filing_id, {', '.join(SOURCE_COLUMNS)})"
 
@@ -59,18 +57,18 @@ class SalesLedger:
     def changes(self, filings: DataFrame) -> Measured:
         """Per ``row_id`` that the filings change: its ``old`` version, if any, and ``new``."""
         touched = measure(filings.select("row_id").distinct())
-        stored = self.versions_near(touched).join(broadcast_if_small(touched), "row_id", "semi")
-        return _changes(stored, filings)
-
-    def versions_near(self, touched: Measured) -> DataFrame:
-        """Stored versions that include all of the given ids, from as few files as possible."""
-        if touched.rows > MAX_LOOKED_UP:
-            return self.table.read()
-        ids = np.sort(touched.frame.toArrow()["row_id"].drop_null().to_numpy())
-        indexes = (f"{self.table.path}/{f}/{_RANGES_FOLDER}" for f in self.table.version().folders)
-        ranges = self.table.spark.read.schema(_RANGES_SCHEMA).parquet(*indexes).toArrow()
-        holds = np.searchsorted(ids, ranges["low"]) < np.searchsorted(ids, ranges["high"], "right")
-        return self.table.read(ranges["file"].filter(holds).to_pylist()).where(_covering(ids))
+        return _changes(self.versions_of(touched), filings)
+
+    def versions_of(self, touched: Measured) -> DataFrame:
+        """All stored versions of the given ids."""
+        # Spark prunes partitions in a join only if the other side has a filter, though all pass it.
+        ids = _with_range(broadcast_if_small(touched)).where(F.col(_RANGE) >= 0)
+        found = []
+        for stored in map(self.table.read_partitioned, self.table.version().folders):
+            # A folder that is empty, or was written without partitions, has no range column.
+            keys = [name for name in ids.columns if name in stored.columns]
+            found.append(stored.join(ids, keys, "semi").drop(_RANGE))
+        return reduce(lambda one, other: one.unionByName(other), found)
 
     def record(self, changes: DataFrame, **notes: Any) -> None:
         """Commit the result of ``changes``. Once there are many, change folders become one."""
@@ -94,13 +92,7 @@ class SalesLedger:
         self.table.commit([self._write_sorted(current)], current.schema, **notes)
 
     def _write_sorted(self, versions: DataFrame) -> str:
-        folder = self.table.write_folder(versions.sort("row_id"), maxRecordsPerFile=ROWS_PER_FILE)
-        path = f"{self.table.path}/{folder}"
-        written = self.table.spark.read.schema("row_id BIGINT").parquet(path)
-        files = written.groupBy(F.expr(f"'{folder}/' || _metadata.file_name AS file"))
-        ranges = files.agg(F.expr("min(row_id) AS low"), F.expr("max(row_id) AS high"))
-        ranges.write.parquet(f"{path}/{_RANGES_FOLDER}")
-        return folder
+        return self.table.write_folder(_with_range(versions).sort(_RANGE, "row_id"), _RANGE)
 
     def _current(self) -> DataFrame:
         first, *later = self.table.version().folders
@@ -123,11 +115,9 @@ def merge_sale_filings(
     return ledger.sales()
 
 
-def _covering(ids: np.ndarray) -> str:
-    """SQL for a few ranges that hold all the sorted ids and leave out the widest gaps."""
-    widest = np.argsort(np.diff(ids.astype(float)))[::-1][: _MAX_PUSHED_RANGES - 1]
-    runs = [run for run in np.split(ids, np.sort(widest) + 1) if len(run)]
-    return " OR ".join(["false", *(f"row_id >= {r[0]}L AND row_id <= {r[-1]}L" for r in runs)])
+def _with_range(rows: DataFrame) -> DataFrame:
+    number = F.expr(f"int(pmod(coalesce(row_id, 0) DIV {IDS_PER_RANGE}, {_RANGES}))")
+    return rows.withColumn(_RANGE, number)
 
 
 def _changes(stored: DataFrame, filings: DataFrame) -> Measured:

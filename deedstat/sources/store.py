@@ -22,8 +22,8 @@ from deedstat.staging import run_together
 
 # Spark would read a path with one of these characters as a pattern.
 _WILDCARDS = "*?[]{}"
-# So many appended folders of one tier are rewritten as one of the next, which keeps the list short.
-FOLDERS_PER_TIER = 32
+# An append to a table of so many folders rewrites them as one, which keeps the list short.
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,13 @@ class StoredTable:
         version = self.version()
         schema = StructType.fromJson(version.schema)
         wanted = version.folders if folders is None else folders
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in wanted))
+        paths = (f"{self.path}/{name}" for name in wanted)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def read_partitioned(self, folder: str) -> DataFrame:
+        """The rows of one folder, with the column by which it is partitioned, if there is one."""
+        schema = StructType.fromJson(self.version().schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -87,16 +93,15 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table, creating it if need be."""
-        folders, tier = self.version().folders if self.exists() else [], 0
-        while len(peers := [name for name in folders if _tier(name) == tier]) >= FOLDERS_PER_TIER:
-            rows, tier = self.read(peers).unionByName(rows), tier + 1
-            folders = [name for name in folders if name not in peers]
-        self.commit([*folders, self.write_folder(rows, tier)], rows.schema, **notes)
+        folders = self.version().folders if self.exists() else []
+        if len(folders) >= MAX_FOLDERS:
+            rows, folders = self.read().unionByName(rows), []
+        self.commit([*folders, self.write_folder(rows)], rows.schema, **notes)
 
-    def write_folder(self, rows: DataFrame, tier: int = 0, **options: Any) -> str:
+    def write_folder(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder, which no reader sees until it is committed."""
-        folder = _new_folder(tier)
-        rows.write.options(**options).parquet(f"{self.path}/{folder}")
+        folder = _new_folder()
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
     def adopt(self, written: str) -> list[str]:
@@ -111,9 +116,7 @@ class StoredTable:
 
     def write_partitions(self, rows: DataFrame, column: str) -> list[str]:
         """Like ``write_folder``, with one folder ending in ``<column>=<value>`` per value."""
-        folder = _new_folder()
-        rows.write.partitionBy(column).parquet(f"{self.path}/{folder}")
-        return self._matching(folder, f"{column}=*")
+        return self._matching(self.write_folder(rows, column), f"{column}=*")
 
     def commit(self, folders: Sequence[str], schema: StructType, **notes: Any) -> None:
         """Publish a version that consists of exactly these folders."""
@@ -184,9 +187,5 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _new_folder(tier: int = 0) -> str:
-    return f"data/{uuid.uuid4().hex}{'-merged' * tier}"
-
-
-def _tier(folder: str) -> int:
-    return folder.count("-merged")
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"

@@ -59,10 +59,11 @@ def test_the_latest_of_many_versions_is_read(spark, tmp_path):
 
 
 def test_many_appends_leave_few_folders(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(store, "FOLDERS_PER_TIER", 2)
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
     table = StoredTable(spark, tmp_path)
     for number in range(10):
         table.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(table.version().folders) <= 2
     assert len(table.version().folders) == 2 and ids(table) == list(range(10))
 
 

@@ -12,7 +12,6 @@ from deedstat.plans.cleaning import clean
 from deedstat.plans.ledger import SalesLedger
 from deedstat.plans.rolling import RollingSales
 from deedstat.sources.store import StoredTable
-from deedstat.staging import measure
 from tests.samples import arrow_table, filing, sale
 
 
@@ -57,21 +56,30 @@ def test_a_withdrawn_sale_stays_away_through_compaction(spark, monkeypatch, ledg
 
 
 def test_a_small_batch_reads_a_small_part_of_a_large_ledger(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(ledger_module, "ROWS_PER_FILE", 200)
+    monkeypatch.setattr(ledger_module, "IDS_PER_RANGE", 200)
     ledger = SalesLedger(spark, tmp_path)
     ledger.open_with(extract(spark, *(sale(n * 7919 % 20_000, "2000") for n in range(20_000))))
     ledger.merge(feed(spark, filing(1, 500, "3000")))
     batch = feed(spark, *(filing(2 + row_id, row_id) for row_id in (0, 500, 19_999, 2**62)))
-    near = ledger.versions_near(measure(batch.select("row_id")))
-    assert len(ledger.table.read().inputFiles()) > 100 and len(near.inputFiles()) == 4
+    stored = ledger.table.read().inputFiles()
+    near = [file for file in stored if any(f"/id_range={n}/" in file for n in (0, 2, 99))]
+    assert len(stored) > 100 and len(near) == 4
 
     # Files that the batch has no need of are damaged on purpose, so reading one would fail.
-    for file in set(ledger.table.read().inputFiles()) - set(near.inputFiles()):
+    for file in set(stored) - set(near):
         Path(urlsplit(file).path).write_bytes(b"damaged")
     displaced = ledger.changes(batch).frame.select("row_id", "old.sale_price").collect()
     assert sorted(displaced) == [(0, 2000), (500, 3000), (19_999, 2000), (2**62, None)]
 
 
+def test_a_ledger_without_partitions_takes_filings_for_any_id(spark, ledger):
+    ledger.table.replace(ledger.table.read())
+    batch = feed(spark, filing(10, 1, "4000"), filing(11, -(2**62), "5000"))
+    assert ledger.changes(batch).frame.where("old.sale_price = 2000").count() == 1
+    assert (ledger.merge(batch), ledger.merge(batch)) == (2, 0)
+    assert prices(ledger) == [(-(2**62), 5000), (1, 4000), (2, 3000)]
+
+
 def test_only_a_ledger_can_be_compacted(spark, tmp_path):
     RollingSales(spark, tmp_path).open_with(extract(spark, sale(1)))
     with pytest.raises(InputError, match="not a ledger"):
