@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.typing import ArrayLike
+from numpy.typing import ArrayLike, DTypeLike
 
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 4096
@@ -66,6 +66,12 @@ def byte_strings(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def values_of(column: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``byte_strings``, for a column that is not a slice of another."""
+    bounds = bounds_of(pc.binary_length(column).to_numpy()) // np.dtype(dtype).itemsize
+    return np.frombuffer(column.buffers()[2] or b"", dtype, bounds[-1]), bounds
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of an array column, end to end."""
     return pc.list_flatten(column).to_numpy()

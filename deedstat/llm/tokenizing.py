@@ -1,7 +1,9 @@
-"""Token ids of whole texts, from a ready-made vocabulary of the ``tokenizers`` library."""
+"""Token ids of whole texts, from ready-made vocabularies."""
 
+import json
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain
 from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
@@ -11,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from deedstat.llm.arrays import bounds_of, byte_strings, text_slices
+from deedstat.llm.arrays import bounds_of, byte_strings, text_slices, values_of
 from deedstat.llm.frames import column, share, text_of, type_of
 from deedstat.llm.words import NON_SPACE, utf8
 
@@ -19,12 +21,31 @@ ID_TYPE = np.dtype("<u4")
 # So many slices of text share one list of distinct words.
 SLICES_AT_ONCE = 24
 
+# Two chains of steps before the model, as ``text_steps`` gives them. Neither looks across a cut of
+# ``_word_cuts``, since an ASCII character there composes with nothing and begins a new match.
+BYTE_LEVEL_STEPS = [("ByteLevel", False, True)]
+WORD_END_STEPS = [
+    ("NFC",),
+    ("Replace", {"Regex": r"\s+"}, " "),
+    ("Lowercase",),
+    (
+        "Split",
+        {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "Removed",
+        True,
+    ),
+    ("ByteLevel", False, False),
+]
+
 _WORDS_PER_CALL = 128
 _FOLDING = bytes.maketrans(f"{ascii_uppercase}\t\n\r".encode(), f"{ascii_lowercase}   ".encode())
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-_PROBE = " It's 1 234,5 Times\tas\nfar.\n\nÉté  d'or, a.b ;\u00a0 ΟΣ 東京 \u0301x \r\n- z...  "
+# A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 and following.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_STAND_INS = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE)), 0x100))
 
+# Ids end to end, and the bounds of each text among them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
 
@@ -33,6 +54,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def entry_bytes(entry: str) -> bytes:
+    """The bytes for which an entry of a byte-level vocabulary stands."""
+    return entry.translate(_STAND_INS).encode("latin-1")
+
+
+def text_steps(tokenizer: Tokenizer) -> list[tuple]:
+    """Kind and settings of each step that a text takes before the model sees it.
+
+    An added token counts as a step unless it is matched literally, inside a single word.
+    """
+
+    def flattened(step: dict) -> list[tuple]:
+        if step["type"] == "Sequence":
+            inner = step.get("normalizers", step.get("pretokenizers"))
+            return [*chain.from_iterable(map(flattened, inner))]
+        return [tuple(value for name, value in step.items() if name != "trim_offsets")]
+
+    spec = json.loads(tokenizer.to_str())
+    steps = [
+        ("AddedToken", token["content"])
+        for token in spec["added_tokens"]
+        if re.search(r"[\s.,]", token["content"])
+        or any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+    ]
+    for stage in filter(None, [spec["normalizer"], spec["pre_tokenizer"]]):
+        steps += flattened(stage)
+    return steps
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -61,89 +111,114 @@ def token_pieces(
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
+def encode_distinct_words(
+    chunks: Sequence[list[bytes]],
+    find_cuts: Callable[[bytes], np.ndarray],
+    encode_words: Callable[[pa.Array], pa.Array],
+) -> Iterator[Encoded]:
+    """For each list of texts, their ids, with every distinct word encoded only once.
+
+    ``find_cuts`` gives offsets across which no token depends on the text, and ``encode_words`` the
+    bytes of each word's ids.
+    """
+
+    def cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The words of the texts, then an empty one, and the bounds of each text among them."""
+        joined, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[find_cuts(joined)] = is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = byte_strings(np.frombuffer(joined, np.uint8), np.append(cuts, cuts[-1]))
+        return words, np.searchsorted(cuts, text_bounds)
+
+    words, text_bounds = zip(*map(cut, chunks))
+    coded = pa.chunked_array(words).dictionary_encode().chunks
+    del words
+    spellings = encode_words(coded[-1].dictionary)
+    for chunk, firsts in zip(coded, text_bounds, strict=True):
+        ids, bounds = values_of(spellings.take(chunk.indices), ID_TYPE)
+        yield ids, bounds[firsts]
+
+
 class WordwiseEncoder:
     """Gives a tokenizer's own ids, but runs it only once for each distinct word of many texts.
 
-    A word is taken with the white space before it. A probe text shows whether the tokenizer
-    ignores case and the kind of white space, which leaves fewer distinct words, and whether it
-    looks across words, in which case it is given whole texts.
+    A word is taken with the white space before it. That is done only for chains of steps that are
+    known not to look across words; any other tokenizer is given whole texts. With
+    ``markers_as_text``, the strings of special tokens are ordinary text.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, markers_as_text: bool = False):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._markers_as_text = tokenizer, markers_as_text
         self._markers = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.wordwise, self.folding = self._passes_probe(False), self._passes_probe(True)
+        steps = text_steps(tokenizer)
+        self.wordwise = steps in (BYTE_LEVEL_STEPS, WORD_END_STEPS)
+        self._ignores_case = steps == WORD_END_STEPS
 
     def encode(self, chunks: Sequence[list[bytes]]) -> Iterator[Encoded]:
         """For each list of texts, their ids end to end and the bounds of each text among them."""
-        if self.wordwise:
-            return self._encode_words(chunks, self.folding)
-        return map(self._encode_each, chunks)
-
-    def _passes_probe(self, fold: bool) -> bool:
-        chunks = [[_PROBE.encode()], [" x ".join(["", *self._markers.values(), ""]).encode()]]
-        pairs = zip(self._encode_words(chunks, fold), map(self._encode_each, chunks))
-        return all(np.array_equal(by_word[0], whole[0]) for by_word, whole in pairs)
-
-    def _encode_words(self, chunks: Sequence[list[bytes]], fold: bool) -> Iterator[Encoded]:
-        words, text_bounds = zip(*(self._cut(texts, fold) for texts in chunks))
-        coded = pa.chunked_array(words).dictionary_encode().chunks
-        del words
-        spellings = byte_strings(*self._encode_joined(coded[-1].dictionary))
-        for chunk, firsts in zip(coded, text_bounds, strict=True):
-            spelled = spellings.take(chunk.indices)
-            bounds = bounds_of(pc.binary_length(spelled).to_numpy()) // ID_TYPE.itemsize
-            yield np.frombuffer(spelled.buffers()[2] or b"", ID_TYPE, bounds[-1]), bounds[firsts]
-
-    def _cut(self, texts: list[bytes], fold: bool) -> tuple[pa.Array, np.ndarray]:
-        """The words of the texts, then an empty one, and the bounds of each text among them."""
-        joined, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-        if fold:
-            folded = joined.translate(_FOLDING)
-            # Special tokens are recognized before any folding, so folding must not create one.
-            if not any(marker.lower().encode() in folded for marker in self._markers.values()):
-                joined = folded
-        cuts = _word_cuts(joined, text_bounds)
-        words = byte_strings(np.frombuffer(joined, np.uint8), np.append(cuts, cuts[-1]))
-        return words, np.searchsorted(cuts, text_bounds)
-
-    def _encode_joined(self, words: pa.Array) -> Encoded:
-        """Encode many words to a call, kept apart by a special token that none of them holds."""
+        if not self.wordwise:
+            return (self._encode_each(texts, self._markers_as_text) for texts in chunks)
+        encode_words = self._encode_folded if self._ignores_case else self._encode_joined
+        return encode_distinct_words(chunks, _word_cuts, encode_words)
+
+    def _encode_folded(self, words: pa.Array) -> pa.Array:
+        """Let words share a call if they differ only in case and in the kind of white space.
+
+        That holds for ASCII words alone: an accent may compose with a small letter and not with
+        its capital. Special tokens are recognized first, so folding must not make or break one.
+        """
+        content, bounds = values_of(words, np.uint8)
+        folded = byte_strings(np.frombuffer(_FOLDING, np.uint8)[content], bounds)
+        foldable = np.asarray(pc.string_is_ascii(words.view(pa.string()))) & ~self._marked(words)
+        coded = pc.if_else(foldable, folded, words).dictionary_encode()
+        return self._encode_joined(coded.dictionary).take(coded.indices)
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode many words to a call, kept apart by a special token, unless they hold one."""
+        alone = self._marked(words) | (not self._markers)
         words = words.to_numpy(zero_copy_only=False)
-        for marker_id, marker in self._markers.items():
-            calls = [marker.encode().join([*few, b""]) for few in batched(words, _WORDS_PER_CALL)]
-            ids = self._encode_each(calls)[0]
+        spellings = [byte_strings(*self._encode_each(words[alone], self._markers_as_text))]
+        if self._markers:
+            marker_id, marker = next(iter(self._markers.items()))
+            groups = batched(words[~alone], _WORDS_PER_CALL)
+            ids = self._encode_each([marker.encode().join([*few, b""]) for few in groups], False)[0]
             ends = np.flatnonzero(ids == marker_id)
-            if len(ends) == len(words):
-                return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
-        return self._encode_each(words)
-
-    def _encode_each(self, texts: Sequence[bytes]) -> Encoded:
+            bounds = np.append(0, ends - np.arange(len(ends)))
+            spellings.append(byte_strings(np.delete(ids, ends), bounds))
+        places = np.where(alone, np.cumsum(alone), alone.sum() + np.cumsum(~alone)) - 1
+        return pa.concat_arrays(spellings).take(places)
+
+    def _marked(self, words: pa.Array) -> np.ndarray:
+        """Which words hold the string of a special token, in any case."""
+        marked = np.zeros(len(words), bool)
+        for marker in self._markers.values():
+            marked |= np.asarray(pc.match_substring(words, marker, ignore_case=True))
+        return marked
+
+    def _encode_each(self, texts: Sequence[bytes], markers_as_text: bool) -> Encoded:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer.encode_special_tokens = markers_as_text
         calls = batched((text.decode(errors="replace") for text in texts), 16)
         encodings = chain.from_iterable(
             self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls
         )
         ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-        return np.concatenate(ids), bounds_of(list(map(len, ids)))
+        return np.concatenate([np.zeros(0, ID_TYPE), *ids]), bounds_of(list(map(len, ids)))
 
 
-def _word_cuts(joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Where texts meet, where white space surely begins, and between a letter and "." or ","."""
+def _word_cuts(joined: bytes) -> np.ndarray:
+    """Where white space surely begins, and between a letter and "." or ","."""
     content = np.frombuffer(joined, np.uint8)
     solid = np.frombuffer(joined.translate(NON_SPACE), bool)
     spaces = np.flatnonzero(solid[:-1] > solid[1:]) + 1
-    wide = spaces[content[spaces - 1] >= 0x80]
+    after_wide = (content[spaces - 1] >= 0x80) & np.isin(content[spaces - 2], _WIDE_SPACE_BYTES)
     stops = np.flatnonzero((content == ord(".")) | (content == ord(",")))
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces] = True
-    is_cut[wide[np.isin(content[wide - 2], _WIDE_SPACE_BYTES)]] = False
-    is_cut[stops[np.isin(content[stops - 1], list(ascii_letters.encode()))]] = True
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    after_letter = np.isin(content[stops - 1], list(ascii_letters.encode()))
+    return np.append(spaces[~after_wide], stops[after_letter])
 
 
 def _pieces(keys: pa.Array, ids: np.ndarray, totals: np.ndarray, limit: int) -> pa.RecordBatch:

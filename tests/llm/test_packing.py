@@ -2,12 +2,13 @@ import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
+from string import ascii_uppercase
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from deedstat.llm import queries
 from deedstat.llm.packing import closest_fill, pack, pack_documents, plan_patterns
@@ -46,6 +47,33 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(vocabulary):
     assert_same_ids(tokenizer, [[""]])
 
 
+def accented_capitals():
+    marks = list(map(chr, range(0x300, 0x370)))
+    return [" ".join(f"{capital}{mark}ahan" for mark in marks) for capital in ascii_uppercase]
+
+
+def test_an_accent_that_composes_only_with_the_small_letter_stays_apart(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
+    texts = ["J\u030cahan and H\u0331alid", *accented_capitals()]
+    assert_same_ids(tokenizer, [texts, " ".join(texts).split()])
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.packed_pieces(spark, str(tmp_path)).collect()
+    for piece in pieces:
+        ids = [*tokenizer.encode(texts[piece.doc_id]).ids, queries.END_ID]
+        own = np.array(ids[piece.start :][: piece.length], "<u4")
+        assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), zlib.crc32(own))
+    assert {piece.doc_id for piece in pieces} == set(range(len(texts)))
+
+
+def test_a_step_that_only_rare_texts_show_is_not_overlooked():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.normalizer = normalizers.Replace("rare phrase", "x")
+    assert_same_ids(tokenizer, [["a rare phrase here"]])
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens(["rare phrase"])
+    assert_same_ids(tokenizer, [["a rare phrase here"]])
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
