@@ -1,10 +1,12 @@
 """The corpus operators applied to the corpus tables, with the settings used in production."""
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedstat.llm.alignment import align_tokenizers
 from deedstat.llm.decontamination import find_contamination
 from deedstat.llm.frames import text_of
 from deedstat.llm.language_model import fit_ngram_model
@@ -12,14 +14,20 @@ from deedstat.llm.near_duplicates import duplicate_classes
 from deedstat.llm.packing import pack_documents
 from deedstat.llm.sharding import assign_shards, even_tree, expanded, locate
 from deedstat.llm.threshold_search import quantise, top_k_inner_products
+from deedstat.llm.token_counts import count_tokens
 from deedstat.llm.tokenizing import tokenizer_file
 from deedstat.llm.toxicity import ToxicityModel, fit_toxicity, with_labels
 from deedstat.llm.training_order import write_training_shards
-from deedstat.staging import fresh_folder
+from deedstat.llm.vector_codes import fit_codebooks
+from deedstat.operators.lookups import attach_aggregates
+from deedstat.staging import checkpoint, fresh_folder
 
 SHARDS = 8
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 1
+TOKEN_LIMIT = 512
 SEQUENCE_LENGTH = 2048
 
 
@@ -102,6 +110,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", in_fold(0, 5), "score", predicted)
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite vector, in 1024ths, as four bytes, with its own and its label's squared error."""
+    finite = "forall(embedding, x -> abs(x) < DOUBLE('inf'))"
+    embeddings = read_corpus(spark, data_dir, "embeddings").where(finite)
+    vectors = embeddings.withColumn("vector", quantise(F.col("embedding"), 1024))
+    codebooks = fit_codebooks(vectors, parts=4, size=256, rounds=4)
+    coded = checkpoint(codebooks.encode(vectors).select("vec_id", "label", "code", "error"))
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return attach_aggregates(coded, ["label"], F.try_sum("error").alias("label_error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether these are more than 512."""
+    docs = read_corpus(spark, data_dir, "documents")
+    counts = count_tokens(docs, tokenizer_file(BYTE_VOCABULARY))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens."""
+    paths = map(tokenizer_file, (BYTE_VOCABULARY, PIECE_VOCABULARY))
+    aligned = align_tokenizers(read_corpus(spark, data_dir, "documents"), *paths).documents()
+    digest = "IF(n_links = 0, '', sha2(groups, 256)) AS groups_sha256"
+    return aligned.selectExpr("* EXCEPT (groups)", digest)
+
+
 def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents with the production vocabulary, end id and sequence length."""
     return pack_documents(docs, tokenizer_file(VOCABULARY, tokenizer_dir), END_ID, SEQUENCE_LENGTH)
