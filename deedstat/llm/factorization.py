@@ -1,91 +1,227 @@
-"""A logistic factorization machine over features that are present or absent (Rendle 2010).
+"""A sparse logistic factorization machine over features that are present or absent (Rendle 2010).
 
-The margin of a row is ``bias + sum_i w_i + sum_{i<j} <v_i, v_j>`` over its features. The sum over
-pairs equals half of ``|sum_i v_i|^2 - sum_i |v_i|^2``, so it costs no more than the linear part.
+A row's margin is ``bias - toll * extent + sum_i w_i + sum_{i<j} <v_i, v_j>`` over its features. The
+sum over pairs is half of ``|sum_i v_i|^2 - sum_i |v_i|^2``, and so costs no more than the rest.
+
+Pairs grow with the square of a row's features, so chance weights, however small, would decide the
+score of a long row. A feature therefore gets a weight only if it explains more of the labels than
+chance allows, and factors only if it does so together with some partner; all others stay exactly 0.
+No weight is negative, so that no feature can cancel another. A larger row holds more features by
+accident, which the ``toll`` on its ``extent`` makes up for as far as the labels call for it.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 
+# A step of the fit takes all rows, or in turn so many as hold about this number of features.
+FEATURES_PER_STEP = 300_000
+_ROWS_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit. The penalties are in units of a gradient's sampling noise."""
+    """Settings of the fit. Penalties are in units of one row's log loss.
+
+    Each of the ``searches`` admits up to ``admissions`` features and as many pairs, of which at
+    most ``false_admissions`` are expected to be chance. Pairs are sought among the
+    ``pair_candidates`` features that occur most in the positive rows still unexplained.
+    """
 
     factors: int = 8
-    epochs: int = 6
-    least_steps: int = 600
-    batch_rows: int = 128
-    factor_rate: float = 0.05
-    weight_penalty: float = 0.003
-    factor_penalty: float = 0.1
+    searches: int = 4
+    admissions: int = 1024
+    pair_candidates: int = 2048
+    false_admissions: float = 100
+    steps: int = 200
+    rate: float = 0.2
+    weight_penalty: float = 0.1
+    factor_penalty: float = 0.2
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Rows:
+    """Pairs of a row's number and a feature that it holds, and the extent of every row."""
+
+    owners: np.ndarray
+    features: np.ndarray
+    extents: np.ndarray
+
+    def per_row(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of its features' values."""
+        return _gathered(values, self.features, self.owners, len(self.extents))
+
+    def per_feature(self, values: np.ndarray, count: int) -> np.ndarray:
+        """For each of ``count`` features, the sum of its rows' values."""
+        return _gathered(values, self.owners, self.features, count)
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """``weights`` has a row per feature: its linear weight, then its factors."""
 
     bias: float
     weights: np.ndarray
+    toll: float = 0.0
+
+    def probabilities(self, rows: Rows) -> np.ndarray:
+        """The probability of label 1 for each row."""
+        return self._forward(rows)[0]
+
+    def gradient(self, rows: Rows, labels: np.ndarray) -> np.ndarray:
+        """The derivatives of the summed log loss by the bias, the toll and all weights."""
+        probabilities, sums = self._forward(rows)
+        errors, sums[0] = probabilities - labels, 1
+        pulls = (errors * total for total in sums)
+        slopes = np.column_stack([rows.per_feature(pull, len(self.weights)) for pull in pulls])
+        slopes[:, 1:] -= slopes[:, :1] * self.weights[:, 1:]
+        return np.concatenate([[errors.sum(), -errors @ rows.extents], slopes.ravel()])
 
-    def probabilities(self, rows: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
-        """The probability of label 1 for ``count`` rows, given as pairs of row and feature."""
-        weights = self.weights.astype(float)
-        alone = weights[:, 0] - (weights[:, 1:] ** 2).sum(axis=1) / 2
-        margins = self.bias + np.bincount(rows, alone[features], count)
-        for factor in weights.T[1:]:
-            margins += np.bincount(rows, factor[features], count) ** 2 / 2
-        return _logistic(margins)
+    def _forward(self, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+        sums = np.array([rows.per_row(column) for column in self.weights.T])
+        alone = rows.per_row((self.weights[:, 1:] ** 2).sum(axis=1))
+        pairs = ((sums[1:] ** 2).sum(axis=0) - alone) / 2
+        margins = self.bias - self.toll * rows.extents + sums[0] + pairs
+        return np.exp(-np.logaddexp(0, -margins)), sums
 
 
 def fit_machine(
-    bits: np.ndarray, labels: np.ndarray, evidence: np.ndarray, training: Training
+    bits: np.ndarray, extents: np.ndarray, labels: np.ndarray, features: int, training: Training
 ) -> FactorizationMachine:
-    """Minimize the L1-penalized log loss by FTRL-Proximal (McMahan et al. 2013).
+    """Admit features and fit their weights in turn, until the errors point to no further one.
 
-    ``bits`` has the packed features of each row. A feature with more ``evidence`` moves its linear
-    weight faster and is penalized less, so that a rare but telling one is not drowned by noise.
+    ``bits`` has the packed features of each row.
     """
     count, positives, draws = len(labels), labels.sum(), np.random.default_rng(training.seed)
     bias = float(np.log((positives + 1) / (count - positives + 2)))
-    weights = np.zeros((len(evidence), 1 + training.factors), np.float32)
+    machine = FactorizationMachine(bias, np.zeros((features, 1 + training.factors)))
     if not 0 < positives < count:
-        return FactorizationMachine(bias, weights)
-
-    def per_weight(linear: np.ndarray, factor: float) -> np.ndarray:
-        return np.float32(np.column_stack([linear, np.full_like(weights[:, 1:], factor)]))
-
-    def unpacked(rows: np.ndarray) -> np.ndarray:
-        return np.unpackbits(rows, axis=1, count=len(evidence))
-
-    holders = sum(unpacked(rows).sum(axis=0) for rows in np.array_split(bits, 1 + count // 4096))
-    noise = np.float32(np.sqrt(np.maximum(holders / count, 0.01) / count))[:, None]
-    penalties = noise * per_weight(training.weight_penalty / evidence, training.factor_penalty)
-    rates = per_weight(evidence, training.factor_rate)
-    weights[:, 1:] = draws.normal(0, 0.03, weights[:, 1:].shape)
-    norms, bias_norm = np.full_like(weights, 1e-3), 1e-3
-    pull = weights * norms / rates
-
-    steps = max(training.least_steps, training.epochs * count // training.batch_rows)
-    for step in range(1, steps + 1):
-        batch = draws.integers(count, size=training.batch_rows)
-        present, factors = np.float32(unpacked(bits[batch])), weights[:, 1:]
-        sums = present @ weights
-        pairs = ((sums[:, 1:] ** 2).sum(axis=1) - present @ (factors**2).sum(axis=1)) / 2
-        errors = np.float32(_logistic(bias + sums[:, 0] + pairs) - labels[batch]) / len(batch)
-        sums[:, 0] = 1
-        gradient = present.T @ (sums * errors[:, None])
-        gradient[:, 1:] -= gradient[:, :1] * factors
-
-        grown = np.sqrt(norms**2 + gradient**2)
-        pull += (grown - norms) / rates * weights - gradient
-        weights = np.sign(pull) * np.maximum(np.abs(pull) - step * penalties, 0) * rates / grown
-        norms, bias_norm = grown, np.hypot(bias_norm, errors.sum())
-        bias -= float(errors.sum() / bias_norm)
-    return FactorizationMachine(bias, weights)
-
-
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
+        return machine
+
+    admitted = paired = np.zeros(0, np.int64)
+    probabilities = np.full(count, positives / count)
+    for search in range(training.searches):
+        found, unexplained = _telling_features(bits, labels, probabilities, training)
+        partners = paired
+        # At first, any pair with a telling feature would pass for a telling pair.
+        if training.factors and search:
+            candidates = np.argsort(-unexplained, kind="stable")[: training.pair_candidates]
+            partners = _telling_pairs(bits, candidates, labels - probabilities, training, draws)
+        if search and np.isin(found, admitted).all() and np.isin(partners, paired).all():
+            break
+        paired = np.union1d(np.flatnonzero(machine.weights[:, 1:].any(axis=1)), partners)
+        admitted = np.unique(np.r_[np.flatnonzero(machine.weights[:, 0]), found, paired])
+        own = np.vstack([np.packbits(block[:, admitted], axis=1) for _, block in _unpacked(bits)])
+        fitted = _minimize(own, extents, labels, np.isin(admitted, paired), training, draws)
+        blocks = (Rows(*np.nonzero(block), extents[at]) for at, block in _unpacked(own))
+        probabilities = np.concatenate(list(map(fitted.probabilities, blocks)))
+        machine = replace(fitted, weights=np.zeros_like(machine.weights))
+        machine.weights[admitted] = fitted.weights
+    return machine
+
+
+def _telling_features(
+    bits: np.ndarray, labels: np.ndarray, probabilities: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features with more positive rows than expected, and every feature's unexplained share.
+
+    The surprise is the exponent of a Chernoff bound, which also holds for very rare features.
+    """
+    per_row = np.float32([labels, probabilities, labels * (1 - probabilities)])
+    seen, expected, unexplained = sum(per_row[:, at] @ block for at, block in _unpacked(bits))
+    excess = np.maximum(seen / np.maximum(expected, 1e-9), 1)
+    surprise = expected * (excess * np.log(excess) - excess + 1)
+    return _surprising(surprise, training), unexplained
+
+
+def _telling_pairs(
+    bits: np.ndarray,
+    candidates: np.ndarray,
+    residuals: np.ndarray,
+    training: Training,
+    draws: np.random.Generator,
+) -> np.ndarray:
+    """The features of pairs whose rows are positive more often than the fit expects.
+
+    Rows that are fitted well say little, so a few of them stand for the rest.
+    """
+    chances = np.minimum(16 * np.abs(residuals), 1)
+    kept = np.flatnonzero(draws.random(len(chances)) < chances)
+    shares = np.float32(residuals[kept] / chances[kept])[:, None]
+    excess, spread = np.zeros((2, len(candidates), len(candidates)), np.float32)
+    for at, block in _unpacked(bits[kept]):
+        present = np.float32(block[:, candidates])
+        weighted = present * shares[at]
+        excess += weighted.T @ present
+        spread += weighted.T @ weighted
+    surprise = np.triu(np.maximum(excess, 0) ** 2 / (2 * spread + 1e-9), 1)
+    pairs = np.divmod(_surprising(surprise.ravel(), training), len(candidates))
+    return candidates[np.concatenate(pairs)]
+
+
+def _surprising(surprise: np.ndarray, training: Training) -> np.ndarray:
+    """The places of the greatest surprises that, among so many, are unlikely to be chance."""
+    passing = np.flatnonzero(surprise > np.log1p(len(surprise) / training.false_admissions))
+    return passing[np.argsort(-surprise[passing], kind="stable")[: training.admissions]]
+
+
+def _minimize(
+    bits: np.ndarray,
+    extents: np.ndarray,
+    labels: np.ndarray,
+    is_paired: np.ndarray,
+    training: Training,
+    draws: np.random.Generator,
+) -> FactorizationMachine:
+    """Adam (Kingma and Ba 2015) on the log loss, with all but the bias kept from 0 up.
+
+    Weights pay for their squares. Factors also pay for their size, which makes useless ones 0.
+    """
+
+    def flattened(scalars: list[float], linear: float, factors: np.ndarray | float) -> np.ndarray:
+        weights = np.full((len(is_paired), 1 + training.factors), linear, float)
+        weights[:, 1:] = factors
+        return np.append(scalars, weights)
+
+    def machine(shift: float = 0.0) -> FactorizationMachine:
+        bias, toll = values[:2].tolist()
+        weights = values[2:].reshape(len(is_paired), 1 + training.factors)
+        return FactorizationMachine(bias + toll * shift, weights, toll)
+
+    @lru_cache(maxsize=8)
+    def batch(number: int) -> tuple[Rows, np.ndarray]:
+        own = slice(number, None, batches)
+        held = np.array(np.nonzero(np.unpackbits(bits[own], axis=1)))
+        return Rows(*held, extents[own] - centre), labels[own]
+
+    centre = float(extents.mean())
+    batches = 1 + max(int(np.bitwise_count(bits).sum()), bits.size // 32) // FEATURES_PER_STEP
+    prior = np.log(labels.mean() / (1 - labels.mean()))
+    free = is_paired[:, None] * np.ones(training.factors)
+    values = flattened([prior, 0], 0, draws.uniform(0, 0.1, free.shape) * free)
+    penalties = flattened([0, 1], 0, training.factor_penalty)
+    ridges = flattened([0, 0], training.weight_penalty, training.factor_penalty)
+    rates = flattened([1, 1], 1, free / 4) * training.rate
+    mean, square = np.zeros((2, len(values)))
+    for step in range(1, training.steps + 1):
+        slopes = batches * machine().gradient(*batch(step % batches)) + penalties + ridges * values
+        mean, square = 0.8 * mean + 0.2 * slopes, 0.9 * square + 0.1 * slopes**2
+        direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-6)
+        values -= rates * min(1, 2 - 2 * step / training.steps) * direction
+        values[1:] = np.maximum(values[1:], 0)
+    return machine(centre)
+
+
+def _unpacked(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    for start in range(0, len(bits), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        yield rows, np.unpackbits(bits[rows], axis=1)
+
+
+def _gathered(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+    """Add the value of each source to its target. A factor that is not in use costs nothing."""
+    sums = np.bincount(target, values[source], size) if values.any() else np.zeros(size)
+    return sums.astype(float, copy=False)

@@ -8,6 +8,11 @@ word teaches the others. Spark counts them over all labelled texts and selects t
 about the label, plus the most frequent ones, which may matter only in pairs. Each of these is a
 feature. All other terms are hashed into buckets, which have weights and factors like any feature.
 The machine is fitted on a bounded sample, broadcast, and applied without a shuffle.
+
+One rule holds at every length, in fitting and in scoring: a text is the set of all its terms, and
+any two of them are a pair, however far apart. Terms that tell nothing have no weight at all, so
+they neither hide an insult nor add up to one. Length enters only through a toll on the square root
+of the word count, which stays 0 unless the labels show that longer texts need more evidence.
 """
 
 import zlib
@@ -21,14 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.llm.arrays import bounds_of, find_sorted, flat, lists, mix, run_starts, text_slices
-from deedstat.llm.factorization import FactorizationMachine, Training, fit_machine
+from deedstat.llm.factorization import FactorizationMachine, Rows, Training, fit_machine
 from deedstat.llm.frames import boxed, column, matching, share, text_of, unboxed
 from deedstat.llm.words import ALPHANUMERIC, Words, split_words
 from deedstat.sources.store import StoredTable
 from deedstat.staging import measure, write_out
 
 STEM_BYTES = (5, 7)
-PASSAGE_WORDS = 2000
 TERMS_PER_TASK = 5_000_000
 # In a saved model, buckets are numbered from here on, above the hash of any term.
 _FIRST_BUCKET = 2**31
@@ -49,12 +53,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, in place of any column of that name.
 
-        A long text is as toxic as the worst of its passages of at most ``PASSAGE_WORDS``, so that
-        its many harmless terms neither hide an insult nor add up to one. Passages overlap by half,
-        so any two words up to half a passage apart are weighed as a pair.
-
-        Only the text decides, so copies and repeated rows get equal scores whatever their other
-        columns hold. A null or empty text gets the score of no terms. No rows give no rows.
+        Only the whole text decides, however long it is, so copies and repeated rows get equal
+        scores whatever their other columns hold. A null or empty text gets the score of no terms.
+        No rows give no rows.
         """
         shared = share(docs.sparkSession, self)
 
@@ -70,11 +71,12 @@ class ToxicityModel:
         return unboxed(self.score(boxed(docs, text_of(text_col))).where(F.col("score") < limit))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store a row per term and bucket, with the bias, as one new version of a table."""
+        """Store a row per term and bucket, with bias and toll, as one new version of a table."""
         weights = {f"weight_{n}": values for n, values in enumerate(self.machine.weights.T)}
         keys = np.append(self.terms, _FIRST_BUCKET + np.arange(self.buckets))
         rows = spark.createDataFrame(pa.table({"term": keys, **weights}))
-        StoredTable(spark, path).replace(rows.coalesce(1), bias=self.machine.bias)
+        notes = {"bias": self.machine.bias, "toll": self.machine.toll}
+        StoredTable(spark, path).replace(rows.coalesce(1), **notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
@@ -84,21 +86,16 @@ class ToxicityModel:
         table = stored.read(version.folders).toArrow().sort_by("term")
         keys, *weights = (values.to_numpy() for values in table.columns)
         terms = keys[keys < _FIRST_BUCKET]
-        return cls(terms, FactorizationMachine(version.notes["bias"], np.column_stack(weights)))
+        return cls(terms, FactorizationMachine(weights=np.column_stack(weights), **version.notes))
 
     def of_texts(self, texts: pa.Array) -> np.ndarray:
         """The scores of a batch of texts."""
         words = split_words(texts, ALPHANUMERIC)
-        halves = 2 * np.maximum(-(-words.sizes // PASSAGE_WORDS), 1)
-        bounds, owners = bounds_of(halves - 1), words.owners
-        half = words.positions * halves[owners] // words.sizes[owners]
-        # Each half but the first ends a passage, and each but the last begins the next one.
-        ends, begins, passage = half > 0, half < halves[owners] - 1, bounds[owners] + half
-        passages = np.append(passage[ends] - 1, passage[begins])
-        codes = np.append(words.codes[ends], words.codes[begins])
         features = _features(self.terms, self.buckets, _term_hashes(words))
-        held = _distinct_pairs(passages, codes, features)
-        return np.maximum.reduceat(self.machine.probabilities(*held, bounds[-1]), bounds[:-1])
+        features[~self.machine.weights.any(axis=1)[features]] = -1
+        telling = np.flatnonzero((features >= 0).any(axis=0)[words.codes])
+        held = _distinct_pairs(words.owners[telling], words.codes[telling], features)
+        return self.machine.probabilities(Rows(*held, _extents(words.sizes)))
 
 
 def with_labels(
@@ -132,21 +129,19 @@ def fit_toxicity(
         raise ValueError("The terms that are not selected need at least one bucket.")
     label = column(label_col).try_cast("int").alias("label")
     texts = labelled.select(label, text_of(text_col)).where("label IN (0, 1)")
-    described = texts.mapInArrow(_describe, "label INT, terms ARRAY<INT>")
-    examples = write_out(described.distinct().withColumn("draw", F.xxhash64("terms")), "examples")
+    described = texts.mapInArrow(_describe, "label INT, terms ARRAY<INT>, words LONG")
+    distinct = described.groupBy("label", "terms").agg(F.min("words").alias("words"))
+    examples = write_out(distinct.withColumn("draw", F.xxhash64("terms")), "examples")
     count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
-    selected = _select_terms(examples, count, positives, telling_terms, frequent_terms)
-    terms, holders, toxic = (selected[name].to_numpy() for name in ("term", "holders", "toxic"))
-    evidence = _evidence(holders, toxic, (positives + 1) / (count + 2))
-    bits, labels = _sample(examples, count, terms, buckets, max_sample_rows)
-    evidence = np.append(evidence, _sampled_evidence(bits, labels)[len(terms) :][:buckets])
-    return ToxicityModel(terms, fit_machine(bits, labels, evidence, training))
+    terms = _select_terms(examples, count, positives, telling_terms, frequent_terms)
+    sample = _sample(examples, count, terms, buckets, max_sample_rows)
+    return ToxicityModel(terms, fit_machine(*sample, len(terms) + buckets, training))
 
 
 def _select_terms(
     examples: DataFrame, count: int, positives: int, telling: int, frequent: int
-) -> pa.Table:
+) -> np.ndarray:
     """The terms with the greatest chi-squared statistic and the most frequent ones, in order."""
     counted = (
         examples.select("label", F.explode("terms").alias("term"))
@@ -160,23 +155,12 @@ def _select_terms(
     strength = F.try_divide(excess * excess, F.col("holders") * (count - F.col("holders")))
     strongest = stored.orderBy(strength.desc(), "term").limit(telling)
     commonest = stored.orderBy(F.desc("holders"), "term").limit(frequent)
-    return strongest.union(commonest).distinct().toArrow().sort_by("term")
-
-
-def _evidence(holders: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """How much each term says alone: its smoothed log odds, discounted if they could be chance."""
-    odds = (toxic / share + 2) / ((holders - toxic) / (1 - share) + 2)
-    surprise = (toxic - holders * share) ** 2 / (holders * share * (1 - share))
-    return 0.02 + np.abs(np.log(odds)) / 3 * surprise / (surprise + 20)
+    return np.unique(strongest.union(commonest).toArrow()["term"].to_numpy())
 
 
-def _sampled_evidence(bits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The evidence of each bit, going by the sample alone."""
-    holders = np.zeros((2, 8 * bits.shape[1]), np.int32)
-    for row, label in zip(bits, labels):
-        holders[label] += np.unpackbits(row)
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    return _evidence(np.maximum(holders.sum(axis=0), 1), holders[1], share)
+def _extents(word_counts: np.ndarray) -> np.ndarray:
+    """The size on which a text pays toll: 1 for a hundred words, and 10 for ten thousand."""
+    return np.sqrt(word_counts / 100)
 
 
 def _features(terms: np.ndarray, buckets: int, hashes: np.ndarray) -> np.ndarray:
@@ -188,8 +172,8 @@ def _features(terms: np.ndarray, buckets: int, hashes: np.ndarray) -> np.ndarray
 
 def _sample(
     examples: DataFrame, count: int, terms: np.ndarray, buckets: int, max_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The labels of the rows with the least hashes, and a bit for each feature that they hold."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the rows with the least hashes: a bit for each feature, the extents and the labels."""
     width = 1 + (len(terms) + buckets) // 8
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,10 +188,11 @@ def _sample(
     # Thinning first keeps the tasks from each sending in a full sample of their own.
     cutoff = (1.2 * max_rows / max(count, 1) - 0.5) * 2**64
     thinned = examples.where(F.col("draw") <= cutoff)
-    packed = thinned.mapInArrow(pack, "label INT, draw LONG, bits BINARY")
+    packed = thinned.mapInArrow(pack, "label INT, words LONG, draw LONG, bits BINARY")
     sample = packed.orderBy("draw", "label").limit(max_rows).toArrow()
     rows = (np.frombuffer(zlib.decompress(row.as_py()), np.uint8) for row in sample["bits"])
-    return np.fromiter(rows, (np.uint8, (width,)), len(sample)), sample["label"].to_numpy()
+    bits = np.fromiter(rows, (np.uint8, (width,)), len(sample))
+    return bits, _extents(sample["words"].to_numpy()), sample["label"].to_numpy()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +200,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(batch["text"], ALPHANUMERIC)
         rows, terms = _distinct_pairs(words.owners, words.codes, _term_hashes(words))
         terms = lists(terms.astype(np.int32), np.searchsorted(rows, range(len(batch) + 1)))
-        yield pa.record_batch({"label": batch["label"], "terms": terms})
+        yield pa.record_batch({"label": batch["label"], "terms": terms, "words": words.sizes})
 
 
 def _term_hashes(words: Words) -> np.ndarray:

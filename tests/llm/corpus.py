@@ -18,6 +18,13 @@ def prose(seed, words, vocabulary=5000):
     return " ".join(f"w{draws.randrange(vocabulary)}" for _ in range(words))
 
 
+def scrambled(key):
+    """The last step of SplitMix64, on a plain integer."""
+    key = (key ^ key >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    key = (key ^ key >> 27) * 0x94D049BB133111EB % 2**64
+    return key ^ key >> 31
+
+
 def odd_rows():
     """Null, empty, blank, very long and non-ASCII texts; null, repeated and negative ids."""
     return [

@@ -1,16 +1,19 @@
 """The labelled texts here, and the words that stand for insults and groups, are made up."""
 
 import itertools
+import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from deedstat.llm import queries
-from deedstat.llm.factorization import FactorizationMachine, Training
+from deedstat.llm import factorization, queries
+from deedstat.llm.factorization import FactorizationMachine, Rows, Training
 from deedstat.llm.toxicity import ToxicityModel, fit_toxicity, with_labels
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, scrambled
 
 
 def examples(spark, rows):
@@ -29,11 +32,51 @@ def insults(count):
 def test_the_margin_is_the_sum_over_all_pairs():
     weights, held = np.random.default_rng(0).normal(0, 0.3, (6, 4)), [0, 2, 3, 5]
     pairs = sum(weights[i, 1:] @ weights[j, 1:] for i, j in itertools.combinations(held, 2))
-    margins = np.array([0.25, 0.25 + weights[held, 0].sum() + pairs])
-    found = FactorizationMachine(0.25, weights).probabilities(np.ones(4, int), np.array(held), 2)
+    margins = np.array([0.25, 0.25 - 0.1 * 3 + weights[held, 0].sum() + pairs])
+    rows = Rows(np.ones(4, int), np.array(held), np.array([0, 3]))
+    found = FactorizationMachine(0.25, weights, 0.1).probabilities(rows)
     assert found == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
+def test_the_gradient_matches_finite_differences():
+    draws = np.random.default_rng(0)
+    rows = Rows(*np.nonzero(draws.random((20, 5)) < 0.5), draws.random(20))
+    labels, values = draws.integers(2, size=20), draws.random(2 + 5 * 3) / 2
+
+    def machine(at):
+        return FactorizationMachine(at[0], at[2:].reshape(5, 3), at[1])
+
+    def loss(at):
+        return -np.log(np.abs(1 - labels - machine(at).probabilities(rows))).sum()
+
+    expected = [(loss(values + step) - loss(values - step)) / 2e-6 for step in np.eye(17) * 1e-6]
+    assert machine(values).gradient(rows, labels) == pytest.approx(expected, rel=1e-5)
+
+
+def test_scores_follow_from_texts_term_by_term_and_pair_by_pair(spark):
+    def terms(text):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+        stems = [scrambled(int.from_bytes(word[:n], "little")) for word in words for n in (5, 7)]
+        return {key >> 33 for key in [*map(xxhash.xxh3_64_intdigest, words), *stems]}, len(words)
+
+    selected = sorted(terms("rotten martians twice été")[0])
+    weights = np.random.default_rng(0).random((len(selected) + 40, 3)) / 12
+    weights[::3] = 0
+
+    def score(text):
+        held, count = terms(text)
+        features = {selected.index(t) if t in selected else len(selected) + t % 40 for t in held}
+        margin = -1 - 0.2 * math.sqrt(count) / 10 + sum(weights[i, 0] for i in features)
+        for i, j in itertools.combinations(features, 2):
+            margin += weights[i, 1:] @ weights[j, 1:]
+        return 1 / (1 + math.exp(-margin))
+
+    model = ToxicityModel(np.array(selected), FactorizationMachine(-1, weights, 0.2))
+    rows = [(1, "ROTTEN, rotten Martian-invaders!"), (2, prose(2, 2001, 9)), *odd_rows()]
+    for row in model.score(documents(spark, rows)).collect():
+        assert row.score == pytest.approx(score(row.text))
+
+
 def test_pairs_are_learned_that_no_linear_model_can_express(spark):
     """Each word is toxic about one subject and harmless about the other."""
     phrases = ["rotten martians", "green apples", "rotten apples", "green martians"]
@@ -61,7 +104,25 @@ def test_a_toxic_pair_is_found_wherever_it_stands_in_a_long_text(spark):
         for size, before in [(4000, 0), (4000, 999), (4000, 1999), (4000, 3998), (6000, 3999)]
         for phrase in phrases
     ]
-    assert accuracy(fit_toxicity(examples(spark, rows)), examples(spark, long_texts)) == 1
+    model = fit_toxicity(examples(spark, rows))
+    assert accuracy(model, examples(spark, long_texts)) == 1
+
+    def scores(second):
+        """Of a pair 500 words apart, among ever more words that the model has mostly never seen."""
+        texts = [
+            (f"rotten {prose(1, 499, 10**5)} {second} {prose(2, size - 501, 10**5)}", 0)
+            for size in (501, 1999, 2000, 2001, 20_000)
+        ]
+        return [row.score for row in model.score(examples(spark, texts)).collect()]
+
+    assert min(scores("martians")) > 0.97 and max(scores("apples")) < 0.03
+
+
+def test_a_sample_too_dense_for_one_step_is_fitted_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "FEATURES_PER_STEP", 5000)
+    near_copies = [(f"{prose('rant', 100)} {n}", 1) for n in range(300)]
+    model = fit_toxicity(examples(spark, insults(600) + near_copies))
+    assert accuracy(model, examples(spark, insults(900)[600:] + near_copies[:9])) == 1
 
 
 def test_odd_rows_are_scored_by_their_whole_text(spark):
