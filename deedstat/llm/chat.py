@@ -13,18 +13,14 @@ as it is.
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from deedstat.llm.frames import text_of, with_rank
-from deedstat.operators.lookups import attach
-from deedstat.staging import measure
+from deedstat.llm.chat_windows import Budget, plan_windows, prefix_sums
+from deedstat.llm.frames import text_of
 
 START, ROLE_OPEN, ROLE_CLOSE, TURN_END = "<s>", "<|", "|>\n", "</s>\n"
 MARKUP_TOKENS = 4
-# A longer conversation is shared out in sections of so many turns, each of which opens a window.
-SECTION_TURNS = 256
 
 # The first character of <s>, </s>, <|, |>, [INST] or [/INST], with any backslashes after it.
 _CONTROL = r"(<(?=\\*+(?:/?s>|\|))|\|(?=\\*+>)|\[(?=\\*+/?INST\]))"
-_SECTION = ("conv_id", "section", "n_sections")
 _TOKEN = r"[\p{L}\p{N}]{1,4}|[^\s\p{L}\p{N}]"
 
 
@@ -47,12 +43,14 @@ def format_conversations(
 ) -> DataFrame:
     """Cut the conversations in ``conv_id``, ``turn``, ``role`` and ``text`` into windows.
 
-    ``tokens`` gives the token count of a row's text. Where it is missing, each punctuation mark and
-    every four letters or digits of a word count as one. Markup adds ``MARKUP_TOKENS`` to a turn. A
-    window repeats at most ``history_turns`` turns of at most ``history_tokens`` together, and only
-    as many as leave room for its first new turn. Returns a row per window:
+    ``tokens`` gives the token count of a row's text. Where it is missing or negative, each
+    punctuation mark and every four letters or digits of a word count as one. Markup adds
+    ``MARKUP_TOKENS`` to a turn. A window repeats at most ``history_turns`` turns of at most
+    ``history_tokens`` together, and only as many as leave room for its first new turn. It then
+    takes new turns until the next would pass the budget, however many. Returns a row per window:
 
-    - ``conv_id``, and which ``section`` of its ``n_sections`` the window belongs to;
+    - ``conv_id``, and the ``section`` in which the window was formatted. That is null unless the
+      conversation was long enough to be shared out, and has no effect on the other columns;
     - ``first_turn``: the position of its first new turn, from 0;
     - ``n_repeated`` and ``n_new``: its turns; ``n_tokens``: their tokens;
     - ``over_budget``: a turn is never cut, so one that does not fit beside the system turn gets a
@@ -64,10 +62,10 @@ def format_conversations(
     a null ``conv_id`` is one conversation. Null turn numbers come last, ties go by role and then
     text, and repeated rows are repeated turns. Other columns are ignored. No rows give no windows.
     """
-    if not 0 <= history_turns < SECTION_TURNS:
-        raise ValueError(f"The history must have 0 to {SECTION_TURNS - 1} turns.")
+    if min(budget, history_turns, history_tokens) < 0:
+        raise ValueError("The budget and the history must not be negative.")
     estimate = F.regexp_count(text_of("text"), F.lit(_TOKEN))
-    size = estimate if tokens is None else F.coalesce(tokens, estimate)
+    size = estimate if tokens is None else F.coalesce(F.when(tokens >= 0, tokens), estimate)
     rows = turns.select(
         "conv_id",
         F.struct(
@@ -78,8 +76,7 @@ def format_conversations(
             (size.cast("long") + MARKUP_TOKENS).alias("tokens"),
         ).alias("turn"),
     )
-    sections = _sections(rows, history_turns)
-    return _render(_spans(sections, budget, history_turns, history_tokens), budget)
+    return _render(plan_windows(rows, Budget(budget, history_turns, history_tokens)), budget)
 
 
 def parse_windows(windows: DataFrame) -> DataFrame:
@@ -126,8 +123,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     }
     # A section's windows lie together already. If it is the whole conversation, only its digests
     # travel on.
-    parsed, alone = parse_windows(windows).withColumns(texts | counts), F.col("n_sections") == 1
-    sections = gathered(parsed.groupBy(*_SECTION), "first_turn").select(
+    parsed, alone = parse_windows(windows).withColumns(texts | counts), F.isnull("section")
+    sections = gathered(parsed.groupBy("conv_id", "section"), "first_turn").select(
         "*",
         *(F.when(~alone, joined(name)).alias(name) for name in texts),
         F.when(alone, F.struct(*(F.sha2(joined(n), 256).alias(n) for n in texts))).alias("done"),
@@ -140,70 +137,6 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     return whole.select("conv_id", "n_turns", turns, "loss_chars", loss, *list(counts)[2:])
 
 
-def _sections(rows: DataFrame, history_turns: int) -> DataFrame:
-    """A row per section, with its sorted ``turns``, of which the first ``lead`` are borrowed.
-
-    A later section borrows the conversation's first turn and the history before its own turns.
-    Only conversations of several sections have to be ranked to find out which turn goes where.
-    """
-    sizes = rows.groupBy("conv_id").agg(F.expr(f"(count(*) - 1) DIV {SECTION_TURNS} AS last"))
-    marked = attach(rows, measure(sizes.where("last > 0")), ["conv_id"])
-    bucket = F.coalesce(F.expr(f"turn.number DIV {SECTION_TURNS}"), F.lit(2**63 - 1))
-    ranked = with_rank(marked.where("last IS NOT NULL"), ["conv_id"], bucket, ["turn"])
-    reach = f"IF(rank = 0, last, least((rank + {history_turns}) DIV {SECTION_TURNS}, last))"
-    sections = f"explode(sequence(rank DIV {SECTION_TURNS}, {reach})) AS section"
-    single = marked.where("last IS NULL").selectExpr("conv_id", "turn", "0L", "1L")
-    dealt = ranked.selectExpr("conv_id", "turn", sections, "last + 1 AS n_sections").union(single)
-    turns = F.sort_array(F.collect_list("turn")).alias("turns")
-    lead = F.expr(f"IF(section = 0, 0, {1 + history_turns})")
-    return dealt.groupBy(*_SECTION).agg(turns).withColumn("lead", lead)
-
-
-def _spans(sections: DataFrame, budget: int, history_turns: int, history_tokens: int) -> DataFrame:
-    """A row per window, with the ``turns`` that it shows. Each window is filled before the next."""
-    turns, sums, pinned, lead = map(F.col, ["turns", "sums", "pinned", "lead"])
-
-    def system_turns(start: Column) -> Column:
-        return F.least(pinned, start)
-
-    def cost(history: Column, start: Column, end: Column) -> Column:
-        return sums[system_turns(start)] + sums[end] - sums[history]
-
-    def opening(start: Column) -> Column:
-        def fits(history: Column) -> Column:
-            short = sums[start] - sums[history] <= history_tokens
-            return short & (cost(history, start, start + 1) <= budget)
-
-        choices = F.sequence(F.greatest(start - history_turns, system_turns(start)), start)
-        history = F.coalesce(F.array_min(F.filter(choices, fits)), start)
-        return F.struct(history.alias("history"), start.alias("start"))
-
-    def place(opened: Column, turn: Column) -> Column:
-        last = F.try_element_at(opened, F.lit(-1))
-        fits = cost(last["history"], last["start"], turn + 1) <= budget
-        return F.when(fits, opened).otherwise(F.array_append(opened, opening(turn)))
-
-    def window(span: Column, number: Column) -> Column:
-        history, start = span["history"], span["start"]
-        end = F.coalesce(F.get("opened", number + 1)["start"], F.size(turns))
-        system = F.slice(turns, 1, system_turns(start))
-        return F.struct(
-            (F.col("section") * SECTION_TURNS + start - lead).alias("first_turn"),
-            (system_turns(start) + start - history).alias("n_repeated"),
-            (end - start).alias("n_new"),
-            cost(history, start, end).alias("n_tokens"),
-            F.concat(system, F.slice(turns, history + 1, end - history)).alias("turns"),
-        )
-
-    none = F.array().cast("ARRAY<STRUCT<history: INT, start: INT>>")
-    summed = sections.withColumns(
-        {"sums": _prefix_sums(turns["tokens"]), "pinned": F.expr("INT(turns[0].role = 'system')")}
-    )
-    opened = F.aggregate(F.sequence(lead, F.size(turns) - 1), none, place)
-    planned = summed.withColumn("opened", opened)
-    return planned.select(*_SECTION, F.inline(F.transform("opened", window)))
-
-
 def _render(spans: DataFrame, budget: int) -> DataFrame:
     def marked_up(turn: Column, place: Column) -> Column:
         head = F.concat(F.lit(ROLE_OPEN), escape(turn["role"]), F.lit(ROLE_CLOSE))
@@ -214,28 +147,20 @@ def _render(spans: DataFrame, budget: int) -> DataFrame:
     def block(part: Column) -> Column:
         return F.concat(part["head"], part["body"], F.lit(TURN_END))
 
-    def loss_span(part: Column, place: Column) -> Column:
-        start = (len(START) + F.col("starts")[place] + F.length(part["head"])).cast("int")
+    def loss_span(part: Column, before: Column) -> Column:
+        start = (len(START) + before + F.length(part["head"])).cast("int")
         span = F.struct(start.alias("start"), F.length(part["body"]).alias("length"))
         return F.when(part["target"], span)
 
     rendered = (
         spans.withColumn("parts", F.transform("turns", marked_up))
         .withColumn("blocks", F.transform("parts", block))
-        .withColumn("starts", _prefix_sums(F.transform("blocks", lambda text: F.length(text))))
+        .withColumn("lengths", F.transform("blocks", lambda text: F.length(text)))
     )
+    loss_spans = F.zip_with("parts", prefix_sums(F.col("lengths")), loss_span)
     return rendered.select(
         *spans.drop("turns").columns,
         (F.col("n_tokens") > budget).alias("over_budget"),
         F.concat(F.lit(START), F.array_join("blocks", "")).alias("text"),
-        F.array_compact(F.transform("parts", loss_span)).alias("loss_spans"),
+        F.array_compact(loss_spans).alias("loss_spans"),
     )
-
-
-def _prefix_sums(values: Column) -> Column:
-    """Element ``i`` is the sum of the first ``i`` values."""
-
-    def extend(sums: Column, value: Column) -> Column:
-        return F.array_append(sums, F.element_at(sums, -1) + value)
-
-    return F.aggregate(values, F.array(F.lit(0)).cast("ARRAY<LONG>"), extend)

@@ -63,3 +63,17 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
     n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
+
+# What the formatted conversations must read back as.
+CONVERSATION_DIGESTS = """
+SELECT conv_id, n_turns, sha256(lines) AS turns_sha256, length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS lines,
+        string_agg(IF(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+          FROM conversations)
+    GROUP BY conv_id
+)
+"""

@@ -4,14 +4,16 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from deedstat.llm import chat
+from deedstat.llm import chat, chat_windows, queries, scans
 from deedstat.llm.chat import conversation_digests, format_conversations, parse_windows
+from deedstat.llm.queries_sql import CONVERSATION_DIGESTS
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import plan_of
+from tests.llm.corpus import assert_matches_corpus_sql, plan_of
 
 SCHEMA = "conv_id LONG, turn LONG, role STRING, text STRING"
 CONTROLS = ["<s>", "</s>", "<|", "|>", "[INST]", "[/INST]"]
@@ -44,15 +46,14 @@ def greedy_windows(turns, budget, history_turns, history_tokens):
         while history and (cost(history) > history_tokens or cost(system + history + new) > budget):
             history.pop(0)
         for turn in range(start + 1, len(turns)):
-            if turn % chat.SECTION_TURNS == 0 or cost([*system, *history, *new, turn]) > budget:
+            if cost([*system, *history, *new, turn]) > budget:
                 break
             new.append(turn)
         shown = system + history + new
         text = "<s>" + "".join("<|{}|>\n{}</s>\n".format(*turns[turn][2:]) for turn in shown)
         targets = [turns[turn][3] for turn in new if turns[turn][2] == "assistant"]
         sizes = len(system + history), len(new), cost(shown), cost(shown) > budget
-        section = start // chat.SECTION_TURNS, 1 + (len(turns) - 1) // chat.SECTION_TURNS
-        yield turns[0][0], *section, start, *sizes, text, targets
+        yield turns[0][0], start, *sizes, text, targets
         start = new[-1] + 1
 
 
@@ -68,16 +69,42 @@ def digests(rows):
         yield conv_id, len(turns), whole, len(loss), masked
 
 
-@pytest.mark.parametrize("settings", [(100, 2, 40), (150, 3, 150), (60, 0, 0)])
-def test_windows_match_a_greedy_loop(spark, settings):
-    talks = [talk(n, 1 + n, n % 2) for n in range(14)]
-    talks += [talk(20, 700, True), talk(21, 257, False, step=1000), talk(22, 256, True)]
+def assert_greedy(spark, talks, settings):
     turns = table(spark, [row for rows in talks for row in rows]).repartition(3)
+    windows = format_conversations(turns, *settings, tokens=F.length("text")).collect()
     found = [
-        (*row[:-1], [row.text[span.start :][: span.length] for span in row.loss_spans])
-        for row in format_conversations(turns, *settings, tokens=F.length("text")).collect()
+        (row[0], *row[2:-1], [row.text[span.start :][: span.length] for span in row.loss_spans])
+        for row in windows
     ]
     assert_same_rows(found, [row for rows in talks for row in greedy_windows(rows, *settings)])
+    return windows
+
+
+@pytest.mark.parametrize("settings", [(100, 2, 40), (150, 300, 150), (60, 0, 0), (8192, 2, 384)])
+def test_windows_match_a_greedy_loop(spark, settings):
+    talks = [talk(n, 1 + n, n % 2) for n in range(14)]
+    talks += [talk(20, 3000, True), talk(21, 257, False, step=1000), talk(22, 256, True)]
+    talks += [[(23, n, ["user", "assistant"][n % 2], "x") for n in range(258)]]
+    talks += [[(24, n, "system" if n else "user", "x" * (n % 50)) for n in range(400)]]
+    assert_greedy(spark, talks, settings)
+
+
+def test_a_long_conversation_is_shared_out_although_its_turns_tie(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(scans, "FAN_IN", 4)
+    monkeypatch.setattr(chat_windows, "TURNS_PER_SUM", 32)
+    stored, number = {}, chat_windows.numbered
+    monkeypatch.setattr(chat_windows, "numbered", lambda f, n: stored.setdefault(n, number(f, n)))
+    windows = assert_greedy(spark, [[(None, None, "assistant", "again")] * 2000], (100, 2, 40))
+    assert max(Counter(row.section for row in windows).values()) < 10
+    ranges = stored["place"].frame.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in ranges) < 500
+
+
+def test_the_conversations_read_back_as_their_sql_says(spark, register):
+    windows = format_conversations(queries.read_corpus(spark, register, "conversations"))
+    audit = conversation_digests(windows).toArrow()
+    assert_matches_corpus_sql(audit, CONVERSATION_DIGESTS, register)
 
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
