@@ -7,7 +7,8 @@ bucket is capped, and yet its pairs are never listed:
 1. Each node meets the shortest text of its buckets. That unites most copies in linear time.
 2. In buckets that still span several classes, a node drops out if too much of its weight lies on
    shingles that no other class has. That settles texts which merely share a passage.
-3. The nodes that remain meet all others of their buckets, except those of their own large class.
+3. The nodes that remain meet only those with which they share one of their rarest shingles, and not
+   those of their own large class. That keeps the pages of one template apart.
 
 Meetings take place in tiles of bounded size, which return only the links that unite two classes.
 """
@@ -17,21 +18,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedstat.llm.arrays import by_shard, flat, lists, run_starts, text_slices
+from deedstat.llm.arrays import lists, text_slices
 from deedstat.llm.components import connected_components
 from deedstat.llm.frames import boxed, column, digest_of, matching, numbered, text_of, unboxed
+from deedstat.llm.prefix_filter import loners, prefix_meetings
 from deedstat.llm.probminhash import Shingles, band_keys
 from deedstat.operators.lookups import attach, attach_aggregates
 from deedstat.staging import Measured, checkpoint, measure
 
 # A tile holds two blocks of text. A short text counts as longer, which also bounds their number.
 BLOCK_BYTES = 2**20
-LEAST_TEXT_BYTES = 2**10
-# A pivot costs little to copy, so it meets its members in more and smaller tiles.
-PIVOT_TILES_PER_BLOCK = 8
+LEAST_TEXT_BYTES = 2**12
+SEATS_PER_TASK = 64
 COPIES_PER_TASK = 1000
 
 
@@ -47,6 +48,17 @@ class Likeness:
     bands: int = 32
     band_size: int = 6
 
+    @classmethod
+    def at(cls, threshold: float, shingle_words: int = 5, registers: int = 192) -> "Likeness":
+        """The longest bands with which a pair at ``threshold`` shares a bucket 999 times in 1000.
+
+        A threshold of 0.8 on five words tolerates about 2% changed words, and one of 0.5 about 8%.
+        """
+        for size in range(registers, 0, -1):
+            if 0 < threshold <= 1 and (1 - threshold**size) ** (registers // size) <= 0.001:
+                return cls(threshold, shingle_words, registers // size, size)
+        raise ValueError(f"{registers} registers cannot find pairs at a similarity of {threshold}.")
+
 
 def duplicate_classes(
     docs: DataFrame, likeness: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text"
@@ -54,8 +66,8 @@ def duplicate_classes(
     """Group documents that are connected by a chain of near duplicates.
 
     Shingles are runs of words between white space, with A to Z lower-cased, weighted by how often
-    they occur in the whole text. Returns a row per input row: the id, ``class_id`` (the least id of
-    the class) and ``class_size`` (its rows).
+    they occur in the whole text, however long it is. Returns a row per input row: the id,
+    ``class_id`` (the least id of the class) and ``class_size`` (its rows).
 
     A text of too few words is one shingle, so null, empty and blank texts together form one class.
     Repeated rows are copies like any other. Texts alone decide: a null id is passed on and names a
@@ -74,11 +86,16 @@ def duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep, with all its columns, exactly one row of each class: one that has its least id."""
+    """Keep, with all its columns, exactly one row of each class: one that has its least id.
+
+    Among different texts with that id, the least digest stays. Among rows that are equal in id and
+    text, the one stays whose columns, written as text, sort first.
+    """
     rows = boxed(docs, column(id_col).alias("id"), digest_of(text_col))
     classed = attach(rows, _classes(docs, likeness, id_col, text_col), ["digest"])
-    chosen = classed.where("leads AND id <=> class_id").dropDuplicates(["digest"])
-    return unboxed(classed.where("leads IS NULL").union(chosen))
+    leading = classed.where("leads AND id <=> class_id").groupBy("digest")
+    chosen = leading.agg(F.expr("min_by(row, STRING(row)) AS row"))
+    return unboxed(classed.where("leads IS NULL").select("digest", "row").union(chosen))
 
 
 def _classes(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -> Measured:
@@ -90,11 +107,15 @@ def _classes(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) ->
     texts = checkpoint(matching(rows.drop("id"), wanted, ["digest"]).dropDuplicates(["node"]))
 
     labels = connected_components(_meet(_pivot_seats(members), texts, likeness))
-    others = _unsettled(_labelled(members.where("node <> pivot"), labels))
-    if others.rows:
-        others = _unsettled(_hopeful(others.frame, texts, likeness))
-    if others.rows:
-        links = _meet(_bucket_seats(others.frame), texts, likeness)
+    others = _labelled(members.where("node <> pivot"), labels)
+    filters = likeness.threshold, likeness.shingle_words
+    if (unsettled := _unsettled(others, texts)).rows:
+        alone = measure(loners(unsettled, *filters).withColumn("alone", F.lit(True)))
+        unsettled = _unsettled(attach(others, alone, ["node"]).where("alone IS NULL"), texts)
+    if unsettled.rows:
+        spread = unsettled.frame.repartition(_tasks(unsettled), "node")
+        invited = prefix_meetings(spread, *filters).join(unsettled.frame.drop("text"), "node")
+        links = _meet(_meeting_seats(invited), texts, likeness)
         labels = connected_components(labels.frame.union(links))
 
     grouped = _labelled(nodes.drop("bands"), labels)
@@ -137,36 +158,31 @@ def _labelled(rows: DataFrame, labels: Measured) -> DataFrame:
     return attach(rows, labels, ["node"]).withColumn("label", F.coalesce("label", "node"))
 
 
-def _unsettled(members: DataFrame) -> Measured:
-    """The members of buckets that span several classes, with each bucket's size and least label."""
-    members = members.select("band", "node", "label", "load")
-    summary = map(F.expr, ["count(*) AS size", "min(label) AS least", "max(label) AS most"])
-    buckets = members.groupBy("band").agg(*summary).where("least < most").drop("most")
-    return measure(matching(members, measure(buckets), ["band"]))
+def _unsettled(members: DataFrame, texts: DataFrame) -> Measured:
+    """The nodes of buckets that span several classes, with their labels and texts."""
+    mixed = members.groupBy("band").agg(F.expr("min(label) < max(label) AS mixed")).where("mixed")
+    nodes = matching(members, measure(mixed), ["band"]).select("node", "label", "load").distinct()
+    return measure(matching(texts, measure(nodes), ["node"]))
 
 
 def _pivot_seats(members: DataFrame) -> DataFrame:
     """Each pivot on one side, facing the other members of all its buckets."""
     sides = ["xxhash64(pivot, node = pivot) AS side", "xxhash64(pivot, node <> pivot) AS facing"]
-    load = f"IF(node = pivot, 1, {PIVOT_TILES_PER_BLOCK}) * load AS load"
-    return members.selectExpr("node", "node AS label", load, *sides).distinct()
+    return members.selectExpr("node", "node AS label", "load", *sides).distinct()
 
 
-def _bucket_seats(members: DataFrame) -> DataFrame:
-    """Each node on one side, facing every side that occurs in one of its buckets.
+def _meeting_seats(invited: DataFrame) -> DataFrame:
+    """Each node on one side of each of its meetings, facing every side there.
 
-    A node sides with its largest bucket, so that its text does not travel once for each band. A
-    class that fills a block is a side of its own, which need not face itself.
+    A class that fills a good part of a block is a side of its own, which need not face itself.
     """
-    homes = members.groupBy("node", "label", "load").agg(F.expr("max((size, -least)) AS home"))
-    large = (F.sum("load") > BLOCK_BYTES).alias("large")
-    sides = attach_aggregates(checkpoint(homes), ["label"], large).selectExpr(
-        "node", "large", "IF(large, xxhash64('class', label), xxhash64(home.col2)) AS side"
+    large = (F.sum("load") > BLOCK_BYTES / 4).alias("large")
+    sided = attach_aggregates(checkpoint(invited), ["meeting", "label"], large).withColumn(
+        "side", F.expr("IF(large, xxhash64(meeting, label), xxhash64(meeting))")
     )
-    sided = attach(members, measure(sides), ["node"])
-    present = measure(sided.selectExpr("band", "side AS facing").distinct())
-    seats = attach(sided, present, ["band"]).where("side <> facing OR NOT large")
-    return seats.select("node", "label", "load", "side", "facing").distinct()
+    present = measure(sided.selectExpr("meeting", "side AS facing").distinct())
+    seats = attach(sided, present, ["meeting"]).where("side <> facing OR NOT large")
+    return seats.select("node", "label", "load", "side", "facing")
 
 
 def _meet(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -177,15 +193,29 @@ def _meet(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
         merged = Shingles.of(tile["text"], likeness.shingle_words).merge(labels, likeness.threshold)
         return pa.table({"node": labels[merged != labels], "label": merged[merged != labels]})
 
-    seats, meeting = checkpoint(seats), ["side", "facing"]
-    own = measure(seats.groupBy(*meeting).agg(F.ceil(F.sum("load") / BLOCK_BYTES).alias("blocks")))
-    opposite = own.project("facing AS side", "side AS facing", "blocks AS blocks_faced")
-    seated = attach(attach(seats, own, meeting), opposite, meeting).join(texts, "node")
-    block = F.xxhash64(*meeting, F.pmod(F.xxhash64("digest"), F.col("blocks")))
+    seats, meeting = measure(seats), ["side", "facing"]
+    own = measure(seats.frame.groupBy(*meeting).agg(F.sum("load").alias("own")))
+    opposite = own.project("facing AS side", "side AS facing", "own AS opposite")
+    sized = attach(attach(seats.frame, own, meeting), opposite, meeting)
+    seated = sized.withColumn("blocks_faced", _blocks("opposite", "own")).join(texts, "node")
+    block = F.xxhash64(*meeting, F.pmod(F.xxhash64("digest"), _blocks("own", "opposite")))
     faced = F.xxhash64(*meeting[::-1], "faced")
     tile = F.xxhash64(F.least(block, faced), F.greatest(block, faced)).alias("tile")
-    tiles = _once_per_faced_block(seated).select(tile, "label", "text").groupBy("tile")
-    return tiles.applyInArrow(link, "node LONG, label LONG")
+    tiles = _once_per_faced_block(seated).select(tile, "label", "text")
+    dealt = tiles.repartition(_tasks(seats), "tile").groupBy("tile")
+    return dealt.applyInArrow(link, "node LONG, label LONG")
+
+
+def _blocks(load: str, faced_load: str) -> Column:
+    """A side's number of blocks. They are smaller where the side it faces costs little to copy."""
+    size = f"least(greatest(4 * {faced_load}, {BLOCK_BYTES / 8}), {BLOCK_BYTES})"
+    return F.expr(f"BIGINT(ceil({load} / {size}))")
+
+
+def _tasks(rows: Measured) -> int:
+    """Tasks for rows that are small but costly, which adaptive execution would leave to one."""
+    partitions = int(rows.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(1 + rows.rows // SEATS_PER_TASK, partitions)
 
 
 def _once_per_faced_block(seated: DataFrame) -> DataFrame:
@@ -195,47 +225,3 @@ def _once_per_faced_block(seated: DataFrame) -> DataFrame:
     dealt = runs.where(~many).union(runs.where(many).repartition("node", "run"))
     last = f"least(run + {COPIES_PER_TASK}, blocks_faced) - 1"
     return dealt.selectExpr("*", f"explode(sequence(run, {last})) AS faced")
-
-
-def _hopeful(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that could still be linked to another class.
-
-    A text is at most as similar to another as the weight it has on shared shingles. Each slice
-    reports a shingle once, for one of its holders, which keeps a frequent shingle from crowding a
-    task. Private weight may thus be counted too low, but never too high.
-    """
-    open_texts = measure(members.select("node", "label").distinct().join(texts, "node"))
-    shards = 1 + open_texts.size_bytes // BLOCK_BYTES
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            shingles = Shingles.of(batch["text"], likeness.shingle_words)
-            nodes, labels = (batch[name].to_numpy()[shingles.owners] for name in ("node", "label"))
-            at, sole = _sole_labels(shingles.hashes, labels)
-            holder = {"nodes": nodes[at], "weights": shingles.weights[at]}
-            yield by_shard(shards, shingles.hashes[at], labels=sole, **holder)
-
-    def private_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = dict.fromkeys(["keys", "labels", "nodes", "weights"], np.zeros(0, np.int64))
-        for batch in batches:
-            held = {name: np.append(values, flat(batch[name])) for name, values in held.items()}
-            at, sole = _sole_labels(held["keys"], held["labels"])
-            held = {name: values[at] for name, values in held.items()} | {"labels": sole}
-        nodes, holders = np.unique(held["nodes"][sole >= 0], return_inverse=True)
-        weights = np.bincount(holders, held["weights"][sole >= 0])
-        yield pa.record_batch({"node": nodes, "weight": weights.astype(float)})
-
-    arrays = "keys ARRAY<LONG>, labels ARRAY<LONG>, nodes ARRAY<LONG>, weights ARRAY<DOUBLE>"
-    reports = open_texts.frame.mapInArrow(report, f"shard LONG, {arrays}")
-    private = reports.groupBy("shard").applyInArrow(private_weights, "node LONG, weight DOUBLE")
-    hopeless = (F.sum("weight") > 1 - likeness.threshold + 1e-6).alias("hopeless")
-    judged = attach(members, measure(private.groupBy("node").agg(hopeless)), ["node"])
-    return judged.where("hopeless IS NOT TRUE")
-
-
-def _sole_labels(keys: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key in order, one position, and its only label or -1 if it has several."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    least, most = (bound.reduceat(labels[order], starts) for bound in (np.minimum, np.maximum))
-    return order[starts], np.where(least == most, least, -1)

@@ -8,7 +8,8 @@ import pytest
 
 from deedstat.llm import near_duplicates, queries
 from deedstat.llm.components import connected_components
-from deedstat.llm.near_duplicates import duplicate_classes, drop_near_duplicates
+from deedstat.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
+from deedstat.llm.prefix_filter import prefix_meetings
 from deedstat.llm.probminhash import Shingles
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -25,11 +26,11 @@ def similarity(one, other):
     return sum(1 / np.maximum(x / x[i], y / y[i]).sum() for i in np.flatnonzero(x * y))
 
 
-def brute_force(rows):
+def brute_force(rows, threshold=0.8):
     counts, group = [shingle_counts(text) for _, text in rows], list(range(len(rows)))
     for a, b in itertools.combinations(range(len(rows)), 2):
         related = group[a] != group[b] and not counts[a].keys().isdisjoint(counts[b].keys())
-        if related and similarity(counts[a], counts[b]) >= 0.8 - 1e-9:
+        if related and similarity(counts[a], counts[b]) >= threshold - 1e-9:
             group = [group[a] if label == group[b] else label for label in group]
     for (doc_id, _), label in zip(rows, group):
         ids = [key for (key, _), other in zip(rows, group) if other == label]
@@ -43,6 +44,12 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def template_pages(count, slots, choices):
+    """Pages of one template, whose slots draw on a few words that many pages share."""
+    draws, parts = random.Random(0), [prose(f"part {slot}", 12) for slot in range(slots)]
+    return [" ".join(f"{p} v{draws.randrange(choices)}" for p in parts) for _ in range(count)]
+
+
 def hard_rows():
     """Copies around the threshold, a chain, and pairs hidden among texts that share a passage."""
     original, passage, track = prose("a", 200), prose("b", 80), prose("c", 400).split()
@@ -51,6 +58,7 @@ def hard_rows():
     texts += [f"{passage} {prose(n // 2, 12 + n // 2)} {n}" for n in range(80)]
     texts += [" ".join(track[:24]), " ".join(track[:29]), " ".join(track[300:324])]
     texts += [" ".join(track[300:330]), f"{original} {'spam ' * 200}", original.upper()]
+    texts += template_pages(40, 6, 3)
     random.Random(0).shuffle(texts)
     return list(enumerate(texts)) + odd_rows()
 
@@ -84,6 +92,33 @@ def test_classes_match_all_pairs_however_buckets_are_tiled(spark, monkeypatch, b
     assert Counter(map(tuple, found)) == Counter(brute_force(rows))
 
 
+def test_the_prefix_filter_keeps_every_link_and_few_other_pairs(spark):
+    texts = template_pages(300, 7, 12)
+    texts += [edited(text, n, 1 + n % 2) + " la" * (n % 9) for n, text in enumerate(texts[:60])]
+    rows = [(n, n, text) for n, text in enumerate(texts)]
+    nodes = spark.createDataFrame(rows, "node LONG, label LONG, text STRING")
+    meetings = prefix_meetings(nodes, 0.8, 5).groupBy("meeting").agg({"node": "collect_list"})
+    met = {pair for _, own in meetings.collect() for pair in itertools.combinations(sorted(own), 2)}
+    shingles, pairs = Shingles.of(pa.array(texts), 5), list(itertools.combinations(range(360), 2))
+    links = {pair for pair in pairs if shingles.similarity(*pair) >= 0.8 - 1e-9}
+    assert len(links) > 20 and links <= met and len(met) < len(pairs) / 4
+
+
+def test_a_lower_threshold_gets_bands_that_find_heavier_edits(spark):
+    assert Likeness.at(0.8) == Likeness()
+    originals = [prose(n, 200) for n in range(40)]
+    rows = list(enumerate(originals + [edited(text, n, n) for n, text in enumerate(originals)]))
+    found = sorted(duplicate_classes(documents(spark, rows), Likeness.at(0.5)).collect())
+    assert found == list(brute_force(rows, 0.5))
+    assert all(row.class_size == 2 for row in found[:13])
+
+
+def test_rows_that_tie_in_id_and_text_go_by_their_other_columns(spark):
+    rows = [(1, "the same text", {"source": source}) for source in "dbace"]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, row MAP<STRING, STRING>")
+    assert drop_near_duplicates(docs).collect() == [rows[2]]
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 100)
     copies = [(None, text), (5, text), (3, edited(text, 1, 1)), (4, text), (6, prose(2, 100))]
