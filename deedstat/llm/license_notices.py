@@ -11,6 +11,20 @@ from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 UNRECOGNIZED = "NOASSERTION"
+# A notice that names a BSD licence without saying which.
+SOME_BSD = "LicenseRef-BSD"
+# The software licences that ask for no more than a notice.
+PERMISSIVE = (
+    "Apache-2.0",
+    "BSD-2-Clause",
+    "BSD-3-Clause",
+    "CC0-1.0",
+    "ISC",
+    SOME_BSD,
+    "MIT",
+    "Python-2.0",
+    "Unlicense",
+)
 
 
 def _text(name: str) -> str:
@@ -82,6 +96,8 @@ _WORDINGS = {
         "License.",
         *_with_and_without_appendix("Apache-2.0"),
     ],
+    "BSD-2-Clause": [*_one_liners("BSD 2-Clause License"), *_bsd("BSD-2-Clause")],
+    "BSD-3-Clause": [*_one_liners("BSD 3-Clause License"), *_bsd("BSD-3-Clause")],
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
@@ -100,12 +116,7 @@ _WORDINGS = {
         *_with_and_without_appendix("LGPL-2.1"),
     ],
     "LGPL-3.0": [*_gnu("GNU Lesser General Public License", "3"), _text("LGPL-3.0")],
-    "LicenseRef-BSD": [
-        *_one_liners("BSD License"),
-        _BSD_CONDITIONS,
-        *_bsd("BSD-2-Clause"),
-        *_bsd("BSD-3-Clause"),
-    ],
+    SOME_BSD: [*_one_liners("BSD License"), _BSD_CONDITIONS],
     "MIT": [
         *_one_liners("MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "

@@ -1,7 +1,9 @@
 """The licence of every file in a tree, from its own notice or its nearest licence file.
 
 Every line, every paragraph and the whole of each text is a *passage*, so a header is found wherever
-it stands. Passages and licence templates are sparse TF-IDF vectors, with the weights
+it stands. So is every run of *legal* lines, in which at least half of the words stand beside a word
+that they also adjoin in some template. That finds a header in any style of comment, even where code
+touches it. Passages and licence templates are sparse TF-IDF vectors, with the weights
 ``(1 + ln tf) * (1 + ln((N + 1) / (df + 1)))`` over all N files, and are compared by their cosine.
 
 Only passages that could reach the threshold leave their task. That test takes the true weights of
@@ -15,22 +17,34 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedstat.llm.arrays import bounds_of, find_sorted, lists, text_slices
 from deedstat.llm.frames import column, digest_of, matching, share, text_of
-from deedstat.llm.license_notices import NOTICES, RESERVED, UNRECOGNIZED
+from deedstat.llm.license_notices import NOTICES, PERMISSIVE, RESERVED, SOME_BSD, UNRECOGNIZED
 from deedstat.llm.words import ALPHANUMERIC, Words, split_words
 from deedstat.operators.lookups import attach
 from deedstat.staging import Measured, measure
 
-LICENSE_FILE = r"(?i)^(un)?licen[cs]e([-_][\w.-]*|\.(txt|md|rst))?$|^copying(\.\w+)?$"
+LICENSE_FILE = r"(?i)(^|[-_. ])((un)?licen[cs]es?|copying)(v?\d+)?([-_. ]|$)"
+# Endings of code, data and images, which are no licence files whatever their name.
+OTHER_FILE = (
+    r"(?i)\.(bat|c|cc|cfg|class|cmake|cpp|cs|css|csv|dart|ex|gif|go|gradle|h|hpp|hs|ini|jar|java|"
+    r"jpg|js|json|jsx|kt|lua|m|mjs|mk|php|pl|pm|png|proto|ps1|py|pyc|pyi|r|rb|rs|scala|sh|sql|svg|"
+    r"swift|toml|ts|tsx|vue|xml|yaml|yml)$"
+)
+# A licence file is not taken as permissive or reserved for less than this share of its legal words.
+DECISIVE_SHARE = 0.1
+# Long legal texts all resemble each other, so a template of so many words allows half the distance.
+LONG_TEMPLATE_WORDS = 500
 SLICES_PER_COUNT = 8
 
 # The fewest line breaks between two passages: for lines, paragraphs and whole texts.
 _BREAKS = (1, 2, math.inf)
-_PASSAGE = ["digest", "first_line", "last_line"]
+_PASSAGE = ["digest", "first_line", "last_line", "decisive"]
+_TAG = r"SPDX-License-Identifier:[ \t]*+([\w.+() -]*[\w+)])"
+_VERSION_RANGE = r"(-only|-or-later|\+)$"
 
 
 def scan_licenses(
@@ -44,38 +58,38 @@ def scan_licenses(
     """Give each file a licence. Paths are separated by "/" and begin with their repository.
 
     Returns a row per input row: the id, ``path``, ``license``, the cosine ``similarity``, the
-    ``license_path`` and ``line`` (from 1) where the wording stands, and ``origin``:
+    ``license_path`` and ``line`` (from 1) where the wording stands, ``origin``, and what the file's
+    own SPDX tag has ``declared``. The origin is:
 
-    - ``header``: a passage of the file itself reaches ``threshold``;
-    - ``license_file``: the file is named like LICENSE or COPYING. If its wording is unknown, its
-      licence is ``NOASSERTION``, which hides those further up;
+    - ``header``: a passage of the file itself, at any depth of a text of any length, reaches
+      ``threshold``, or the file has a tag. A tag overrules other wording, and one that names no
+      single known licence gives ``NOASSERTION``;
+    - ``license_file``: the file is named like LICENSE, COPYING-GPL or MIT-LICENSE.txt. If its
+      wording is unknown, its licence is ``NOASSERTION``, which hides those further up. A permissive
+      notice or a reservation of rights among far more unknown legal lines does not change that;
     - ``inherited``: from the licence file of the nearest directory that has one;
     - ``none``, with nulls.
 
-    Among several matches, or licence files of one directory, a licence goes before a bare
-    reservation of rights, then the greater cosine, then the first name, path and line. A null or
-    empty text matches nothing, and a file without a path neither inherits nor bequeaths. Null and
-    repeated ids are passed on, and repeated rows count each time. Other columns are ignored, and
-    an empty table gives no rows.
+    Among several matches, a precise licence goes before a vague one and that before a reservation
+    of rights; then comes the greater cosine, then the first name, path and line. Among the licence
+    files of one directory, one that is not permissive goes before all that. A null or empty text
+    matches nothing, and a file without a path neither inherits nor bequeaths. Null and repeated ids
+    are passed on, and repeated rows count each time. Other columns are ignored, and an empty table
+    gives no rows.
     """
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     names = column(id_col).alias("id"), column(path_col).alias("path")
-    listed = measure(files.select(*names, digest_of(text_col)))
+    listed = measure(files.select(*names, digest_of(text_col), _tag(text_of(text_col))))
     texts = files.select(digest_of(text_col), text_of(text_col))
     notices = _notices(texts, listed.rows, templates, threshold)
+    name = F.try_element_at(parts, F.lit(-1))
     matched = attach(listed.frame, notices, ["digest"]).withColumns(
         {
             "directory": F.slice(parts, 1, F.greatest(F.array_size(parts) - 1, F.lit(0))),
-            "governs": F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True),
+            "governs": (name.rlike(LICENSE_FILE) & ~name.rlike(OTHER_FILE)).eqNullSafe(True),
         }
     )
-    finding = F.expr(
-        f"""IF(governs OR notice IS NOT NULL, struct(
-            coalesce(notice.standing, 2) AS standing, notice.distance AS distance,
-            coalesce(notice.license, '{UNRECOGNIZED}') AS license, path, notice.first_line AS line
-        ), NULL)"""
-    )
-    own = matched.withColumn("own", finding)
+    own = _with_own_finding(matched, templates)
     resolved = attach(own, _inheritance(own), ["directory"])
     origin = """CASE WHEN governs THEN 'license_file' WHEN own IS NOT NULL THEN 'header'
         WHEN inherited IS NOT NULL THEN 'inherited' ELSE 'none' END AS origin"""
@@ -87,6 +101,32 @@ def scan_licenses(
         F.expr("found.path AS license_path"),
         "found.line",
         F.expr(origin),
+        "tag.declared",
+    )
+
+
+def _tag(text: Column) -> Column:
+    """What the first SPDX tag of a text has ``declared``, and its ``line``."""
+    start = F.regexp_instr(text, F.lit(_TAG))
+    line = 1 + F.regexp_count(F.left(text, start), F.lit("\n")).cast("long")
+    tag = F.struct(F.regexp_extract(text, _TAG, 1).alias("declared"), line.alias("line"))
+    return F.when(text.contains("SPDX-") & (start > 0), tag).alias("tag")
+
+
+def _with_own_finding(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add ``own``, what a file says by itself, in fields that sort the stronger finding first."""
+    known = F.create_map(*(F.lit(text) for name in templates for text in (name.lower(), name)))
+    named = known[F.regexp_replace(F.lower("tag.declared"), _VERSION_RANGE, "")]
+    tagged = F.when(F.isnotnull("tag"), F.coalesce(named, F.lit(UNRECOGNIZED)))
+    standing = f"""CASE WHEN license = '{UNRECOGNIZED}' THEN 3 WHEN license = '{RESERVED}' THEN 2
+        ELSE INT(license IN {PERMISSIVE}) END AS standing"""
+    finding = f"{standing}, notice.distance, license, path, coalesce(notice.line, tag.line) AS line"
+    unknown = F.when(F.col("governs"), UNRECOGNIZED)
+    return (
+        files.withColumns({"tagged": tagged, "notice": F.expr("IF(governs, ruling, notice)")})
+        .withColumn("notice", F.expr("IF(tagged <> notice.license, NULL, notice)"))
+        .withColumn("license", F.coalesce("tagged", "notice.license", unknown))
+        .withColumn("own", F.expr(f"IF(license IS NULL, NULL, struct({finding}))"))
     )
 
 
@@ -107,7 +147,7 @@ def _inheritance(files: DataFrame) -> Measured:
 def _notices(
     texts: DataFrame, count: int, templates: Mapping[str, Sequence[str]], threshold: float
 ) -> Measured:
-    """The best match of each distinct text that has one."""
+    """Per distinct text, its best match as ``notice``, and as ``ruling`` for a licence file."""
     spark = texts.sparkSession
     idf = (1 + F.log((count + 1) / (F.sum("files") + 1))).alias("idf")
     rarity = measure(_file_counts(texts).groupBy("term").agg(idf)).frame
@@ -119,7 +159,8 @@ def _notices(
             words = split_words(batch["text"], ALPHANUMERIC)
             yield from shared.value.candidates(batch["digest"], words, threshold)
 
-    schema = "digest BINARY, first_line LONG, last_line LONG, term ARRAY<LONG>, tf ARRAY<LONG>"
+    schema = """digest BINARY, first_line LONG, last_line LONG, decisive BOOLEAN,
+        term ARRAY<LONG>, tf ARRAY<LONG>"""
     passages = measure(texts.mapInArrow(screen, schema).dropDuplicates(_PASSAGE)).frame
     terms = passages.select(*_PASSAGE, F.inline(F.arrays_zip("term", "tf")))
     needed = measure(matching(rarity, measure(terms.select("term").distinct()), ["term"]))
@@ -128,10 +169,12 @@ def _notices(
     weighted = attach(terms, needed, ["term"]).withColumn("weight", weight / norm)
     products = matching(weighted, measure(spark.createDataFrame(vectors.rows)), ["term"])
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine")
-    matches = products.groupBy(*_PASSAGE, "template", "license").agg(cosine)
-    notice = f"INT(license = '{RESERVED}') AS standing, 1 - cosine AS distance, license, first_line"
-    good = matches.where(F.col("cosine") >= threshold)
-    return measure(good.groupBy("digest").agg(F.expr(f"min(struct({notice})) AS notice")))
+    matches = products.groupBy(*_PASSAGE, "template", "license", "leeway").agg(cosine)
+    vagueness = f"array_position(array('{SOME_BSD}', '{RESERVED}'), license) AS vagueness"
+    best = f"min(struct({vagueness}, 1 - cosine AS distance, license, first_line AS line))"
+    ruling = f"{best} FILTER (WHERE decisive OR license NOT IN {(*PERMISSIVE, RESERVED)}) AS ruling"
+    good = matches.where(F.col("cosine") >= F.round(1 - (1 - threshold) * F.col("leeway"), 9))
+    return measure(good.groupBy("digest").agg(F.expr(f"{best} AS notice"), F.expr(ruling)))
 
 
 def _file_counts(texts: DataFrame) -> DataFrame:
@@ -149,12 +192,16 @@ def _file_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Templates:
-    """The templates as unit vectors: as ``rows`` for joins, and as a matrix over sorted terms."""
+    """The templates as unit vectors: as ``rows`` for joins, and as a matrix over sorted terms.
+
+    ``neighbours`` numbers the pairs of terms that follow each other in some template.
+    """
 
     rows: pa.Table
     terms: np.ndarray
     idf: np.ndarray
     matrix: np.ndarray
+    neighbours: np.ndarray
 
     @classmethod
     def of(
@@ -177,7 +224,11 @@ class _Templates:
         matrix = np.zeros((len(texts), len(terms)), np.float32)
         matrix[template, places] = weights
         rows = {"template": template, "term": terms[places], "template_weight": weights}
-        return cls(pa.table({**rows, "license": names.take(template)}), terms, idf, matrix)
+        leeway = np.where(words.sizes < LONG_TEMPLATE_WORDS, 1, 0.5)
+        table = pa.table({**rows, "license": names.take(template), "leeway": leeway[template]})
+        in_order = np.searchsorted(terms, hashes)[words.codes]
+        pairs = in_order[:-1] * len(terms) + in_order[1:]
+        return cls(table, terms, idf, matrix, np.unique(pairs[words.positions[1:] > 0]))
 
     def candidates(
         self, digests: pa.Array, words: Words, threshold: float
@@ -186,10 +237,13 @@ class _Templates:
         hashes, lines = words.vocabulary_hashes.view(np.int64), words.lines
         places = find_sorted(self.terms, hashes)
         least_idf = np.append(self.idf, 1.0)[places]
-        for breaks in _BREAKS:
-            opens = (words.positions == 0) | (np.diff(lines, prepend=0) >= breaks)
+        is_legal = self._in_legal_lines(words, places[words.codes])
+        legal_words = np.bincount(words.owners[is_legal], minlength=len(digests))
+        for chosen, opens in _passages(words, is_legal):
             edges = np.append(np.flatnonzero(opens), len(opens))
-            passage, codes, tf = words.tally(np.cumsum(opens) - 1)
+            keys = (np.cumsum(opens) - 1) << 32 | words.codes[chosen]
+            keys, tf = np.unique(keys, return_counts=True)
+            passage, codes = keys >> 32, keys & 0xFFFFFFFF
             weights = (1 + np.log(tf)) * least_idf[codes]
             needed = (threshold - 1e-6) * np.sqrt(np.bincount(passage, weights**2))
             # No product with a unit vector exceeds the length of the passage's known part.
@@ -201,13 +255,38 @@ class _Templates:
             for template in self.matrix:
                 best = np.maximum(best, np.bincount(holders, shares * template[columns], len(best)))
             kept = best > needed
-            bounds, firsts = bounds_of(np.bincount(passage)[kept]), edges[:-1][kept]
+            bounds, firsts = bounds_of(np.bincount(passage)[kept]), chosen[edges[:-1][kept]]
+            owners = words.owners[firsts]
             yield pa.record_batch(
                 {
-                    "digest": digests.take(words.owners[firsts]),
+                    "digest": digests.take(owners),
                     "first_line": lines[firsts],
-                    "last_line": lines[edges[1:][kept] - 1],
+                    "last_line": lines[chosen[edges[1:][kept] - 1]],
+                    "decisive": np.diff(edges)[kept] >= DECISIVE_SHARE * legal_words[owners],
                     "term": lists(hashes[codes[kept[passage]]], bounds),
                     "tf": lists(tf[kept[passage]], bounds),
                 }
             )
+
+    def _in_legal_lines(self, words: Words, places: np.ndarray) -> np.ndarray:
+        """Whether each word stands in a legal line, given its place among the terms, or -1."""
+        lefts = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0) & (words.positions[1:] > 0))
+        pairs = places[lefts] * len(self.terms) + places[lefts + 1]
+        lefts = lefts[find_sorted(self.neighbours, pairs) >= 0]
+        paired = np.zeros(len(places), bool)
+        paired[lefts] = paired[lefts + 1] = True
+        line = np.cumsum(_opens_after(words, 1)) - 1
+        return (2 * np.bincount(line, paired) >= np.bincount(line))[line]
+
+
+def _passages(words: Words, is_legal: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of passage, the words that belong to one, and which of them open one."""
+    for breaks in _BREAKS:
+        yield np.arange(len(is_legal)), _opens_after(words, breaks)
+    legal = np.flatnonzero(is_legal)
+    yield legal, (np.diff(legal, prepend=-2) > 1) | (words.positions[legal] == 0)
+
+
+def _opens_after(words: Words, breaks: float) -> np.ndarray:
+    """Whether each word begins its text or follows at least so many line breaks."""
+    return (words.positions == 0) | (np.diff(words.lines, prepend=0) >= breaks)

@@ -10,6 +10,8 @@ import textwrap
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from deedstat.llm.license_notices import NOTICES, RESERVED
 from deedstat.llm.licenses import scan_licenses
 from tests.comparing import assert_same_rows
@@ -18,6 +20,17 @@ from tests.llm.corpus import CLASHING, prose
 MIT = f"Copyright (c) 2001 Nobody\n\n{textwrap.fill(NOTICES['MIT'][3])}\n\nMore terms follow."
 APACHE_HEADER = textwrap.indent(textwrap.fill(NOTICES["Apache-2.0"][3], 40), " * ")
 GPL = "This work is licensed under the GNU General Public License, version {}."
+GPL_HEADER = """Copyright (C) 2019 Nobody
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>."""
 
 
 def files(spark, rows):
@@ -54,7 +67,7 @@ def test_headers_win_and_others_inherit_from_the_nearest_directory(spark):
     ids = [None, 1, 1, *range(3, len(cases))]
     found = scan_licenses(files(spark, [(key, *case[:2]) for key, case in zip(ids, cases)]))
     expected = [(key, case[0], *case[2:]) for key, case in zip(ids, cases)]
-    assert_same_rows(found.drop("similarity").collect(), expected)
+    assert_same_rows(found.drop("similarity", "declared").collect(), expected)
 
 
 def test_verbatim_licence_files_are_recognized_and_inherited(spark):
@@ -64,9 +77,9 @@ def test_verbatim_licence_files_are_recognized_and_inherited(spark):
     cases = [
         ("a/LICENSE", apache, "Apache-2.0", "license_file"),
         ("a/src/f.c", "code", "Apache-2.0", "inherited"),
-        ("b/COPYING", bsd, "LicenseRef-BSD", "license_file"),
-        ("b/src/f.c", "code", "LicenseRef-BSD", "inherited"),
-        ("c/f.py", f"{textwrap.indent(bsd, '# ')}\n{prose(0, 900)}", "LicenseRef-BSD", "header"),
+        ("b/COPYING", bsd, "BSD-3-Clause", "license_file"),
+        ("b/src/f.c", "code", "BSD-3-Clause", "inherited"),
+        ("c/f.py", f"{textwrap.indent(bsd, '# ')}\n{prose(0, 900)}", "BSD-3-Clause", "header"),
         *((f"d/{n}", prose(n, 30), None, "none") for n in range(200)),
     ]
     found = scan_licenses(files(spark, [(n, *case[:2]) for n, case in enumerate(cases)]))
@@ -74,6 +87,39 @@ def test_verbatim_licence_files_are_recognized_and_inherited(spark):
     assert_same_rows(found.select("path", "license", "origin").collect(), expected)
 
 
+@pytest.mark.parametrize("others", [0, 300])
+def test_nothing_stricter_passes_for_the_permissive_licence_at_the_root(spark, others):
+    code, tag = textwrap.fill(prose(0, 900)), "// SPDX-License-Identifier: {}\nint main;".format
+    mozilla = (Path(__file__).parent / "license_files" / "mpl_1_1.txt").read_text()
+    bundled = f"{mozilla}\n\nThe icons:\nReleased under the MIT License."
+    cases = [
+        ("LICENSE", MIT, "MIT"),
+        ("hash.py", f"{textwrap.indent(GPL_HEADER, '# ')}\n{code}", "GPL-3.0"),
+        ("block.c", f"{code}\n/* {GPL_HEADER} */\n{code}", "GPL-3.0"),
+        ("bsd.c", tag("BSD-3-Clause"), "BSD-3-Clause"),
+        ("bsd.html", "<p><!-- SPDX-License-Identifier: bsd-2-clause --> a b c d", "BSD-2-Clause"),
+        ("later.c", tag("GPL-2.0-or-later"), "GPL-2.0"),
+        ("eclipse.c", f"All rights reserved.\n{tag('EPL-2.0')}", "NOASSERTION"),
+        ("both.c", tag("MIT AND GPL-2.0"), "NOASSERTION"),
+        ("own/LICENSE", "Copyright 2020 Nobody Ltd.\nAll rights reserved.", RESERVED),
+        ("own/f.c", code, RESERVED),
+        ("dual/LICENSE", MIT, "MIT"),
+        ("dual/LICENSE.GPL", f"{GPL.format(2)} Really.", "GPL-2.0"),
+        ("dual/f.c", code, "GPL-2.0"),
+        *((f"tools/{name}", "code", "MIT") for name in ["license.py", "license_test.go", "f.c"]),
+        *((f"other/{n}", prose(n, 30), "MIT") for n in range(others)),
+    ]
+    for name in ["LICENSE.GPL", "LICENSE.GPL3", "COPYING-GPL", "GPL-LICENSE.txt", "COPYING3"]:
+        cases += [(f"{name}/{name}", GPL_HEADER, "GPL-3.0"), (f"{name}/f.c", "code", "GPL-3.0")]
+    for name, text in {"mozilla": mozilla, "bundled": bundled}.items():
+        cases += [(f"{name}/LICENSE", text, "NOASSERTION"), (f"{name}/f.c", "code", "NOASSERTION")]
+    rows = [(n, f"r/{path}", text) for n, (path, text, _) in enumerate(cases)]
+    found = {row.path[2:]: row for row in scan_licenses(files(spark, rows)).collect()}
+    assert {path: row.license for path, row in found.items()} == {c[0]: c[2] for c in cases}
+    assert found["eclipse.c"][-3:] == (2, "header", "EPL-2.0")
+    assert found["bsd.c"].similarity == 1 and found["block.c"].similarity > 0.95
+
+
 def test_cosines_match_dense_vectors_and_the_screen_loses_none(spark):
     draws = random.Random(0)
     templates = {name: [prose(name, 12, vocabulary=60)] for name in "ABC"}
