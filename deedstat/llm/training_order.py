@@ -11,7 +11,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,6 +28,8 @@ from deedstat.llm.arrays import mix
 from deedstat.llm.tokenizing import ID_TYPE
 
 LAYOUT_FILE = "layout.json"
+# The layout that a job set out to write, by which a rerun knows the folder for its own.
+_PLAN_FILE = "_plan.json"
 _FEISTEL_STEPS = 8
 _INDEX_SCHEMA = pa.schema(
     dict.fromkeys(["slot", "sequence_id", "shard", "byte_offset", "n_tokens", "crc32"], pa.int64())
@@ -36,7 +38,7 @@ _INDEX_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class Layout:
-    """All that a reader needs to find a slot."""
+    """All that a reader needs to find a slot, and the name of the folder with the ``index``."""
 
     sequences: int
     sequence_length: int
@@ -44,6 +46,7 @@ class Layout:
     dtype: str
     pad_id: int
     key: str
+    index: str = field(default="index", compare=False)
 
     @property
     def stride(self) -> int:
@@ -99,18 +102,15 @@ def write_training_shards(
     that passes the end of its sequence, or an id too large for ``dtype``, is an error.
 
     ``folder`` is an absolute path or URI that PyArrow can open on every executor. A file gets its
-    name only once it is whole, a retried task writes the same bytes, and the layout comes last.
+    name only once it is whole, a retried task writes the same bytes, and the layout comes last. A
+    job that stopped halfway can be run again in place. Any other folder that is in use is refused.
     """
     spark = pieces.sparkSession
-    files, path = _open_folder(folder)
-    if files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        raise InputError(f"The folder {folder} is not empty.")
-    files.create_dir(path)
     placed = pieces.select(
         F.col("sequence_id").cast("long"), F.col("offset").cast("long"), "ids"
     ).where("sequence_id >= 0 AND offset >= 0")
     count = placed.agg(F.max("sequence_id") + 1).first()[0] or 0
-    layout = Layout(count, sequence_length, sequences_per_shard, dtype, pad_id, key)
+    layout = _claim(folder, Layout(count, sequence_length, sequences_per_shard, dtype, pad_id, key))
 
     slotted = placed.where("ids IS NOT NULL").mapInArrow(
         lambda batches: (_assign_slots(batch, layout) for batch in batches),
@@ -123,16 +123,14 @@ def write_training_shards(
     index = ordered.sortWithinPartitions("slot", "offset").mapInArrow(
         lambda batches: _write_shards(batches, folder, layout), from_arrow_schema(_INDEX_SCHEMA)
     )
-    index.write.parquet(f"{folder}/index")
+    index.write.parquet(f"{folder}/{layout.index}")
     _publish(folder, LAYOUT_FILE, [json.dumps(asdict(layout)).encode()])
-    return spark.read.schema(index.schema).parquet(f"{folder}/index")
+    return spark.read.schema(index.schema).parquet(f"{folder}/{layout.index}")
 
 
 def read_layout(folder: str) -> Layout:
     """The layout of a finished folder of shards."""
-    files, path = _open_folder(folder)
-    with files.open_input_stream(f"{path}/{LAYOUT_FILE}") as stream:
-        return Layout(**json.loads(stream.read()))
+    return _read_layout(folder, LAYOUT_FILE)
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -153,6 +151,27 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
+def _claim(folder: str, layout: Layout) -> Layout:
+    """Take an empty folder, or an unfinished one of this layout, whose index is written anew."""
+    files, path = _open_folder(folder)
+    found = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    names = {file.base_name for file in found if file.extension != "draft"}
+    if not names:
+        files.create_dir(path)
+        _publish(folder, _PLAN_FILE, [json.dumps(asdict(layout)).encode()])
+        return layout
+    unfinished = _PLAN_FILE in names and LAYOUT_FILE not in names
+    if not unfinished or _read_layout(folder, _PLAN_FILE) != layout:
+        raise InputError(f"The folder {folder} is not empty, nor unfinished with this layout.")
+    return replace(layout, index=f"index-{uuid.uuid4().hex}")
+
+
+def _read_layout(folder: str, name: str) -> Layout:
+    files, path = _open_folder(folder)
+    with files.open_input_stream(f"{path}/{name}") as stream:
+        return Layout(**json.loads(stream.read()))
+
+
 def _assign_slots(batch: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
     """Find each piece's slot, and narrow and compress its ids for the shuffle."""
     compressor, largest, packed = zstandard.ZstdCompressor(1), np.iinfo(layout.dtype).max, []

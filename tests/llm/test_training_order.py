@@ -1,13 +1,17 @@
+import hashlib
+import struct
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from tokenizers import Tokenizer
 
 from deedstat.exceptions import InputError
 from deedstat.llm import queries
+from deedstat.llm.tokenizing import tokenizer_file
 from deedstat.llm.training_order import permute, read_layout, read_sequences, write_training_shards
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, scrambled
 
 
 def pieces(spark, rows):
@@ -23,6 +27,19 @@ def test_every_slot_is_taken_once(count):
     assert permute(slots, count, "key", inverse=True).tolist() == list(range(count))
 
 
+@pytest.mark.parametrize(("count", "side"), [(3, 2), (17, 8), (1000, 32), (10**15, 2**25)])
+def test_slots_match_a_feistel_network_on_plain_integers(count, side):
+    def slot(number):
+        left, right = divmod(number, side)
+        for subkey in struct.unpack("<8Q", hashlib.shake_256(b"key").digest(64)):
+            left, right = right, left ^ scrambled(right ^ subkey) % side
+        moved = right * side + left
+        return moved if moved < count else slot(moved)
+
+    numbers = range(0, count, 1 + count // 2000)
+    assert permute(np.array(numbers), count, "key").tolist() == list(map(slot, numbers))
+
+
 def test_orders_look_random_and_differ_by_key():
     numbers = np.arange(20_000)
     one, other = (permute(numbers, len(numbers), key) for key in ("epoch-0", "epoch-1"))
@@ -72,3 +89,24 @@ def test_a_piece_that_does_not_fit_fails_the_job_and_leaves_no_layout(spark, tmp
         write_training_shards(pieces(spark, [piece]), str(tmp_path), "key", sequence_length=4)
     with pytest.raises(FileNotFoundError):
         read_layout(str(tmp_path))
+
+
+def test_a_job_that_stopped_is_run_again_in_place_but_only_with_its_layout(spark, tmp_path):
+    rows, folder = [(n, 0, [n, n]) for n in range(9)], str(tmp_path)
+    with pytest.raises(PythonException, match="ends at token 5"):
+        write_training_shards(pieces(spark, [*rows, (8, 3, [1, 2])]), folder, "key", 4, 2)
+    with pytest.raises(InputError, match="not empty"):
+        write_training_shards(pieces(spark, rows), folder, "another key", 4, 2)
+    index = sorted(write_training_shards(pieces(spark, rows), folder, "key", 4, 2).collect())
+    assert [ids[0] for ids in read_sequences(folder)] == [row.sequence_id for row in index]
+    assert spark.read.parquet(f"{folder}/{read_layout(folder).index}").count() == len(index) == 9
+
+
+def test_the_shards_of_the_corpus_hold_each_of_its_tokens_once(spark, small_register, tmp_path):
+    index = sorted(queries.training_shards(spark, small_register, str(tmp_path)).collect())
+    records = zip(index, read_sequences(str(tmp_path)), strict=True)
+    written = np.concatenate([ids[: row.n_tokens] for row, ids in records])
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
+    docs = queries.read_corpus(spark, small_register, "documents").collect()
+    expected = [n for doc in docs for n in [*tokenizer.encode(doc.text or "").ids, queries.END_ID]]
+    assert sorted(written.tolist()) == sorted(expected)
