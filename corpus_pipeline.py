@@ -11,32 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedstat.llm.decontamination import drop_contaminated
 from deedstat.llm.near_duplicates import drop_near_duplicates
-from deedstat.llm.queries import corpus_toxicity_model, pack_corpus, read_corpus
+from deedstat.llm.queries import pack_corpus, read_corpus
+from deedstat.llm.toxicity import fit_toxicity, with_labels
 from deedstat.session import build_session
 from deedstat.staging import write_out
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from ``labels`` rejects.
+    """Drop the documents that a model learned from all ``labels`` rejects.
 
-    Null and empty texts are scored as having no terms, and copies share their fate. Without toxic
-    examples nothing is dropped. Here and in the next two stages, all columns are passed on.
+    A text of any length is scored whole, null and empty ones as having no terms, and copies share
+    their fate. Without toxic examples nothing is dropped. Here and in the next two stages, all
+    columns are passed on, and an empty table stays empty.
     """
-    return corpus_toxicity_model(docs, read_corpus(spark, sf_dir, "labels")).drop_toxic(docs)
+    return fit_toxicity(with_labels(docs, read_corpus(spark, sf_dir, "labels"))).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each class. Texts without words are one class."""
+    """Keep one row, with the least id, of each class. Texts without words are one class.
+
+    Texts of any length are compared whole. Rows that tie in id go by text and then other columns.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window with ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that share a window with ``benchmark``, anywhere in their whole text.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece, with its token ids and its place. A null or empty text is the end id."""
+    """A row per piece, with its token ids and its place. Of the columns, only the id is kept.
+
+    A long text is cut into as many pieces as it needs, a null or empty one is the end id alone, and
+    repeated rows are each packed.
+    """
     return pack_corpus(docs)
 
 

@@ -16,7 +16,7 @@ from deedstat.llm.sharding import assign_shards, even_tree, expanded, locate
 from deedstat.llm.threshold_search import quantise, top_k_inner_products
 from deedstat.llm.token_counts import count_tokens
 from deedstat.llm.tokenizing import tokenizer_file
-from deedstat.llm.toxicity import ToxicityModel, fit_toxicity, with_labels
+from deedstat.llm.toxicity import fit_toxicity, with_labels
 from deedstat.llm.training_order import write_training_shards
 from deedstat.llm.vector_codes import fit_codebooks
 from deedstat.operators.lookups import attach_aggregates
@@ -49,7 +49,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place on eight shards, and its shard once a ninth joins the last rack."""
+    """Each document's place on eight shards, and its shard once there is a ninth.
+
+    The ninth stands in the last rack, but is drawn as a new subtree at the root. It thus takes rows
+    from all eight, and no row moves between those.
+    """
     sized = read_corpus(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text_of("text")).cast("long") + 1).alias("size"),
@@ -105,7 +109,8 @@ def training_shards(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, under a model that has not seen the labels of a fifth of them."""
     docs = read_corpus(spark, data_dir, "documents")
-    model = corpus_toxicity_model(docs, read_corpus(spark, data_dir, "labels"))
+    labels = read_corpus(spark, data_dir, "labels").where(~in_fold(0, 5))
+    model = fit_toxicity(with_labels(docs, labels))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", in_fold(0, 5), "score", predicted)
 
@@ -145,8 +150,3 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents with the production vocabulary, end id and sequence length."""
     return pack_documents(docs, tokenizer_file(VOCABULARY, tokenizer_dir), END_ID, SEQUENCE_LENGTH)
-
-
-def corpus_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn toxicity from the labels outside the held-out fifth."""
-    return fit_toxicity(with_labels(docs, labels.where(~in_fold(0, 5))))

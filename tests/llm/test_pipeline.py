@@ -1,5 +1,7 @@
 """The documents here, and the word that stands for an insult, are made up."""
 
+import zlib
+
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -28,6 +30,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sorted((row.doc_id for row in pieces), key=str) == sorted(staying, key=str)
 
 
+def test_no_label_is_held_out(spark, tmp_path):
+    labels = [(n, int(zlib.crc32(str(n).encode()) % 5 == 0)) for n in range(200)]
+    rows = [(n, prose(n, 60, 300) + " snarfle" * toxic) for n, toxic in labels]
+    write_tables(spark, tmp_path, [], labels)
+    kept = corpus_pipeline.remove_toxic(spark, documents(spark, rows), str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept) == [n for n, toxic in labels if not toxic]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
