@@ -45,9 +45,10 @@ def find_contamination(
     ``n_words``, ``n_hit``, ``contaminated``, ``items`` (the ids of the items found, as sorted
     strings) and ``spans`` (``start`` and ``end`` of each stretch of hit words, counted from 0).
 
-    Null and empty texts have no words. An item without an id marks words but is not listed, and
-    items that share an id are listed once. Null and repeated document ids are passed on. Other
-    columns are ignored. An empty benchmark finds nothing, and no documents give no rows.
+    A text of any length is searched whole, and null and empty ones have no words. An item without
+    an id marks words but is not listed, and items that share an id are listed once. Null and
+    repeated document ids are passed on. Other columns are ignored. An empty benchmark finds
+    nothing, and no documents give no rows.
     """
     texts = docs.select(column(id_col).alias("id"), digest_of(text_col), text_of(text_col))
     scanned, hits = _search(texts, benchmark, window, gram)

@@ -94,8 +94,9 @@ class NgramModel:
         - ``base_score``: the log10 probability under exact word counts plus one, as a yardstick;
         - ``score``: the log10 probability under the smoothed model, from the filter alone.
 
-        A null or empty text is the end token alone. Ids are only passed on, so null and repeated
-        ones are scored like any other. Other columns are ignored. An empty table gives no rows.
+        A text of any length is scored whole, and a null or empty one is the end token alone. Ids
+        are only passed on, so null and repeated ones are scored like any other. Other columns are
+        ignored. An empty table gives no rows.
         """
         texts = docs.select(column(id_col).alias("id"), text_of(text_col))
         schema = f"id {type_of(texts, 'id')}, {_SCORES}"

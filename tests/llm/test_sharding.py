@@ -1,9 +1,12 @@
+import json
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from deedstat.llm import queries
 from deedstat.llm.sharding import Shard, assign_shards, even_tree, expanded, locate, write_shards
@@ -25,6 +28,29 @@ def assert_gapless(rows):
         assert sorted(row.slot for row in rows if row.shard == shard) == list(range(count))
 
 
+def test_shards_match_a_plain_descent_of_the_tree(spark):
+    tree = [replace(shard, weight=shard.number % 5) for shard in even_tree(14)]
+    tree = expanded(tree, replace(tree[3], number=14))
+
+    def descend(key, shards, depth=2):
+        draw, children = xxh64_intdigest(str(key).encode(), 42), {}
+        for shard in shards:
+            path = (shard.expansion, shard.region, shard.rack, str(shard.number))
+            children.setdefault(path[:depth], []).append(shard)
+
+        def wait(path):
+            mixed = 42
+            for part in (draw, xxh64_intdigest(json.dumps(path).encode()) >> 1):
+                mixed = xxh64_intdigest(part.to_bytes(8, "little"), mixed)
+            weight = sum(shard.weight for shard in children[path])
+            return -math.log(((mixed >> 12) + 0.5) / 2**52) / weight if weight else math.inf
+
+        chosen = children[min(children, key=wait)]
+        return chosen[0].number if depth == 4 else descend(key, chosen, depth + 1)
+
+    assert shards_of(spark, tree)[:3000] == [descend(key, tree) for key in range(3000)]
+
+
 def test_shards_get_their_share_of_the_weight(spark):
     tree = [replace(shard, weight=shard.number) for shard in even_tree(7)]
     counts = Counter(shards_of(spark, tree))
