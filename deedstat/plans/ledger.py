@@ -25,7 +25,6 @@ from deedstat.sources.register import read_table
 from deedstat.sources.store import StoredTable
 from deedstat.staging import Measured, fresh_folder, measure
 
-MAX_CHANGE_FOLDERS = 32
 IDS_PER_RANGE = 2_000_000
 # Range numbers wrap around here, so that widely scattered ids do not get a partition each.
 _RANGES = 4096
@@ -40,6 +39,10 @@ class SalesLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path)
 
+    def is_ledger(self) -> bool:
+        """Whether the table at this path holds versions of sales, and not something else."""
+        return self.table.read([]).columns == ["row_id", "filed_at", "filing_id", *SOURCE_COLUMNS]
+
     def open_with(self, sales: DataFrame) -> None:
         """Start the ledger from clean sales with unique ids, unless it exists already."""
         if not self.table.exists():
@@ -60,23 +63,21 @@ class SalesLedger:
         return _changes(self.versions_of(touched), filings)
 
     def versions_of(self, touched: Measured) -> DataFrame:
-        """All stored versions of the given ids."""
+        """All stored versions of the given ids, in two scans however many merges there were."""
         # Spark prunes partitions in a join only if the other side has a filter, though all pass it.
         ids = _with_range(broadcast_if_small(touched)).where(F.col(_RANGE) >= 0)
+        first, *later = self.table.version().folders
         found = []
-        for stored in map(self.table.read_partitioned, self.table.version().folders):
+        for stored in map(self.table.read_partitioned, filter(None, [[first], later])):
             # A folder that is empty, or was written without partitions, has no range column.
             keys = [name for name in ids.columns if name in stored.columns]
             found.append(stored.join(ids, keys, "semi").drop(_RANGE))
         return reduce(lambda one, other: one.unionByName(other), found)
 
     def record(self, changes: DataFrame, **notes: Any) -> None:
-        """Commit the result of ``changes``. Once there are many, change folders become one."""
-        first, *later = self.table.version().folders
+        """Commit the result of ``changes`` as one more folder."""
         versions = changes.select("row_id", "new.*")
-        if len(later) >= MAX_CHANGE_FOLDERS:
-            versions, later = _latest(self.table.read(later).unionByName(versions)), []
-        folders = [first, *later, self._write_sorted(versions)]
+        folders = [*self.table.version().folders, self._write_sorted(versions)]
         self.table.commit(folders, versions.schema, **notes)
 
     def sales(self) -> DataFrame:
@@ -86,7 +87,7 @@ class SalesLedger:
 
     def compact(self) -> None:
         """Rewrite the ledger as one folder, after which reading it needs no join."""
-        if "filed_at" not in self.table.read().columns:
+        if not self.is_ledger():
             raise InputError(f"The table at {self.table.path} is not a ledger.")
         current, notes = self._current(), self.table.version().notes
         self.table.commit([self._write_sorted(current)], current.schema, **notes)

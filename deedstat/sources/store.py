@@ -22,8 +22,6 @@ from deedstat.staging import run_together
 
 # Spark would read a path with one of these characters as a pattern.
 _WILDCARDS = "*?[]{}"
-# An append to a table of so many folders rewrites them as one, which keeps the list short.
-MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -81,10 +79,12 @@ class StoredTable:
         paths = (f"{self.path}/{name}" for name in wanted)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def read_partitioned(self, folder: str) -> DataFrame:
-        """The rows of one folder, with the column by which it is partitioned, if there is one."""
-        schema = StructType.fromJson(self.version().schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+    def read_partitioned(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of folders that are partitioned alike, with that column if there is one."""
+        reader = self.spark.read.schema(StructType.fromJson(self.version().schema))
+        # Without this option, Spark refuses partitions that lie below several folders.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -92,12 +92,18 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
+        """Add ``rows`` to the table as one more folder, creating the table if need be."""
         folders = self.version().folders if self.exists() else []
-        if len(folders) >= MAX_FOLDERS:
-            rows, folders = self.read().unionByName(rows), []
         self.commit([*folders, self.write_folder(rows)], rows.schema, **notes)
 
+    def compact(self) -> None:
+        """Rewrite appended folders as one. The notes stay, so a stopped stream can resume."""
+        version = self.version()
+        if any("=" in folder for folder in version.folders):
+            raise InputError(f"The folders of {self.path} are partitions, which must stay apart.")
+        if len(version.folders) > 1:
+            self.replace(self.read(version.folders).hint("rebalance"), **version.notes)
+
     def write_folder(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder, which no reader sees until it is committed."""
         folder = _new_folder()

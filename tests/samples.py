@@ -77,6 +77,11 @@ def write_table(path: Path, name, rows):
     pq.write_table(arrow_table(name, rows), path)
 
 
+def rows_written(folder: Path):
+    """The rows of all Parquet files in and below a folder, whether or not a table lists them."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def write_register(folder: Path, tables):
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))

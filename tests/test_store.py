@@ -58,13 +58,21 @@ def test_the_latest_of_many_versions_is_read(spark, tmp_path):
     assert (table.version().number, table.read().columns, ids(table)) == (11, ["id"], [])
 
 
-def test_many_appends_leave_few_folders(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+def test_appended_folders_stay_until_they_are_compacted(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for number in range(10):
-        table.append(spark.range(number, number + 1, numPartitions=1))
-        assert len(table.version().folders) <= 2
-    assert len(table.version().folders) == 2 and ids(table) == list(range(10))
+        table.append(spark.range(number, number + 1, numPartitions=1), batch_id=number)
+    assert len(table.version().folders) == 10 and not table.unused_folders()
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 and len(table.unused_folders()) == 10
+    assert (ids(table), table.note("batch_id")) == (list(range(10)), 9)
+
+
+def test_partitions_are_not_compacted_into_one(spark, tmp_path):
+    table, rows = StoredTable(spark, tmp_path), spark.range(4)
+    table.commit(table.write_partitions(rows.selectExpr("id", "id % 2 AS odd"), "odd"), rows.schema)
+    with pytest.raises(InputError, match="must stay apart"):
+        table.compact()
 
 
 def test_parts_become_tables_even_if_empty(spark, tmp_path):

@@ -12,7 +12,7 @@ from deedstat.plans.cleaning import clean
 from deedstat.plans.ledger import SalesLedger
 from deedstat.plans.rolling import RollingSales
 from deedstat.sources.store import StoredTable
-from tests.samples import arrow_table, filing, sale
+from tests.samples import arrow_table, filing, rows_written, sale
 
 
 def feed(spark, *filings):
@@ -44,22 +44,31 @@ def test_a_batch_merged_again_changes_nothing(spark, ledger):
     assert prices(ledger) == [(1, 5000), (2, 3000), (3, 6000)]
 
 
-def test_a_withdrawn_sale_stays_away_through_compaction(spark, monkeypatch, ledger):
-    monkeypatch.setattr(ledger_module, "MAX_CHANGE_FOLDERS", 1)
+def test_a_withdrawn_sale_stays_away_through_compaction(spark, ledger):
     ledger.merge(feed(spark, filing(10, 1, "-", day=9)))
     ledger.merge(feed(spark, filing(11, 2, "7000")))
-    assert len(ledger.table.version().folders) == 2
+    assert len(ledger.table.version().folders) == 3
     ledger.compact()
     assert len(ledger.table.version().folders) == 1
     assert ledger.merge(feed(spark, filing(99, 1, "8000", day=8))) == 0
     assert prices(ledger) == [(2, 7000)]
 
 
+def test_a_hundred_merges_write_each_version_once(spark, ledger, tmp_path):
+    changes = ledger.changes(feed(spark, *(filing(n, 100 + n, "5000") for n in range(99)))).frame
+    for number in range(100):
+        ledger.record(changes.where(f"row_id = {100 + number}"))
+    assert ledger.merge(feed(spark, filing(0, 101, "1"), filing(500, 198, "9000"))) == 1
+    assert rows_written(tmp_path) == 2 + 99 + 1
+    assert prices(ledger)[2:] == [*((100 + n, 5000) for n in range(98)), (198, 9000)]
+
+
 def test_a_small_batch_reads_a_small_part_of_a_large_ledger(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(ledger_module, "IDS_PER_RANGE", 200)
     ledger = SalesLedger(spark, tmp_path)
     ledger.open_with(extract(spark, *(sale(n * 7919 % 20_000, "2000") for n in range(20_000))))
     ledger.merge(feed(spark, filing(1, 500, "3000")))
+    ledger.merge(feed(spark, filing(2, 9000, "3000")))
     batch = feed(spark, *(filing(2 + row_id, row_id) for row_id in (0, 500, 19_999, 2**62)))
     stored = ledger.table.read().inputFiles()
     near = [file for file in stored if any(f"/id_range={n}/" in file for n in (0, 2, 99))]
