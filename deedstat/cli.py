@@ -35,6 +35,7 @@ _OPTIONS = {
     "table_dir": {"help": "folder of a stored table"},
     "output_dir": {"help": "folder for the stored results"},
     "compare": {"choices": ["number", "text"], "help": "how prices meet the threshold of 1000"},
+    "multi_line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "every": {"help": "keep running at an interval such as '1 minute', instead of stopping"},
 }
 
@@ -58,19 +59,23 @@ def unused(spark: SparkSession, table_dir: str) -> None:
         print(folder)
 
 
-def describe(spark: SparkSession, input_dir: str) -> None:
+def describe(spark: SparkSession, input_dir: str, multi_line: bool = False) -> None:
     """Infer the column types of any CSV files and profile their columns."""
-    table = read_inferred(spark, input_dir)
+    table = read_inferred(spark, input_dir, multi_line)
     profile(table, table.columns).show(len(table.columns), truncate=False)
-    if ragged := ragged_lines(spark, input_dir, len(table.columns)).count():
+    if ragged := ragged_lines(spark, input_dir, len(table.columns), multi_line).count():
         print(f"{ragged} line(s) had too few or too many fields, and were filled up or cut.")
 
 
 def ingest(
-    spark: SparkSession, input_dir: str, output_dir: str, compare: Comparison = "number"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    compare: Comparison = "number",
+    multi_line: bool = False,
 ) -> None:
     """Load CSV files into the clean sales table, setting unreadable lines aside."""
-    _show(ingest_delivery(spark, input_dir, output_dir, compare))
+    _show(ingest_delivery(spark, input_dir, output_dir, compare, multi_line=multi_line))
 
 
 def study(
@@ -93,15 +98,20 @@ def price(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str)
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
-    """Fold the merged filings of a ledger into its base, which makes reading it cheaper."""
-    SalesLedger(spark, table_dir).compact()
+    """Rewrite a ledger or an appended table as one folder, while no other job writes to it."""
+    ledger = SalesLedger(spark, table_dir)
+    (ledger if ledger.is_ledger() else ledger.table).compact()
 
 
 def stream_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    multi_line: bool = False,
 ) -> None:
     """Load CSV files into the clean sales table as they land."""
-    start_csv_ingest(spark, input_dir, output_dir, every).awaitTermination()
+    start_csv_ingest(spark, input_dir, output_dir, every, multi_line=multi_line).awaitTermination()
 
 
 def stream_weekly(

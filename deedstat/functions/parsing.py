@@ -4,6 +4,8 @@ Spark's own casts also accept ``NaN``, ``Infinity``, ``1d`` or ``2023-7``, and p
 on each value they refuse, so a pattern decides first. Padding spaces are allowed throughout.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _DATE_AND_TIME = r"^ *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})? *+\z"
 _QUOTED_RUN = r' *+"((?:[^"]++|"")*+)"?'
+_FIELD = rf",((?:{_QUOTED_RUN})?+[^,]*+)"
+_OPEN_QUOTE = r' *+"(?:[^"]++|"")*+'
+_LAST_FIELD_OPEN = rf'^(?:(?:{_OPEN_QUOTE}"|(?! *+"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
 def csv_fields(column: str) -> Column:
@@ -24,13 +29,27 @@ def csv_fields(column: str) -> Column:
     other quote, and every backslash, is an ordinary character.
     """
     line = quoted(column)
-    raw = f"regexp_extract_all(',' || {line}, r',((?:{_QUOTED_RUN})?+[^,]*+)', 1)"
+    raw = f"regexp_extract_all(',' || {line}, r'{_FIELD}', 1)"
     inner = f"""replace(regexp_replace(field, r'^{_QUOTED_RUN}', '$1'), '""', '"')"""
     unquoted = f"""field -> IF(startswith(ltrim(field), '"'), {inner}, field)"""
     has_quote = f"""contains({line}, '"')"""
     return F.expr(f"IF({has_quote}, transform({raw}, {unquoted}), split({line}, ','))")
 
 
+def header_names(header: str) -> list[str]:
+    """``csv_fields`` of a header that is given as a string, without padding spaces."""
+    fields = (field for field, _ in re.findall(_FIELD, f",{header}"))
+    unquoted = (re.sub(f"^{_QUOTED_RUN}", lambda run: run[1].replace('""', '"'), f) for f in fields)
+    return [name.strip(" ") for name in unquoted]
+
+
+def ends_in_quotes(column: str, starts_in_quotes: bool = False) -> Column:
+    """Whether a quoted field is still open at the end of a line, by the rules of ``csv_fields``."""
+    line = F.col(quoted(column))
+    whole = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), whole.rlike(_LAST_FIELD_OPEN)).otherwise(starts_in_quotes)
+
+
 def trimmed_text(column: str) -> Column:
     """The text without padding spaces; null if it is empty or ``NA``."""
     text = f"trim({quoted(column)})"

@@ -29,14 +29,16 @@ def ingest_delivery(
     output_dir: str,
     compare: Comparison = "number",
     header: str = delivery.USUAL_HEADER,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load a folder of CSV files into the tables ``sales`` and ``quarantine``; return the sales.
 
-    The files are scanned once. ``header`` is the layout of those that have none of their own.
-    Nothing is written if a needed column is missing. A rerun replaces both tables.
+    The files are scanned once. ``header`` is the layout of those that have none of their own, and
+    ``multi_line`` lets quoted fields hold line breaks. Nothing is written to ``output_dir`` if a
+    needed column is missing. A rerun replaces both tables.
     """
     StoredTable(spark, f"{output_dir}/sales").require_outside(input_dir)
-    parsed = delivery.parse_delivery(spark, input_dir, header)
+    parsed = delivery.parse_delivery(spark, input_dir, header, multi_line)
     return store_parts(sort_out(parsed, compare), output_dir, PARTS)["sales"]
 
 

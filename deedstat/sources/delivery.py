@@ -1,4 +1,4 @@
-"""Sales delivered as CSV files, one record per line.
+"""Sales delivered as CSV files.
 
 Files are scanned as splittable text, and each line is cut into fields and typed by the declared
 ``FIELDS``. Unlike ``spark.read.csv``, that accounts for every line, be it blank or endless, and
@@ -8,9 +8,11 @@ A file's layout depends on that file alone. It is given by its own header, in wh
 in any order, or else by the declared one. A *record* is a line with as many fields as that header
 and an integer ID. Its fields are unquoted and trimmed of spaces. Empty fields, ``NA`` and values
 that do not fit their type are null.
+
+Normally every line break ends a line, so a stray quote can spoil only its own. With ``multi_line``,
+a break inside quotes belongs to its field instead.
 """
 
-import csv
 import io
 import re
 from collections.abc import Sequence
@@ -24,9 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstat.exceptions import InputError
-from deedstat.functions.parsing import calendar_time, csv_fields, trimmed_text, whole_number
+from deedstat.functions.parsing import (
+    calendar_time,
+    csv_fields,
+    header_names,
+    trimmed_text,
+    whole_number,
+)
 from deedstat.operators.lookups import attach
 from deedstat.operators.reshaping import compute_once, small_table
+from deedstat.sources.multiline import read_records
 from deedstat.staging import Measured, measure
 
 
@@ -59,13 +68,16 @@ FIELDS = (
     Field("SALE PRICE", "sale_price_text", "string"),
 )
 USUAL_HEADER = ",".join(field.header for field in FIELDS)
-MAX_HEADER_CHARS = 65_536
+# A first line that is longer than this is left to a Spark scan.
+PEEK_CHARS = 65_536
 # So few first lines are read sooner by some threads than tasks could be started for them.
 FEW_FILES = 256
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Only Spark can unpack these. PyArrow knows .gz, .bz2 and .zst.
 _HADOOP_CODECS = (".deflate", ".lz4", ".snappy", ".gzip", ".zstd")
+_IS_HEADER = f"""header NOT RLIKE '^[0-9]'
+    AND header RLIKE '(^|,)[ "]*({"|".join(field.header for field in FIELDS)})[ "]*(,|$)'"""
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -81,9 +93,11 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return reader.load(str(folder), "binaryFile", **options).select("path")
 
 
-def read_delivery(spark: SparkSession, folder: str, header: str = USUAL_HEADER) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, folder: str, header: str = USUAL_HEADER, multi_line: bool = False
+) -> DataFrame:
     """The typed records of a folder of CSV files, after checking their headers."""
-    return records(parse_delivery(spark, folder, header))
+    return records(parse_delivery(spark, folder, header, multi_line))
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
@@ -93,23 +107,27 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
     return summary.first()[0]
 
 
-def parse_delivery(spark: SparkSession, folder: str, header: str = USUAL_HEADER) -> DataFrame:
+def parse_delivery(
+    spark: SparkSession, folder: str, header: str = USUAL_HEADER, multi_line: bool = False
+) -> DataFrame:
     """``parse_files`` for a whole folder, which is refused if it has text but nothing of sales."""
-    headers, lines = _own_headers(spark, folder), read_lines(spark, folder)
+    lines, headers = _lines_and_headers(spark, folder, multi_line)
     parsed = _parse_by_file(lines, headers, header)
     if not headers.rows and records(parsed).isEmpty() and lines.where("trim(line) <> ''").take(1):
         _require_columns([], "The delivery")
     return parsed
 
 
-def parse_files(spark: SparkSession, paths: list[str], header: str = USUAL_HEADER) -> DataFrame:
+def parse_files(
+    spark: SparkSession, paths: list[str], header: str = USUAL_HEADER, multi_line: bool = False
+) -> DataFrame:
     """``parse_lines`` for files, each by its own header or, if it has none, by ``header``.
 
-    A header is a first line that names a known column. Unknown columns are ignored, and an unnamed
-    first one, as data frame tools write their row numbers, is the ID. Raises ``InputError`` if a
-    header lacks a needed column.
+    A header is a first line, of any length, that names a known column. Unknown columns are ignored,
+    and an unnamed first one, as data frame tools write their row numbers, is the ID. Raises
+    ``InputError`` if a header lacks a needed column.
     """
-    return _parse_by_file(read_lines(spark, paths), _own_headers(spark, paths), header)
+    return _parse_by_file(*_lines_and_headers(spark, paths, multi_line), header)
 
 
 def parse_lines(lines: DataFrame, header: str = USUAL_HEADER) -> DataFrame:
@@ -155,7 +173,7 @@ def _parse_by_file(lines: DataFrame, headers: Measured, declared: str) -> DataFr
 
 def _declared_layout(header: str) -> tuple[Column, Column, Column]:
     """The header, its width and the place of each field in it, which is -1 if it has none."""
-    first, *rest = (name.strip() for name in next(csv.reader([header], skipinitialspace=True)))
+    first, *rest = header_names(header)
     names = [first or "ID", *rest]
     _require_columns(names, "The declared header")
     places = [names.index(field.header) if field.header in names else -1 for field in FIELDS]
@@ -176,22 +194,32 @@ def _parse(lines: DataFrame, header: Column, width: Column, places: Column) -> D
     return judged.drop("_fields", *layout)
 
 
+def _lines_and_headers(
+    spark: SparkSession, paths: str | list[str], multi_line: bool
+) -> tuple[DataFrame, Measured]:
+    if not multi_line:
+        return read_lines(spark, paths), _own_headers(spark, paths)
+    lines = read_records(spark, _literally(paths))
+    firsts = lines.where("opens_file").selectExpr("file_name", "line AS header")
+    return lines.drop("opens_file"), measure(firsts.where(_IS_HEADER))
+
+
 def _own_headers(spark: SparkSession, paths: str | list[str]) -> Measured:
     """``file_name`` and ``header`` of the files that open with one.
 
-    Just the first line of each file is read. Only if PyArrow cannot open them all, for their file
-    system or their compression, does Spark scan each file's first split instead.
+    Just the first line of each file is read. Where that is very long, or PyArrow cannot open the
+    file, for its file system or its compression, Spark scans the file's first split instead.
     """
-    known = "|".join(field.header for field in FIELDS)
-    is_header = f"""header NOT RLIKE '^[0-9]' AND length(header) < {MAX_HEADER_CHARS}
-        AND header RLIKE '(^|,)[ "]*({known})[ "]*(,|$)'"""
     opened = _first_lines(_listing(spark, paths).selectExpr("_metadata.file_path AS file_name"))
-    headers = measure(opened.where(f"header IS NULL OR {is_header}"))
-    if headers.frame.where("header IS NULL").isEmpty():
-        return headers
-    lines = read_lines(spark, paths).where("_metadata.file_block_start = 0")
+    peeked = measure(opened.where(f"header IS NULL OR {_IS_HEADER}"))
+    unread = [file.file_name for file in peeked.frame.where("header IS NULL").take(FEW_FILES + 1)]
+    if not unread:
+        return peeked
+    scanned = F.col("file_name").isin(unread) if len(unread) <= FEW_FILES else F.lit(True)
+    lines = read_lines(spark, paths).where("_metadata.file_block_start = 0").where(scanned)
     by_file = lines.withColumn("place", F.monotonically_increasing_id()).groupBy("file_name")
-    return measure(by_file.agg(F.expr("min_by(line, place) AS header")).where(is_header))
+    firsts = by_file.agg(F.expr("min_by(line, place) AS header")).where(_IS_HEADER)
+    return measure(firsts.union(peeked.frame.where(~scanned)))
 
 
 def _first_lines(files: DataFrame) -> DataFrame:
@@ -216,9 +244,10 @@ def _first_line(uri: str) -> str | None:
             files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         with files.open_input_stream(path) as stream:
             text = io.TextIOWrapper(stream, "utf-8-sig", errors="replace")
-            return text.readline(MAX_HEADER_CHARS).removesuffix("\n")
+            line = text.readline(PEEK_CHARS + 1).removesuffix("\n")
     except (OSError, pa.ArrowException):
         return None
+    return line if len(line) <= PEEK_CHARS else None
 
 
 def _listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:

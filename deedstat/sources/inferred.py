@@ -5,25 +5,30 @@ from pyspark.sql import functions as F
 
 from deedstat.functions.parsing import calendar_time, csv_fields, finite_decimal, trimmed_text
 from deedstat.operators.summaries import infer_types
+from deedstat.sources.multiline import read_records
 
 _READERS = {"number": finite_decimal, "date": calendar_time}
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header, typing each column by what all of its values are.
 
     Numbers become doubles and dates zoneless timestamps; a single stray value keeps a column text.
     That takes an extra scan, and the schema depends on the data, so it suits exploration only. A
     short line is filled up with nulls, and fields beyond the header's are ignored;
-    ``ragged_lines`` finds both.
+    ``ragged_lines`` finds both. With ``multi_line``, quoted fields may hold line breaks, and each
+    file is read by one task.
     """
-    raw = spark.read.csv(str(path), header=True, escape='"', enforceSchema=False)
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
+    raw = spark.read.csv(str(path), **options)
     texts = raw.select([trimmed_text(name).alias(name) for name in raw.columns])
     kinds = infer_types(texts).where(F.col("inferred_type").isin(*_READERS)).collect()
     return texts.withColumns({k.header: _READERS[k.inferred_type](k.header) for k in kinds})
 
 
-def ragged_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
+def ragged_lines(spark: SparkSession, path: str, width: int, multi_line: bool = False) -> DataFrame:
     """Each ``line`` that is not blank and whose number of ``fields`` differs from ``width``."""
-    lines = spark.read.text(str(path)).toDF("line").where("trim(line) <> ''")
+    paths = [str(path)]
+    lines = read_records(spark, paths) if multi_line else spark.read.text(paths).toDF("line")
+    lines = lines.select("line").where("trim(line) <> ''")
     return lines.withColumn("fields", F.size(csv_fields("line"))).where(F.col("fields") != width)

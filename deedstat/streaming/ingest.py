@@ -20,12 +20,17 @@ def start_csv_ingest(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     header: str = USUAL_HEADER,
+    multi_line: bool = False,
 ) -> StreamingQuery:
     """Append each file's clean sales to ``sales``, and its unreadable lines to ``quarantine``.
 
     Every file counts exactly once across restarts, and is read by its own header or else by
     ``header``, whatever arrives with it. A file of nothing but junk is quarantined. One whose
-    header lacks a needed column stops the job until it is mended.
+    header lacks a needed column stops the job until it is mended. ``multi_line`` lets quoted fields
+    hold line breaks.
+
+    A batch writes its own rows and no others, as one more folder of each table. To merge those
+    folders, stop the job and ``compact`` the tables; it then resumes as after any other stop.
     """
     StoredTable(spark, f"{output_dir}/sales").require_outside(input_dir)
     files = stream_files(spark, input_dir, files_per_batch)
@@ -39,7 +44,7 @@ def start_csv_ingest(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if paths := [file.path for file in batch.collect()]:
-            rows = checkpoint(sort_out(parse_files(spark, paths, header)))
+            rows = checkpoint(sort_out(parse_files(spark, paths, header, multi_line)))
             run_together(spark, *(partial(append, rows, name, batch_id) for name in PARTS))
 
     return start(files.writeStream.foreachBatch(load), output_dir, every)

@@ -9,7 +9,15 @@ import pytest
 from deedstat.exceptions import InputError
 from deedstat.plans.ingest import ingest_delivery
 from deedstat.plans.ingest_sql import ARCHIVED_RECORDS
-from deedstat.sources.delivery import USUAL_HEADER, parse_lines, read_delivery
+from deedstat.sources.delivery import (
+    PEEK_CHARS,
+    USUAL_HEADER,
+    parse_delivery,
+    parse_lines,
+    read_delivery,
+    records,
+    unreadable_lines,
+)
 from deedstat.sources.inferred import read_inferred
 from deedstat.sources.store import StoredTable
 from tests.comparing import assert_matches_sql
@@ -71,6 +79,21 @@ def test_each_file_is_read_by_its_own_header(spark, monkeypatch, tmp_path, suffi
     assert {row.block for row in read_delivery(spark, tmp_path, swapped).collect()} == {20}
 
 
+@pytest.mark.parametrize("few", [256, 2], ids=["by threads", "by tasks"])
+def test_no_header_is_too_long(spark, monkeypatch, tmp_path, few):
+    monkeypatch.setattr("deedstat.sources.delivery.FEW_FILES", few)
+    lengths = [500, PEEK_CHARS - 1, PEEK_CHARS, PEEK_CHARS + 1, 70_000, 1_000_000]
+    for length in lengths:
+        header = f",{USUAL_HEADER}".rjust(length, "é")
+        write_csv(tmp_path / f"{length} 5%.csv", [f"x,{csv_line(sale(length))}"], header)
+    wide = "".join(f"NOTE {n}," for n in range(20_000))
+    write_csv(tmp_path / "wide.csv", ["," * 20_000 + csv_line(sale(1))], wide + USUAL_HEADER)
+    write_csv(tmp_path / "none.csv", [csv_line(sale(2, address="x" * 70_000)) + ","], header=None)
+    parsed = parse_delivery(spark, tmp_path, f'{USUAL_HEADER},"{"x" * 200_000}"')
+    assert sorted(row.row_id for row in records(parsed).collect()) == [1, 2, *lengths]
+    assert unreadable_lines(parsed).isEmpty()
+
+
 def test_an_unnamed_first_column_is_the_id(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [csv_line(sale(8))], USUAL_HEADER.removeprefix("ID"))
     assert read_delivery(spark, tmp_path / "a.csv").first().row_id == 8

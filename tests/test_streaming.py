@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deedstat.cli import main
 from deedstat.plans import cleaning_sql, ledger_sql, models_sql, trends_sql
 from deedstat.plans.cleaning import clean, clean_sales
 from deedstat.plans.ingest import ingest_delivery
@@ -98,6 +99,23 @@ def test_csv_ingest_does_not_depend_on_batches(spark, tmp_path, per_batch, direc
         assert_same_rows(*(StoredTable(spark, tmp_path / j / name).read().collect() for j in "ab"))
 
 
+def test_a_hundred_batches_write_each_row_once_and_resume_after_compaction(spark, tmp_path):
+    def deliver(numbers):
+        for n in numbers:
+            lines = [samples.csv_line(samples.sale(n)), "torn"]
+            samples.write_csv(tmp_path / "in" / f"{n}.csv", lines)
+        start_csv_ingest(spark, tmp_path / "in", tmp_path, files_per_batch=1).awaitTermination()
+
+    deliver(range(100))
+    sales = StoredTable(spark, tmp_path / "sales")
+    assert sales.note("batch_id") == 99
+    assert [samples.rows_written(tmp_path / name) for name in ("sales", "quarantine")] == [100, 100]
+    assert main(["compact", "--table-dir", sales.path]) == 0
+    deliver([100])
+    assert len(sales.version().folders) == 2
+    assert sorted(row.row_id for row in sales.read().collect()) == list(range(101))
+
+
 def test_weekly_prices(spark, odd_register, filings, tmp_path, run_with_failure):
     run_with_failure(lambda: monitors.start_weekly_prices(filings, tmp_path), "weekly_prices")
     stored = StoredTable(spark, tmp_path / "weekly_prices").read()
