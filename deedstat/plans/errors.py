@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedstat.functions.dates import month_start
 from deedstat.operators.effects import cell_rmse, cell_squared_error, fit_effects
+from deedstat.operators.influence import error_slopes
 from deedstat.operators.lookups import attach, attach_aggregates
 from deedstat.operators.quantiles import with_rank
 from deedstat.operators.reshaping import top_rows
@@ -80,3 +81,20 @@ def _histories(cells: DataFrame) -> DataFrame:
     later = F.expr("explode(sequence(rank + 1, until))")
     held = running.where("rank < until").withColumn("rank", later)
     return spread(attach(held, months, ["rank"]).drop("rank", "until"))
+
+
+def training_sale_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each training sale's price pushes the held-out error up or down.
+
+    ``slope`` is the derivative of that error by this one price, with the mean and all effects
+    following it. ``influence`` is the sale's ``residual`` times its slope, so a positive one marks
+    a sale whose deviation harms the model. Both are null if there is no held-out error, or it is 0.
+    """
+    training, validation = register_cells(spark, data_dir)
+    model = fit_effects(training, PENALIZED_ORDER, PENALTY)
+    sales = model.predict(clean_sales(spark, data_dir)).selectExpr(
+        "row_id", PRICE, *PENALIZED_ORDER, "sale_price - pred AS residual"
+    )
+    sloped = error_slopes(model, training, validation).predict(sales)
+    slope = "pred AS slope", "residual * pred AS influence"
+    return sloped.selectExpr("row_id", PRICE, "residual", *slope)

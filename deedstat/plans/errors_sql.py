@@ -1,7 +1,7 @@
 """DuckDB SQL for the analyses of the model's errors."""
 
 from deedstat.plans.cleaning_sql import HOLDOUT, SALES
-from deedstat.plans.models_sql import fitted, rmse
+from deedstat.plans.models_sql import PENALIZED, fitted, rmse
 
 _ERRORS = f"""(
     SELECT *, sale_price - filled_4 AS error, nullif(sum(error * error) OVER (), 0) AS total
@@ -36,3 +36,26 @@ FROM {fitted(_HISTORY, _MONTHLY, by="month_start")}
 GROUP BY month_start
 HAVING n_train > 0
 """
+
+
+def _with_slopes() -> str:
+    """Each held-out row's pull on the error, handed back through the factors to ``slope_0``."""
+    rows = f"""
+        SELECT *, 0 AS slope_5, sqrt(avg(pow(miss, 2)) OVER ()) AS error,
+               miss / count(miss) OVER () / IF(error > 1e-13 * mu, error, NULL) AS pull
+        FROM (SELECT *, IF(trains, NULL, filled_4 - sale_price) AS miss
+              FROM {fitted(SALES, HOLDOUT)})"""
+    for k, factor in reversed(list(enumerate(["lam", *PENALIZED]))):
+        rows = f"""
+            SELECT *, slope_{k + 1} + sum(IF(trains, -slope_{k + 1}, pull)) OVER level
+                      / (count(*) FILTER (trains) OVER level + IF({k} > 0, lam, 0)) AS slope_{k}
+            FROM ({rows}) WINDOW level AS (PARTITION BY {factor})"""
+    return f"({rows})"
+
+
+TRAINING_SALE_INFLUENCE = f"""
+SELECT row_id, sale_price, sale_price - pred_4 AS residual,
+       IF(error > 1e-13 * mu, slope_0, NULL) AS slope, residual * slope AS influence
+FROM {_with_slopes()}
+WHERE trains
+"""
