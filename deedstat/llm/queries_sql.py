@@ -77,3 +77,44 @@ FROM (
     GROUP BY conv_id
 )
 """
+
+
+def _assigned(codebooks: str) -> str:
+    """Each part with its nearest entry, found by measuring all of them."""
+    return f"""(
+        SELECT DISTINCT ON (vec_id, part) vec_id, label, part, point, entry,
+            list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2])
+                      FOR pair IN list_zip(point, centre)]) AS distance
+        FROM parts JOIN {codebooks} USING (part) ORDER BY distance, entry)"""
+
+
+def _moved(codebooks: str) -> str:
+    """The codebooks after one more round."""
+    return f"""(
+        SELECT part, entry, coalesce(means, centre) AS centre FROM {codebooks} LEFT JOIN (
+            SELECT part, entry, list(mean ORDER BY place) AS means FROM (
+                SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean FROM (
+                    SELECT *, unnest(point) AS x, generate_subscripts(point, 1) AS place
+                    FROM {_assigned(codebooks)}
+                ) GROUP BY ALL
+            ) GROUP BY ALL
+        ) USING (part, entry))"""
+
+
+VECTOR_CODES = f"""
+WITH parts AS MATERIALIZED (
+    SELECT vec_id, label, part, len(embedding) // 4 AS width,
+        [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding][part * width + 1:(part + 1) * width]
+            AS point
+    FROM embeddings, range(4) AS positions(part)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), after_0 AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point AS centre
+    FROM parts QUALIFY entry < 256
+), {", ".join(f"after_{n + 1} AS MATERIALIZED {_moved(f'after_{n}')}" for n in range(4))}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+    sum(distance)::BIGINT AS error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry)) FROM after_4)
+        AS codebooks_sha256
+FROM {_assigned("after_4")} GROUP BY vec_id, label
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from deedstat.llm import grid_cells, queries
 from deedstat.llm.grid_cells import CellCache
+from deedstat.llm.queries_sql import VECTOR_CODES
 from deedstat.llm.vector_codes import Codebooks, fit_codebooks
-from tests.llm.corpus import CLASHING
+from tests.llm.corpus import CLASHING, assert_matches_corpus_sql
 
 
 def all_distances(points, entries):
@@ -107,8 +108,9 @@ def test_without_a_usable_vector_nothing_is_encoded(spark, rows):
     assert [(row.code, row.error) for row in coded.collect()] == [(None, None)] * len(rows)
 
 
-def test_the_embeddings_match_brute_force(spark, register):
-    assert_query_matches(spark, register)
+def test_the_embeddings_match_their_sql(spark, register):
+    codes = queries.vector_codes(spark, register).toArrow()
+    assert_matches_corpus_sql(codes, VECTOR_CODES, register)
 
 
 def test_vectors_that_are_not_finite_are_dropped_and_null_labels_add_up(spark, tmp_path):
