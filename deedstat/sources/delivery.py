@@ -166,18 +166,23 @@ def _parse_by_file(lines: DataFrame, headers: Measured, declared: str) -> DataFr
     for file in named.where(F.size(F.array_except(needed, "names")) > 0).take(1):
         _require_columns(file.names, file.file_name)
     places = F.array(*(F.array_position("names", field.header) - 1 for field in FIELDS))
-    own = {"header": F.col("header"), "width": F.size("names"), "places": places.cast("ARRAY<INT>")}
+    # Every line gets its file's layout, which is therefore kept small however long the header is.
+    own = {
+        "header": F.xxhash64("header"),
+        "width": F.size("names"),
+        "places": places.cast("ARRAY<INT>"),
+    }
     laid_out = attach(lines, measure(named.withColumns(own).drop("names")), ["file_name"])
     return _parse(laid_out, *map(F.coalesce, own, _declared_layout(declared))).drop(*own)
 
 
 def _declared_layout(header: str) -> tuple[Column, Column, Column]:
-    """The header, its width and the place of each field in it, which is -1 if it has none."""
+    """The header's hash, its width and the place of each field in it, which is -1 if it has none."""
     first, *rest = header_names(header)
     names = [first or "ID", *rest]
     _require_columns(names, "The declared header")
     places = [names.index(field.header) if field.header in names else -1 for field in FIELDS]
-    return F.lit(header), F.lit(len(names)), F.expr(f"array{tuple(places)}")
+    return F.xxhash64(F.lit(header)), F.lit(len(names)), F.expr(f"array{tuple(places)}")
 
 
 def _parse(lines: DataFrame, header: Column, width: Column, places: Column) -> DataFrame:
@@ -185,7 +190,7 @@ def _parse(lines: DataFrame, header: Column, width: Column, places: Column) -> D
     cut = compute_once(lines, "_fields", csv_fields("line")).withColumns(layout)
     texts = (f"get(_fields, _places[{n}]) AS {field.column}" for n, field in enumerate(FIELDS))
     fault = F.expr(
-        """CASE WHEN line = _header THEN 'header' WHEN trim(line) = '' THEN 'blank'
+        """CASE WHEN xxhash64(line) = _header THEN 'header' WHEN trim(line) = '' THEN 'blank'
                 WHEN size(_fields) < _width THEN 'too_few_fields'
                 WHEN size(_fields) > _width THEN 'too_many_fields' ELSE 'bad_id' END"""
     )
