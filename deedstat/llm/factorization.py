@@ -5,36 +5,40 @@ sum over pairs is half of ``|sum_i v_i|^2 - sum_i |v_i|^2``, and so costs no mor
 
 Pairs grow with the square of a row's features, so chance weights, however small, would decide the
 score of a long row. A feature therefore gets a weight only if it explains more of the labels than
-chance allows, and factors only if it does so together with some partner; all others stay exactly 0.
-No weight is negative, so that no feature can cancel another. A larger row holds more features by
-accident, which the ``toll`` on its ``extent`` makes up for as far as the labels call for it.
+chance allows, and factors only if they help on rows that they were not fitted on; all others stay
+exactly 0. No weight is negative, so that no feature can cancel another. A larger row holds more
+features by accident, which the ``toll`` on its ``extent`` makes up for as far as the labels ask.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import permutations
 
 import numpy as np
 
 # A step of the fit takes all rows, or in turn so many as hold about this number of features.
 FEATURES_PER_STEP = 300_000
-_ROWS_AT_ONCE = 512
+_BYTES_AT_ONCE = 2**17
+_TRIAL_ROWS = 128
 
 
 @dataclass(frozen=True)
 class Training:
     """Settings of the fit. Penalties are in units of one row's log loss.
 
-    Each of the ``searches`` admits up to ``admissions`` features and as many pairs, of which at
-    most ``false_admissions`` are expected to be chance. Pairs are sought among the
-    ``pair_candidates`` features that occur most in the positive rows still unexplained.
+    Each of the ``searches`` admits the weights of up to ``admissions`` features, of which at most
+    ``false_admissions`` are expected to be chance. Factors must help by ``factor_evidence``
+    standard errors, after a trial of at least ``trial_steps`` and ``trial_epochs``.
     """
 
     factors: int = 8
     searches: int = 4
     admissions: int = 1024
-    pair_candidates: int = 2048
     false_admissions: float = 100
+    factor_evidence: float = 3.5
+    trial_steps: int = 400
+    trial_epochs: int = 12
     steps: int = 200
     rate: float = 0.2
     weight_penalty: float = 0.1
@@ -102,19 +106,21 @@ def fit_machine(
         return machine
 
     admitted = paired = np.zeros(0, np.int64)
-    probabilities = np.full(count, positives / count)
+    probabilities, seeking = np.full(count, positives / count), training.factors > 0
     for search in range(training.searches):
         found, unexplained = _telling_features(bits, labels, probabilities, training)
         partners = paired
         # At first, any pair with a telling feature would pass for a telling pair.
-        if training.factors and search:
-            candidates = np.argsort(-unexplained, kind="stable")[: training.pair_candidates]
-            partners = _telling_pairs(bits, candidates, labels - probabilities, training, draws)
-        if search and np.isin(found, admitted).all() and np.isin(partners, paired).all():
+        if seeking and search:
+            able = np.flatnonzero(unexplained > training.factor_evidence)
+            evidence = _factor_evidence(bits, able, labels - probabilities, training, draws)
+            partners = np.union1d(paired, able[evidence > training.factor_evidence])
+            seeking = len(partners) > len(paired)
+        if search and not seeking and np.isin(found, admitted).all():
             break
-        paired = np.union1d(np.flatnonzero(machine.weights[:, 1:].any(axis=1)), partners)
+        paired = partners
         admitted = np.unique(np.r_[np.flatnonzero(machine.weights[:, 0]), found, paired])
-        own = np.vstack([np.packbits(block[:, admitted], axis=1) for _, block in _unpacked(bits)])
+        own = _narrowed(bits, admitted)
         fitted = _minimize(own, extents, labels, np.isin(admitted, paired), training, draws)
         blocks = (Rows(*np.nonzero(block), extents[at]) for at, block in _unpacked(own))
         probabilities = np.concatenate(list(map(fitted.probabilities, blocks)))
@@ -134,38 +140,53 @@ def _telling_features(
     seen, expected, unexplained = sum(per_row[:, at] @ block for at, block in _unpacked(bits))
     excess = np.maximum(seen / np.maximum(expected, 1e-9), 1)
     surprise = expected * (excess * np.log(excess) - excess + 1)
-    return _surprising(surprise, training), unexplained
+    passing = np.flatnonzero(surprise > np.log1p(len(surprise) / training.false_admissions))
+    greatest = np.argsort(-surprise[passing], kind="stable")[: training.admissions]
+    return passing[greatest], unexplained
 
 
-def _telling_pairs(
+def _factor_evidence(
     bits: np.ndarray,
-    candidates: np.ndarray,
+    features: np.ndarray,
     residuals: np.ndarray,
     training: Training,
     draws: np.random.Generator,
 ) -> np.ndarray:
-    """The features of pairs whose rows are positive more often than the fit expects.
+    """By how many standard errors each feature's trial factors explain the other half of the rows.
 
-    Rows that are fitted well say little, so a few of them stand for the rest.
+    Factors pool many pairs, so insults and groups show up even if each pair of them is rare.
     """
-    chances = np.minimum(16 * np.abs(residuals), 1)
-    kept = np.flatnonzero(draws.random(len(chances)) < chances)
-    shares = np.float32(residuals[kept] / chances[kept])[:, None]
-    excess, spread = np.zeros((2, len(candidates), len(candidates)), np.float32)
-    for at, block in _unpacked(bits[kept]):
-        present = np.float32(block[:, candidates])
-        weighted = present * shares[at]
-        excess += weighted.T @ present
-        spread += weighted.T @ weighted
-    surprise = np.triu(np.maximum(excess, 0) ** 2 / (2 * spread + 1e-9), 1)
-    pairs = np.divmod(_surprising(surprise.ravel(), training), len(candidates))
-    return candidates[np.concatenate(pairs)]
-
-
-def _surprising(surprise: np.ndarray, training: Training) -> np.ndarray:
-    """The places of the greatest surprises that, among so many, are unlikely to be chance."""
-    passing = np.flatnonzero(surprise > np.log1p(len(surprise) / training.false_admissions))
-    return passing[np.argsort(-surprise[passing], kind="stable")[: training.admissions]]
+    product, variance = np.zeros((2, len(features)))
+    for tried, tested in permutations([slice(0, None, 2), slice(1, None, 2)]):
+        factors = _trial_factors(bits[tried], features, residuals[tried], training, draws)
+        for at, block in _unpacked(bits[tested]):
+            present, left = np.float32(block.take(features, 1)), np.float32(residuals[tested][at])
+            gains = present * (present @ factors @ factors.T - (factors**2).sum(axis=1))
+            product += left @ gains
+            variance += left**2 @ gains**2
+    return product / np.sqrt(variance + 1e-12)
+
+
+def _trial_factors(
+    bits: np.ndarray,
+    features: np.ndarray,
+    residuals: np.ndarray,
+    training: Training,
+    draws: np.random.Generator,
+) -> np.ndarray:
+    """Free factors that predict the sign of a residual, by AdaGrad on rows drawn by its size."""
+    factors = np.float32(draws.normal(0, 0.01, (len(features), training.factors)))
+    squares, sizes = np.full((len(features), 1), 0.01, np.float32), np.abs(residuals) + 1e-12
+    steps = max(training.trial_steps, int(training.trial_epochs * 2 * sizes.sum() / _TRIAL_ROWS))
+    for rows in draws.choice(len(bits), (steps, _TRIAL_ROWS), p=sizes / sizes.sum()):
+        present = np.float32(np.unpackbits(bits[rows], axis=1).take(features, 1))
+        sums = present @ factors
+        margins = ((sums**2).sum(axis=1) - present @ (factors**2).sum(axis=1)) / 2
+        errors = np.float32(np.tanh(margins / 2) - np.sign(residuals[rows])) / 2
+        slopes = present.T @ (sums * errors[:, None]) - (errors @ present)[:, None] * factors
+        squares += (slopes**2).sum(axis=1, keepdims=True)
+        factors -= training.rate / 2 * slopes / np.sqrt(squares)
+    return factors
 
 
 def _minimize(
@@ -215,10 +236,14 @@ def _minimize(
     return machine(centre)
 
 
+def _narrowed(bits: np.ndarray, features: np.ndarray) -> np.ndarray:
+    return np.vstack([np.packbits(block.take(features, 1), axis=1) for _, block in _unpacked(bits)])
+
+
 def _unpacked(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    for start in range(0, len(bits), _ROWS_AT_ONCE):
-        rows = slice(start, start + _ROWS_AT_ONCE)
-        yield rows, np.unpackbits(bits[rows], axis=1)
+    step = 1 + _BYTES_AT_ONCE // (1 + bits.shape[1])
+    for start in range(0, len(bits), step):
+        yield slice(start, start + step), np.unpackbits(bits[start : start + step], axis=1)
 
 
 def _gathered(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:

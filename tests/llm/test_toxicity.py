@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -86,6 +87,17 @@ def test_pairs_are_learned_that_no_linear_model_can_express(spark):
     assert accuracy(fit_toxicity(training, training=Training(factors=0)), held_out) < 0.7
 
 
+def test_factors_carry_over_to_pairs_that_training_never_saw(spark):
+    """There are twenty words of each kind, and the last 400 rows pair those of equal number."""
+    kinds = ["rotten martians", "green apples", "rotten apples", "green martians"]
+    draws, rows = random.Random(0), []
+    for n in range(3400):
+        numbers = draws.sample(range(20), 2) if n < 3000 else [n // 4 % 20] * 2
+        pair = (f"{number}{kind}" for number, kind in zip(numbers, kinds[n % 4].split()))
+        rows.append((" ".join([prose(n, 20, 200), *pair]), int(n % 4 < 2)))
+    assert accuracy(fit_toxicity(examples(spark, rows[:3000])), examples(spark, rows[3000:])) > 0.98
+
+
 def test_pairs_are_learned_among_more_terms_than_are_selected(spark):
     """Filler texts hold all the commonest terms and, by chance, all the most telling ones."""
     phrases = ["rotten martians", "green apples", "rotten apples", "green martians"]
