@@ -34,8 +34,10 @@ OTHER_FILE = (
     r"jpg|js|json|jsx|kt|lua|m|mjs|mk|php|pl|pm|png|proto|ps1|py|pyc|pyi|r|rb|rs|scala|sh|sql|svg|"
     r"swift|toml|ts|tsx|vue|xml|yaml|yml)$"
 )
-# A licence file is not taken as permissive or reserved for less than this share of its legal words.
+# To decide a licence file, a passage must be this share of its legal words, or else repeat a
+# restrictive notice with at least this cosine.
 DECISIVE_SHARE = 0.1
+VERBATIM = 0.95
 # Long legal texts all resemble each other, so a template of so many words allows half the distance.
 LONG_TEMPLATE_WORDS = 500
 SLICES_PER_COUNT = 8
@@ -43,8 +45,11 @@ SLICES_PER_COUNT = 8
 # The fewest line breaks between two passages: for lines, paragraphs and whole texts.
 _BREAKS = (1, 2, math.inf)
 _PASSAGE = ["digest", "first_line", "last_line", "decisive"]
+_STANDING = f"""CASE license WHEN '{UNRECOGNIZED}' THEN 4 WHEN '{RESERVED}' THEN 3
+    WHEN '{SOME_BSD}' THEN 2 ELSE INT(license IN {PERMISSIVE}) END AS standing"""
 _TAG = r"SPDX-License-Identifier:[ \t]*+([\w.+() -]*[\w+)])"
-_VERSION_RANGE = r"(-only|-or-later|\+)$"
+# What may follow a licence's name in a tag: a range of versions, and an exception.
+_QUALIFIERS = r"(-only|-or-later|\+)?( with [\w.-]+)?$"
 
 
 def scan_licenses(
@@ -62,20 +67,20 @@ def scan_licenses(
     own SPDX tag has ``declared``. The origin is:
 
     - ``header``: a passage of the file itself, at any depth of a text of any length, reaches
-      ``threshold``, or the file has a tag. A tag overrules other wording, and one that names no
-      single known licence gives ``NOASSERTION``;
+      ``threshold``, or the file has a tag. A tag that names no single known licence gives
+      ``NOASSERTION``. It overrules other wording, unless it is permissive and the wording is not;
     - ``license_file``: the file is named like LICENSE, COPYING-GPL or MIT-LICENSE.txt. If its
-      wording is unknown, its licence is ``NOASSERTION``, which hides those further up. A permissive
-      notice or a reservation of rights among far more unknown legal lines does not change that;
+      wording is unknown, its licence is ``NOASSERTION``, which hides those further up. A known line
+      among far more unknown legal ones changes that only if it is a restrictive notice, verbatim;
     - ``inherited``: from the licence file of the nearest directory that has one;
     - ``none``, with nulls.
 
-    Among several matches, a precise licence goes before a vague one and that before a reservation
-    of rights; then comes the greater cosine, then the first name, path and line. Among the licence
-    files of one directory, one that is not permissive goes before all that. A null or empty text
-    matches nothing, and a file without a path neither inherits nor bequeaths. Null and repeated ids
-    are passed on, and repeated rows count each time. Other columns are ignored, and an empty table
-    gives no rows.
+    A passage counts for its nearest template. Among several passages, or licence files of one
+    directory, a licence that is not permissive goes first, then a precise one, a vague one and a
+    reservation of rights; after that the greater cosine, and the first name, path and line. A null
+    or empty text matches nothing, and a file without a path neither inherits nor bequeaths. Null
+    and repeated ids are passed on, and repeated rows count each time. Other columns are ignored,
+    and an empty table gives no rows.
     """
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     names = column(id_col).alias("id"), column(path_col).alias("path")
@@ -116,16 +121,16 @@ def _tag(text: Column) -> Column:
 def _with_own_finding(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``own``, what a file says by itself, in fields that sort the stronger finding first."""
     known = F.create_map(*(F.lit(text) for name in templates for text in (name.lower(), name)))
-    named = known[F.regexp_replace(F.lower("tag.declared"), _VERSION_RANGE, "")]
+    named = known[F.regexp_replace(F.lower("tag.declared"), _QUALIFIERS, "")]
     tagged = F.when(F.isnotnull("tag"), F.coalesce(named, F.lit(UNRECOGNIZED)))
-    standing = f"""CASE WHEN license = '{UNRECOGNIZED}' THEN 3 WHEN license = '{RESERVED}' THEN 2
-        ELSE INT(license IN {PERMISSIVE}) END AS standing"""
-    finding = f"{standing}, notice.distance, license, path, coalesce(notice.line, tag.line) AS line"
+    line = "coalesce(notice.line, tag.line) AS line"
+    finding = f"{_STANDING}, notice.distance, license, path, {line}"
+    overruled = f"tagged <> notice.license AND NOT (notice.standing = 0 AND tagged IN {PERMISSIVE})"
     unknown = F.when(F.col("governs"), UNRECOGNIZED)
     return (
         files.withColumns({"tagged": tagged, "notice": F.expr("IF(governs, ruling, notice)")})
-        .withColumn("notice", F.expr("IF(tagged <> notice.license, NULL, notice)"))
-        .withColumn("license", F.coalesce("tagged", "notice.license", unknown))
+        .withColumn("notice", F.expr(f"IF({overruled}, NULL, notice)"))
+        .withColumn("license", F.coalesce("notice.license", "tagged", unknown))
         .withColumn("own", F.expr(f"IF(license IS NULL, NULL, struct({finding}))"))
     )
 
@@ -170,11 +175,13 @@ def _notices(
     products = matching(weighted, measure(spark.createDataFrame(vectors.rows)), ["term"])
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine")
     matches = products.groupBy(*_PASSAGE, "template", "license", "leeway").agg(cosine)
-    vagueness = f"array_position(array('{SOME_BSD}', '{RESERVED}'), license) AS vagueness"
-    best = f"min(struct({vagueness}, 1 - cosine AS distance, license, first_line AS line))"
-    ruling = f"{best} FILTER (WHERE decisive OR license NOT IN {(*PERMISSIVE, RESERVED)}) AS ruling"
     good = matches.where(F.col("cosine") >= F.round(1 - (1 - threshold) * F.col("leeway"), 9))
-    return measure(good.groupBy("digest").agg(F.expr(f"{best} AS notice"), F.expr(ruling)))
+    nearest = F.expr("min(struct(1 - cosine AS distance, license)) AS nearest")
+    read = good.groupBy(*_PASSAGE).agg(nearest).select(*_PASSAGE, "nearest.*")
+    best = f"min(struct({_STANDING}, distance, license, first_line AS line))"
+    warns = f"license NOT IN {(*PERMISSIVE, RESERVED)} AND 1 - distance >= {VERBATIM}"
+    ruling = f"{best} FILTER (WHERE decisive OR {warns}) AS ruling"
+    return measure(read.groupBy("digest").agg(F.expr(f"{best} AS notice"), F.expr(ruling)))
 
 
 def _file_counts(texts: DataFrame) -> DataFrame:

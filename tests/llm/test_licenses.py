@@ -96,9 +96,12 @@ def test_nothing_stricter_passes_for_the_permissive_licence_at_the_root(spark, o
         ("LICENSE", MIT, "MIT"),
         ("hash.py", f"{textwrap.indent(GPL_HEADER, '# ')}\n{code}", "GPL-3.0"),
         ("block.c", f"{code}\n/* {GPL_HEADER} */\n{code}", "GPL-3.0"),
+        ("mixed.c", f"{GPL.format(2)} Really.\n\n{code}\n\n{MIT}", "GPL-2.0"),
         ("bsd.c", tag("BSD-3-Clause"), "BSD-3-Clause"),
         ("bsd.html", "<p><!-- SPDX-License-Identifier: bsd-2-clause --> a b c d", "BSD-2-Clause"),
         ("later.c", tag("GPL-2.0-or-later"), "GPL-2.0"),
+        ("kernel.h", tag("GPL-2.0+ WITH Linux-syscall-note"), "GPL-2.0"),
+        ("mistagged.c", f"{tag('MIT')}\n{GPL_HEADER}", "GPL-3.0"),
         ("eclipse.c", f"All rights reserved.\n{tag('EPL-2.0')}", "NOASSERTION"),
         ("both.c", tag("MIT AND GPL-2.0"), "NOASSERTION"),
         ("own/LICENSE", "Copyright 2020 Nobody Ltd.\nAll rights reserved.", RESERVED),
