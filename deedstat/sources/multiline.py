@@ -62,7 +62,7 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _split_entries(lines: DataFrame) -> Measured:
-    """Whether each split ``starts_inside`` quotes, and where the ``carried`` record began.
+    """Each split that ``starts_inside`` quotes, and where its ``carried`` record began.
 
     A split keeps the state, flips it, or ends in the same one from either start. So the state
     before it is that of the latest split of the third kind, flipped once for each flip since.
@@ -80,6 +80,7 @@ def _split_entries(lines: DataFrame) -> Measured:
         .selectExpr("*", flips)
         .selectExpr("*", f"(coalesce({fixed}, 0) + flips) % 2 = 1 AS starts_inside")
         .selectExpr(*_SPLIT, "starts_inside", f"last({begun}, true) OVER ({_EARLIER}) AS carried")
+        .where("starts_inside")
     )
 
 
