@@ -72,6 +72,8 @@ USUAL_HEADER = ",".join(field.header for field in FIELDS)
 PEEK_CHARS = 65_536
 # So few first lines are read sooner by some threads than tasks could be started for them.
 FEW_FILES = 256
+# By default a stream skips a file dated a week before the newest, as a moved or synced one may be.
+MAX_FILE_AGE = "100000d"
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # Only Spark can unpack these. PyArrow knows .gz, .bz2 and .zst.
@@ -88,7 +90,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The ``path`` of each file that lands in or below ``folder``, as a stream."""
-    reader = spark.readStream.schema(_LISTING_SCHEMA)
+    reader = spark.readStream.schema(_LISTING_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return reader.load(str(folder), "binaryFile", **options).select("path")
 
@@ -177,7 +179,7 @@ def _parse_by_file(lines: DataFrame, headers: Measured, declared: str) -> DataFr
 
 
 def _declared_layout(header: str) -> tuple[Column, Column, Column]:
-    """The header's hash, its width and the place of each field in it, which is -1 if it has none."""
+    """The header's hash, its width and each field's place in it, which is -1 if it has none."""
     first, *rest = header_names(header)
     names = [first or "ID", *rest]
     _require_columns(names, "The declared header")

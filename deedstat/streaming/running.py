@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from deedstat.sources.delivery import MAX_FILE_AGE
 from deedstat.sources.register import SCHEMAS
 from deedstat.sources.store import StoredTable
 
@@ -22,7 +23,7 @@ def stream_filings(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The filings in the Parquet files that land in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS["sale_feed"])
+    reader = spark.readStream.schema(SCHEMAS["sale_feed"]).option("maxFileAge", MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 

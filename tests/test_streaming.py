@@ -116,6 +116,20 @@ def test_a_hundred_batches_write_each_row_once_and_resume_after_compaction(spark
     assert sorted(row.row_id for row in sales.read().collect()) == list(range(101))
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, tmp_path):
+    for number in range(2):
+        text, feed = tmp_path / "csv" / f"{number}.csv", tmp_path / "feed" / f"{number}.parquet"
+        samples.write_csv(text, [samples.csv_line(samples.sale(number))])
+        samples.write_table(feed, "sale_feed", [samples.filing(number, number)])
+        for file in (text, feed)[: 2 * number]:
+            os.utime(file, (1, 1))
+        start_csv_ingest(spark, text.parent, tmp_path / "a").awaitTermination()
+        filings = stream_filings(spark, feed.parent)
+        amendments.start_price_histogram(filings, tmp_path / "b").awaitTermination()
+    assert StoredTable(spark, tmp_path / "a" / "sales").read().count() == 2
+    assert StoredTable(spark, tmp_path / "b" / "histogram").read().first().n == 2
+
+
 def test_weekly_prices(spark, odd_register, filings, tmp_path, run_with_failure):
     run_with_failure(lambda: monitors.start_weekly_prices(filings, tmp_path), "weekly_prices")
     stored = StoredTable(spark, tmp_path / "weekly_prices").read()
