@@ -49,7 +49,7 @@ def attach(
     if table.size_bytes <= BROADCAST_BYTES or (rows.isStreaming and expected is None):
         return null_safe_join(rows, broadcast_if_small(table), keys, "left")
     counts = expected if rows.isStreaming else rows.groupBy(*keys).agg(F.expr("count(1) AS n"))
-    return _salted_join(rows, table.frame, keys, counts)
+    return salted_join(rows, table.frame, keys, counts)
 
 
 def attach_aggregates(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -66,10 +66,13 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
     return rows.join(listed, key, "left").fillna(False, [flag])
 
 
-def _salted_join(
+def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame
 ) -> DataFrame:
-    """Left join that deals the rows of a hot key to many tasks, each with a copy of its match."""
+    """Left join that deals the rows of a hot key to many tasks, each with a copy of its match.
+
+    ``counts`` has ``n``, the number of ``rows`` with each key.
+    """
     needs = counts.select(*keys, F.ceil(F.col("n") / ROWS_PER_SALT).alias("_salts"))
     hot = measure(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     if not hot.rows:
