@@ -5,7 +5,7 @@ is also the history of the first word. Every n-gram of the training texts is cou
 pruned. The filter is built in shards of bounded size, one per range of n-gram hashes.
 
 Words are told apart by 63 bits. Within its shard, a longer n-gram is known by a *tag* of 31 bits,
-which halves what is shuffled. Since shards do not grow with the corpus, fewer than two in a thousand
+which halves what is shuffled. As shards do not grow with the corpus, fewer than two in a thousand
 tags are shared at any size. Like the filter's own false probes, that can only raise a count.
 
 A model that is measured to be small enough is broadcast, and scoring then shuffles nothing. Beyond
