@@ -4,7 +4,8 @@ Equal texts are first reduced to one *node*. Nodes that agree in a band of their
 bucket, and two nodes of a bucket are linked if their exact similarity reaches the threshold. No
 bucket is capped, and yet its pairs are never listed:
 
-1. Each node meets the shortest text of its buckets. That unites most copies in linear time.
+1. A node meets any text that is the shortest in several of its buckets. That unites most copies in
+   linear time.
 2. In buckets that still span several classes, a node drops out if too much of its weight lies on
    shingles that no other class has. That settles texts which merely share a passage.
 3. The nodes that remain meet only those with which they share one of their rarest shingles, and not
@@ -33,6 +34,8 @@ from deedstat.staging import Measured, checkpoint, measure
 BLOCK_BYTES = 2**20
 LEAST_TEXT_BYTES = 2**12
 SEATS_PER_TASK = 64
+# A pair that shares fewer buckets is seldom similar enough, and is left to the cheaper filters.
+PROMISING_BUCKETS = 3
 COPIES_PER_TASK = 1000
 
 
@@ -107,7 +110,7 @@ def _classes(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) ->
     texts = checkpoint(matching(rows.drop("id"), wanted, ["digest"]).dropDuplicates(["node"]))
 
     labels = connected_components(_meet(_pivot_seats(members), texts, likeness))
-    others = _labelled(members.where("node <> pivot"), labels)
+    others = _labelled(_open_members(members), labels)
     filters = likeness.threshold, likeness.shingle_words
     if (unsettled := _unsettled(others, texts)).rows:
         alone = measure(loners(unsettled, *filters).withColumn("alone", F.lit(True)))
@@ -145,13 +148,25 @@ def _nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets of several nodes, each with the bucket's shortest as ``pivot``."""
+    """The members of all buckets of several nodes, each with the bucket's shortest as ``pivot``.
+
+    ``meets`` tells whether the two are compared straight away.
+    """
     load = F.expr(f"least(greatest(bytes, {LEAST_TEXT_BYTES}), {BLOCK_BYTES}) AS load")
     length = (F.col("bytes") + F.hash("digest") / 2**32).alias("length")
     members = nodes.select("node", "digest", load, length, F.explode("bands").alias("band"))
-    summary = map(F.expr, ["min_by(node, length) AS pivot", "count(*) AS size"])
-    shared = measure(members.groupBy("band").agg(*summary).where("size > 1").drop("size"))
-    return checkpoint(matching(members.drop("length"), shared, ["band"]))
+    summary = "min_by(node, length) AS pivot", "min(load) AS pivot_load", "count(*) AS size"
+    buckets = members.groupBy("band").agg(*map(F.expr, summary)).where("size > 1").drop("size")
+    meets = f"count(*) OVER (PARTITION BY node, pivot) >= {PROMISING_BUCKETS} AS meets"
+    shared = matching(members.drop("length"), measure(buckets), ["band"])
+    return checkpoint(shared.selectExpr("*", meets))
+
+
+def _open_members(members: DataFrame) -> DataFrame:
+    """The members of each bucket, without its pivot if that has met them all."""
+    others = members.where("node <> pivot")
+    waiting = others.where("NOT meets").select("band", "pivot", "pivot_load")
+    return others.select("band", "node", "load").union(waiting)
 
 
 def _labelled(rows: DataFrame, labels: Measured) -> DataFrame:
@@ -166,9 +181,12 @@ def _unsettled(members: DataFrame, texts: DataFrame) -> Measured:
 
 
 def _pivot_seats(members: DataFrame) -> DataFrame:
-    """Each pivot on one side, facing the other members of all its buckets."""
+    """Each pivot on one side, facing the members that it meets."""
+    guests = members.where("meets AND node <> pivot")
+    hosts = guests.select("pivot", "pivot", "pivot_load")
+    seated = guests.select("pivot", "node", "load").union(hosts).distinct()
     sides = ["xxhash64(pivot, node = pivot) AS side", "xxhash64(pivot, node <> pivot) AS facing"]
-    return members.selectExpr("node", "node AS label", "load", *sides).distinct()
+    return seated.selectExpr("node", "node AS label", "load", *sides)
 
 
 def _meeting_seats(invited: DataFrame) -> DataFrame:
@@ -201,7 +219,9 @@ def _meet(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     block = F.xxhash64(*meeting, F.pmod(F.xxhash64("digest"), _blocks("own", "opposite")))
     faced = F.xxhash64(*meeting[::-1], "faced")
     tile = F.xxhash64(F.least(block, faced), F.greatest(block, faced)).alias("tile")
-    tiles = _once_per_faced_block(seated).select(tile, "label", "text")
+    # A tile compares all its texts, so a block that meets another need not meet itself.
+    needed = (block != faced) | (F.col("blocks_faced") == 1)
+    tiles = _once_per_faced_block(seated).where(needed).select(tile, "label", "text")
     dealt = tiles.repartition(_tasks(seats), "tile").groupBy("tile")
     return dealt.applyInArrow(link, "node LONG, label LONG")
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedstat.llm.arrays import by_shard, flat, run_starts, text_slices
-from deedstat.llm.frames import matching
 from deedstat.llm.probminhash import Shingles
-from deedstat.staging import Measured, checkpoint, measure
+from deedstat.operators.lookups import salted_join
+from deedstat.staging import Measured, checkpoint
 
 SHARD_BYTES = 2**20
 _ROUNDING = 1e-6
@@ -75,10 +75,14 @@ def prefix_meetings(texts: DataFrame, threshold: float, shingle_words: int) -> D
             yield pa.record_batch({**holders, "shingle": keys, "weight": shingles.weights})
 
     def between_classes(rows: DataFrame, *aggregates: str) -> DataFrame:
-        """The rows whose shingle several classes have, with aggregates of that shingle."""
-        summary = map(F.expr, [*aggregates, "min(label) < max(label) AS mixed"])
-        mixed = rows.groupBy("shingle").agg(*summary).where("mixed").drop("mixed")
-        return matching(rows, measure(mixed), ["shingle"])
+        """The rows whose shingle several classes have, with aggregates of that shingle.
+
+        There are nearly as many shingles as rows, so they are never worth a broadcast.
+        """
+        summary = map(F.expr, [*aggregates, "count(*) AS n", "min(label) < max(label) AS mixed"])
+        counts = checkpoint(rows.groupBy("shingle").agg(*summary).where("n > 1"))
+        mixed = counts.where("mixed").drop("n").hint("merge")
+        return salted_join(rows, mixed, ["shingle"], counts).where("mixed").drop("mixed")
 
     shingles = texts.mapInArrow(listed, "node LONG, label LONG, shingle LONG, weight DOUBLE")
     rest = "round(sum(weight) OVER (PARTITION BY node ORDER BY holders DESC, shingle), 9) AS rest"

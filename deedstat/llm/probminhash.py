@@ -86,11 +86,11 @@ class Shingles:
         If two texts have the shares p and q of their weights in common, their similarity is at most
         ``1 / (1/p + 1/q - 1)``. Only pairs that pass this and are still apart are compared.
         """
-        labels, overlaps = labels.copy(), self._overlaps()
-        for one in range(len(labels) - 1):
-            p, q = overlaps[one, one + 1 :], overlaps[one + 1 :, one]
-            hopeful = one + 1 + np.flatnonzero(p * q > (threshold - 1e-3) * (p + q - p * q))
-            for other in hopeful[labels[hopeful] != labels[one]]:
+        labels, p = labels.copy(), self._overlaps()
+        possible = p * p.T > (threshold - 1e-3) * (p + p.T - p * p.T)
+        hopeful = np.triu(possible & (labels[:, None] != labels))
+        for one in np.flatnonzero(hopeful.any(axis=1)):
+            for other in np.flatnonzero(hopeful[one] & (labels != labels[one])):
                 if labels[other] != labels[one] and self.similarity(one, other) > threshold - 1e-9:
                     kept, given_up = sorted([labels[one], labels[other]])
                     labels[labels == given_up] = kept
