@@ -18,10 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedstat.exceptions import InputError
 from deedstat.functions.parsing import ends_in_quotes
 from deedstat.operators.lookups import attach
 from deedstat.staging import Measured, measure, write_out
 
+# A record is one string, so one far longer than this could not be held at all.
+MAX_RECORD_BYTES = 2**30
+
 _SPLIT = ("file_name", "split")
 _EARLIER = "PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 # For a split that starts outside or inside quotes: is a quote open at the end of this line, and how
@@ -34,7 +38,8 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``file_name``, each record's whole text as ``line``, and whether it ``opens_file``.
 
     A record ends with a line feed outside quotes, with or without a carriage return before it.
-    Inside quotes both are kept. A quote that is never closed runs to the end of its file.
+    Inside quotes both are kept. A quote that is never closed runs to the end of its file, and one
+    that stays open for over ``MAX_RECORD_BYTES`` raises ``InputError``.
     """
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     scanned = text.select(
@@ -46,7 +51,9 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     schema = f"file_name STRING, split LONG, line STRING, outside {_LABEL}, inside {_LABEL}"
     lines = write_out(scanned.mapInArrow(_label, f"{schema}, place LONG"), "lines")
 
-    settled = attach(lines, _split_entries(lines), _SPLIT).selectExpr(
+    entries = _split_entries(lines)
+    _refuse_runaway_quotes(entries)
+    settled = attach(lines, entries, _SPLIT).selectExpr(
         "*", "IF(starts_inside, inside, outside) AS own"
     )
     start = "IF(own.back IS NULL, carried, named_struct('split', split, 'place', place - own.back))"
@@ -84,6 +91,14 @@ def _split_entries(lines: DataFrame) -> Measured:
     )
 
 
+def _refuse_runaway_quotes(entries: Measured) -> None:
+    """The splits that one record covers show a stray quote before its lines are gathered."""
+    spans = entries.frame.groupBy("file_name", "carried").agg(F.min("split"), F.max("split"))
+    runaways = spans.where(f"`max(split)` - `min(split)` > {MAX_RECORD_BYTES}")
+    for name, _, first, last in runaways.take(1) if entries.rows else []:
+        raise InputError(f"A quote in {name} stays open from before byte {first} to after {last}.")
+
+
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the lines of each split, which arrive in order, and follow both cases through them."""
     for _, parts in groupby(_by_split(batches), lambda part: part.select(_SPLIT)[:1].to_pylist()):

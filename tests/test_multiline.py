@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 
 from deedstat.cli import main
+from deedstat.exceptions import InputError
 from deedstat.sources.delivery import USUAL_HEADER, read_delivery
 from deedstat.sources.inferred import ragged_lines, read_inferred
 from deedstat.sources.multiline import read_records
@@ -73,6 +74,14 @@ def test_a_quote_that_is_never_closed_is_quarantined_with_its_rest(spark, tmp_pa
     assert quarantine.collect() == [('2,"torn\n3,4', "too_few_fields")]
 
 
+def test_a_runaway_quote_stops_the_job_with_its_place(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    monkeypatch.setattr("deedstat.sources.multiline.MAX_RECORD_BYTES", 2500)
+    write_csv(tmp_path / "a.csv", ['1,"torn', *["2,3"] * 1100])
+    with pytest.raises(InputError, match="a.csv stays open from before byte 1000 to after 4000"):
+        read_delivery(spark, tmp_path, multi_line=True)
+
+
 def test_other_csv_files_may_hold_line_breaks_too(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ['1,"two\nlines"', "2,one"], header="number,note")
     rows = read_inferred(spark, tmp_path, multi_line=True).collect()
