@@ -11,9 +11,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from deedstat import staging
-from deedstat.operators import lookups
+from deedstat.operators import lookups, neighbours
 from deedstat.operators.tuning import fit_grid
-from deedstat.plans import cleaning, holdout, models, trends
+from deedstat.plans import cleaning, comparables, holdout, models, trends
 
 
 def plan_of(frame):
@@ -36,6 +36,14 @@ def test_splitting_and_predicting_shuffle_no_sales(spark, small_register):
     assert not re.search(r"\bExchange|Window|Python|Cartesian|NestedLoop", plan)
 
 
+def test_comparable_sales_are_cut_down_before_they_are_shuffled(spark, monkeypatch, small_register):
+    plans = []
+    monkeypatch.setattr(neighbours, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    comparables.comparable_sales_prices(spark, small_register)
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*5, Partial", plans[0])
+    assert "address" not in plans[0]
+
+
 def test_more_penalties_take_no_more_jobs(spark, small_register):
     cells = models.price_cells(cleaning.clean_sales(spark, small_register))
     context, jobs = spark.sparkContext, []
