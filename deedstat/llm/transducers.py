@@ -21,7 +21,7 @@ from functools import cached_property
 import numpy as np
 import xxhash
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import PreTokenizer
+from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
 from deedstat.exceptions import InputError
 from deedstat.llm.arrays import bounds_of
@@ -47,7 +47,8 @@ def compile_tokenizer(path: str) -> tuple["WordBreaker", "CountingTransducer"]:
     tokenizer = Tokenizer.from_file(path)
     model = json.loads(tokenizer.to_str())["model"]
     plain = model["type"] == "BPE" and not any(map(model.get, _BPE_OPTIONS))
-    if not plain or text_steps(tokenizer) != BYTE_LEVEL_STEPS:
+    has_all_bytes = plain and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    if not has_all_bytes or text_steps(tokenizer) != BYTE_LEVEL_STEPS:
         raise InputError(f"{path} is not a plain byte-level BPE, so it cannot be compiled.")
     markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     merges = [(entry_bytes(left), entry_bytes(right)) for left, right in model["merges"]]
