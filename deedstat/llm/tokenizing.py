@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain
 from string import ascii_letters, ascii_lowercase, ascii_uppercase
@@ -37,6 +38,9 @@ WORD_END_STEPS = [
     ("ByteLevel", False, False),
 ]
 
+# Words of Latin-1 letters that each chain hands to the model as one piece, with no letter changed.
+_BYTE_LEVEL_PLAIN = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_WORD_END_PLAIN = r"^ *[a-zß-öø-ÿ]+$"
 _WORDS_PER_CALL = 128
 _FOLDING = bytes.maketrans(f"{ascii_uppercase}\t\n\r".encode(), f"{ascii_lowercase}   ".encode())
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
@@ -160,8 +164,8 @@ class WordwiseEncoder:
     def encode(self, chunks: Sequence[list[bytes]]) -> Iterator[Encoded]:
         """For each list of texts, their ids end to end and the bounds of each text among them."""
         if not self.wordwise:
-            return (self._encode_each(texts, self._markers_as_text) for texts in chunks)
-        encode_words = self._encode_folded if self._ignores_case else self._encode_joined
+            return map(self._encode_each, chunks)
+        encode_words = self._encode_folded if self._ignores_case else self._encode_words
         return encode_distinct_words(chunks, _word_cuts, encode_words)
 
     def _encode_folded(self, words: pa.Array) -> pa.Array:
@@ -174,22 +178,39 @@ class WordwiseEncoder:
         folded = byte_strings(np.frombuffer(_FOLDING, np.uint8)[content], bounds)
         foldable = np.asarray(pc.string_is_ascii(words.view(pa.string()))) & ~self._marked(words)
         coded = pc.if_else(foldable, folded, words).dictionary_encode()
-        return self._encode_joined(coded.dictionary).take(coded.indices)
-
-    def _encode_joined(self, words: pa.Array) -> pa.Array:
-        """Encode many words to a call, kept apart by a special token, unless they hold one."""
-        alone = self._marked(words) | (not self._markers)
-        words = words.to_numpy(zero_copy_only=False)
-        spellings = [byte_strings(*self._encode_each(words[alone], self._markers_as_text))]
-        if self._markers:
-            marker_id, marker = next(iter(self._markers.items()))
-            groups = batched(words[~alone], _WORDS_PER_CALL)
-            ids = self._encode_each([marker.encode().join([*few, b""]) for few in groups], False)[0]
-            ends = np.flatnonzero(ids == marker_id)
-            bounds = np.append(0, ends - np.arange(len(ends)))
-            spellings.append(byte_strings(np.delete(ids, ends), bounds))
-        places = np.where(alone, np.cumsum(alone), alone.sum() + np.cumsum(~alone)) - 1
-        return pa.concat_arrays(spellings).take(places)
+        return self._encode_words(coded.dictionary).take(coded.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Send each word the cheapest way that is open to it."""
+        pattern = _WORD_END_PLAIN if self._ignores_case else _BYTE_LEVEL_PLAIN
+        plain = np.asarray(pc.match_substring_regex(words.view(pa.string()), pattern))
+        ways = np.where(self._marked(words), 2, np.where(plain, 0, 1 if self._markers else 2))
+        encoders = self._encode_plain, self._encode_joined, self._encode_each
+        spellings = [
+            byte_strings(*encode(words.filter(ways == way).to_numpy(zero_copy_only=False)))
+            for way, encode in enumerate(encoders)
+        ]
+        return pa.concat_arrays(spellings).take(np.argsort(np.argsort(ways, kind="stable")))
+
+    def _encode_plain(self, words: Sequence[bytes]) -> Encoded:
+        """Go straight to the model, which takes a third of the time of the whole chain."""
+        written = np.arange(0x100, dtype="<u2")
+        written[list(_STAND_INS.values())] = list(_STAND_INS)
+        written[list(b"\n " if self._ignores_case else b"\n")] = ord(" ")
+        entries = written[np.frombuffer(b"\n".join(words), np.uint8)].tobytes().decode("utf-16-le")
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, array("I"), [0]
+        for entry in entries.split():
+            ids.fromlist([token.id for token in tokenize(entry)])
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(bounds)
+
+    def _encode_joined(self, words: Sequence[bytes]) -> Encoded:
+        """Encode many words to a call, kept apart by a special token that none of them holds."""
+        marker_id, marker = next(iter(self._markers.items()), (0, ""))
+        calls = [marker.encode().join([*few, b""]) for few in batched(words, _WORDS_PER_CALL)]
+        ids = self._encode_each(calls, find_markers=True)[0]
+        ends = np.flatnonzero(ids == marker_id)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
     def _marked(self, words: pa.Array) -> np.ndarray:
         """Which words hold the string of a special token, in any case."""
@@ -198,10 +219,10 @@ class WordwiseEncoder:
             marked |= np.asarray(pc.match_substring(words, marker, ignore_case=True))
         return marked
 
-    def _encode_each(self, texts: Sequence[bytes], markers_as_text: bool) -> Encoded:
+    def _encode_each(self, texts: Sequence[bytes], find_markers: bool = False) -> Encoded:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer.encode_special_tokens = markers_as_text
+        self._tokenizer.encode_special_tokens = self._markers_as_text and not find_markers
         calls = batched((text.decode(errors="replace") for text in texts), 16)
         encodings = chain.from_iterable(
             self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls

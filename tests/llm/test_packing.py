@@ -47,6 +47,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(vocabulary):
     assert_same_ids(tokenizer, [[""]])
 
 
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_pair_of_latin_characters_gets_the_tokenizers_own_ids(vocabulary):
+    pairs = map("".join, itertools.product(map(chr, range(256)), repeat=2))
+    texts = [f"{pair} {pair}  {pair}" for pair in pairs]
+    assert_same_ids(Tokenizer.from_file(tokenizer_file(vocabulary)), [texts])
+
+
 def accented_capitals():
     marks = list(map(chr, range(0x300, 0x370)))
     return [" ".join(f"{capital}{mark}ahan" for mark in marks) for capital in ascii_uppercase]
