@@ -14,12 +14,13 @@ bucket is capped, and yet its pairs are never listed:
 Meetings take place in tiles of bounded size, which return only the links that unite two classes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedstat.llm.arrays import lists, text_slices
@@ -34,6 +35,7 @@ from deedstat.staging import Measured, checkpoint, measure
 BLOCK_BYTES = 2**20
 LEAST_TEXT_BYTES = 2**12
 SEATS_PER_TASK = 64
+TILES_PER_TASK = 4
 # A pair that shares fewer buckets is seldom similar enough, and is left to the cheaper filters.
 PROMISING_BUCKETS = 3
 COPIES_PER_TASK = 1000
@@ -212,11 +214,8 @@ def _meet(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
         return pa.table({"node": labels[merged != labels], "label": merged[merged != labels]})
 
     seats, meeting = measure(seats), ["side", "facing"]
-    own = measure(seats.frame.groupBy(*meeting).agg(F.sum("load").alias("own")))
-    opposite = own.project("facing AS side", "side AS facing", "own AS opposite")
-    sized = attach(attach(seats.frame, own, meeting), opposite, meeting)
-    seated = sized.withColumn("blocks_faced", _blocks("opposite", "own")).join(texts, "node")
-    block = F.xxhash64(*meeting, F.pmod(F.xxhash64("digest"), _blocks("own", "opposite")))
+    seated = attach(seats.frame, _block_counts(seats.frame), meeting).join(texts, "node")
+    block = F.xxhash64(*meeting, F.pmod(F.xxhash64("digest"), F.col("blocks")))
     faced = F.xxhash64(*meeting[::-1], "faced")
     tile = F.xxhash64(F.least(block, faced), F.greatest(block, faced)).alias("tile")
     # A tile compares all its texts, so a block that meets another need not meet itself.
@@ -226,16 +225,37 @@ def _meet(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     return dealt.applyInArrow(link, "node LONG, label LONG")
 
 
-def _blocks(load: str, faced_load: str) -> Column:
-    """A side's number of blocks. They are smaller where the side it faces costs little to copy."""
-    size = f"least(greatest(4 * {faced_load}, {BLOCK_BYTES / 8}), {BLOCK_BYTES})"
-    return F.expr(f"BIGINT(ceil({load} / {size}))")
+def _block_counts(seats: DataFrame) -> Measured:
+    """Into how many ``blocks`` each side is cut, and the side that it faces.
+
+    Blocks are full size unless that would give too few tiles to keep all tasks evenly busy, or the
+    side that they face costs little to copy.
+    """
+    ends = "least(side, facing) AS one", "greatest(side, facing) AS other"
+    loads = "sum(IF(side <= facing, load, 0)) AS a", "sum(IF(side >= facing, load, 0)) AS b"
+    meetings = measure(seats.groupBy(*map(F.expr, ends)).agg(*map(F.expr, loads)))
+    area = meetings.frame.selectExpr("sum(DOUBLE(a) * b / IF(one = other, 2, 1))").first()[0] or 0
+    even = math.sqrt(area / TILES_PER_TASK / _partitions(seats))
+
+    def blocks(load: str, faced_load: str) -> str:
+        size = f"greatest(least(4 * {faced_load}, {min(even, BLOCK_BYTES)}D), {BLOCK_BYTES / 8}D)"
+        return f"ceil({load} / {size})"
+
+    a, b = blocks("a", "b"), blocks("b", "a")
+    ways = f"array_distinct(array(array(one, other, {a}, {b}), array(other, one, {b}, {a})))"
+    names = ("side", "facing", "blocks", "blocks_faced")
+    sides = meetings.frame.selectExpr(f"explode({ways}) AS way")
+    columns = (F.col("way")[place].alias(name) for place, name in enumerate(names))
+    return Measured(sides.select(*columns), 2 * meetings.rows, 2 * meetings.size_bytes)
 
 
 def _tasks(rows: Measured) -> int:
     """Tasks for rows that are small but costly, which adaptive execution would leave to one."""
-    partitions = int(rows.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(1 + rows.rows // SEATS_PER_TASK, partitions)
+    return min(1 + rows.rows // SEATS_PER_TASK, _partitions(rows.frame))
+
+
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _once_per_faced_block(seated: DataFrame) -> DataFrame:
