@@ -6,16 +6,18 @@ in a tie. The other entries are cached under the cube's hash, and only they are
 
 Narrow cells leave fewer entries and wide ones are met again more often. With few dimensions or
 clustered points both hold at once; with many evenly filled ones the cache serves only near copies.
+Building a cell therefore has to be cheap. One matrix product rules out the entries that are
+dominated across the whole ball around it, and the cube's own bounds are worked out for the rest.
 """
 
-from itertools import compress
-
 import numpy as np
 
 from deedstat.llm.arrays import run_starts
 
 MAX_CELLS = 2**16
 POINTS_AT_ONCE = 256
+# Far more than floating point can be off by, as a share of the squared lengths that are added.
+_ROUNDING = 1e-9
 
 
 class CellCache:
@@ -34,9 +36,9 @@ class CellCache:
 
     def _nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         exact = self._exact_type(points)
-        rows, tried = np.nonzero(self._look_up(points // self.cell_width, exact))
-        gaps = points.astype(exact)[rows] - self.entries.astype(exact)[tried]
-        distances = (gaps * gaps).sum(axis=1)
+        rows, tried = _flagged(self._look_up(points // self.cell_width, exact))
+        gaps = points.astype(exact).take(rows, 0) - self.entries.astype(exact).take(tried, 0)
+        distances = _squared(gaps)
         self.distances += len(distances)
         least = np.minimum.reduceat(distances, run_starts(rows))
         winners = np.flatnonzero(distances == least[rows])
@@ -46,28 +48,57 @@ class CellCache:
         """For each cell, a flag per entry that is not dominated there."""
         if len(self._contenders) > MAX_CELLS:
             self._contenders.clear()
-        keys = [cell.tobytes() for cell in cells]
-        new = dict(compress(zip(keys, cells), (key not in self._contenders for key in keys)))
+        keys = _row_bytes(cells)
+        new = {key: row for row, key in enumerate(keys) if key not in self._contenders}
         if new:
-            flags = np.packbits(self._undominated(np.stack(list(new.values())), exact), axis=1)
-            self._contenders.update(zip(new, map(bytes, flags)))
+            flags = np.packbits(self._undominated(cells[list(new.values())], exact), axis=1)
+            self._contenders.update(zip(new, _row_bytes(flags)))
             self.cells_built += len(new)
         packed = np.frombuffer(b"".join(map(self._contenders.get, keys)), np.uint8)
-        return np.unpackbits(packed.reshape(len(keys), -1), axis=1, count=len(self.entries))
+        return np.unpackbits(packed.reshape(len(keys), -1), 1, len(self.entries)).view(bool)
 
     def _undominated(self, cells: np.ndarray, exact: type) -> np.ndarray:
-        """Both bounds add up over the dimensions, each of which has few distinct coordinates."""
-        least, greatest = np.zeros((2, len(cells), len(self.entries)), exact)
-        for coordinates, components in zip(cells.T, self.entries.astype(exact).T):
-            levels, places = np.unique(coordinates, return_inverse=True)
-            below = levels.astype(exact)[:, None] * self.cell_width - components
-            above = -below - (self.cell_width - 1)
-            least += (np.maximum(np.maximum(below, above), 0) ** 2)[places]
-            greatest += (np.minimum(below, above) ** 2)[places]
-        return least <= greatest.min(axis=1, keepdims=True)
+        """Compare each entry's least distance to a cube with the smallest greatest one."""
+        flags = self._near_centres(cells)
+        rows, tried = _flagged(flags)
+        corners = cells.astype(exact) * self.cell_width
+        below = corners.take(rows, 0) - self.entries.astype(exact).take(tried, 0)
+        above = 1 - self.cell_width - below
+        least = _squared(np.maximum(below, above).clip(0))
+        bound = np.minimum.reduceat(_squared(np.minimum(below, above)), run_starts(rows))
+        flags[rows, tried] = least <= bound[rows]
+        return flags
+
+    def _near_centres(self, cells: np.ndarray) -> np.ndarray:
+        """Flag the entries that are at most a diagonal farther from a centre than its nearest."""
+        centres = (cells + 0.5) * self.cell_width - 0.5
+        entries = self.entries.astype(float)
+        own, theirs = _squared(centres), _squared(entries)
+        # Squared distances, less the centre's own squared length.
+        apart = centres @ (-2 * entries.T)
+        apart += theirs
+        slack = _ROUNDING * (own + theirs.max() + self.cell_width**2)
+        diagonal = (self.cell_width - 1) * cells.shape[1] ** 0.5
+        reach = np.sqrt(apart.min(axis=1) + own + slack) + diagonal
+        return apart <= (reach**2 - own + slack)[:, None]
 
     def _exact_type(self, points: np.ndarray) -> type:
         """The narrowest integers in which no distance overflows."""
         largest = max(max(int(side.max()), -int(side.min())) for side in (points, self.entries))
         bound = points.shape[1] * (2 * largest + self.cell_width) ** 2
         return np.int32 if bound < 2**31 else np.int64 if bound < 2**63 else object
+
+
+def _flagged(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``nonzero`` of a matrix, which is several times slower than that of a vector."""
+    places = np.flatnonzero(flags)
+    rows = places // flags.shape[1]
+    return rows, places - rows * flags.shape[1]
+
+
+def _squared(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _row_bytes(matrix: np.ndarray) -> list[bytes]:
+    return np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel().tolist()

@@ -67,6 +67,22 @@ def test_cells_lose_no_nearest_entry_and_no_tie(monkeypatch, dimensions, spread,
     assert (distances == all_distances(points, entries).min(axis=1)).all()
 
 
+@pytest.mark.parametrize("offset", [0, -(2**40), 2**61])
+@pytest.mark.parametrize(("dimensions", "width"), [(1, 8), (2, 1), (4, 5), (16, 32)])
+def test_just_the_undominated_entries_are_measured_however_far_out(dimensions, width, offset):
+    draws = np.random.default_rng(3)
+    points, entries = (draws.integers(-6 * width, 6 * width, (n, dimensions)) for n in (300, 40))
+    low = (points // width * width)[:, None] - entries
+    high = low + width - 1
+    least = (np.clip(0, low, high) ** 2).sum(axis=2)
+    greatest = np.maximum(low**2, high**2).sum(axis=2)
+
+    shift = offset // width * width
+    cache = CellCache(entries + shift, width)
+    assert (cache.nearest(points + shift)[0] == all_distances(points, entries).argmin(axis=1)).all()
+    assert cache.distances == (least <= greatest.min(axis=1, keepdims=True)).sum()
+
+
 def test_a_cell_is_built_once_and_leaves_few_entries():
     draws = np.random.default_rng(0)
     cache = CellCache(draws.integers(0, 512, (256, 2)), 16)
