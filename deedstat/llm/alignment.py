@@ -7,11 +7,14 @@ before a text, so A is given one too. Offsets at which both sides' tokens end cu
 Texts are tokenized and aligned once, where they lie, and stored as compressed blocks of links. Only
 each task's counts of id pairs are shuffled. They come back by broadcast if their measured size
 allows it, and otherwise by a join that hands each block the counts of its own pairs.
+
+A text longer than a block is worked through in *stretches* of a block's size, which end where a
+group does. The working arrays, dozens of times as large as their text, thus do not grow with it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,7 @@ from deedstat.llm.arrays import (
 from deedstat.llm.diagonal_runs import overlapping_tokens
 from deedstat.llm.frames import column, numbered, share, text_of
 from deedstat.llm.sentence_pieces import PieceEncoder
-from deedstat.llm.tokenizing import Encoded, WordwiseEncoder, entry_bytes
+from deedstat.llm.tokenizing import Encoded, WordwiseEncoder, entry_bytes, word_cuts
 from deedstat.llm.words import utf8
 from deedstat.operators import lookups
 from deedstat.staging import Measured, measure
@@ -42,6 +45,7 @@ from deedstat.staging import Measured, measure
 BLOCK_BYTES = 2**20
 # So many blocks share one list of distinct words, and one tally of their pairs.
 BLOCKS_AT_ONCE = 32
+STRETCH_LINKS = 2**19
 
 # A link is one number: B's id, A's id, and two bits for whether it is the first of either token.
 _ID_BITS, _OPENS_A, _OPENS_B = 24, 1, 2
@@ -83,7 +87,8 @@ class Alignment:
                 for row in range(len(batch)):
                     own = shared.value if shared else _as_table(batch["pairs"][row : row + 1])
                     texts, kinds = (decompressed(batch[name][row]) for name in ("texts", "kinds"))
-                    yield pa.record_batch(_describe(texts, kinds, own, numerals), schema.names)
+                    method = _describe_in_stretches if len(texts) == 1 else _describe
+                    yield pa.record_batch(method(texts, _rated(kinds, own), numerals), schema.names)
 
         return blocks.mapInArrow(describe, schema)
 
@@ -150,10 +155,12 @@ class _Aligner:
 
     def blocks(self, slices: tuple[pa.RecordBatch, ...]) -> Iterator[pa.RecordBatch]:
         """Per slice, its distinct links as ``kinds``, and ``texts`` as lists of their places."""
-        by_b = self._b.encode([utf8(batch["text"]) for batch in slices])
-        spaced = [[text and b" " + text for text in utf8(batch["text"])] for batch in slices]
-        for batch, texts, *sides in zip(slices, spaced, self._a.encode(spaced), by_b):
-            links, bounds = self._links(texts, sides)
+        spaced = ([text and b" " + text for text in utf8(batch["text"])] for batch in slices)
+        by_slice = [self._stretches(*texts) if len(texts) == 1 else [texts] for texts in spaced]
+        chunks = [texts for own in by_slice for texts in own]
+        linked = map(self._links, chunks, self._a.encode(chunks), self._b.encode(chunks))
+        for batch, own in zip(slices, by_slice):
+            links, bounds = next(linked) if len(own) == 1 else _rejoined(islice(linked, len(own)))
             coded = pa.array(links).dictionary_encode()
             places = coded.indices.to_numpy()
             narrow = places.astype(np.min_scalar_type(len(coded.dictionary)))
@@ -163,7 +170,20 @@ class _Aligner:
             }
             yield pa.record_batch({n: [compressed(pa.record_batch(p))] for n, p in parts.items()})
 
-    def _links(self, texts: list[bytes], sides: list[Encoded]) -> tuple[np.ndarray, np.ndarray]:
+    def _stretches(self, text: bytes) -> list[list[bytes]]:
+        """Cut a text at the last offset in each block across which neither tokenizer looks."""
+        edges = [0]
+        if self._a.wordwise:
+            for start in range(0, len(text) - BLOCK_BYTES, BLOCK_BYTES):
+                block = text[start : start + BLOCK_BYTES]
+                cuts = word_cuts(block)
+                # A cut depends on the two bytes before it.
+                shared = cuts[np.isin(cuts, self._b.cuts(block)) & (cuts >= 2)]
+                if len(shared):
+                    edges.append(start + shared.max())
+        return [[text[start:end]] for start, end in pairwise([*edges, len(text)])]
+
+    def _links(self, texts: list[bytes], *sides: Encoded) -> tuple[np.ndarray, np.ndarray]:
         """The links of the texts, end to end, and each text's bounds among them."""
         wanted, spelled, sizes = pa.array(texts, pa.binary()), np.ones(len(texts), bool), []
         for (ids, bounds), spellings in zip(sides, self._spellings):
@@ -179,6 +199,13 @@ class _Aligner:
         return (b_ids[b] << _ID_BITS | a_ids[a]) << 2 | firsts, bounds
 
 
+def _rejoined(stretches: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The links and bounds of a whole text, which has none if a stretch of it was misspelled."""
+    parts = [links for links, _ in stretches]
+    links = np.concatenate(parts) if all(map(len, parts)) else parts[0][:0]
+    return links, bounds_of([len(links)])
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in batched((kinds for batch in batches for kinds in batch["kinds"]), BLOCKS_AT_ONCE):
         kinds = pa.Table.from_batches(map(decompressed, group))
@@ -191,14 +218,36 @@ def _as_table(rows: pa.ListArray) -> pa.Table:
     return pa.Table.from_struct_array(rows.flatten())
 
 
+def _rated(kinds: pa.RecordBatch, pairs: pa.Table) -> list[np.ndarray]:
+    """A block's distinct links, the corpus-wide counts of their pairs, and which are best."""
+    distinct = kinds["link"].to_numpy()
+    found = np.searchsorted(pairs["pair"].to_numpy(), distinct >> 2)
+    return [distinct, *(pairs[name].take(found).to_numpy() for name in ("links", "best"))]
+
+
+def _describe_in_stretches(
+    text: pa.RecordBatch, rated: list[np.ndarray], numerals: pa.Array
+) -> list[np.ndarray | pa.Array]:
+    """``_describe`` for a single text, however long."""
+    places = flat(text["places"])
+    opens = (rated[0] & _OPENS_A > 0) & (rated[0] & _OPENS_B > 0)
+    is_edge = np.append(opens[places], True)
+    later = (at + is_edge[at:].argmax() for at in range(STRETCH_LINKS, len(places), STRETCH_LINKS))
+    totals, spellings = 0, []
+    for start, end in pairwise([0, *sorted({*later, len(places)})]):
+        stretch = {"id": text["id"], "places": lists(places[start:end], [0, end - start])}
+        _, *figures, spelled = _describe(pa.record_batch(stretch), rated, numerals)
+        totals += np.array(figures)
+        spellings.append(spelled)
+    return [text["id"], *totals, pc.binary_join_element_wise(*spellings, ";")]
+
+
 def _describe(
-    texts: pa.RecordBatch, kinds: pa.RecordBatch, pairs: pa.Table, numerals: pa.Array
+    texts: pa.RecordBatch, rated: list[np.ndarray], numerals: pa.Array
 ) -> list[np.ndarray | pa.Array]:
     """The columns of ``Alignment.documents`` for one block."""
-    distinct, places = kinds["link"].to_numpy(), flat(texts["places"]).astype(np.int64)
-    bounds, links = texts["places"].offsets.to_numpy(), distinct[places]
-    found = np.searchsorted(pairs["pair"].to_numpy(), distinct >> 2)
-    counts, best = (pairs[name].take(found).to_numpy()[places] for name in ("links", "best"))
+    bounds, places = texts["places"].offsets.to_numpy(), flat(texts["places"]).astype(np.int64)
+    links, counts, best = (values[places] for values in rated)
     opens_a, opens_b = links & _OPENS_A > 0, links & _OPENS_B > 0
     before = [bounds_of(values) for values in (opens_a, opens_b, opens_a & opens_b, best, counts)]
     n_a, n_b, n_groups, n_best, count_sum = (np.diff(sums[bounds]) for sums in before)

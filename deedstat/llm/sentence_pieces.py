@@ -41,11 +41,15 @@ class PieceEncoder:
         self._apart[:, 0x80:0xC0] = False
 
     def encode(self, chunks: Sequence[list[bytes]]) -> Iterator[Encoded]:
-        """For each list of texts, their ids end to end and the bounds of each text among them."""
-        spaced = [[t and b" " + t.replace(SPACE_MARK, b" ") for t in texts] for texts in chunks]
-        return encode_distinct_words(spaced, self._cuts, self._encode_words)
+        """For each list of texts, their ids end to end and the bounds of each text among them.
 
-    def _cuts(self, joined: bytes) -> np.ndarray:
+        The leading space is the caller's to add, so that a text may also be given in stretches.
+        """
+        unmarked = [[text.replace(SPACE_MARK, b" ") for text in texts] for texts in chunks]
+        return encode_distinct_words(unmarked, self.cuts, self._encode_words)
+
+    def cuts(self, joined: bytes) -> np.ndarray:
+        """The offsets that no token spans, in a text without U+2581."""
         content = np.frombuffer(joined, np.uint8)
         pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
         return np.flatnonzero(self._apart.ravel()[pairs]) + 1

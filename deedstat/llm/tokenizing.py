@@ -23,7 +23,7 @@ ID_TYPE = np.dtype("<u4")
 SLICES_AT_ONCE = 24
 
 # Two chains of steps before the model, as ``text_steps`` gives them. Neither looks across a cut of
-# ``_word_cuts``, since an ASCII character there composes with nothing and begins a new match.
+# ``word_cuts``, since an ASCII character there composes with nothing and begins a new match.
 BYTE_LEVEL_STEPS = [("ByteLevel", False, True)]
 WORD_END_STEPS = [
     ("NFC",),
@@ -166,7 +166,7 @@ class WordwiseEncoder:
         if not self.wordwise:
             return map(self._encode_each, chunks)
         encode_words = self._encode_folded if self._ignores_case else self._encode_words
-        return encode_distinct_words(chunks, _word_cuts, encode_words)
+        return encode_distinct_words(chunks, word_cuts, encode_words)
 
     def _encode_folded(self, words: pa.Array) -> pa.Array:
         """Let words share a call if they differ only in case and in the kind of white space.
@@ -231,7 +231,7 @@ class WordwiseEncoder:
         return np.concatenate([np.zeros(0, ID_TYPE), *ids]), bounds_of(list(map(len, ids)))
 
 
-def _word_cuts(joined: bytes) -> np.ndarray:
+def word_cuts(joined: bytes) -> np.ndarray:
     """Where white space surely begins, and between a letter and "." or ","."""
     content = np.frombuffer(joined, np.uint8)
     solid = np.frombuffer(joined.translate(NON_SPACE), bool)

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -108,6 +109,33 @@ def test_odd_texts_match_brute_force(spark, monkeypatch, broadcast_bytes):
     assert sorted(found.pairs.frame.collect()) == sorted(pairs)
 
 
+@pytest.mark.parametrize(("block_bytes", "stretch_links"), [(5, 1), (61, 7)])
+def test_long_texts_align_alike_in_stretches(spark, monkeypatch, block_bytes, stretch_links):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(alignment, "STRETCH_LINKS", stretch_links)
+    draws = random.Random(1)
+    texts = ["".join(draws.choices(ATOMS, k=300)) for _ in range(20)]
+    spoiled = [f"▁{texts[0]}", f"{texts[0]}▁ {texts[1]}", f"{texts[0]} ▁"]
+    rows = [*enumerate([*spoiled, *texts, "東" * 99, " " * 99, "a, " * 99]), *[(None, texts[0])] * 2]
+    found = align_tokenizers(documents(spark, rows), *PATHS)
+    described, pairs = brute_force(rows)
+    assert [row[-1] for row in described[:3]] == ["", "", ""]
+    assert Counter(map(tuple, found.documents().collect())) == Counter(described)
+    assert sorted(found.pairs.frame.collect()) == sorted(pairs)
+
+
+def test_a_long_text_is_never_walked_at_once(monkeypatch):
+    def walk(a_ends, b_ends):
+        sizes.append(a_ends[-1])
+        return overlapping_tokens(a_ends, b_ends)
+
+    sizes, text = [], "one more line\n東京\n" * 2000
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(alignment, "overlapping_tokens", walk)
+    list(alignment._Aligner(*PATHS).blocks((pa.record_batch({"id": [1], "text": [text]}),)))
+    assert max(sizes) < 2000 and sum(sizes) == 1 + len(text.encode())
+
+
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, -1])
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "▁")]])
 def test_a_corpus_without_tokens(spark, monkeypatch, rows, broadcast_bytes):
