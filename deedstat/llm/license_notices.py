@@ -25,6 +25,33 @@ PERMISSIVE = (
     "Python-2.0",
     "Unlicense",
 )
+# How headers name the families of licences that ask for more than a notice.
+RESTRICTIVE_NAMES = (
+    "AGPL",
+    "Artistic License",
+    "Business Source License",
+    "CC BY",
+    "CDDL",
+    "CeCILL",
+    "Common Development and Distribution License",
+    "Common Public License",
+    "Creative Commons Attribution",
+    "Eclipse Public License",
+    "Elastic License",
+    "EPL",
+    "EUPL",
+    "European Union Public Licence",
+    "Free Documentation License",
+    "General Public License",
+    "GFDL",
+    "GPL",
+    "LGPL",
+    "Mozilla Public License",
+    "MPL",
+    "Open Software License",
+    "Server Side Public License",
+    "SSPL",
+)
 
 
 def _text(name: str) -> str:
@@ -64,7 +91,12 @@ def _gnu(name: str, version: str) -> list[str]:
         "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, "
         "Boston, MA 02110-1301 USA.",
     ]
-    return [*_one_liners(f"{name}, version {version}"), grant, *(header + end for end in endings)]
+    one_version = (
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        f"of the {name} version {version} as published by the Free Software Foundation."
+    )
+    headers = [grant, one_version, *(header + end for end in endings)]
+    return [*_one_liners(f"{name}, version {version}"), *headers]
 
 
 def _creative_commons(code: str, name: str) -> list[str]:
@@ -76,6 +108,13 @@ _APACHE_GRANT = (
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
     "except in compliance with the License. You may obtain a copy of the License at"
 )
+_FOUNDATION_GRANT = (
+    "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
+    "agreements. See the NOTICE file distributed with this work for additional information "
+    "regarding copyright ownership. The ASF licenses this file to you under the Apache License, "
+    'Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+    "You may obtain a copy of the License at"
+)
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met:"
@@ -89,6 +128,7 @@ _WORDINGS = {
     "Apache-2.0": [
         *_one_liners("Apache License, Version 2.0"),
         _APACHE_GRANT,
+        _FOUNDATION_GRANT,
         f"{_APACHE_GRANT} http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
         "law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '

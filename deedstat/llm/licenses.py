@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from deedstat.llm.arrays import bounds_of, find_sorted, lists, text_slices
 from deedstat.llm.frames import column, digest_of, matching, share, text_of
-from deedstat.llm.license_notices import NOTICES, PERMISSIVE, RESERVED, SOME_BSD, UNRECOGNIZED
+from deedstat.llm.license_notices import (
+    NOTICES,
+    PERMISSIVE,
+    RESERVED,
+    RESTRICTIVE_NAMES,
+    SOME_BSD,
+    UNRECOGNIZED,
+)
 from deedstat.llm.words import ALPHANUMERIC, Words, split_words
 from deedstat.operators.lookups import attach
 from deedstat.staging import Measured, measure
@@ -50,6 +57,12 @@ _STANDING = f"""CASE license WHEN '{UNRECOGNIZED}' THEN 4 WHEN '{RESERVED}' THEN
 _TAG = r"SPDX-License-Identifier:[ \t]*+([\w.+() -]*[\w+)])"
 # What may follow a licence's name in a tag: a range of versions, and an exception.
 _QUALIFIERS = r"(-only|-or-later|\+)?( with [\w.-]+)?$"
+# Wording that puts a file under restrictive terms. Comment marks may stand between its words.
+_FILLER = r"the|terms|and|conditions|of|either|version|v?\d+|or|later|GNU|Affero|Lesser|Library"
+_RESTRICTION = (
+    rf"(?i)\b((under|subject to|governed by)( ({_FILLER})){{0,16}} ({'|'.join(RESTRICTIVE_NAMES)})"
+    r"(v?\d+)?|proprietary and confidential|confidential and proprietary)\b"
+).replace(" ", r"\W++")
 
 
 def scan_licenses(
@@ -68,7 +81,9 @@ def scan_licenses(
 
     - ``header``: a passage of the file itself, at any depth of a text of any length, reaches
       ``threshold``, or the file has a tag. A tag that names no single known licence gives
-      ``NOASSERTION``. It overrules other wording, unless it is permissive and the wording is not;
+      ``NOASSERTION``. It overrules other wording, unless it is permissive and the wording is not.
+      A file that matches no template, but says that it is under a restrictive licence or is
+      confidential, is ``NOASSERTION`` too, unless it can inherit a licence that is not permissive;
     - ``license_file``: the file is named like LICENSE, COPYING-GPL or MIT-LICENSE.txt. If its
       wording is unknown, its licence is ``NOASSERTION``, which hides those further up. A known line
       among far more unknown legal ones changes that only if it is a restrictive notice, verbatim;
@@ -84,8 +99,10 @@ def scan_licenses(
     """
     parts = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     names = column(id_col).alias("id"), column(path_col).alias("path")
-    listed = measure(files.select(*names, digest_of(text_col), _tag(text_of(text_col))))
-    texts = files.select(digest_of(text_col), text_of(text_col))
+    text = text_of(text_col)
+    restriction = _first_line(text, _RESTRICTION).alias("restriction")
+    listed = measure(files.select(*names, digest_of(text_col), _tag(text), restriction))
+    texts = files.select(digest_of(text_col), text)
     notices = _notices(texts, listed.rows, templates, threshold)
     name = F.try_element_at(parts, F.lit(-1))
     matched = attach(listed.frame, notices, ["digest"]).withColumns(
@@ -95,7 +112,7 @@ def scan_licenses(
         }
     )
     own = _with_own_finding(matched, templates)
-    resolved = attach(own, _inheritance(own), ["directory"])
+    resolved = _heed_restrictions(attach(own, _inheritance(own), ["directory"]))
     origin = """CASE WHEN governs THEN 'license_file' WHEN own IS NOT NULL THEN 'header'
         WHEN inherited IS NOT NULL THEN 'inherited' ELSE 'none' END AS origin"""
     return resolved.withColumn("found", F.coalesce("own", "inherited")).select(
@@ -112,10 +129,15 @@ def scan_licenses(
 
 def _tag(text: Column) -> Column:
     """What the first SPDX tag of a text has ``declared``, and its ``line``."""
-    start = F.regexp_instr(text, F.lit(_TAG))
-    line = 1 + F.regexp_count(F.left(text, start), F.lit("\n")).cast("long")
+    line = _first_line(text, _TAG)
     tag = F.struct(F.regexp_extract(text, _TAG, 1).alias("declared"), line.alias("line"))
-    return F.when(text.contains("SPDX-") & (start > 0), tag).alias("tag")
+    return F.when(text.contains("SPDX-") & line.isNotNull(), tag).alias("tag")
+
+
+def _first_line(text: Column, pattern: str) -> Column:
+    """The line, from 1, on which the first match begins; null if there is none."""
+    start = F.regexp_instr(text, F.lit(pattern))
+    return F.when(start > 0, 1 + F.regexp_count(F.left(text, start), F.lit("\n")).cast("long"))
 
 
 def _with_own_finding(files: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -135,6 +157,15 @@ def _with_own_finding(files: DataFrame, templates: Mapping[str, Sequence[str]])
     )
 
 
+def _heed_restrictions(files: DataFrame) -> DataFrame:
+    """Let an unmatched restriction be a file's own finding where nothing as strict is inherited."""
+    lenient = f"inherited IS NULL OR inherited.license IN {PERMISSIVE}"
+    doubt = f"""struct(NULL AS standing, NULL AS distance, '{UNRECOGNIZED}' AS license, path,
+        restriction AS line)"""
+    heeded = f"IF(own IS NULL AND restriction IS NOT NULL AND ({lenient}), {doubt}, own)"
+    return files.withColumn("own", F.expr(heeded))
+
+
 def _inheritance(files: DataFrame) -> Measured:
     """For each directory, the finding of the nearest licence file at or above it."""
     ruling = files.where("governs").groupBy(F.col("directory").alias("ancestor"))

@@ -10,6 +10,7 @@ import textwrap
 from collections import Counter
 from pathlib import Path
 
+import pyspark
 import pytest
 
 from deedstat.llm.license_notices import NOTICES, RESERVED
@@ -123,6 +124,47 @@ def test_nothing_stricter_passes_for_the_permissive_licence_at_the_root(spark, o
     assert found["bsd.c"].similarity == 1 and found["block.c"].similarity > 0.95
 
 
+@pytest.mark.parametrize("others", [0, 300])
+def test_a_restriction_without_a_template_stops_a_permissive_inheritance(spark, others):
+    restrictions = [
+        "This program and the accompanying materials are made available under the\n"
+        "terms of the Eclipse Public License 2.0 which accompanies this distribution.",
+        "The contents of this file are subject to the terms of the\n"
+        "Common Development and Distribution License.",
+        "Frobnicator driver, under GPLv2 like its siblings.",
+        "Use of this software is governed by the Business Source\nLicense included nearby.",
+        "PROPRIETARY AND CONFIDENTIAL",
+    ]
+    harmless = ["Unlike GPL code, this needs no offer of source.", "Look under the eplorer tab."]
+
+    def source(header):
+        return f"/*\n{textwrap.indent(header, ' * ')}\n */\n{textwrap.fill(prose(0, 300))}"
+
+    cases = [
+        ("mit/LICENSE", MIT, "MIT", "license_file", 3),
+        ("gpl/COPYING", GPL.format(2), "GPL-2.0", "license_file", 1),
+        ("gpl/f.c", source(restrictions[2]), "GPL-2.0", "inherited", 1),
+        ("bare/f.c", source(restrictions[2]), "NOASSERTION", "header", 2),
+        *(("mit/f.c", source(text), "NOASSERTION", "header", 2) for text in restrictions),
+        *(("mit/f.c", source(text), "MIT", "inherited", 3) for text in harmless),
+        *((f"mit/{n}", prose(n, 30), "MIT", "inherited", 3) for n in range(others)),
+    ]
+    found = scan_licenses(files(spark, [(n, *case[:2]) for n, case in enumerate(cases)]))
+    expected = [(n, *case[2:]) for n, case in enumerate(cases)]
+    assert_same_rows(found.select("doc_id", "license", "origin", "line").collect(), expected)
+
+
+def test_headers_for_one_version_and_for_donated_code_are_matched(spark):
+    one_version = """This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License version 2 as
+    published by the Free Software Foundation."""
+    donated = Path(pyspark.__file__).read_text(encoding="utf-8")
+    rows = [(0, "r/LICENSE", MIT), (1, "r/f.c", f"{one_version}\ncode"), (2, "r/f.py", donated)]
+    found = sorted(scan_licenses(files(spark, rows)).collect())
+    assert [row.license for row in found] == ["MIT", "GPL-2.0", "Apache-2.0"]
+    assert min(row.similarity for row in found) > 0.9
+
+
 def test_cosines_match_dense_vectors_and_the_screen_loses_none(spark):
     draws = random.Random(0)
     templates = {name: [prose(name, 12, vocabulary=60)] for name in "ABC"}
