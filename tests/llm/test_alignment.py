@@ -116,7 +116,8 @@ def test_long_texts_align_alike_in_stretches(spark, monkeypatch, block_bytes, st
     draws = random.Random(1)
     texts = ["".join(draws.choices(ATOMS, k=300)) for _ in range(20)]
     spoiled = [f"▁{texts[0]}", f"{texts[0]}▁ {texts[1]}", f"{texts[0]} ▁"]
-    rows = [*enumerate([*spoiled, *texts, "東" * 99, " " * 99, "a, " * 99]), *[(None, texts[0])] * 2]
+    rows = [*enumerate([*spoiled, *texts, "東" * 99, " " * 99, "a, " * 99])]
+    rows += [(None, texts[0])] * 2
     found = align_tokenizers(documents(spark, rows), *PATHS)
     described, pairs = brute_force(rows)
     assert [row[-1] for row in described[:3]] == ["", "", ""]
