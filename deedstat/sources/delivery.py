@@ -208,7 +208,7 @@ def _lines_and_headers(
         return read_lines(spark, paths), _own_headers(spark, paths)
     lines = read_records(spark, _literally(paths))
     firsts = lines.where("opens_file").selectExpr("file_name", "line AS header")
-    return lines.drop("opens_file"), measure(firsts.where(_IS_HEADER))
+    return lines.select("file_name", "line"), measure(firsts.where(_IS_HEADER))
 
 
 def _own_headers(spark: SparkSession, paths: str | list[str]) -> Measured:

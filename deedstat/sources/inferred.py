@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedstat.exceptions import InputError
 from deedstat.functions.parsing import calendar_time, csv_fields, finite_decimal, trimmed_text
+from deedstat.operators.reshaping import compute_once
 from deedstat.operators.summaries import infer_types
 from deedstat.sources.multiline import read_records
 
@@ -16,14 +18,23 @@ def read_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> D
     Numbers become doubles and dates zoneless timestamps; a single stray value keeps a column text.
     That takes an extra scan, and the schema depends on the data, so it suits exploration only. A
     short line is filled up with nulls, and fields beyond the header's are ignored;
-    ``ragged_lines`` finds both. With ``multi_line``, quoted fields may hold line breaks, and each
-    file is read by one task.
+    ``ragged_lines`` finds both. With ``multi_line``, quoted fields may hold line breaks. Large
+    files are still shared among tasks, a sort restores the order of their records, and
+    ``InputError`` is raised unless all open with the same header.
     """
-    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
-    raw = spark.read.csv(str(path), **options)
-    texts = raw.select([trimmed_text(name).alias(name) for name in raw.columns])
-    kinds = infer_types(texts).where(F.col("inferred_type").isin(*_READERS)).collect()
-    return texts.withColumns({k.header: _READERS[k.inferred_type](k.header) for k in kinds})
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    if multi_line:
+        # Spark would give each file to one task, so it reads just the first header.
+        names = reader.csv(str(path), multiLine=True, recursiveFileLookup=True).columns
+        rows = _body_records(spark, str(path), len(names))
+        fields = [F.get("fields", place).alias(name) for place, name in enumerate(names)]
+        raw, ordered = rows.select(fields), rows.orderBy("file_name", "start").select(fields)
+    else:
+        raw = ordered = reader.csv(str(path))
+    texts = [trimmed_text(name).alias(name) for name in raw.columns]
+    kinds = infer_types(raw.select(texts)).where(F.col("inferred_type").isin(*_READERS)).collect()
+    typed = {kind.header: _READERS[kind.inferred_type](kind.header) for kind in kinds}
+    return ordered.select(texts).withColumns(typed)
 
 
 def ragged_lines(spark: SparkSession, path: str, width: int, multi_line: bool = False) -> DataFrame:
@@ -32,3 +43,12 @@ def ragged_lines(spark: SparkSession, path: str, width: int, multi_line: bool =
     lines = read_records(spark, paths) if multi_line else spark.read.text(paths).toDF("line")
     lines = lines.select("line").where("trim(line) <> ''")
     return lines.withColumn("fields", F.size(csv_fields("line"))).where(F.col("fields") != width)
+
+
+def _body_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The records that are neither header nor blank, with their ``fields``."""
+    records = compute_once(read_records(spark, [path]), "fields", csv_fields("line"))
+    headers = records.where("opens_file").select("fields").distinct().take(2)
+    if len(headers) > 1 or any(len(header.fields) != width for header in headers):
+        raise InputError(f"The files of {path} do not all open with the same header.")
+    return records.where("NOT opens_file AND trim(line) <> ''")

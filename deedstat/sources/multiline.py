@@ -37,6 +37,8 @@ _LABEL = "STRUCT<open: BOOLEAN, back: LONG>"
 def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``file_name``, each record's whole text as ``line``, and whether it ``opens_file``.
 
+    The records come in no order, but ``start`` sorts those of a file as they stand in it.
+
     A record ends with a line feed outside quotes, with or without a carriage return before it.
     Inside quotes both are kept. A quote that is never closed runs to the end of its file, and one
     that stays open for over ``MAX_RECORD_BYTES`` raises ``InputError``.
@@ -63,6 +65,7 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     records = placed.where(alone).select("file_name", "start", "line").union(joined)
     return records.selectExpr(
         "file_name",
+        "start",
         "IF(endswith(line, '\\r'), left(line, length(line) - 1), line) AS line",
         "start.split = 0 AND start.place = 0 AS opens_file",
     )

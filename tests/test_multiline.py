@@ -87,3 +87,23 @@ def test_other_csv_files_may_hold_line_breaks_too(spark, tmp_path):
     rows = read_inferred(spark, tmp_path, multi_line=True).collect()
     assert rows == [(1.0, "two\nlines"), (2.0, "one")]
     assert [ragged_lines(spark, tmp_path, 2, option).count() for option in (False, True)] == [1, 0]
+
+
+def test_other_csv_files_stay_splittable(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    notes = [(float(n), f'note, "{n}"' + "\nmore" * (n % 3)) for n in range(400)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("no.", "a\nnote"), *notes, (), (-1,), (-2, "NA", "extra")])
+    table = read_inferred(spark, tmp_path, multi_line=True)
+    assert table.dtypes == [("no.", "double"), ("a\nnote", "string")]
+    assert table.collect() == [*notes, (-1.0, None), (-2.0, None)]
+    # Each task that read a part of the file has stored its own lines.
+    assert len(table.inputFiles()) > 2
+
+
+@pytest.mark.parametrize("header", ["note,number", "\nnumber,note"])
+def test_other_csv_files_must_share_their_header(spark, tmp_path, header):
+    write_csv(tmp_path / "a.csv", ["1,one"], header="number,note")
+    write_csv(tmp_path / "b.csv", ["2,two"], header=header)
+    with pytest.raises(InputError, match="the same header"):
+        read_inferred(spark, tmp_path, multi_line=True)
