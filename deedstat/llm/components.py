@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedstat.operators.lookups import attach
+from deedstat.operators.lookups import attach_narrow
 from deedstat.staging import Measured, measure
 
 
@@ -16,13 +16,14 @@ def connected_components(links: DataFrame) -> Measured:
     """
     edges = _downward(links, F.col("node"), F.col("label"))
     while edges.rows:
-        parents = measure(edges.frame.groupBy("node").agg(F.min("label").alias("parent")))
+        summary = F.min("label").alias("parent"), F.count("*").alias("n")
+        parents = measure(edges.frame.groupBy("node").agg(*summary))
         of_label = parents.project("node AS label", "parent AS grandparent")
-        hooked = attach(edges.frame, of_label, ["label"])
+        hooked = attach_narrow(edges.frame, of_label, ["label"])
         if parents.rows == edges.rows and not hooked.where("grandparent IS NOT NULL").count():
             break
         edges = _downward(
-            attach(hooked, parents, ["node"]),
+            attach_narrow(hooked, parents.project("node", "parent"), ["node"], parents.frame),
             F.expr("IF(label = parent, node, parent)"),
             F.coalesce("grandparent", "label"),
         )

@@ -12,6 +12,9 @@ bucket is capped, and yet its pairs are never listed:
    those of their own large class. That keeps the pages of one template apart.
 
 Meetings take place in tiles of bounded size, which return only the links that unite two classes.
+
+Buckets, labels and meetings grow with the corpus, so they are joined by shuffle unless they are
+tiny. A larger table is broadcast only where that spares all texts of the corpus a shuffle.
 """
 
 import math
@@ -28,7 +31,7 @@ from deedstat.llm.components import connected_components
 from deedstat.llm.frames import boxed, column, digest_of, matching, numbered, text_of, unboxed
 from deedstat.llm.prefix_filter import loners, prefix_meetings
 from deedstat.llm.probminhash import Shingles, band_keys
-from deedstat.operators.lookups import attach, attach_aggregates
+from deedstat.operators.lookups import attach, attach_narrow, broadcast_if_tiny
 from deedstat.staging import Measured, checkpoint, measure
 
 # A tile holds two blocks of text. A short text counts as longer, which also bounds their number.
@@ -80,7 +83,8 @@ def duplicate_classes(
     columns are ignored, and an empty table gives no rows.
     """
     ids = docs.select(column(id_col).alias("id"), digest_of(text_col))
-    classed = attach(ids, _classes(docs, likeness, id_col, text_col), ["digest"])
+    classes = _classes(docs, likeness, id_col, text_col)
+    classed = attach_narrow(ids, classes, ["digest"], classes.frame)
     return classed.select(
         F.col("id").alias(id_col),
         F.coalesce("class_id", "id").alias("class_id"),
@@ -104,31 +108,32 @@ def drop_near_duplicates(
 
 
 def _classes(docs: DataFrame, likeness: Likeness, id_col: str, text_col: str) -> Measured:
-    """For each text in a class of several rows, that class and whether the text ``leads`` it."""
+    """For each text in a class of several rows: the class, if it ``leads``, and its ``n`` rows."""
     rows = docs.select(column(id_col).alias("id"), digest_of(text_col), text_of(text_col))
     nodes = _nodes(rows, likeness)
     members = _bucket_members(nodes)
-    wanted = measure(members.select("digest", "node").distinct())
+    wanted = measure(nodes.select("node", "digest").join(members.hint("merge"), "node", "semi"))
     texts = checkpoint(matching(rows.drop("id"), wanted, ["digest"]).dropDuplicates(["node"]))
 
     labels = connected_components(_meet(_pivot_seats(members), texts, likeness))
-    others = _labelled(_open_members(members), labels)
+    others = checkpoint(_labelled(_open_members(members), labels))
     filters = likeness.threshold, likeness.shingle_words
     if (unsettled := _unsettled(others, texts)).rows:
-        alone = measure(loners(unsettled, *filters).withColumn("alone", F.lit(True)))
-        unsettled = _unsettled(attach(others, alone, ["node"]).where("alone IS NULL"), texts)
+        alone = broadcast_if_tiny(measure(loners(unsettled, *filters)))
+        unsettled = _unsettled(others.join(alone, "node", "anti"), _texts(unsettled))
     if unsettled.rows:
         spread = unsettled.frame.repartition(_tasks(unsettled), "node")
         invited = prefix_meetings(spread, *filters).join(unsettled.frame.drop("text"), "node")
-        links = _meet(_meeting_seats(invited), texts, likeness)
+        links = _meet(_meeting_seats(invited), _texts(unsettled), likeness)
         labels = connected_components(labels.frame.union(links))
 
-    grouped = _labelled(nodes.drop("bands"), labels)
+    grouped = checkpoint(_labelled(nodes.drop("bands"), labels))
     first = F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first")
-    classes = grouped.groupBy("label").agg(first, F.sum("copies").alias("class_size"))
-    classed = matching(grouped, measure(classes.where("class_size > 1")), ["label"])
+    sizes = F.sum("copies").alias("class_size"), F.count("*").alias("n")
+    classes = measure(grouped.groupBy("label").agg(first, *sizes).where("class_size > 1"))
+    classed = attach_narrow(grouped, classes, ["label"], classes.frame).where("class_size > 1")
     columns = ["digest", "first.id AS class_id", "class_size", "digest = first.digest AS leads"]
-    return measure(classed.selectExpr(*columns))
+    return measure(classed.selectExpr(*columns, "copies AS n"))
 
 
 def _nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
@@ -156,30 +161,38 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """
     load = F.expr(f"least(greatest(bytes, {LEAST_TEXT_BYTES}), {BLOCK_BYTES}) AS load")
     length = (F.col("bytes") + F.hash("digest") / 2**32).alias("length")
-    members = nodes.select("node", "digest", load, length, F.explode("bands").alias("band"))
-    summary = "min_by(node, length) AS pivot", "min(load) AS pivot_load", "count(*) AS size"
-    buckets = members.groupBy("band").agg(*map(F.expr, summary)).where("size > 1").drop("size")
+    members = nodes.select("node", load, length, F.explode("bands").alias("band"))
+    summary = "min_by(node, length) AS pivot", "min(load) AS pivot_load", "count(*) AS n"
+    buckets = measure(members.groupBy("band").agg(*map(F.expr, summary)).where("n > 1"))
     meets = f"count(*) OVER (PARTITION BY node, pivot) >= {PROMISING_BUCKETS} AS meets"
-    shared = matching(members.drop("length"), measure(buckets), ["band"])
-    return checkpoint(shared.selectExpr("*", meets))
+    shared = attach_narrow(members.drop("length"), buckets, ["band"], buckets.frame).where("n > 1")
+    return checkpoint(shared.drop("n").selectExpr("*", meets))
 
 
 def _open_members(members: DataFrame) -> DataFrame:
     """The members of each bucket, without its pivot if that has met them all."""
     others = members.where("node <> pivot")
-    waiting = others.where("NOT meets").select("band", "pivot", "pivot_load")
+    waiting = others.where("NOT meets").select("band", "pivot", "pivot_load").distinct()
     return others.select("band", "node", "load").union(waiting)
 
 
 def _labelled(rows: DataFrame, labels: Measured) -> DataFrame:
-    return attach(rows, labels, ["node"]).withColumn("label", F.coalesce("label", "node"))
+    """Add each node's class as ``label``. A node has at most a row per band, so no key is hot."""
+    joined = rows.join(broadcast_if_tiny(labels), "node", "left")
+    return joined.withColumn("label", F.coalesce("label", "node"))
 
 
 def _unsettled(members: DataFrame, texts: DataFrame) -> Measured:
     """The nodes of buckets that span several classes, with their labels and texts."""
     mixed = members.groupBy("band").agg(F.expr("min(label) < max(label) AS mixed")).where("mixed")
-    nodes = matching(members, measure(mixed), ["band"]).select("node", "label", "load").distinct()
-    return measure(matching(texts, measure(nodes), ["node"]))
+    found = attach_narrow(members, measure(mixed), ["band"]).where("mixed")
+    nodes = measure(found.select("node", "label", "load").distinct())
+    return measure(texts.join(broadcast_if_tiny(nodes), "node"))
+
+
+def _texts(unsettled: Measured) -> DataFrame:
+    """The only texts that later steps can still need."""
+    return unsettled.frame.drop("label", "load")
 
 
 def _pivot_seats(members: DataFrame) -> DataFrame:
@@ -197,11 +210,12 @@ def _meeting_seats(invited: DataFrame) -> DataFrame:
     A class that fills a good part of a block is a side of its own, which need not face itself.
     """
     large = (F.sum("load") > BLOCK_BYTES / 4).alias("large")
-    sided = attach_aggregates(checkpoint(invited), ["meeting", "label"], large).withColumn(
-        "side", F.expr("IF(large, xxhash64(meeting, label), xxhash64(meeting))")
-    )
-    present = measure(sided.selectExpr("meeting", "side AS facing").distinct())
-    seats = attach(sided, present, ["meeting"]).where("side <> facing OR NOT large")
+    invited, party = checkpoint(invited), ["meeting", "label"]
+    parties = measure(invited.groupBy(*party).agg(large, F.count("*").alias("n")))
+    side = F.expr("IF(large, xxhash64(meeting, label), xxhash64(meeting))")
+    sided = attach_narrow(invited, parties, party, parties.frame).withColumn("side", side)
+    present = measure(parties.frame.select("meeting", side.alias("facing")).distinct())
+    seats = attach_narrow(sided, present, ["meeting"]).where("side <> facing OR NOT large")
     return seats.select("node", "label", "load", "side", "facing")
 
 
@@ -214,7 +228,7 @@ def _meet(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
         return pa.table({"node": labels[merged != labels], "label": merged[merged != labels]})
 
     seats, meeting = measure(seats), ["side", "facing"]
-    seated = attach(seats.frame, _block_counts(seats.frame), meeting).join(texts, "node")
+    seated = attach_narrow(seats.frame, _block_counts(seats.frame), meeting).join(texts, "node")
     block = F.xxhash64(*meeting, F.pmod(F.xxhash64("digest"), F.col("blocks")))
     faced = F.xxhash64(*meeting[::-1], "faced")
     tile = F.xxhash64(F.least(block, faced), F.greatest(block, faced)).alias("tile")

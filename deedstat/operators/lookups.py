@@ -10,6 +10,8 @@ from deedstat.functions.text import quoted
 from deedstat.staging import Measured, measure, summarize
 
 BROADCAST_BYTES = 64 * 2**20
+# Spark's smallest memory page: a broadcast of this size costs little more than one of a single row.
+TINY_BYTES = 2**20
 # Any key that is not among this many most frequent ones holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 100_000
@@ -20,6 +22,11 @@ def broadcast_if_small(table: Measured) -> DataFrame:
     return F.broadcast(table.frame) if table.size_bytes <= BROADCAST_BYTES else table.frame
 
 
+def broadcast_if_tiny(table: Measured) -> DataFrame:
+    """The table, marked for a join by shuffle unless the driver can hold dozens like it."""
+    return F.broadcast(table.frame) if table.size_bytes <= TINY_BYTES else table.frame.hint("merge")
+
+
 def part_of(table: Measured, condition: Column, *columns: Column | str) -> Measured:
     """Some rows and columns of a table, measured anew only if the whole is too big to broadcast."""
     part = table.frame.where(condition).select(*columns)
@@ -52,6 +59,22 @@ def attach(
     return salted_join(rows, table.frame, keys, counts)
 
 
+def attach_narrow(
+    rows: DataFrame, table: Measured, keys: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """``attach`` for rows that are cheap to shuffle, in a job that makes many lookups.
+
+    The driver builds every broadcast and holds it until some time after its use, so many of them
+    add up. Here only a tiny table is broadcast. ``counts`` has ``n``, the number of ``rows`` with
+    each frequent key, and saves the pass that would count them.
+    """
+    if table.size_bytes <= TINY_BYTES:
+        return attach(rows, table, keys)
+    if counts is None:
+        counts = rows.groupBy(*keys).agg(F.expr("count(1) AS n"))
+    return salted_join(rows, broadcast_if_tiny(table), keys, counts)
+
+
 def attach_aggregates(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group to the row.
 

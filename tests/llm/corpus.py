@@ -6,6 +6,7 @@ import random
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 
@@ -50,6 +51,18 @@ def documents(spark, rows, partitions=3):
     return spark.createDataFrame(table).repartition(partitions).selectExpr("*", *extra)
 
 
+def near_pairs(count):
+    """Rows in which each odd id has the text of the id before it, and one more word."""
+    return [(n, prose(n // 2, 100) + " more" * (n % 2)) for n in range(2 * count)]
+
+
+def watch_broadcasts(monkeypatch):
+    """A list that receives the row count of each table that is marked for broadcast."""
+    counts, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: counts.append(rows.count()) or broadcast(rows))
+    return counts
+
+
 def plan_of(frame):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain()

@@ -11,7 +11,8 @@ from deedstat.llm.components import connected_components
 from deedstat.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from deedstat.llm.prefix_filter import prefix_meetings
 from deedstat.llm.probminhash import Shingles
-from tests.llm.corpus import documents, odd_rows, prose
+from deedstat.operators import lookups
+from tests.llm.corpus import documents, near_pairs, odd_rows, prose, watch_broadcasts
 
 
 def shingle_counts(text):
@@ -92,6 +93,21 @@ def test_classes_match_all_pairs_however_buckets_are_tiled(spark, monkeypatch, b
     assert Counter(map(tuple, found)) == Counter(brute_force(rows))
 
 
+def test_the_buckets_of_many_near_copies_are_not_broadcast(spark, monkeypatch):
+    rows, broadcasts = near_pairs(1000), watch_broadcasts(monkeypatch)
+    found = duplicate_classes(documents(spark, rows)).collect()
+    assert sorted(found) == [(n, n - n % 2, 2) for n, _ in rows]
+    assert max(broadcasts) <= len(rows)
+
+
+def test_classes_match_all_pairs_when_lookups_are_shuffled_and_salted(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "TINY_BYTES", 0)
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 2)
+    rows = hard_rows()
+    found = duplicate_classes(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == Counter(brute_force(rows))
+
+
 def test_the_prefix_filter_keeps_every_link_and_few_other_pairs(spark):
     texts = template_pages(300, 7, 12)
     texts += [edited(text, n, 1 + n % 2) + " la" * (n % 9) for n, text in enumerate(texts[:60])]
