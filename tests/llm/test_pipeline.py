@@ -3,7 +3,7 @@
 import zlib
 
 import corpus_pipeline
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, near_pairs, odd_rows, prose, watch_broadcasts
 
 QUESTION = prose("question", 25)
 
@@ -38,6 +38,13 @@ def test_no_label_is_held_out(spark, tmp_path):
     assert sorted(row.doc_id for row in kept) == [n for n, toxic in labels if not toxic]
 
 
+def test_removing_near_duplicates_broadcasts_no_buckets(spark, monkeypatch, tmp_path):
+    rows, broadcasts = near_pairs(1000), watch_broadcasts(monkeypatch)
+    kept = corpus_pipeline.remove_near_duplicates(spark, documents(spark, rows), str(tmp_path))
+    assert sorted(kept.select("doc_id", "text").collect()) == rows[::2]
+    assert max(broadcasts) <= len(rows)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
