read_multiline_csv: read the stored lines in full only once

Symptom: Reading multi-line CSV went through all stored lines five times: for the split ends, twice for the headers and twice for the records.
Evidence: For 1,800,000 sales it read 14,796,750 rows, shuffled 34.5 MB and took 42.7 CPU seconds; the largest task held 17.0 MB.
Fix: Labelling now joins lines that belong together however the split starts, and flags split ends, first records and leftover fragments, so Parquet skips the other pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 905 -> 658 s, shuffle 0.37 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.35 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3560 -> 2865 s, shuffle 2.26 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.44 -> 20.30 GB, longest task 37 -> 59 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 850 -> 812 s, shuffle 0.37 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.36 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,15 +2,17 @@
 
 Spark's own ``multiLine`` gives each file to a single task, because a task that starts in the middle
 cannot know whether it is inside quotes. Here each split labels its lines for both cases, and the
-last labels of a file's splits settle which case holds for each. Only the lines of records that
-really span several are then shuffled.
+last labels of a file's splits settle which case holds for each. Lines that belong together in both
+cases are joined on the spot. Only the other records of several lines, and each file's first, are
+then shuffled.
 
 The files are scanned once and the labelled lines are stored, since a second scan might be split
-elsewhere if executors have come or gone.
+elsewhere if executors have come or gone. Steps that need only a few of the lines pick them by a
+stored flag, which lets Parquet skip the pages that have none.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ _EARLIER = "PARTITION BY file_name ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDI
 # many lines back did its record begin? That is null if it began before the split.
 _CASES = ("outside", "inside")
 _LABEL = "STRUCT<open: BOOLEAN, back: LONG>"
+_WHOLE = "named_struct('open', false, 'back', 0L)"
 
 
 def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -51,7 +54,12 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         *(ends_in_quotes("value", case == "inside").alias(case) for case in _CASES),
     )
     schema = f"file_name STRING, split LONG, line STRING, outside {_LABEL}, inside {_LABEL}"
-    lines = write_out(scanned.mapInArrow(_label, f"{schema}, place LONG"), "lines")
+    labelled = (
+        scanned.mapInArrow(_label, f"{schema}, place LONG, ends_split BOOLEAN")
+        .selectExpr("*", "inside.back IS NULL OR inside.back = place AS may_open")
+        .selectExpr("*", f"may_open OR outside <> {_WHOLE} OR inside <> {_WHOLE} AS may_move")
+    )
+    lines = write_out(labelled, "lines")
 
     entries = _split_entries(lines)
     _refuse_runaway_quotes(entries)
@@ -59,15 +67,18 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         "*", "IF(starts_inside, inside, outside) AS own"
     )
     start = "IF(own.back IS NULL, carried, named_struct('split', split, 'place', place - own.back))"
-    placed, alone = settled.withColumn("start", F.expr(start)), "own.back <=> 0 AND NOT own.open"
+    opens_file = "may_open AND start.split = 0 AND start.place = 0 AS opens_file"
+    placed = settled.withColumn("start", F.expr(start)).selectExpr("*", opens_file)
+    moves = F.expr(f"may_move AND (opens_file OR own <> {_WHOLE})")
     in_order = "array_join(sort_array(collect_list(struct(split, place, line))).line, '\\n')"
-    joined = placed.where(f"NOT ({alone})").groupBy("file_name", "start").agg(F.expr(in_order))
-    records = placed.where(alone).select("file_name", "start", "line").union(joined)
+    joined = placed.where(moves).groupBy("file_name", "start", "opens_file").agg(F.expr(in_order))
+    alone = placed.where(~moves).selectExpr("file_name", "start", "false AS opens_file", "line")
+    records = alone.union(joined)
     return records.selectExpr(
         "file_name",
         "start",
         "IF(endswith(line, '\\r'), left(line, length(line) - 1), line) AS line",
-        "start.split = 0 AND start.place = 0 AS opens_file",
+        "opens_file",
     )
 
 
@@ -77,16 +88,15 @@ def _split_entries(lines: DataFrame) -> Measured:
     A split keeps the state, flips it, or ends in the same one from either start. So the state
     before it is that of the latest split of the third kind, flipped once for each flip since.
     """
-    labels = [(case, field) for case in _CASES for field in ("open", "back")]
-    last = (F.expr(f"max_by({case}.{field}, place) AS {case}_{field}") for case, field in labels)
+    last = (f"{case}.{field} AS {case}_{field}" for case in _CASES for field in ("open", "back"))
     flips = f"count_if(outside_open AND NOT inside_open) OVER ({_EARLIER}) AS flips"
     fixing = "IF(outside_open = inside_open, INT(inside_open) + flips, NULL)"
     fixed = f"last({fixing}, true) OVER ({_EARLIER})"
     back = "IF(starts_inside, inside_back, outside_back)"
     begun = f"IF({back} IS NULL, NULL, named_struct('split', split, 'place', place - {back}))"
     return measure(
-        lines.groupBy(*_SPLIT)
-        .agg(*last, F.max("place").alias("place"))
+        lines.where("ends_split")
+        .selectExpr(*_SPLIT, "place", *last)
         .selectExpr("*", flips)
         .selectExpr("*", f"(coalesce({fixed}, 0) + flips) % 2 = 1 AS starts_inside")
         .selectExpr(*_SPLIT, "starts_inside", f"last({begun}, true) OVER ({_EARLIER}) AS carried")
@@ -104,21 +114,33 @@ def _refuse_runaway_quotes(entries: Measured) -> None:
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the lines of each split, which arrive in order, and follow both cases through them."""
-    for _, parts in groupby(_by_split(batches), lambda part: part.select(_SPLIT)[:1].to_pylist()):
-        read, carried = 0, {"outside": (False, -1), "inside": (True, -1)}
-        for part in parts:
-            places, labels = read + np.arange(len(part)), {}
+    splits = groupby(_by_split(batches), lambda part: [part[name][0].as_py() for name in _SPLIT])
+    for (_, split), parts in splits:
+        # A file's first split cannot start inside quotes, so its two cases are the same.
+        read, carried = 0, {"outside": (False, -1), "inside": (split > 0, -1)}
+        for part, following in pairwise(chain(parts, [None])):
             outcomes = [np.asarray(part[case]) for case in _CASES]
+            opened = {case: _open_after(*outcomes, carried[case][0]) for case in _CASES}
+            lines, ends = _join_lines(part["line"], opened["outside"] & opened["inside"])
+            places, labels = read + np.arange(len(lines)), {}
             for case, (was_open, began) in carried.items():
-                is_open = _open_after(*outcomes, was_open)
+                is_open = opened[case][ends]
                 continues = np.append(was_open, is_open[:-1])
                 begins = np.maximum.accumulate(np.where(continues, began, places))
                 back = pa.array(places - begins, mask=begins < 0)
                 labels[case] = pa.StructArray.from_arrays([is_open, back], ["open", "back"])
                 carried[case] = is_open[-1], begins[-1]
-            read += len(part)
-            passed_on = {name: part[name] for name in (*_SPLIT, "line")}
-            yield pa.record_batch({**passed_on, **labels, "place": places})
+            read += len(lines)
+            passed_on = {name: part[name][: len(lines)] for name in _SPLIT}
+            placed = {"place": places, "ends_split": (places == read - 1) & (following is None)}
+            yield pa.record_batch({**passed_on, "line": lines, **labels, **placed})
+
+
+def _join_lines(lines: pa.Array, runs_on: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Join each line that ``runs_on`` to the next of its batch. Also gives where each run ends."""
+    ends = np.flatnonzero(np.append(~runs_on[:-1], True))
+    runs = pa.ListArray.from_arrays(np.append(0, ends + 1), lines)
+    return pc.binary_join(runs, pa.scalar("\n", lines.type)), ends
 
 
 def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,6 +64,19 @@ def test_line_breaks_stay_in_their_field_across_splits(spark, configure, tmp_pat
     assert sorted(found.collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_blank_repeated_and_damaged_records_all_stay(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    first = b'"a first\nrecord of\nseveral splits",b'
+    records = [first, b"", b",", *[b'1,"a\n\nb"'] * 2, b'"\n"', b'2,"\xff\n\x00"', b'3,"torn']
+    (tmp_path / "a.csv").write_bytes(b"\n".join(records))
+    (tmp_path / "empty.csv").touch()
+    found = read_records(spark, [str(tmp_path), str(tmp_path / "a.csv")]).orderBy("start")
+    expected = [(text == first, text) for text in records]
+    assert found.selectExpr("opens_file", "binary(line)").collect() == expected
+    assert read_records(spark, [str(tmp_path / "empty.csv")]).isEmpty()
+
+
 @pytest.mark.parametrize("command", ["ingest", "stream-ingest"])
 def test_a_quote_that_is_never_closed_is_quarantined_with_its_rest(spark, tmp_path, command):
     write_csv(tmp_path / "in" / "a.csv", [record(1, "A,\nB"), '2,"torn', "3,4"])

@@ -14,6 +14,7 @@ from deedstat import staging
 from deedstat.operators import lookups, neighbours
 from deedstat.operators.tuning import fit_grid
 from deedstat.plans import cleaning, comparables, holdout, models, trends
+from deedstat.sources import multiline
 
 
 def plan_of(frame):
@@ -44,6 +45,22 @@ def test_comparable_sales_are_cut_down_before_they_are_shuffled(spark, monkeypat
     assert "address" not in plans[0]
 
 
+def test_stored_csv_lines_are_read_in_full_only_once(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    monkeypatch.setattr(
+        multiline, "measure", lambda rows: plans.append(plan_of(rows)) or staging.measure(rows)
+    )
+    (tmp_path / "a.csv").write_text("number,note\n" + '1,"two\nlines"\n' * 50)
+    records = multiline.read_records(spark, [str(tmp_path)])
+    plans += [plan_of(records.where("opens_file")), plan_of(records)]
+    scans = [re.findall(r"PushedFilters: \[(.*?)\]", plan) for plan in plans]
+    flags = [[set(re.findall(r"(?:^| )EqualTo\((\w+),true", scan)) for scan in of] for of in scans]
+    assert flags == [[{"ends_split"}], [{"may_move", "may_open"}], [set(), {"may_move"}]]
+    stored = spark.read.parquet(*records.inputFiles())
+    assert (stored.count(), stored.where("may_move").count()) == (51, 1)
+
+
 def test_more_penalties_take_no_more_jobs(spark, small_register):
     cells = models.price_cells(cleaning.clean_sales(spark, small_register))
     context, jobs = spark.sparkContext, []
