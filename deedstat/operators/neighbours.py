comparable_sales_prices: shuffle the sales twice instead of four times

Symptom: After the cut to five per floor area, all remaining sales were shuffled three more times: to meet the asked areas, to be sorted in ranges and to summarise each range.
Evidence: 1,800,000 sales and 200,000 properties took 165 MB of shuffle written and read, 8 exchanges and 0.25 GB of disk; the largest task held 75 MB.
Fix: One sort of narrower rows now finds the neighbours and each range's ends. Only those ends, each range's five latest sales and the areas that may have closer sales beyond their range move again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 533 -> 575 s, shuffle 1.42 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1461 -> 1296 s, shuffle 6.11 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 738 -> 451 s, shuffle 1.29 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,8 +2,9 @@
 
 Rows with the same value are first cut down to the few that could ever be chosen, on the map side.
 The nearest rows of a value then lie among the few values before and after it, which one sort finds.
-A hot group is sorted in ranges of values, and each range borrows the outermost rows of the ranges
-around it. So a task holds at most ``RANGE_WIDTH`` values, or a short summary of each range.
+A hot group is sorted in ranges of values. Only a value that may have closer rows beyond its range
+moves again, to borrow the outermost rows of the ranges around it. So a task holds at most
+``RANGE_WIDTH`` values, or a short summary of each range.
 """
 
 from collections.abc import Sequence
@@ -37,13 +38,15 @@ def with_nearest(
     place = F.coalesce(value.cast("int").cast("long"), F.lit(_UNKNOWN))
     located = {"_group": F.struct(*map(quoted, keys)), "_place": place}
     offers = offered.withColumns(located).select(*located, item.alias("_item"))
-    steps = checkpoint(_least_items(offers, list(located), count))
+    steps = _least_items(offers, list(located), count)
     questions = asking.withColumns(located)
 
     known = questions.select(*located).where(f"_place <> {_UNKNOWN}")
-    overall = _least_items(steps.select("_group", F.inline("items")), ["_group"], count)
+    points = checkpoint(_nearest_within_ranges(known, steps, count))
+    # A range now lies in one partition, so at most ``count`` of its items pass the map side.
+    overall = _least_items(points.select("_group", F.inline("items")), ["_group"], count)
     unknown = overall.selectExpr("_group", f"{_UNKNOWN}L", "sort_array(items._item)")
-    answers = measure(_nearest_to_places(known, steps, count).union(unknown))
+    answers = measure(_nearest_to_places(points, count).union(unknown))
     answered = attach(questions, answers, list(located)).drop(*located)
     return answered.withColumn("nearest", F.coalesce("nearest", F.array()))
 
@@ -55,36 +58,65 @@ def _least_items(offers: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     return offers.withColumn("rank", rank).where(F.col("rank") <= count).groupBy(*by).agg(items)
 
 
-def _nearest_to_places(places: DataFrame, steps: DataFrame, count: int) -> DataFrame:
-    def closest(items: str, to: str) -> str:
-        by_gap = f"transform({items}, x -> struct(abs(x._place - {to}) AS gap, x._item, x))"
-        return f"slice(sort_array({by_gap}), 1, {count}).x"
+def _nearest_within_ranges(places: DataFrame, steps: DataFrame, count: int) -> DataFrame:
+    """The steps, and the ``asked`` places as rows without items, each with its range's ``low`` end.
 
-    def beside(shift: str, items: str, window: str) -> str:
-        """The items of the next ``count`` rows on one side that have any."""
-        rows = (f"{shift}({items}, {n}) IGNORE NULLS OVER ({window})" for n in range(1, count + 1))
-        return f"flatten(array_compact(array({', '.join(rows)})))"
-
-    gathered = "IF(count(items) > 0, flatten(collect_list(items)), NULL) AS items"
-    points = checkpoint(
-        steps.withColumn("asked", F.lit(False))
-        .union(places.distinct().selectExpr("*", "NULL", "true"))
-        .groupBy("_group", "_place")
-        .agg(F.expr(gathered), F.expr("max(asked) AS asked"))
+    ``near`` has the closest items of a row's own range, if the row is asked for or is the one that
+    ``opens`` or ``closes`` the range.
+    """
+    within = "PARTITION BY _group, low ORDER BY _place"
+    sides = ", ".join(_beside(shift, "items", within, count) for shift in ("lag", "lead"))
+    near = _closest(f"concat({sides}, coalesce(items, array()))", "_place", count)
+    opens, closes = (f"{shift}(_place) OVER ({within}) IS NULL" for shift in ("lag", "lead"))
+    return (
+        steps.withColumn("items", F.col("items._item"))
+        .union(places.distinct().selectExpr("*", "NULL"))
         .selectExpr("*", f"_place - pmod(_place, {RANGE_WIDTH}) AS low")
+        .repartition("_group", "low")
+        .sortWithinPartitions("_group", "low", "_place")
+        # A row's items all share its place, so they are shuffled and sorted without it.
+        .withColumn("items", F.expr("transform(items, x -> struct(_place, x AS _item))"))
+        .selectExpr(
+            "*",
+            "items IS NULL AS asked",
+            f"{opens} AS opens",
+            f"{closes} AS closes",
+            f"IF(items IS NULL OR {opens} OR {closes}, {near}, NULL) AS near",
+        )
     )
-    across, within = "PARTITION BY _group ORDER BY low", "PARTITION BY _group, low ORDER BY _place"
-    below = closest(beside("lag", "highest", across), "low")
-    above = closest(beside("lead", "lowest", across), "low")
+
+
+def _nearest_to_places(points: DataFrame, count: int) -> DataFrame:
+    """``nearest`` for each asked place, from its own range alone if no other can come as close."""
+    across = "PARTITION BY _group ORDER BY low"
+    below = _closest(_beside("lag", "highest", across, count), "low", count)
+    above = _closest(_beside("lead", "lowest", across, count), "low", count)
     borrowed = (
-        points.groupBy("_group", "low")
-        .agg(F.expr(gathered))
-        .withColumn("lowest", F.expr(closest("items", "low")))
-        .withColumn("highest", F.expr(closest("items", f"(low + {RANGE_WIDTH})")))
+        points.where("opens OR closes")
+        # This one shuffle serves both the grouping and the window.
+        .repartition("_group")
+        .groupBy("_group", "low")
+        .agg(
+            F.expr("first(near) FILTER (WHERE opens AND size(near) > 0) AS lowest"),
+            F.expr("first(near) FILTER (WHERE closes AND size(near) > 0) AS highest"),
+        )
         .selectExpr("_group", "low", f"concat({below}, {above}) AS borrowed")
     )
-    sides = ", ".join(beside(shift, "items", within) for shift in ("lag", "lead"))
-    near = points.selectExpr("*", f"concat({sides}, coalesce(items, array())) AS near")
-    nearest = f"{closest('concat(near, borrowed)', '_place')}._item AS nearest"
-    asked = near.where("asked").join(borrowed, ["_group", "low"])
-    return asked.selectExpr("_group", "_place", nearest)
+    margin = f"least(_place - low, low + {RANGE_WIDTH - 1} - _place)"
+    settled = F.expr(f"(abs(get(near, {count - 1})._place - _place) <= {margin}) IS TRUE")
+    asked = points.where("asked")
+    own = asked.where(settled).selectExpr("_group", "_place", "near._item AS nearest")
+    nearest = f"{_closest('concat(near, borrowed)', '_place', count)}._item"
+    widened = asked.where(~settled).join(borrowed, ["_group", "low"])
+    return own.union(widened.selectExpr("_group", "_place", nearest))
+
+
+def _closest(items: str, to: str, count: int) -> str:
+    by_gap = f"transform({items}, x -> struct(abs(x._place - {to}) AS gap, x._item, x))"
+    return f"slice(sort_array({by_gap}), 1, {count}).x"
+
+
+def _beside(shift: str, items: str, window: str, count: int) -> str:
+    """The items of the next ``count`` rows on one side that have any."""
+    rows = (f"{shift}({items}, {n}) IGNORE NULLS OVER ({window})" for n in range(1, count + 1))
+    return f"flatten(array_compact(array({', '.join(rows)})))"

@@ -11,7 +11,7 @@ from deedstat.plans.comparables import comparable_sales_prices
 from tests.samples import sale, write_register
 
 
-@pytest.mark.parametrize(("width", "broadcast_bytes"), [(4, -1), (2**14, 2**26)])
+@pytest.mark.parametrize(("width", "broadcast_bytes"), [(4, -1), (16, 2**26), (2**14, 2**26)])
 def test_the_nearest_rows_match_a_ranking_of_all_pairs(spark, monkeypatch, width, broadcast_bytes):
     monkeypatch.setattr(neighbours, "RANGE_WIDTH", width)
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
@@ -38,6 +38,31 @@ def test_the_nearest_rows_match_a_ranking_of_all_pairs(spark, monkeypatch, width
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_range_borders_null_keys_repeats_and_empty_tables(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RANGE_WIDTH", 10)
+    rows = [(None, 9, 1), (None, 13, 5), (None, 13, 5), (None, 16, 7), (None, 16, 7), (None, 20, 2)]
+    offered = spark.createDataFrame([*rows, ("a", None, 3)], "key STRING, value INT, item INT")
+    expected = [
+        (None, 11, [1, 5]),  # Ties with the last value of the range below.
+        (None, 18, [2, 7]),  # Ties with the first value of the range above.
+        (None, 13, [5, 5]),
+        (None, 13, [5, 5]),
+        (None, 55, [2, 7]),  # Its own range offers nothing.
+        (None, None, [1, 2]),
+        ("a", 5, [3]),
+        ("b", 5, []),
+    ]
+    asking = spark.createDataFrame([row[:2] for row in expected], "key STRING, value INT")
+
+    def found(*tables):
+        nearest = neighbours.with_nearest(*tables, ["key"], F.col("value"), F.col("item"), 2)
+        return sorted(map(tuple, nearest.collect()), key=str)
+
+    assert found(asking, offered) == sorted(expected, key=str)
+    assert [row[2] for row in found(asking, offered.limit(0))] == [[]] * len(expected)
+    assert found(asking.limit(0), offered) == []
+
+
 def test_ties_go_to_later_sales_and_unknown_areas_rank_last(spark, tmp_path):
     sales = [
         sale(1, "2000", floor_area=900, sale_date=datetime(2023, 1, 1)),

@@ -23,6 +23,31 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch):
+    """A list that gains the number of rows of each shuffle on the way to a checkpoint."""
+    counts, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def count(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            count(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            count(plan.plan())
+        elif plan.nodeName() == "Exchange":
+            counts.append(plan.longMetric("shuffleRecordsWritten").value())
+        for number in range(plan.children().size()):
+            count(plan.children().apply(number))
+
+    def counting_checkpoint(frame):
+        stored = checkpoint(frame)
+        count(frame._jdf.queryExecution().executedPlan())
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", counting_checkpoint)
+    return counts
+
+
 def test_only_needed_columns_are_read_and_the_zip_filter_reaches_the_scan(spark, small_register):
     plan = plan_of(trends.weekly_mean_price(spark, small_register))
     assert "struct<zipcode:int,sale_date:timestamp_ntz,sale_price_text:string>" in plan
@@ -45,6 +70,15 @@ def test_comparable_sales_are_cut_down_before_they_are_shuffled(spark, monkeypat
     assert "address" not in plans[0]
 
 
+def test_offered_rows_are_shuffled_only_twice(spark, configure, shuffled_rows):
+    # Rows that were coalesced into one partition would need no further shuffle in any plan.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    offered = spark.range(5000).selectExpr("'hot' AS key", "id")
+    asking = offered.where("id % 50 = 0")
+    neighbours.with_nearest(asking, offered, ["key"], F.col("id"), F.col("id"), 5)
+    assert 5000 < sum(shuffled_rows) < 2.1 * 5000
+
+
 def test_stored_csv_lines_are_read_in_full_only_once(spark, configure, monkeypatch, tmp_path):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plans = []
