factor_order_comparison: fit a short penalty grid without shuffling cells

Symptom: Before each factor, the 24 copies of the cells were shuffled to merge equal ones, although two penalties leave no repeated work for the merge to save.
Evidence: 2,000,000 sales took 139 MB of shuffle written and read, 15 exchanges and 13.8 CPU seconds. The last merge alone moved 76 MB, and a task after it held 127 MB.
Fix: After the first factor, cells are merged only if the grid has several blocks of penalties or a lookup is too large to broadcast. Otherwise they are summed per level where they lie.
Effect: at 1 GB of input CPU 300 -> 285 s, shuffle 0.51 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 253 -> 169 MB; at 6 GB of input CPU 500 -> 399 s, shuffle 1.11 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 337 -> 169 MB; with hot keys, at 1 GB of input CPU 347 -> 279 s, shuffle 0.49 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 253 -> 169 MB.

@@ -17,6 +17,11 @@ MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 100_000
 
 
+def is_small(table: Measured) -> bool:
+    """Whether ``attach`` broadcasts the table, and so leaves the rows where they are."""
+    return table.size_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: Measured) -> DataFrame:
     """The table, marked for broadcast only if its measured size allows it."""
     return F.broadcast(table.frame) if table.size_bytes <= BROADCAST_BYTES else table.frame

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deedstat.functions.text import quoted
 from deedstat.operators.effects import cell_means, cell_rmse, merge_cells, with_empty_cell
-from deedstat.operators.lookups import attach
+from deedstat.operators.lookups import attach, is_small
 from deedstat.staging import Measured, measure
 
 BLOCK_SLOTS = 8
@@ -34,12 +34,13 @@ class ModelGrid:
 
     def with_factor(self, cells: DataFrame, factor: str) -> "ModelGrid":
         """These models plus one more factor, fitted on what they leave of the training cells."""
-        pooled = merge_cells(cells, [*self.by, *self.effects, factor])
+        keys = [*self.by, *self.effects, factor]
+        cells = merge_cells(cells, keys) if self._merge_pays() else cells.select(*keys, "n", "mean")
         sums = self._per_slot(lambda prediction: f"sum(n * (mean - ({prediction})))")
         in_order = "flatten(sort_array(collect_list(struct(_block, sums))).sums) AS sums"
         shrunk = f"transform(sums, (total, slot) -> total / (n + get({self._grid()}, slot)))"
         fitted = (
-            self._per_block(pooled)
+            self._per_block(cells)
             .groupBy(*self.by, factor, "_block")
             .agg(F.expr("sum(n) AS n"), F.expr(f"{sums} AS sums"))
             .groupBy(*self.by, factor, "n")
@@ -70,6 +71,15 @@ class ModelGrid:
             )
         )
 
+    def _merge_pays(self) -> bool:
+        """Whether merging the cells before the next factor is worth a shuffle of them.
+
+        The first factor's sums reuse that shuffle. Later ones are combined on the map side anyway,
+        so merging helps only if cells would be repeated per block, or shuffled for a lookup.
+        """
+        broadcast = all(map(is_small, [self.means, *self.effects.values()]))
+        return not self.effects or len(self.penalties) > BLOCK_SLOTS or not broadcast
+
     def _terms(self) -> list[str]:
         return [f"_effects_{number}" for number in range(len(self.effects))]
 

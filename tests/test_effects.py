@@ -91,6 +91,25 @@ def test_a_grid_equals_separate_fits_with_or_without_broadcasts(
     assert [errors[lam] for lam in (0, 1, 3, 9)] == pytest.approx([20, 11.25, 5 / 3, 8.75])
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [*TRAINING * 2, (None, "x", 5), ("", None, 7), (None, None, 9)],
+        [*TRAINING, ("A", "x", None)],
+        [],
+    ],
+    ids=["null levels and repeats", "null target", "empty"],
+)
+def test_a_short_grid_equals_separate_fits_on_odd_rows(spark, rows):
+    numbered = small_table(spark, [(n, *row) for n, row in enumerate(rows)], f"id INT, {COLUMNS}")
+    training = to_cells(numbered, "y", ["a", "b", "id"])
+    validation = cells(spark, [*VALIDATION, (None, None, 3), ("", "x", 4), ("C", "x", 80)])
+    curve = fit_grid(training, ["a", "b"], [0, 3]).score(validation)
+    scores = {lam: fit_effects(training, ["a", "b"], lam).score(validation) for lam in (0, 3)}
+    expected = [(lam, score.first().rmse_filled) for lam, score in scores.items()]
+    assert_same_rows(curve.select("lam", "rmse_filled").collect(), expected)
+
+
 def test_the_smallest_penalty_wins_a_tie_and_nulls_never_win(spark):
     rows = [("a", 0, None), ("a", 2, 5.0), ("a", 1, 5.0 + 1e-15), ("a", 3, 6.0), ("b", 0, None)]
     curve = small_table(spark, rows, "g STRING, lam DOUBLE, rmse DOUBLE")

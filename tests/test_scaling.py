@@ -106,6 +106,19 @@ def test_more_penalties_take_no_more_jobs(spark, small_register):
     assert jobs[1] <= jobs[0] + 1
 
 
+@pytest.mark.parametrize(
+    ("penalties", "broadcast_bytes", "merged"), [(2, 2**26, False), (9, 2**26, True), (2, 0, True)]
+)
+def test_a_grid_shuffles_its_cells_only_to_save_copies_or_joins(
+    spark, monkeypatch, shuffled_rows, penalties, broadcast_bytes, merged
+):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    levels = ("id % 50 AS a", "id DIV 100 AS b")
+    cells = spark.range(0, 5000, 1, 2).selectExpr(*levels, "1L AS n", "double(id) AS mean")
+    fit_grid(cells, ["a", "b"], range(penalties))
+    assert max(shuffled_rows) == (2500 if merged else 100)
+
+
 def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark, configure, monkeypatch):
     table = staging.measure(spark.range(3000).selectExpr("id AS k", "repeat('x', 100) AS label"))
     assert table.rows == 3000 and table.size_bytes > 300_000
